@@ -49,3 +49,16 @@ def clamp(value: Column | str, low: Column | float, high: Column | float) -> Col
 def in_millions(value: Column | str) -> Column:
     """An amount in base units restated in millions."""
     return as_column(value) / MILLION
+
+
+def array_median(values: Column | str) -> Column:
+    """The lower median of an array's non-null elements, or null if it has none."""
+    ordered = F.array(F.sort_array(F.array_compact(values)))
+    # The lambda gives the sorted array a name, so that it is computed once.
+    return F.transform(ordered, lambda each: F.get(each, F.shiftright(F.size(each) - 1, 1)))[0]
+
+
+def array_mean(values: Column | str) -> Column:
+    """The mean of an array's non-null elements, or null if it has none."""
+    present = F.array_compact(values)
+    return F.try_divide(F.aggregate(present, F.lit(0.0), lambda so_far, each: so_far + each), F.size(present))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.operators.skew import with_group_statistics
+from crossledger.operators.skew import spread_out, with_group_statistics
 
 # The average number of rows of a large group that are resampled together in one task.
 BLOCK_ROWS = 512
@@ -48,8 +48,7 @@ def bootstrap_ratio_errors(
             sums.append(np.einsum("dr,rc->cd", times_picked.astype(float), np.asfortranarray(table)).ravel())
         return pd.Series(sums)
 
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    resampled = blocks.repartition(tasks, *keys, "block").withColumn(
+    resampled = spread_out(blocks, *keys, "block").withColumn(
         "sums", resampled_sums("numbers", F.col("n") <= block_rows, F.xxhash64(*keys, "block"))
     )
     per_draw = resampled.select(*keys, "sums", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))

@@ -57,3 +57,11 @@ def with_group_statistics(rows: DataFrame, keys: Sequence[str], *statistics: Col
 def touched_by(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``changes``. A small change never shuffles a large table."""
     return Lookup(changes.select(*keys).distinct(), keys).join(rows, "left_semi")
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, before a step that does much work on each.
+
+    Adaptive execution sizes tasks by their bytes alone and would give such rows to too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ class Output:
         """Write the partitions that occur in ``rows`` and leave the table's others as they are."""
         self._write(name, rows, partition_by, "dynamic")
 
+    def save_model(self, name: str, model: MLWritable) -> None:
+        """Write a fitted model to ``models/<name>``."""
+        model.write().overwrite().save(self.path(f"models/{name}"))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write figures about the run to ``reports/<name>``."""
         return self.save(f"reports/{name}", rows)
