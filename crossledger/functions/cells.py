@@ -38,6 +38,11 @@ class Cell:
         """The observation at this position, or null."""
         return F.get(self.cells, self.position - 1)
 
+    @cached_property
+    def is_observed(self) -> Column:
+        """Whether there is an observation at this position."""
+        return F.substr(self.pattern, self.position, F.lit(1)) == OBSERVED
+
     @cached_property
     def previous_position(self) -> Column:
         """The position of the nearest earlier observation, or 0 if there is none."""
@@ -74,7 +79,7 @@ class Cell:
     def origin(self) -> Column:
         """Where ``filled`` comes from: observed, interpolated, carried or missing."""
         return (
-            F.when(self.value.isNotNull(), "observed")
+            F.when(self.is_observed, "observed")
             .when(self.previous_position == 0, "missing")
             .when(self.next_position == 0, "carried")
             .otherwise("interpolated")

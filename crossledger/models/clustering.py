@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import LATEST_YEAR
-from crossledger.plans.accounts.build import weights_by_year
+from crossledger.plans.accounts.figures import weights_by_year
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
@@ -43,7 +43,9 @@ def learned_peer_groups(
         assigned = _cluster(points, groups).transform(points).drop("features")
     else:
         assigned = traits.withColumn("peer_group", F.lit(0))
-    sheet = assigned.selectExpr("economy", "format_string('cluster %02d', peer_group) AS fill_group", "string(NULL) AS longnames")
+    sheet = assigned.selectExpr(
+        "economy", "format_string('cluster %02d', peer_group) AS fill_group", "string(NULL) AS longnames"
+    )
     Output(spark, output_dir).save("learned_groups/fill_map.parquet", sheet)
     return assigned
 

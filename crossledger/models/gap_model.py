@@ -18,7 +18,7 @@ from crossledger.catalog import FLOW_INDICATORS, GDP
 from crossledger.functions.cells import Cell, gap_pattern
 from crossledger.functions.numbers import array_median, clamp, or_zero
 from crossledger.operators.mappings import peer_groups
-from crossledger.operators.reshape import for_each
+from crossledger.operators.reshape import for_each, one_row
 from crossledger.operators.series import SeriesTable
 from crossledger.operators.skew import Lookup
 from crossledger.sources.inputs import Inputs
@@ -55,7 +55,7 @@ def predict_gaps(inputs: Inputs, held_out: Mask, trials: Sequence[Mask], output:
     deviation = clamp(F.log(truth) - trend, -MAX_DEVIATION, MAX_DEVIATION)
     training = examples.where(F.col("trial") != _REAL).select(*features, deviation.alias("label")).dropna()
     # A row of zeros changes no fit through the origin, and keeps an empty panel from being an error.
-    zeros = inputs.spark.range(0, 1, 1, 1).select(*(F.lit(0.0).alias(name) for name in training.columns))
+    zeros = one_row(inputs.spark).withColumns(dict.fromkeys(training.columns, F.lit(0.0)))
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
     regress = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-4)
     model = Pipeline(stages=[assemble, regress]).fit(materialize(training.unionByName(zeros)))

@@ -10,6 +10,7 @@ from crossledger.concurrency import run_together
 from crossledger.functions.numbers import array_median, or_zero
 from crossledger.models.holdout import is_held_out
 from crossledger.operators.mappings import peer_groups
+from crossledger.operators.reshape import one_row
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
@@ -69,7 +70,8 @@ def _suggest(training: DataFrame, size: int, wanted: DataFrame, output: Output)
     candidates = largest.take(int(1 / MIN_GROUP_SHARE))
     common = [row for row in candidates if row["count"] >= size * MIN_GROUP_SHARE]
     groups = F.lit([row.known_group for row in common or candidates])
-    usual = training.select(F.explode("traits")).groupBy("key").agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
+    traits = training.select(F.explode("traits"))
+    usual = traits.groupBy("key").agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
     means = dict(sorted(usual.where(F.col("n") >= size * MIN_TRAIT_SHARE).select("key", "mean").collect()))
 
     # A missing trait counts as average, and its being missing is a feature of its own.
@@ -82,7 +84,7 @@ def _suggest(training: DataFrame, size: int, wanted: DataFrame, output: Output)
     model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20).fit(examples)
 
     spark = training.sparkSession
-    layout = spark.range(0, 1, 1, 1).select(groups.alias("groups"), names.alias("traits"), centres.alias("means"))
+    layout = one_row(spark).select(groups.alias("groups"), names.alias("traits"), centres.alias("means"))
     run_together(
         spark, lambda: output.save_model("fill_groups", model), lambda: output.save("models/fill_groups_layout", layout)
     )

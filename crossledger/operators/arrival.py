@@ -1,24 +1,21 @@
 """Cutting an archived feed into consecutive parts, to load or replay it as it arrived."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def arrival_part(feed: DataFrame, arrival: str, parts: int) -> Column:
-    """The part, from 0, that each row falls in when the span of ``arrival`` is divided evenly.
+def successive_loads(feed: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
+    """The feed as consecutive parts that together hold every row once.
 
-    ``arrival`` is a timestamp or a rising id.
+    ``arrival`` is a timestamp or a rising id, whose span is divided evenly. Each part is a plain
+    range of it, so that a scan skips the files and row groups of the other parts.
     """
-    if parts < 1:
+    if loads < 1:
         raise ValueError("a feed cannot be cut into fewer than one part")
-    moment = F.col(arrival).cast("double")
-    first, last = feed.agg(F.min(moment), F.max(moment)).first()
-    if first == last:
-        return F.lit(0)
-    return F.least(F.floor((moment - first) / (last - first) * parts), F.lit(parts - 1))
-
-
-def successive_loads(feed: DataFrame, arrival: str, loads: int) -> list[DataFrame]:
-    """The feed as consecutive parts that together hold every row once."""
-    part = arrival_part(feed, arrival, loads)
-    return [feed.where(part == number) for number in range(loads)]
+    first, last = (end or 0 for end in feed.agg(F.min(arrival).cast("bigint"), F.max(arrival).cast("bigint")).first())
+    kind, moment = feed.schema[arrival].dataType, F.col(arrival)
+    cuts = (F.lit(first + (last - first + 1) * number // loads).cast(kind) for number in range(1, loads))
+    reached = [F.lit(True), *(moment >= cut for cut in cuts), F.lit(False)]
+    return [feed.where(start & ~end) for start, end in pairwise(reached)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossledger.catalog import SIDES
 from crossledger.functions.numbers import floor_at_zero, total
-from crossledger.operators.skew import Lookup
+from crossledger.operators.reshape import for_each, one_row, stack
 
 
 def balancing_factors(paid_total: Column, rec_total: Column) -> dict[str, Column]:
@@ -16,22 +16,40 @@ def balancing_factors(paid_total: Column, rec_total: Column) -> dict[str, Column
     return {"paid": F.try_divide(mean, paid_total), "rec": F.try_divide(mean, rec_total)}
 
 
-def measure_imbalance(pairs: DataFrame, by: Sequence[str]) -> Lookup:
-    """Per slice, each side's total, their ratio ``scale``, and each side's balancing factor."""
-    totals = pairs.groupBy(*by).agg(*(total(side).alias(f"{side}_total") for side in SIDES))
-    factors = balancing_factors(F.col("paid_total"), F.col("rec_total"))
-    imbalance = totals.select(
-        "*",
-        F.try_divide("paid_total", "rec_total").alias("scale"),
-        *(factors[side].alias(f"{side}_factor") for side in SIDES),
-    )
-    return Lookup(imbalance, by)
-
-
-def balance(pairs: DataFrame, imbalance: Lookup) -> DataFrame:
-    """Multiply ``paid`` and ``rec`` by their factors, and add the slice's ``scale`` for the record."""
-    scaled = {side: F.col(side) * F.col(f"{side}_factor") for side in SIDES}
-    return imbalance.join(pairs).withColumns(scaled).select(*pairs.columns, "scale")
+class Imbalance:
+    """How far the totals of ``paid`` and ``rec`` lie apart in each slice of ``amounts``.
+
+    ``slices`` gives the columns that tell the slices apart, with their values, as in
+    ``year=[2019, 2023]``. Their number is thus known beforehand and doesn't grow with the data,
+    which is why the totals may be broadcast.
+    """
+
+    def __init__(self, amounts: DataFrame, **slices: Sequence):
+        self._slices = slices
+        self._amounts = amounts.select(*slices, *SIDES)
+        for name, values in slices.items():
+            self._amounts = self._amounts.where(F.col(name).isin(list(values)))
+
+    @property
+    def report(self) -> DataFrame:
+        """Each side's total, their ratio ``scale`` and each side's factor, also for slices without data."""
+        every_slice = for_each(one_row(self._amounts.sparkSession), **self._slices)
+        return self._measure(stack([every_slice, self._amounts]))
+
+    def balance(self, pairs: DataFrame) -> DataFrame:
+        """Multiply ``paid`` and ``rec`` by their factors, and add the slice's ``scale`` for the record."""
+        measured = pairs.join(F.broadcast(self._measure(self._amounts)), list(self._slices), "left")
+        scaled = {side: F.col(side) * F.col(f"{side}_factor") for side in SIDES}
+        return measured.withColumns(scaled).select(*pairs.columns, "scale")
+
+    def _measure(self, amounts: DataFrame) -> DataFrame:
+        totals = {side: total(side) for side in SIDES}
+        factors = balancing_factors(*totals.values())
+        return amounts.groupBy(*self._slices).agg(
+            *(totals[side].alias(f"{side}_total") for side in SIDES),
+            F.try_divide(*totals.values()).alias("scale"),
+            *(factors[side].alias(f"{side}_factor") for side in SIDES),
+        )
 
 
 def floor_amounts(pairs: DataFrame) -> DataFrame:

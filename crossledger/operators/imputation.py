@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossledger.functions.numbers import or_zero, total
 from crossledger.operators.skew import Lookup, with_group_statistics
 
 
@@ -15,29 +16,45 @@ def is_donor(values: Sequence[str]) -> Column:
     return reduce(and_, (F.col(value).isNotNull() for value in values))
 
 
-def donor_ratios(rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:
-    """Per group with donors, ``<value>_ratio``: their sum of the value over their sum of weights."""
-    ratios = (F.try_divide(F.sum(value), F.sum(weight)).alias(f"{value}_ratio") for value in values)
-    return rows.where(is_donor([weight, *values])).groupBy(*peers).agg(*ratios)
+class RatioFill:
+    """Fills each missing value with the row's weight times the ratio of its group's donors.
 
-
-def impute_by_ratio(rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:
-    """Fill each missing value with the row's weight times the ratio of its group's donors.
-
-    Rows that agree in the ``peers`` columns form a group. A row with only some of ``values`` keeps
-    them but informs no ratio. Without donors, or if their weights add up to zero, the gap stays.
-    ``<value>_imputed`` tells where an estimate was made.
+    Rows that agree in the ``peers`` columns form a group. Its ratio is the donors' sum of a value
+    over their sum of weights. A row with only some of ``values`` keeps them but informs no ratio.
+    Without donors, or if their weights add up to zero, the gap stays.
 
     ``rows`` are read more than once, so they should be materialized or cheap to compute.
     """
-    filled = {}
-    for value in values:
-        estimate = F.col(weight) * F.col(f"{value}_ratio")
-        filled[value] = F.coalesce(value, estimate)
-        filled[f"{value}_imputed"] = F.isnull(value) & estimate.isNotNull()
-    ratios = Lookup(donor_ratios(rows, values, weight, peers), peers)
-    kept = [name for name in rows.columns if name not in filled]
-    return ratios.join(rows).select(*kept, *(column.alias(name) for name, column in filled.items()))
+
+    def __init__(self, rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]):
+        self._rows, self._values, self._weight, self._peers = rows, values, F.col(weight), peers
+        donor, sums = is_donor([weight, *values]), []
+        for value in values:
+            ratio = F.try_divide(F.sum(F.when(donor, F.col(value))), F.sum(F.when(donor, self._weight)))
+            estimates = ratio * F.sum(F.when(F.isnull(value), self._weight))
+            sums += [ratio.alias(f"{value}_ratio"), (total(value) + or_zero(estimates)).alias(f"{value}_total")]
+        self._groups = Lookup(rows.groupBy(*peers).agg(*sums), peers)
+
+    @property
+    def filled(self) -> DataFrame:
+        """The rows with their gaps filled. ``<value>_imputed`` tells where an estimate was made."""
+        columns = {}
+        for value in self._values:
+            estimate = self._weight * F.col(f"{value}_ratio")
+            columns[value] = F.coalesce(value, estimate)
+            columns[f"{value}_imputed"] = F.isnull(value) & estimate.isNotNull()
+        kept = [name for name in self._rows.columns if name not in columns]
+        return self._groups.join(self._rows).select(*kept, *(column.alias(name) for name, column in columns.items()))
+
+    @property
+    def group_totals(self) -> DataFrame:
+        """What each group's values add up to once filled, known without reading its rows again."""
+        return self._groups.table.selectExpr(*self._peers, *(f"{value}_total AS {value}" for value in self._values))
+
+
+def impute_by_ratio(rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:
+    """The rows after a ``RatioFill``."""
+    return RatioFill(rows, values, weight, peers).filled
 
 
 def leave_one_out(donors: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:

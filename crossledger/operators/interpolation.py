@@ -30,10 +30,6 @@ def filled_at(series: SeriesTable, years: Iterable[int]) -> SeriesTable:
     return series.at_years(years, lambda cell: cell.filled)
 
 
-def extract(series: SeriesTable, years: Iterable[int]) -> DataFrame:
+def extract(series: SeriesTable, years: Iterable[int]) -> SeriesTable:
     """The filled values at ``years`` of each distinct series that has a value in any of them."""
-    positions = series.positions(years)
-    # Values are only ever filled forwards, so a series needs an observation by the last year.
-    so_far = F.slice("cells", 1, max(positions.values(), default=0))
-    started = series.distinct().where(F.array_max(so_far).isNotNull())
-    return interpolate(started, positions).drop("origin")
+    return filled_at(series, years).distinct().where(F.array_max("cells").isNotNull())

@@ -5,19 +5,21 @@ An economy's label is its only distinct non-null one. Text is compared exactly a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHEET = ("kind", "version")
 ENTRY = (*SHEET, "economy")
 
 
+def sole_label(label: str) -> Column:
+    """An aggregate: the only distinct non-null value of a column, or null if it has none or several."""
+    return F.when(F.min(label) == F.max(label), F.min(label)).alias(label)
+
+
 def sole_labels(sheet: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """The keys that have exactly one distinct non-null label, with that label."""
-    bounds = sheet.dropna(subset=[*keys, label]).groupBy(*keys).agg(
-        F.min(label).alias(label), F.max(label).alias("last_label")
-    )
-    return bounds.where(F.col(label) == F.col("last_label")).drop("last_label")
+    return sheet.dropna(subset=[*keys, label]).groupBy(*keys).agg(sole_label(label)).dropna(subset=label)
 
 
 def peer_groups(fill_map: DataFrame) -> DataFrame:

@@ -42,15 +42,16 @@ def nearest_neighbours(
 
     walkers = seekers.withColumn("tile", F.lit(""))
     for level in levels:
-        nearest = F.array_min(F.transform("parts", lambda part: F.struct(part["n"] < k, _gap(part), part["tile"].alias("tile"))))
-        walkers = materialize(level.join(walkers).withColumn("tile", F.coalesce(nearest["tile"], "tile")).drop("parts"))
+        ranked = F.transform("parts", lambda part: F.struct(part["n"] < k, _gap(part), part["tile"].alias("tile")))
+        nearest = F.coalesce(F.array_min(ranked)["tile"], "tile")
+        walkers = materialize(level.join(walkers).withColumn("tile", nearest).drop("parts"))
     reach = F.coalesce(F.get(F.sort_array(F.transform("points", _distance)), k - 1), F.lit(float("inf")))
     walkers = leaves.join(walkers, "inner").withColumns({"reach": reach, "tile": F.lit("")}).drop("points")
 
     for level in levels:
         within_reach = F.filter("parts", lambda part: _gap(part) <= F.col("reach"))["tile"]
-        visits = level.join(materialize(walkers)).withColumn("tile", F.explode(F.coalesce(within_reach, F.array("tile"))))
-        walkers = visits.drop("parts")
+        visited = F.explode(F.coalesce(within_reach, F.array("tile")))
+        walkers = level.join(materialize(walkers)).withColumn("tile", visited).drop("parts")
     met = leaves.join(walkers, "inner").select(*seekers.columns, "reach", F.explode("points").alias("neighbour"))
     close = met.withColumn("distance", _distance(F.col("neighbour"))).where(F.col("distance") <= F.col("reach"))
     place = F.row_number().over(Window.partitionBy("id", *groups).orderBy("distance", "neighbour.id"))

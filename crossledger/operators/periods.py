@@ -1,66 +1,72 @@
 """Turning the releases of a figure into the periods in which each of its values was current."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.skew import Lookup
 from crossledger.storage.workspace import materialize
 
 # The most releases of one figure that a single task is given to sort.
 LONG_HISTORY = 1_000_000
 
-# Adds the column ``nearest``: the last non-null value that comes before a row in the given order.
-_Search = Callable[[DataFrame, Sequence[str], Column, Column], DataFrame]
 
+def mark_periods(
+    releases: DataFrame, keys: Sequence[str], precedence: Sequence[str], long_history: int = LONG_HISTORY
+) -> DataFrame:
+    """One release per key and ``released_at``, with ``opens_period`` and that period's end ``valid_to``.
 
-def mark_periods(releases: DataFrame, keys: Sequence[str], long_history: int = LONG_HISTORY) -> DataFrame:
-    """Add ``opens_period`` to each release and, where it is true, the period's end ``valid_to``.
-
-    ``releases`` has one row per key and ``released_at``. A release opens a period unless it repeats
-    the ``value`` before it, nulls being equal. The last period of a key has no end. Long histories
-    are cut into stretches of time that are sorted apart and then stitched together.
+    Of the releases at one instant, the greatest by ``precedence`` counts. It opens a period unless
+    it repeats the ``value`` before it, nulls being equal. The last period of a key has no end. Long
+    histories are cut into stretches of time that are sorted apart and then stitched together.
 
     ``releases`` are read more than once, so they should be materialized or cheap to compute.
     """
-    long_keys = releases.groupBy(*keys).count().where(F.col("count") > long_history)
-    long_rows = long_keys.agg(F.sum("count")).first()[0]
-    if not long_rows:
-        return _mark(releases, keys, _search_whole)
+    long_keys = Lookup(releases.groupBy(*keys).count().where(F.col("count") > long_history), keys)
+    if long_keys.table.isEmpty():
+        return _mark(releases, keys, precedence)
 
-    measured = Lookup(long_keys, keys).join(releases)
+    measured = long_keys.join(releases)
     short = measured.where(F.isnull("count")).drop("count")
     long = measured.where(F.col("count").isNotNull()).drop("count")
+    instants, stretches = [*keys, "released_at"], long_keys.table.agg(F.sum("count")).first()[0] // long_history + 1
+    spread = latest_per_key(long, instants, precedence).repartitionByRange(stretches, *instants)
     # Range boundaries come from a sample, so the stretches are fixed before they are used twice.
-    spread = long.repartitionByRange(long_rows // long_history + 1, *keys, "released_at")
-    stretches = materialize(spread.withColumn("stretch", F.spark_partition_id()))
-    return _mark(short, keys, _search_whole).unionByName(_mark(stretches, keys, _search_stretches).drop("stretch"))
+    apart = materialize(_mark(spread.withColumn("stretch", F.spark_partition_id()), [*keys, "stretch"], precedence))
+    return _mark(short, keys, precedence).unionByName(_stitch(apart, keys))
 
 
-def _mark(releases: DataFrame, keys: Sequence[str], search: _Search) -> DataFrame:
-    time, opens = F.unix_micros("released_at"), F.col("opens_period")
+def _mark(releases: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Mark each history as a whole. The three steps share one shuffle and one sort."""
+    history, instant = Window.partitionBy(*keys).orderBy("released_at", *precedence), F.col("released_at")
     # Inside a struct, a withdrawn value can be told from the absence of an earlier release.
     value = F.struct("value")
-    marked = search(releases, keys, time, value).withColumn("opens_period", ~value.eqNullSafe(F.col("nearest")))
-    ended = search(marked.drop("nearest"), keys, -time, F.when(opens, F.col("released_at")))
-    return ended.withColumn("valid_to", F.when(opens, F.col("nearest"))).drop("nearest")
-
-
-def _last_before(value: Column, keys: Sequence[str], order: Column) -> Column:
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.last(value, ignorenulls=True).over(before)
-
-
-def _search_whole(rows: DataFrame, keys: Sequence[str], order: Column, value: Column) -> DataFrame:
-    return rows.withColumn("nearest", _last_before(value, keys, order))
+    next_opening = F.expr("lead(if(opens_period, released_at, NULL)) IGNORE NULLS").over(history)
+    return (
+        releases.withColumn("superseded", instant.eqNullSafe(F.lead(instant).over(history)))
+        .where(~F.col("superseded"))
+        .withColumn("opens_period", ~value.eqNullSafe(F.lag(value).over(history)))
+        .withColumn("valid_to", F.when(F.col("opens_period"), next_opening))
+        .drop("superseded")
+    )
 
 
-def _search_stretches(rows: DataFrame, keys: Sequence[str], order: Column, value: Column) -> DataFrame:
-    stretch = [*keys, "stretch"]
-    ends = rows.groupBy(*stretch).agg(
-        F.min(order).alias("start"), F.max_by(value, F.when(value.isNotNull(), order)).alias("last")
+def _stitch(apart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Correct the first release and the last period of each stretch by its neighbouring stretches."""
+    stretch, timeline = [*keys, "stretch"], Window.partitionBy(*keys).orderBy("start")
+    ends = apart.groupBy(*stretch).agg(
+        F.min("released_at").alias("start"),
+        F.min("valid_to").alias("first_change"),
+        F.min_by(F.struct("value"), "released_at").alias("first"),
+        F.max_by(F.struct("value"), "released_at").alias("last"),
+    )
+    seams = ends.withColumn("continues", F.col("first").eqNullSafe(F.lag("last").over(timeline))).select(
+        *stretch,
+        F.when(F.col("continues"), F.col("start")).alias("false_start"),
+        F.expr("lead(if(continues, first_change, start)) IGNORE NULLS").over(timeline).alias("next_opening"),
     )
-    handed_on = ends.select(*stretch, _last_before(F.col("last"), keys, F.col("start")).alias("handed_on"))
-    nearest = F.coalesce(_last_before(value, stretch, order), "handed_on")
-    return rows.join(handed_on, stretch).withColumn("nearest", nearest).drop("handed_on")
+    opens = F.col("opens_period") & ~F.col("released_at").eqNullSafe(F.col("false_start"))
+    corrections = {"opens_period": opens, "valid_to": F.when(opens, F.coalesce("valid_to", "next_opening"))}
+    return Lookup(seams, stretch).join(apart).withColumns(corrections).drop("stretch", "false_start", "next_opening")

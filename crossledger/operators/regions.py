@@ -13,11 +13,6 @@ from crossledger.operators.reshape import for_each
 REGION = ("version", "region")
 
 
-def sum_members(members: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sum ``values`` per region and slice, in millions. Partial sums absorb a large region."""
-    return members.groupBy(*REGION, *by).agg(*(in_millions(total(value)).alias(value) for value in values))
-
-
 @dataclass(frozen=True)
 class Classification:
     """Versions of the regional classification: who belongs where, and each version's region list."""
@@ -35,14 +30,15 @@ class Classification:
         """The version, region and economy of every usable assignment."""
         return region_members(self.region_map, self.region_set)
 
+    @property
+    def placements(self) -> DataFrame:
+        """Per economy, its ``regions``: a sorted array with one entry for each version that places it."""
+        return self.members.groupBy("economy").agg(F.sort_array(F.collect_list(F.struct(*REGION))).alias("regions"))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for the versions that place its economy, adding version and region."""
         return rows.join(self.members, "economy")
 
-    def sum_in_millions(self, rows: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
-        """Sum the economies' ``values`` per region and slice. Unplaced economies add nothing."""
-        return sum_members(self.assign(rows), values, by)
-
     def complete(self, figures: DataFrame, zero: Sequence[str], **slices: Sequence) -> DataFrame:
         """One row per listed region and combination of ``slices``, with the region's ``ordinal``.
 
@@ -50,3 +46,13 @@ class Classification:
         """
         expected = for_each(self.region_set.select("version", "ordinal", "region"), **slices)
         return expected.join(figures, [*REGION, *slices], "left").fillna(0, subset=list(zero))
+
+
+def by_region(rows: DataFrame) -> DataFrame:
+    """As ``Classification.assign``, without a join, for rows that carry their economy's ``regions``."""
+    return rows.select("*", F.inline("regions")).drop("regions")
+
+
+def sum_members(members: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Sum ``values`` per region and slice, in millions. Partial sums absorb a large region."""
+    return members.groupBy(*REGION, *by).agg(*(in_millions(total(value)).alias(value) for value in values))

@@ -55,4 +55,5 @@ def bootstrap_ratio_errors(
     totals = per_draw.groupBy(*keys, "draw").agg(
         *(F.sum(F.get("sums", F.col("draw") + number * draws)).alias(name) for number, name in enumerate(columns))
     )
-    return totals.groupBy(*keys).agg(*(F.stddev(F.try_divide(value, weight)).alias(f"{value}_error") for value in values))
+    errors = (F.stddev(F.try_divide(value, weight)).alias(f"{value}_error") for value in values)
+    return totals.groupBy(*keys).agg(*errors)

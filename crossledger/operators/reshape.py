@@ -14,9 +14,14 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which lists of parameters are unfolded."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, whose columns are matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of all parts. Columns are matched by name, and are null in the parts that lack them."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def for_each(rows: DataFrame, **choices: Sequence) -> DataFrame:

@@ -4,11 +4,14 @@ The latest release of a cell decides it, whenever that arrived. A series remembe
 revisions, withdrawals included, so revisions can be applied in any order and more than once.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossledger.functions.instants import utc_date
 from crossledger.functions.numbers import finite
-from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.series import SeriesTable
 
 RELEASE_ORDER = ("released_at", "revision_id")
@@ -23,24 +26,44 @@ def apply_revisions(series: SeriesTable, revisions: DataFrame, touched_only: boo
     A finite value replaces or inserts its cell, also in a new series; any other value empties it.
     Revisions off the axis are ignored. ``touched_only`` leaves out the series without revisions.
     """
-    keys = list(series.keys)
-    usable = revisions.where(F.col("year").isin(*series.axis))
-    releases = usable.select(*keys, "year", *RELEASE_ORDER, finite("value").alias("value"))
-    latest = latest_per_key(releases, [*keys, "year"], RELEASE_ORDER)
-    # One revision is left per cell, so the axis bounds what is collected for a series.
-    entries = F.collect_list(F.struct("year", F.struct(*RELEASE_ORDER, "value")))
-    incoming = latest.groupBy(*keys).agg(F.map_from_entries(entries).alias("incoming"))
-
+    joined = _with_incoming(series, revisions, F.max(_release()), "right" if touched_only else "full")
     revised = F.col("incoming")
     if "revised" in series.labels:
         both = F.map_zip_with("revised", "incoming", lambda year, old, new: F.greatest(old, new))
         revised = F.coalesce(both, "revised", "incoming")
+    return _overlaid(series.with_rows(joined), revised)
+
+
+def vintages(series: SeriesTable, revisions: DataFrame, dates: Sequence[date]) -> SeriesTable:
+    """An edition of the distinct ``series`` for each date ``as_of``, with the revisions received before it.
+
+    The editions are unfolded only after the join, so neither table is shuffled once per date.
+    """
+    known = (F.max(F.when(utc_date("received_at") < day, _release())) for day in dates)
+    joined = _with_incoming(series, revisions, F.array(*known), "full")
+    editions = joined.select("*", F.posexplode(F.lit(list(dates))).alias("edition", "as_of"))
+    revised = F.transform_values("incoming", lambda year, releases: releases[F.col("edition")])
+    return _overlaid(SeriesTable(editions, (*series.keys, "as_of"), series.axis), revised)
+
+
+def _release() -> Column:
+    return F.struct(*RELEASE_ORDER, finite("value").alias("value"))
+
+
+def _with_incoming(series: SeriesTable, revisions: DataFrame, deciding: Column, how: str) -> DataFrame:
+    """Join ``incoming`` to the series: a map from each revised year to the aggregate ``deciding``."""
+    keys = list(series.keys)
+    cells = revisions.where(F.col("year").isin(*series.axis)).groupBy(*keys, "year").agg(deciding.alias("deciding"))
+    # One row is left per cell, so the axis bounds what is collected for a series.
+    incoming = cells.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(struct(year, deciding))) AS incoming"))
+    return series.rows.join(incoming, keys, how)
+
 
+def _overlaid(series: SeriesTable, revised: Column) -> SeriesTable:
     def current(cell: Column, index: Column) -> Column:
         revision = F.col("revised")[series.year_at(index + 1)]
         return F.when(revision.isNull(), cell).otherwise(revision["value"])
 
     cells = F.coalesce("cells", F.array_repeat(F.lit(None).cast("double"), len(series.axis)))
-    joined = series.rows.join(incoming, keys, "right" if touched_only else "full")
-    rows = joined.withColumn("revised", revised).withColumn("cells", F.transform(cells, current))
+    rows = series.rows.withColumn("revised", revised).withColumn("cells", F.transform(cells, current))
     return series.with_rows(rows.drop("incoming"))

@@ -12,6 +12,9 @@ from crossledger.functions.numbers import finite
 
 _YEAR_HEADER = re.compile(r"(?:yr)?([0-9]{4})", re.IGNORECASE)
 
+# What to take from a cell and its surroundings.
+CellReader = Callable[[Cell], Column]
+
 
 def year_columns(header: Iterable[str]) -> dict[int, str]:
     """The columns named like ``yr2019``, ``YR2019`` or ``2019``, by rising year."""
@@ -100,21 +103,45 @@ class SeriesTable:
         """The position of a year on the axis, or null off the axis."""
         return F.nullif(F.array_position(_integers(self.axis), year), F.lit(0)).cast("int")
 
+    def with_pattern(self) -> "SeriesTable":
+        """Add the label ``pattern``, by which ``Cell()`` finds the observations around a position."""
+        return self.with_columns(pattern=gap_pattern("cells"))
+
     def by_year(self, years: Iterable[int] | None = None) -> DataFrame:
         """A row per series and year, with ``year`` and the columns that ``Cell()`` reads."""
-        positions = self.positions(self.axis if years is None else years)
-        return (
-            self.rows.withColumn("pattern", gap_pattern("cells"))
-            .withColumn("position", F.explode(_integers(positions.values())))
-            .withColumn("year", self.year_at(F.col("position")))
-        )
-
-    def at_years(self, years: Iterable[int], read: Callable[[Cell], Column]) -> "SeriesTable":
-        """Shorten the axis to ``years``. Each new cell is ``read`` with the whole series in view."""
+        return self._each_year(self.with_pattern().rows, self.axis if years is None else years)
+
+    def gaps_by_year(self) -> DataFrame:
+        """As ``by_year`` for the distinct series, but with only their patterns, which are light to shuffle."""
+        return self._each_year(self.with_pattern().rows.drop("cells").distinct(), self.axis)
+
+    def at_years(self, years: Iterable[int], cells: CellReader, **others: CellReader) -> "SeriesTable":
+        """Shorten the axis to ``years``. Each new cell is read with the whole series in view.
+
+        Each of ``others`` becomes a further array beside the cells.
+        """
         positions = self.positions(years)
-        cells = F.transform(_integers(positions.values()), lambda position: read(Cell(position)))
-        rows = self.rows.withColumn("pattern", gap_pattern("cells")).select(*self.labels, cells.alias("cells"))
-        return SeriesTable(rows, self.keys, tuple(positions))
+
+        def each_year(read: CellReader) -> Column:
+            return F.transform(_integers(positions.values()), lambda position: read(Cell(position)))
+
+        arrays = (each_year(read).alias(name) for name, read in {"cells": cells, **others}.items())
+        return SeriesTable(self.with_pattern().rows.select(*self.labels, *arrays), self.keys, tuple(positions))
+
+    def sum_by(self, *keys: str) -> "SeriesTable":
+        """Add up, year by year, the series that agree in ``keys``. A year without any value stays empty."""
+        sums = ", ".join(f"sum(cells[{index}])" for index in range(len(self.axis)))
+        return SeriesTable(self.rows.groupBy(*keys).agg(F.expr(f"array({sums}) AS cells")), keys, self.axis)
+
+    def by_economy(self, *indicators: str) -> DataFrame:
+        """A row per economy with ``series``: a map from each indicator to its cells, null if it has none.
+
+        Repeated series are dropped before the shuffle, and a join on the economy needs no other.
+        """
+        cells = (F.max(F.when(F.col("indicator") == code, F.col("cells"))) for code in indicators)
+        codes = F.lit(list(indicators)).cast("array<string>")
+        series = F.map_from_arrays(codes, F.array(*cells).cast("array<array<double>>"))
+        return self.only(*indicators).rows.groupBy("economy").agg(series.alias("series"))
 
     def with_year(self, year: int) -> "SeriesTable":
         """The same series on an axis that includes ``year``, whose cells are empty if it is new."""
@@ -134,16 +161,30 @@ class SeriesTable:
         cells = (f"cells[{index}] AS yr{year:04d}" for index, year in enumerate(self.axis))
         return self.rows.selectExpr(*self.labels, *cells)
 
+    def _each_year(self, rows: DataFrame, years: Iterable[int]) -> DataFrame:
+        yearly = rows.withColumn("position", F.explode(_integers(self.positions(years).values())))
+        return yearly.withColumn("year", self.year_at(F.col("position")))
+
 
-def line_up(series: DataFrame, keys: Sequence[str], slots: Sequence[str], years: Sequence[int]) -> DataFrame:
-    """Put series side by side: a row per key and year, with a column for each slot.
+def in_slot(slot: str, array: str = "cells") -> Column:
+    """An aggregate that takes an array from the series whose label ``slot`` has the given value.
 
-    ``series`` has the ``keys``, a ``slot`` that names its column, and ``cells`` for ``years``. One
-    aggregate does the work of a chain of outer joins and drops repeated series before the shuffle.
+    One such aggregate per slot puts a key's series side by side. That does the work of a chain of
+    outer joins in one shuffle, and drops repeated series before it.
     """
-    gathered = series.groupBy(*keys).pivot("slot", list(slots)).agg(F.first("cells", ignorenulls=True))
-    yearly = gathered.select("*", F.posexplode(_integers(years)).alias("index", "year"))
-    return yearly.selectExpr(*keys, "year", *(f"{slot}[index] AS {slot}" for slot in slots))
+    return F.expr(f"max({array}) FILTER (WHERE slot = '{slot}')")
+
+
+def line_up(series: DataFrame, keys: Sequence[str], slots: Sequence[str]) -> DataFrame:
+    """A row per key with a column of cells for each slot."""
+    return series.groupBy(*keys).agg(*(in_slot(slot).alias(slot) for slot in slots))
+
+
+def one_row_per_year(rows: DataFrame, arrays: Sequence[str], years: Sequence[int]) -> DataFrame:
+    """Repeat each row for every ``year``, with that year's element in place of each of the ``arrays``."""
+    others = [name for name in rows.columns if name not in arrays]
+    yearly = rows.select("*", F.posexplode(_integers(years)).alias("index", "year"))
+    return yearly.selectExpr(*others, "year", *(f"{name}[index] AS {name}" for name in arrays))
 
 
 def _integers(values: Iterable[int]) -> Column:

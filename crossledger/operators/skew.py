@@ -31,12 +31,12 @@ class Lookup:
         self.table = materialize(table)
         self._keys = list(keys)
         self._broadcast_rows = max(budget // (width or len(table.columns)), 1)
-        self._is_small = self.table.offset(self._broadcast_rows).isEmpty()
+        self.is_small = self.table.offset(self._broadcast_rows).isEmpty()
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is ``left``, ``inner`` or ``left_semi``."""
         keys = self._keys
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
         frequencies = rows.groupBy(*keys).count().orderBy(F.desc("count"))
         hot_keys = F.broadcast(materialize(frequencies.limit(self._broadcast_rows).select(*keys)))
@@ -54,9 +54,14 @@ def with_group_statistics(rows: DataFrame, keys: Sequence[str], *statistics: Col
     return Lookup(rows.groupBy(*keys).agg(*statistics), keys).join(rows)
 
 
-def touched_by(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``changes``. A small change never shuffles a large table."""
-    return Lookup(changes.select(*keys).distinct(), keys).join(rows, "left_semi")
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key isn't among the ``wanted`` ones, if these are few enough to broadcast.
+
+    A small change then never shuffles a large table. With more keys, picking the rows out would
+    cost as much as the shuffle that it saves, so all are kept.
+    """
+    keys = Lookup(wanted.distinct(), wanted.columns)
+    return keys.join(rows, "left_semi") if keys.is_small else rows
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:

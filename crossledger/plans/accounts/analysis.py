@@ -14,7 +14,6 @@ from crossledger.catalog import (
     BENCHMARK_YEARS,
     CONSTANT_PRICE_GDP,
     FLOWS,
-    GDP,
     LATEST_VERSION,
     LATEST_YEAR,
     MEASURES,
@@ -22,13 +21,13 @@ from crossledger.catalog import (
 )
 from crossledger.functions.codes import recode
 from crossledger.functions.numbers import floor_at_zero, in_millions, or_zero, positive, total
-from crossledger.operators.balancing import balance, balancing_factors
-from crossledger.operators.regions import REGION
+from crossledger.operators.balancing import balancing_factors
+from crossledger.operators.regions import REGION, by_region, sum_members
 from crossledger.operators.reshape import by_side, for_each
-from crossledger.plans.accounts.build import FlowBuild, flows_by_year, indicators_by_year, one_row_per_flow
+from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.figures import one_row_per_flow
 from crossledger.plans.accounts.measures import ACCOUNT_COLUMNS, accounts_of, of_flow
 from crossledger.sources.inputs import Inputs
-from crossledger.storage.workspace import materialize
 
 
 def net_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -37,13 +36,12 @@ def net_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMA
     ``economies_negative`` counts the members whose compensation exceeds their primary income.
     """
     inputs = Inputs(spark, data_dir)
-    build = FlowBuild(inputs, years)
-    parts = list(ACCOUNTS["investment"])
-    amounts = by_side(inputs.regions.assign(build.reconciled.where(F.col("flow").isin(parts))), amount="{side}")
-    per_economy = amounts.groupBy("economy", *REGION, "year", "side").agg(
-        *(F.max(of_flow(flow, "amount")).alias(flow) for flow in parts)
+    build, parts = FlowBuild(inputs, years, inputs.regions), list(ACCOUNTS["investment"])
+    per_economy = build.reconciled.where(F.col("flow").isin(parts)).groupBy("economy", "year", "regions").agg(
+        *(F.max(of_flow(flow, side)).alias(f"{flow}_{side}") for flow in parts for side in SIDES)
     )
-    per_region = per_economy.groupBy(*REGION, "year", "side").agg(
+    members = by_side(by_region(per_economy), **{flow: flow + "_{side}" for flow in parts})
+    per_region = members.groupBy(*REGION, "year", "side").agg(
         *(in_millions(total(flow)).alias(flow) for flow in parts),
         F.count_if(F.col("compensation") > F.col("primary_income")).alias("economies_negative"),
     )
@@ -59,8 +57,8 @@ def rebalanced_accounts(spark: SparkSession, data_dir: str, years: Sequence[int]
     both its totals are positive, and a measure is ``closed`` if all flows behind it were.
     """
     inputs = Inputs(spark, data_dir)
-    build = FlowBuild(inputs, years)
-    sums = inputs.regions.sum_in_millions(build.reconciled, SIDES, ["flow", "year"])
+    build = FlowBuild(inputs, years, inputs.regions)
+    sums = sum_members(build.placed, SIDES, ["flow", "year"])
     listed = inputs.regions.complete(sums, SIDES, flow=FLOWS, year=build.years)
 
     paid_total, rec_total = (F.sum(side).over(Window.partitionBy("version", "year", "flow")) for side in SIDES)
@@ -82,19 +80,15 @@ def net_positions(
 ) -> DataFrame:
     """Each region's receipts less its payments, by account and in total, also per GDP and per head."""
     inputs = Inputs(spark, data_dir)
-    regions, build = inputs.classification(version), FlowBuild(inputs, years)
-    nets = {
-        account: sum((total(of_flow(flow, "rec")) - total(of_flow(flow, "paid"))) * sign for flow, sign in flows.items())
-        for account, flows in ACCOUNTS.items()
-    }
+    build = FlowBuild(inputs, years, inputs.classification(version))
+    surplus = {flow: total(of_flow(flow, "rec")) - total(of_flow(flow, "paid")) for flow in FLOWS}
+    nets = {account: sum(surplus[flow] * sign for flow, sign in flows.items()) for account, flows in ACCOUNTS.items()}
     nets["total"] = sum(nets.values())
     # An economy has a row for every flow, so the rows of any one flow count its weights once.
     sizes = (F.sum(of_flow(FLOWS[0], name)).alias(name) for name in ("gdp", "population"))
-    sums = regions.assign(build.reconciled).groupBy(*REGION, "year").agg(
-        *sizes, *(net.alias(account) for account, net in nets.items())
-    )
+    sums = build.placed.groupBy(*REGION, "year").agg(*sizes, *(net.alias(account) for account, net in nets.items()))
     positions = sums.unpivot([*REGION, "year", "gdp", "population"], list(nets), "account", "dollars")
-    return regions.complete(positions, ["dollars"], year=build.years, account=list(nets)).select(
+    return build.regions.complete(positions, ["dollars"], year=build.years, account=list(nets)).select(
         "year",
         "ordinal",
         "region",
@@ -110,17 +104,14 @@ def constant_price_accounts(
 ) -> DataFrame:
     """The accounts divided by each region's GDP deflator, with their real growth per year.
 
+    The deflator rests on the panel alone, since hand-entered GDP has no constant-price counterpart.
     ``yearly_factor`` is the average yearly growth since the preceding year of the list; 1 means none.
     """
     inputs = Inputs(spark, data_dir)
-    regions, build = inputs.classification(version), FlowBuild(inputs, years)
-    gdp = indicators_by_year(inputs.panel, {"nominal": GDP, "constant": CONSTANT_PRICE_GDP}, years)
-    deflators = (
-        regions.assign(gdp.where((F.col("nominal") > 0) & (F.col("constant") > 0)))
-        .groupBy(*REGION, "year")
-        .agg((F.sum("nominal") / F.sum("constant")).alias("deflator"))
-    )
-    accounts = accounts_of(build, regions).join(deflators, [*REGION, "year"], "left")
+    build = FlowBuild(inputs, years, inputs.classification(version), columns={"constant_gdp": CONSTANT_PRICE_GDP})
+    priced = by_region(build.sources.where("gdp > 0 AND constant_gdp > 0"))
+    deflators = priced.groupBy(*REGION, "year").agg((F.sum("gdp") / F.sum("constant_gdp")).alias("deflator"))
+    accounts = accounts_of(build).join(deflators, [*REGION, "year"], "left")
     real = accounts.withColumn("real_value", F.try_divide("value", "deflator"))
 
     figure = Window.partitionBy("measure", "ordinal").orderBy("year")
@@ -136,10 +127,9 @@ def top_contributors(
 ) -> DataFrame:
     """The economies that weigh most in each regional amount, and whether theirs are estimates."""
     inputs = Inputs(spark, data_dir)
-    members = inputs.classification(version).assign(FlowBuild(inputs, [year]).reconciled)
+    members = FlowBuild(inputs, [year], inputs.classification(version)).placed
     figure = ["region", "flow", "side"]
     amounts = by_side(members, amount="{side}", imputed="{side}_imputed").where(F.col("amount") > 0)
-    amounts = materialize(amounts.select(*figure, "economy", "amount", "imputed"))
     totals = amounts.groupBy(*figure).agg(F.sum("amount").alias("whole"))
     # Spark applies a limit on a row number before the shuffle too, so that each task sends on only
     # its own leaders, however large the region.
@@ -160,11 +150,8 @@ def provenance_by_region(
 ) -> DataFrame:
     """Each regional amount split into what was observed, interpolated, carried on or estimated."""
     inputs = Inputs(spark, data_dir)
-    regions, build = inputs.classification(version), FlowBuild(inputs, years)
-    origins = flows_by_year(inputs, years, lambda cell, unit: cell.origin)
-    origins = origins.withColumnsRenamed({side: f"{side}_origin" for side in SIDES})
-    traced = regions.assign(build.reconciled).join(origins, ["economy", "flow", "year"], "left")
-    amounts = by_side(traced, amount="{side}", imputed="{side}_imputed", origin="{side}_origin")
+    build = FlowBuild(inputs, years, inputs.classification(version), note=lambda cell: cell.origin)
+    amounts = by_side(build.placed, amount="{side}", imputed="{side}_imputed", origin="{side}_note")
 
     figure = ["region", "flow", "side", "year"]
     origin = F.when(F.col("imputed"), "estimated").otherwise(F.col("origin"))
@@ -183,13 +170,14 @@ def conservation_ledger(spark: SparkSession, data_dir: str, years: Sequence[int]
     flooring and mapping add or lose.
     """
     inputs = Inputs(spark, data_dir)
-    build = FlowBuild(inputs, years)
+    build = FlowBuild(inputs, years, inputs.regions)
     figure = ["flow", "year", "side"]
     sourced = by_side(one_row_per_flow(build.sources), amount="{side}")
     source_totals = sourced.groupBy(*figure).agg(F.sum("amount").alias("source_total"))
 
     unscaled = build.estimated.withColumns({f"{side}_filled": F.col(side) for side in SIDES})
-    steps = by_side(balance(unscaled, build.imbalance), amount="{side}", filled="{side}_filled", imputed="{side}_imputed")
+    balanced = build.imbalance.balance(unscaled)
+    steps = by_side(balanced, amount="{side}", filled="{side}_filled", imputed="{side}_imputed")
     step_totals = steps.groupBy(*figure).agg(
         F.sum(F.when(~F.col("imputed"), F.col("filled"))).alias("kept_total"),
         F.sum("filled").alias("filled_total"),
@@ -197,7 +185,7 @@ def conservation_ledger(spark: SparkSession, data_dir: str, years: Sequence[int]
         F.sum(floor_at_zero("amount")).alias("floored_total"),
     )
 
-    published = by_side(inputs.regions.assign(build.reconciled), amount="{side}")
+    published = by_side(build.placed, amount="{side}")
     published_totals = published.groupBy("version", *figure).agg(F.sum("amount").alias("published_total"))
 
     versions = inputs.regions.region_set.select("version").distinct()

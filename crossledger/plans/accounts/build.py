@@ -1,124 +1,89 @@
 """The steps from the raw extracts to each economy's reconciled payments and receipts.
 
-Every series is filled in time where it is read and cut down to the wanted years. A single shuffle
-by economy then brings population, GDP, hand-entered figures and all flows into one row per economy
-and year. From there on only group totals travel, never the rows of a large peer group.
+Each source is scanned once. A single shuffle by economy then brings its population, GDP,
+hand-entered figures, flows, peer group and regions together. From there on only totals travel,
+never the rows of a large peer group or region.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossledger import catalog
 from crossledger.catalog import FLOWS, SIDES, WEIGHTS
-from crossledger.functions.cells import Cell
-from crossledger.functions.codes import after_economy, code_field, recode
-from crossledger.functions.numbers import MILLION
-from crossledger.operators.balancing import balance, floor_amounts, measure_imbalance
-from crossledger.operators.imputation import impute_by_ratio
-from crossledger.operators.mappings import peer_groups
+from crossledger.operators.balancing import Imbalance, floor_amounts
+from crossledger.operators.imputation import RatioFill, impute_by_ratio
+from crossledger.operators.mappings import sole_label
+from crossledger.operators.regions import Classification, by_region
 from crossledger.operators.reshape import by_side, for_each, stack
-from crossledger.operators.series import SeriesTable, line_up
-from crossledger.operators.skew import Lookup
+from crossledger.operators.series import CellReader, in_slot, one_row_per_year
+from crossledger.plans.accounts import figures
+from crossledger.plans.accounts.figures import ENTERED_SLOTS, FLOW_SLOTS, PANEL_FLOW_SLOTS
 from crossledger.sources.inputs import Inputs
-from crossledger.sources.schemas import SERIES_KEYS
 from crossledger.storage.workspace import materialize
 
-# What to take from a cell, given the factor that converts its source's figures to base units.
-CellReader = Callable[[Cell, float], Column]
-
-WEIGHT_SLOTS = (*WEIGHTS, *(f"entered_{name}" for name in WEIGHTS))
-FLOW_SLOTS = tuple(f"{flow}_{side}" for flow in FLOWS for side in SIDES)
-
 # The columns that tell peer groups apart once each side has a row of its own.
 SIDE_PEERS = ("flow", "side", "year", "fill_group")
 
 
-def filled_amount(cell: Cell, unit: float) -> Column:
-    """The cell's gap-filled value in base units."""
-    return cell.filled * unit
-
-
-def indicators_by_year(panel: SeriesTable, columns: Mapping[str, str], years: Iterable[int]) -> DataFrame:
-    """Per economy and year, the gap-filled values of some indicators, under the given column names."""
-    years = sorted(set(years))
-    return line_up(_panel_series(panel, columns, years, filled_amount), ["economy"], list(columns), years)
-
-
-def weights_by_year(inputs: Inputs, years: Iterable[int]) -> DataFrame:
-    """Per economy and year, ``population`` and ``gdp``: filled in time, then overridden.
-
-    ``entered_population`` and ``entered_gdp`` hold the hand-entered figures that were applied.
-    """
-    years = sorted(set(years))
-    return _overridden(line_up(stack(_weight_series(inputs, years)), ["economy"], WEIGHT_SLOTS, years))
-
-
-def flows_by_year(inputs: Inputs, years: Iterable[int], read: CellReader = filled_amount) -> DataFrame:
-    """Per economy, year and flow, ``paid`` and ``rec`` as ``read`` from either source."""
-    years = sorted(set(years))
-    return one_row_per_flow(line_up(stack(_flow_series(inputs, years, read)), ["economy"], FLOW_SLOTS, years))
-
-
-def one_row_per_flow(rows: DataFrame) -> DataFrame:
-    """Replace the eight amounts of a row with four rows of ``flow``, ``paid`` and ``rec``."""
-    pairs = ", ".join(f"struct('{flow}' AS flow, {flow}_paid AS paid, {flow}_rec AS rec)" for flow in FLOWS)
-    return rows.selectExpr(*(name for name in rows.columns if name not in FLOW_SLOTS), f"inline(array({pairs}))")
-
-
-def bop_sides(bop: SeriesTable, item: str) -> SeriesTable:
-    """The annual dollar series of one balance-of-payments item, with their economy and side."""
-    sides = {f"{entry}.{item}.USD.A": side for side, entry in catalog.BOP_ENTRIES.items()}
-    ending = after_economy("series_code")
-    return bop.where(ending.isin(*sides)).with_columns(
-        economy=code_field("series_code", "economy"), side=recode(ending, sides)
-    )
-
-
 class WeightBuild:
     """Population and GDP of every economy in ``years``, with missing GDP estimated from peers.
 
-    ``columns`` names further indicators of the panel to carry along, by column name. ``editions``
-    gives the labels, with their values, by which the panel holds several editions of each series;
-    each edition is then built on its own, in the same Spark jobs.
+    Three options add to what travels with an economy, and so spare later joins and scans:
+
+    ``regions``
+        Each row has its economy's ``regions`` under this classification.
+    ``columns``
+        Further indicators of the panel, filled in time, by column name.
+    ``editions``
+        The labels, with their values, by which the panel holds several editions of each series.
+        Each edition is built on its own, in the same Spark jobs.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         years: Iterable[int],
+        regions: Classification | None = None,
         columns: Mapping[str, str] | None = None,
         editions: Mapping[str, Sequence] | None = None,
     ):
         self.inputs = inputs
         self.years = list(inputs.panel.positions(years))
+        self.regions = regions
         self.editions = dict(editions or {})
         self._columns = dict(columns or {})
+        if not self.years:
+            raise ValueError("a build needs at least one year")
 
     @cached_property
     def sources(self) -> DataFrame:
         """What the sources hold for each economy and year, and its ``fill_group`` if it has one."""
-        parts, slots = self._series()
-        parts = [
-            for_each(part, **{label: each for label, each in self.editions.items() if label not in part.columns})
-            for part in parts
-        ]
-        figures = _overridden(line_up(stack(parts), ["economy", *self.editions], slots, self.years))
-        return materialize(figures.join(peer_groups(self.inputs.fill_map), "economy", "left"))
+        keys, arrays = ["economy", *self.editions], self._arrays()
+        rows = stack(map(self._in_every_edition, [*self._series(), self.inputs.fill_map.dropna()]))
+        economies = rows.groupBy(*keys).agg(sole_label("fill_group"), *(arrays[name].alias(name) for name in arrays))
+        if self.regions:
+            economies = economies.join(self._in_every_edition(self.regions.placements), keys, "left")
+        return one_row_per_year(materialize(economies), list(arrays), self.years)
 
     @cached_property
     def weights(self) -> DataFrame:
         """The economies with a population and a group. ``gdp_imputed`` marks estimated GDP."""
-        kept = self.sources.dropna(subset=["population", "fill_group"])
+        kept = figures.overridden(self.sources).dropna(subset=["population", "fill_group"])
         return impute_by_ratio(kept, ["gdp"], "population", ["fill_group", "year", *self.editions])
 
-    def _series(self) -> tuple[list[DataFrame], list[str]]:
-        parts = _weight_series(self.inputs, self.years)
-        if self._columns:
-            parts.append(_panel_series(self.inputs.panel, self._columns, self.years, filled_amount))
-        return parts, [*WEIGHT_SLOTS, *self._columns]
+    def _series(self) -> list[DataFrame]:
+        return [
+            figures.panel_series(self.inputs.panel, WEIGHTS | self._columns, self.years),
+            figures.entered_series(self.inputs.overrides, self.years),
+        ]
+
+    def _arrays(self) -> dict[str, Column]:
+        return {slot: in_slot(slot) for slot in (*WEIGHTS, *ENTERED_SLOTS, *self._columns)}
+
+    def _in_every_edition(self, rows: DataFrame) -> DataFrame:
+        return for_each(rows, **{label: each for label, each in self.editions.items() if label not in rows.columns})
 
 
 class FlowBuild(WeightBuild):
@@ -127,27 +92,32 @@ class FlowBuild(WeightBuild):
     A stage is computed when it is first used and is shared by the stages after it. Each has a row
     per flow, economy and year, with ``fill_group``, ``population``, ``gdp``, ``paid`` and ``rec``.
     A year for which either source has no column is refused at once.
-    """
 
-    def __init__(self, inputs: Inputs, years: Iterable[int], editions: Mapping[str, Sequence] | None = None):
-        super().__init__(inputs, inputs.bop.positions(years), editions=editions)
+    With a ``note``, the rows also have ``paid_note`` and ``rec_note``, read from the source cells.
+    """
 
-    @property
-    def world(self) -> list[str]:
-        """The columns that tell apart the slices which are balanced on their own."""
-        return ["flow", "year", *self.editions]
+    def __init__(
+        self,
+        inputs: Inputs,
+        years: Iterable[int],
+        regions: Classification | None = None,
+        note: CellReader | None = None,
+        **options: Mapping,
+    ):
+        super().__init__(inputs, inputs.bop.positions(years), regions, **options)
+        self._notes = {"note": note} if note else {}
 
     @property
     def peers(self) -> list[str]:
         """The columns that tell apart the groups which share a ratio."""
-        return ["fill_group", *self.world]
+        return ["fill_group", "flow", "year", *self.editions]
 
     @cached_property
     def reported(self) -> DataFrame:
         """The own amounts of each economy with a GDP and a group, also if it reported nothing."""
-        weighted = self.weights.where(F.col("gdp").isNotNull())
-        columns = ["economy", "year", *self.editions, "fill_group", *WEIGHTS, *FLOW_SLOTS]
-        return one_row_per_flow(weighted.select(*columns))
+        fields = [*SIDES, *(f"{side}_{note}" for side in SIDES for note in self._notes)]
+        flows = figures.one_row_per_flow(self.weights.where(F.col("gdp").isNotNull()), fields)
+        return flows.drop("gdp_imputed", *ENTERED_SLOTS, *self._columns)
 
     @cached_property
     def own_ratios(self) -> DataFrame:
@@ -158,62 +128,35 @@ class FlowBuild(WeightBuild):
     @cached_property
     def estimated(self) -> DataFrame:
         """Missing sides estimated from peers with both, marked ``paid_imputed`` or ``rec_imputed``."""
-        return impute_by_ratio(self.reported, SIDES, "gdp", self.peers)
+        return self._peer_fill.filled
 
     @cached_property
-    def imbalance(self) -> Lookup:
+    def imbalance(self) -> Imbalance:
         """The world totals after estimation, and the factors that make them agree."""
-        return measure_imbalance(self.estimated, self.world)
-
-    @cached_property
-    def balanced(self) -> DataFrame:
-        """Both sides scaled to the mean of their world totals."""
-        return balance(self.estimated, self.imbalance)
+        return Imbalance(self._peer_fill.group_totals, flow=FLOWS, year=self.years, **self.editions)
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        """The balanced amounts with negative ones set to 0."""
-        return floor_amounts(self.balanced)
+        """Both sides scaled to the mean of their world totals, and negative amounts then set to 0."""
+        return floor_amounts(self.imbalance.balance(self.estimated))
 
     @property
-    def balance_report(self) -> DataFrame:
-        """The imbalance of every flow and year, including those without any data."""
-        expected = for_each(self.inputs.spark.range(0, 1, 1, 1), flow=FLOWS, year=self.years, **self.editions)
-        report = expected.drop("id").join(self.imbalance.table, self.world, "left")
-        return report.fillna(0, subset=["paid_total", "rec_total"])
-
-    def _series(self) -> tuple[list[DataFrame], list[str]]:
-        parts, slots = super()._series()
-        return [*parts, *_flow_series(self.inputs, self.years, filled_amount)], [*slots, *FLOW_SLOTS]
-
-
-def _weight_series(inputs: Inputs, years: Sequence[int]) -> list[DataFrame]:
-    entries = inputs.overrides.where(F.col("indicator").isin(*WEIGHTS.values()))
-    entered = SeriesTable.from_long(entries, SERIES_KEYS, years, precedence="entry_id")
-    slot = recode("indicator", {code: f"entered_{name}" for name, code in WEIGHTS.items()})
-    return [
-        _panel_series(inputs.panel, WEIGHTS, years, filled_amount),
-        entered.rows.select("economy", "cells", slot.alias("slot")),
-    ]
-
-
-def _overridden(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(f"entered_{name}", name) for name in WEIGHTS})
-
-
-def _flow_series(inputs: Inputs, years: Sequence[int], read: CellReader) -> list[DataFrame]:
-    panel_slots = {
-        f"{flow}_{side}": code for flow, codes in catalog.PANEL_FLOWS.items() for side, code in zip(SIDES, codes)
-    }
-    titled = inputs.bop.where(F.col("indicator") == catalog.COMPENSATION_TITLE)
-    compensation = bop_sides(titled, catalog.COMPENSATION_ITEM).at_years(years, lambda cell: read(cell, MILLION))
-    return [
-        _panel_series(inputs.panel, panel_slots, years, read),
-        compensation.rows.selectExpr("economy", "cells", "'compensation_' || side AS slot"),
-    ]
-
-
-def _panel_series(panel: SeriesTable, slots: Mapping[str, str], years: Sequence[int], read: CellReader) -> DataFrame:
-    series = panel.only(*slots.values()).at_years(years, lambda cell: read(cell, 1.0))
-    slot = recode("indicator", {code: name for name, code in slots.items()})
-    return series.rows.select(*(key for key in panel.keys if key != "indicator"), "cells", slot.alias("slot"))
+    def placed(self) -> DataFrame:
+        """The reconciled amounts, once for each ``version`` that gives their economy a listed ``region``."""
+        return by_region(self.reconciled)
+
+    @cached_property
+    def _peer_fill(self) -> RatioFill:
+        return RatioFill(self.reported, SIDES, "gdp", self.peers)
+
+    def _series(self) -> list[DataFrame]:
+        slots = WEIGHTS | PANEL_FLOW_SLOTS | self._columns
+        return [
+            figures.panel_series(self.inputs.panel, slots, self.years, **self._notes),
+            figures.entered_series(self.inputs.overrides, self.years),
+            figures.compensation_series(self.inputs.bop, self.years, **self._notes),
+        ]
+
+    def _arrays(self) -> dict[str, Column]:
+        notes = {f"{slot}_{note}": in_slot(slot, note) for slot in FLOW_SLOTS for note in self._notes}
+        return super()._arrays() | {slot: in_slot(slot) for slot in FLOW_SLOTS} | notes

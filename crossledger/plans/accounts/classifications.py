@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossledger.catalog import LATEST_YEAR
-from crossledger.functions.numbers import total
+from crossledger.functions.numbers import in_millions, total
 from crossledger.operators.components import connected_components
-from crossledger.operators.interpolation import interpolate
-from crossledger.operators.regions import REGION, Classification, sum_members
+from crossledger.operators.interpolation import filled_at
+from crossledger.operators.regions import REGION
 from crossledger.operators.skew import Lookup
 from crossledger.plans.accounts.build import WeightBuild
 from crossledger.plans.quarantine import unusable_map_entries
@@ -25,24 +25,21 @@ def aggregate_regions(spark: SparkSession, data_dir: str, output_dir: str | None
     inputs = Inputs(spark, data_dir)
     regions, indicators = inputs.regions, inputs.additive_indicators
     Output(spark, output_dir).set_aside("map_entries", unusable_map_entries(regions=regions))
-    series = inputs.panel.only(*indicators).distinct()
-    # Whole series are joined to their regions, so that the shuffle carries one row for all years.
-    cells = interpolate(series.with_rows(regions.assign(series.rows)))
-    sums = sum_members(cells, ["value"], ["indicator", "year"])
-    listed = regions.complete(sums, ["value"], indicator=indicators, year=series.axis)
-    return listed.select("version", "indicator", "year", "ordinal", "region", "value")
+    # An economy's series travel as one row and are added up whole; only the sums get a row per year.
+    filled = filled_at(inputs.panel, inputs.panel.axis)
+    members = regions.assign(filled.by_economy(*indicators))
+    series = filled.with_rows(members.select(*REGION, F.explode("series").alias("indicator", "cells")))
+    sums = series.sum_by(*REGION, "indicator").to_long()
+    listed = regions.complete(sums, ["value"], indicator=indicators, year=filled.axis)
+    return listed.select("version", "indicator", "year", "ordinal", "region", in_millions("value").alias("value"))
 
 
 def version_concordance(spark: SparkSession, data_dir: str, year: int = LATEST_YEAR) -> DataFrame:
     """GDP-weighted shares that carry a region's figures over to the regions of another version."""
     inputs = Inputs(spark, data_dir)
     gdp = WeightBuild(inputs, [year]).weights.select("economy", "gdp")
-    blocks = (
-        _placements(inputs.regions)
-        .join(gdp, "economy", "left")
-        .groupBy("regions")
-        .agg(F.count("*").alias("economies"), total("gdp").alias("gdp"))
-    )
+    weighted = inputs.regions.placements.join(gdp, "economy", "left")
+    blocks = weighted.groupBy("regions").agg(F.count("*").alias("economies"), total("gdp").alias("gdp"))
     # A block lies in one region per version, so its pairs are bounded by the number of versions.
     moves = blocks.withColumn("source", F.explode("regions")).withColumn("target", F.explode("regions"))
     overlaps = (
@@ -63,7 +60,7 @@ def common_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     Economies that every version places alike are first merged into one block. The search for
     connected components then runs on the graph of regions, whatever the number of economies.
     """
-    placements = materialize(_placements(Inputs(spark, data_dir).regions))
+    placements = materialize(Inputs(spark, data_dir).regions.placements)
     first_region = F.col("regions")[0].alias("node")
     blocks = materialize(
         placements.groupBy("regions").agg(F.min("economy").alias("economy"), F.count("*").alias("economies"))
@@ -71,7 +68,9 @@ def common_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(blocks.select(first_region, F.explode("regions").alias("neighbour")))
 
     # Each block is counted at its first region only.
-    residents = blocks.groupBy(first_region).agg(F.min("economy").alias("economy"), F.sum("economies").alias("economies"))
+    residents = blocks.groupBy(first_region).agg(
+        F.min("economy").alias("economy"), F.sum("economies").alias("economies")
+    )
     zone = Window.partitionBy("component")
     zones = components.join(residents, "node", "left").select(
         "node",
@@ -80,8 +79,3 @@ def common_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").over(zone).alias("zone_regions"),
     )
     return Lookup(zones, ["node"]).join(placements.select("economy", first_region)).drop("node")
-
-
-def _placements(regions: Classification) -> DataFrame:
-    """Per economy, its ``regions``: a sorted array with one entry for each version that places it."""
-    return regions.members.groupBy("economy").agg(F.sort_array(F.collect_list(F.struct(*REGION))).alias("regions"))

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import BENCHMARK_YEARS, SIDES
-from crossledger.functions.numbers import in_millions, total
-from crossledger.operators.balancing import balance, measure_imbalance
+from crossledger.catalog import BENCHMARK_YEARS, FLOWS, SIDES
+from crossledger.functions.numbers import total
+from crossledger.operators.balancing import Imbalance
 from crossledger.operators.imputation import is_donor
 from crossledger.operators.mappings import peer_groups
-from crossledger.plans.accounts.build import FlowBuild, flows_by_year
+from crossledger.operators.series import one_row_per_year
+from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.figures import FLOW_SLOTS, flow_series, one_row_per_flow
 from crossledger.plans.accounts.measures import column_name, measure_totals
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
@@ -21,8 +23,8 @@ FLOW_KEYS = ("flow", "economy", "year")
 
 def flow_pairs(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
     """The paid and received amounts of the four flows, filled in time, where there is at least one."""
-    pairs = flows_by_year(Inputs(spark, data_dir), years)
-    return pairs.where(F.coalesce(*SIDES).isNotNull()).select(*FLOW_KEYS, *SIDES)
+    years = sorted(set(years))
+    return _pairs(flow_series(Inputs(spark, data_dir), years), years)
 
 
 def ratio_impute_pair(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -36,9 +38,10 @@ def balance_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BEN
 
     Only economies with a peer group take part, which keeps codes for aggregates out of the totals.
     """
-    groups = peer_groups(Inputs(spark, data_dir).fill_map)
-    pairs = materialize(flow_pairs(spark, data_dir, years).join(groups, "economy", "left_semi"))
-    return balance(pairs, measure_imbalance(pairs, ["flow", "year"])).select(*FLOW_KEYS, *SIDES)
+    inputs, years = Inputs(spark, data_dir), sorted(set(years))
+    grouped = flow_series(inputs, years).join(peer_groups(inputs.fill_map), "economy", "left_semi")
+    pairs = _pairs(materialize(grouped), years)
+    return Imbalance(pairs, flow=FLOWS, year=years).balance(pairs).drop("scale")
 
 
 def reconcile_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -51,7 +54,7 @@ def reconcile_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = B
 
 def balance_report(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
     """How much scaling each flow and year needs to make world payments equal world receipts."""
-    return FlowBuild(Inputs(spark, data_dir), years).balance_report
+    return FlowBuild(Inputs(spark, data_dir), years).imbalance.report
 
 
 def peer_ratios(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -81,7 +84,12 @@ def economy_accounts(
     """
     reconciled = FlowBuild(Inputs(spark, data_dir), years).reconciled
     accounts = reconciled.groupBy("economy", "year").agg(
-        *(in_millions(value).alias(column_name(measure)) for measure, value in measure_totals().items()),
+        *(value.alias(column_name(measure)) for measure, value in measure_totals().items()),
         F.every(is_donor(SIDES)).alias("complete"),
     )
     return Output(spark, output_dir).save("economy_accounts", accounts, ["year"])
+
+
+def _pairs(series: DataFrame, years: Sequence[int]) -> DataFrame:
+    pairs = one_row_per_flow(one_row_per_year(series, FLOW_SLOTS, years))
+    return pairs.where(F.coalesce(*SIDES).isNotNull()).select(*FLOW_KEYS, *SIDES)

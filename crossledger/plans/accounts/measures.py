@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.catalog import ACCOUNTS, MEASURES, SIDES
-from crossledger.functions.numbers import total
+from crossledger.catalog import ACCOUNTS, MEASURES
+from crossledger.functions.numbers import in_millions, total
 from crossledger.operators.regions import REGION, Classification
 from crossledger.plans.accounts.build import FlowBuild
 
@@ -24,29 +24,28 @@ def of_flow(flow: str, column: str) -> Column:
 
 
 def measure_totals() -> dict[str, Column]:
-    """For each measure, the aggregate that forms it from rows of ``flow``, ``paid`` and ``rec``.
+    """For each measure, the aggregate that forms it, in millions, from rows of ``flow``, ``paid`` and ``rec``.
 
     Each flow is summed before it is subtracted, and a difference isn't floored again.
     """
     return {
-        measure: sum(total(of_flow(flow, side)) * sign for flow, sign in ACCOUNTS[account].items())
+        measure: sum(in_millions(total(of_flow(flow, side))) * sign for flow, sign in ACCOUNTS[account].items())
         for measure, (account, side) in MEASURES.items()
     }
 
 
 def to_measures(flows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Turn the flows of each ``by`` into six rows of ``measure`` and ``value``."""
+    """Turn the flows of each ``by`` into six rows of ``measure`` and ``value``, in millions."""
     totals = flows.groupBy(*by).agg(*(value.alias(measure) for measure, value in measure_totals().items()))
     return totals.unpivot(list(by), list(MEASURES), "measure", "value")
 
 
-def regional_measures(flows: DataFrame, regions: Classification, **slices: Sequence) -> DataFrame:
-    """The six measures, in millions, of every listed region and combination of ``slices``."""
-    sums = regions.sum_in_millions(flows, SIDES, ["flow", *slices])
-    return regions.complete(to_measures(sums, [*REGION, *slices]), ["value"], **slices, measure=list(MEASURES))
+def regional_measures(placed: DataFrame, regions: Classification, **slices: Sequence) -> DataFrame:
+    """The six measures of every listed region and combination of ``slices``, from its members' flows."""
+    return regions.complete(to_measures(placed, [*REGION, *slices]), ["value"], **slices, measure=list(MEASURES))
 
 
-def accounts_of(build: FlowBuild, regions: Classification) -> DataFrame:
-    """The accounts of all years and editions of a build, under the given versions."""
-    accounts = regional_measures(build.reconciled, regions, year=build.years, **build.editions)
+def accounts_of(build: FlowBuild) -> DataFrame:
+    """The accounts of all years, versions and editions of a build."""
+    accounts = regional_measures(build.placed, build.regions, year=build.years, **build.editions)
     return accounts.select(*build.editions, *ACCOUNT_COLUMNS)

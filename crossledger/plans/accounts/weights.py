@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from crossledger.catalog import GDP, WEIGHTS
 from crossledger.operators.imputation import impute_by_ratio
 from crossledger.operators.reshape import no_rows
-from crossledger.plans.accounts.build import WeightBuild, weights_by_year
+from crossledger.plans.accounts.build import WeightBuild
+from crossledger.plans.accounts.figures import weights_by_year
 from crossledger.plans.quarantine import setting_aside, unusable_map_entries
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
@@ -56,7 +57,7 @@ def ratio_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     if not fillable:
         return no_rows(spark, "indicator string, economy string, year int, value double, imputed boolean")
     columns = {f"series_{number}": entry for number, entry in enumerate(fillable)}
-    build = WeightBuild(inputs, inputs.panel.axis, {name: entry.indicator for name, entry in columns.items()})
+    build = WeightBuild(inputs, inputs.panel.axis, columns={name: entry.indicator for name, entry in columns.items()})
     figures = [
         F.struct(
             F.lit(entry.indicator).alias("indicator"), F.col(name).alias("value"), F.col(entry.fill_by).alias("weight")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossledger.catalog import LATEST_VERSION, LATEST_YEAR, SIDES
 from crossledger.operators.fitting import fit_bilateral
+from crossledger.operators.regions import sum_members
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.sources.inputs import Inputs
 
@@ -17,5 +18,5 @@ def bilateral_region_flows(
     payments are.
     """
     inputs = Inputs(spark, data_dir)
-    margins = inputs.classification(version).sum_in_millions(FlowBuild(inputs, [year]).reconciled, SIDES, ["flow"])
+    margins = sum_members(FlowBuild(inputs, [year], inputs.classification(version)).placed, SIDES, ["flow"])
     return fit_bilateral(margins, ["flow"], sweeps)

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossledger.catalog import BENCHMARK_YEARS, LATEST_VERSION, LATEST_YEAR, SIDES
-from crossledger.operators.balancing import balance, floor_amounts, measure_imbalance
-from crossledger.operators.imputation import impute_by_ratio, is_donor
+from crossledger.catalog import BENCHMARK_YEARS, FLOWS, LATEST_VERSION, LATEST_YEAR, SIDES
+from crossledger.operators.balancing import Imbalance, floor_amounts
+from crossledger.operators.imputation import RatioFill, is_donor
 from crossledger.operators.neighbours import nearest_neighbours
+from crossledger.operators.regions import by_region
 from crossledger.operators.reshape import by_side, for_each
 from crossledger.operators.skew import Lookup, with_group_statistics
 from crossledger.plans.accounts.build import SIDE_PEERS, FlowBuild
@@ -31,13 +32,13 @@ def fill_sensitivity(
     regions, scenario = inputs.classification(version), F.col("scenario")
     weight = F.when(scenario == "population_weight", F.col("population")).when(scenario != "no_estimates", F.col("gdp"))
     fill_group = F.when(scenario == "world_peers", "world").otherwise(F.col("fill_group"))
-    reported = for_each(FlowBuild(inputs, [year]).reported, scenario=SCENARIOS)
+    reported = for_each(FlowBuild(inputs, [year], regions).reported, scenario=SCENARIOS)
     variants = reported.withColumns({"weight": weight, "fill_group": fill_group})
 
-    estimated = impute_by_ratio(variants, SIDES, "weight", ["fill_group", "scenario", "flow"])
-    reconciled = floor_amounts(balance(estimated, measure_imbalance(estimated, ["scenario", "flow"])))
+    fill = RatioFill(variants, SIDES, "weight", ["fill_group", "scenario", "flow"])
+    reconciled = floor_amounts(Imbalance(fill.group_totals, scenario=SCENARIOS, flow=FLOWS).balance(fill.filled))
     base = F.max(F.when(scenario == "base", F.col("value"))).over(Window.partitionBy("measure", "ordinal"))
-    return regional_measures(reconciled, regions, scenario=SCENARIOS).select(
+    return regional_measures(by_region(reconciled), regions, scenario=SCENARIOS).select(
         "scenario", "measure", "ordinal", "region", "value", F.try_divide("value", base).alias("ratio_to_base")
     )
 

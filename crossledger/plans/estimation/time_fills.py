@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import FLOW_INDICATORS, GDP, WEIGHTS
-from crossledger.functions.cells import Cell, gap_pattern
+from crossledger.functions.cells import Cell
 from crossledger.functions.numbers import positive
 from crossledger.operators.mappings import peer_groups
 from crossledger.operators.skew import Lookup
@@ -18,10 +18,11 @@ def gdp_guided_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     Filled years then follow the economy's growth, where carrying an amount forward would stay flat.
     """
     panel = Inputs(spark, data_dir).panel
-    gdp = panel.only(GDP).distinct().at_years(panel.axis, lambda cell: positive(cell.filled))
-    flows = panel.only(*FLOW_INDICATORS).distinct().rows.withColumnRenamed("cells", "amounts")
-    guided = flows.join(gdp.rows.selectExpr("economy", "cells AS gdp"), "economy", "left")
-    shares = panel.with_rows(guided.withColumn("cells", F.zip_with("amounts", "gdp", F.try_divide)))
+    economies = panel.by_economy(GDP, *FLOW_INDICATORS).withColumn("cells", F.col("series")[GDP])
+    gdp = panel.with_rows(economies).at_years(panel.axis, lambda cell: positive(cell.filled))
+    series = gdp.rows.selectExpr("economy", "cells AS gdp", "explode(series) AS (indicator, amounts)")
+    flows = series.where((F.col("indicator") != GDP) & F.col("amounts").isNotNull())
+    shares = panel.with_rows(flows.withColumn("cells", F.zip_with("amounts", "gdp", F.try_divide)))
 
     observed, estimate = Cell(cells="amounts").value, Cell().filled * Cell(cells="gdp").value
     cells = shares.by_year().withColumn("value", F.coalesce(observed, estimate))

@@ -10,15 +10,15 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import LATEST_VERSION, LATEST_YEAR, MEASURES, SIDES
+from crossledger.catalog import FLOWS, LATEST_VERSION, LATEST_YEAR, MEASURES, SIDES
 from crossledger.functions.cells import Cell
-from crossledger.functions.numbers import clamp, in_millions, or_zero
-from crossledger.operators.balancing import balance, floor_amounts, measure_imbalance
+from crossledger.functions.numbers import clamp, or_zero
+from crossledger.operators.balancing import Imbalance, floor_amounts
 from crossledger.operators.imputation import is_donor, leave_one_out
 from crossledger.operators.regions import REGION
 from crossledger.operators.reshape import by_side
 from crossledger.operators.skew import Lookup, spread_out
-from crossledger.plans.accounts.build import FlowBuild, flows_by_year
+from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import ACCOUNT_COLUMNS, to_measures
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.workspace import materialize
@@ -44,11 +44,10 @@ def accounts_uncertainty(
     published value. Draws are made from hashes of the keys, so every run gives the same result.
     """
     inputs = Inputs(spark, data_dir)
-    regions = inputs.classification(version)
-    amounts = _amounts_with_errors(FlowBuild(inputs, [year])).join(regions.members, "economy", "left")
-    sums = materialize(_regional_draws(materialize(amounts), draws))
-    reconciled = floor_amounts(balance(sums, measure_imbalance(sums, ["flow", "draw"])))
-    measures = to_measures(reconciled, [*REGION, "draw"]).withColumn("value", in_millions("value"))
+    build = FlowBuild(inputs, [year], inputs.classification(version), note=_surroundings)
+    sums = materialize(_regional_draws(_amounts_with_errors(build), draws))
+    imbalance = Imbalance(sums, flow=FLOWS, draw=range(_UNDISTURBED, draws + 1))
+    measures = to_measures(floor_amounts(imbalance.balance(sums)), [*REGION, "draw"])
 
     published = F.max(F.when(F.col("draw") == _UNDISTURBED, F.col("value")))
     drawn = F.when(F.col("draw") != _UNDISTURBED, F.col("value"))
@@ -60,7 +59,7 @@ def accounts_uncertainty(
         "std_error": F.stddev(drawn),
     }
     intervals = measures.groupBy(*REGION, "measure").agg(*(value.alias(name) for name, value in figures.items()))
-    listed = regions.complete(intervals, list(figures), measure=list(MEASURES))
+    listed = build.regions.complete(intervals, list(figures), measure=list(MEASURES))
     return listed.withColumn("year", F.lit(year)).select(*ACCOUNT_COLUMNS, "low", "high", "std_error")
 
 
@@ -71,9 +70,8 @@ def _amounts_with_errors(build: FlowBuild) -> DataFrame:
     estimates of a peer group together, because their ratio is itself uncertain.
     """
     figure = ["flow", "side"]
-    surroundings = by_side(flows_by_year(build.inputs, build.years, _surroundings), around="{side}")
-    surroundings = materialize(surroundings.select("economy", *figure, "around.*"))
-    in_time = surroundings.groupBy(*figure).agg(F.avg("change").alias("drift"), F.stddev("change").alias("volatility"))
+    changes = by_side(build.reported, change="{side}_note.change")
+    in_time = changes.groupBy(*figure).agg(F.avg("change").alias("drift"), F.stddev("change").alias("volatility"))
 
     donors = build.reported.where(is_donor(SIDES))
     tests = by_side(leave_one_out(donors, SIDES, "gdp", build.peers), amount="{side}", estimate="{side}_estimate")
@@ -83,8 +81,8 @@ def _amounts_with_errors(build: FlowBuild) -> DataFrame:
     concentration = F.try_divide(F.sqrt(F.sum(F.pow("gdp", 2))), F.sum(F.abs("gdp"))).alias("concentration")
     groups = Lookup(donors.groupBy(*build.peers).agg(concentration), build.peers)
 
-    amounts = by_side(groups.join(build.estimated), amount="{side}", imputed="{side}_imputed").dropna(subset="amount")
-    rows = scales.join(amounts).join(surroundings, ["economy", *figure], "left")
+    amounts = by_side(groups.join(build.estimated), amount="{side}", imputed="{side}_imputed", note="{side}_note")
+    rows = scales.join(amounts.dropna(subset="amount")).select("*", "note.*", F.inline_outer("regions"))
     imputed, own, shared = F.col("imputed"), F.col("peer_spread"), F.col("peer_spread") * F.col("concentration")
     # A ratio of sums is right on average, so its factor has the mean 1. A carried value misses growth.
     bias = F.when(imputed, -(own * own + shared * shared) / 2).otherwise(F.col("drift") * F.col("years_carried"))
@@ -92,6 +90,7 @@ def _amounts_with_errors(build: FlowBuild) -> DataFrame:
     return rows.select(
         "economy",
         "fill_group",
+        *REGION,
         *figure,
         "amount",
         or_zero(bias).alias("bias"),
@@ -100,7 +99,7 @@ def _amounts_with_errors(build: FlowBuild) -> DataFrame:
     )
 
 
-def _surroundings(cell: Cell, unit: float) -> Column:
+def _surroundings(cell: Cell) -> Column:
     """An observation's ``change`` from the year before, or how far a filled cell is from observations.
 
     ``exposure`` is the variance of a random walk at the cell, in yearly variances, given its
@@ -133,7 +132,8 @@ def _regional_draws(amounts: DataFrame, draws: int) -> DataFrame:
     )
     error = F.col("bias") + F.col("spread") * _normal("seed") + F.col("shared_spread") * _normal("shared_seed")
     factor = F.when(F.col("draw") == _UNDISTURBED, 1.0).otherwise(F.exp(error))
-    disturbed = spread_out(seeded, "seed").withColumn("draw", draw).select(*keys, (F.col("amount") * factor).alias("amount"), "draw")
+    drawn = spread_out(seeded, "seed").withColumn("draw", draw)
+    disturbed = drawn.select(*keys, "draw", (F.col("amount") * factor).alias("amount"))
 
     sides = (F.sum(F.when(F.col("side") == side, F.col("amount"))).alias(side) for side in SIDES)
     return exact.unionByName(disturbed).groupBy(*REGION, "flow", "is_negative", "draw").agg(*sides)

@@ -10,6 +10,7 @@ from crossledger.operators.interpolation import extract, interpolate
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
+from crossledger.storage.workspace import materialize
 
 OBSERVATION_COLUMNS = ("indicator", "economy", "year", "value")
 
@@ -61,14 +62,14 @@ def series_at_years(
     return _extract_indicators(Inputs(spark, data_dir).panel, indicators, years, Output(spark, output_dir))
 
 
-def report_counts(extracted: DataFrame, output: Output) -> None:
-    """Report an extract's number of rows and of non-null values per year."""
-    counts = extracted.groupBy("year").agg(F.count("*").alias("rows"), F.count("value").alias("non_null"))
-    output.report("counts", counts)
+def extract_and_report(series: SeriesTable, years: Iterable[int], output: Output) -> DataFrame:
+    """The extract of ``years`` as a long table. Its rows and non-null values per year go to ``reports/counts``."""
+    filled = extract(series, years)
+    cells = filled.with_rows(materialize(filled.rows)).to_long()
+    output.report("counts", cells.groupBy("year").agg(F.count("*").alias("rows"), F.count("value").alias("non_null")))
+    return cells
 
 
-def _extract_indicators(panel: SeriesTable, indicators: Sequence[str], years: Iterable[int], output: Output) -> DataFrame:
-    codes = [indicators] if isinstance(indicators, str) else indicators
-    extracted = extract(panel.only(*codes), years).select(*OBSERVATION_COLUMNS)
-    report_counts(extracted, output)
-    return extracted
+def _extract_indicators(panel: SeriesTable, codes: Sequence[str], years: Iterable[int], output: Output) -> DataFrame:
+    series = panel.only(codes) if isinstance(codes, str) else panel.only(*codes)
+    return extract_and_report(series, years, output).select(*OBSERVATION_COLUMNS)

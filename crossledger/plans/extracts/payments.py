@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from crossledger.catalog import BENCHMARK_YEARS, BOP_ENTRIES, COMPENSATION_TITLE
 from crossledger.functions.codes import code_field, is_series_code
 from crossledger.functions.numbers import MILLION
-from crossledger.operators.interpolation import extract
-from crossledger.plans.extracts.indicators import report_counts
+from crossledger.plans.extracts.indicators import extract_and_report
 from crossledger.plans.quarantine import malformed_series_codes, setting_aside
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.downloads import CELLS, DOWNLOAD_TABLES, load_downloads
@@ -33,14 +32,11 @@ def bop_extract(
     output = Output(spark, output_dir)
     titled = Inputs(spark, data_dir).bop.where(F.col("indicator") == indicator)
     side = titled.where(is_series_code("series_code") & (code_field("series_code", "entry") == entry))
-    extracted = extract(side, years).select(
-        "series_code",
-        code_field("series_code", "economy").alias("economy"),
-        "year",
-        (F.col("value") * MILLION).alias("value"),
+    cells = setting_aside(
+        output, lambda: extract_and_report(side, years, output), series_codes=malformed_series_codes(titled)
     )
-    setting_aside(output, lambda: report_counts(extracted, output), series_codes=malformed_series_codes(titled))
-    return extracted
+    economy = code_field("series_code", "economy").alias("economy")
+    return cells.select("series_code", economy, "year", (F.col("value") * MILLION).alias("value"))
 
 
 def ingest_bop_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from crossledger.functions.codes import is_series_code, loose_key
 from crossledger.operators.interpolation import interpolate
 from crossledger.operators.mappings import ENTRY, SHEET, fill_sheet, region_sheets, review_entries
 from crossledger.operators.regions import REGION
-from crossledger.operators.reshape import for_each, stack
+from crossledger.operators.reshape import for_each, one_row, stack
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS, SERIES_KEYS
 from crossledger.storage.output import Output
@@ -25,7 +25,7 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     offences = _offences(inputs)
     records = stack(found.withColumn("rule", F.lit(rule)) for rule, found in offences.items())
     stored = Output(spark, output_dir).report("offenders", records.hint("rebalance"))
-    rules = for_each(spark.range(0, 1, 1, 1), rule=list(offences)).select("rule", F.lit(0).alias("offenders"))
+    rules = for_each(one_row(spark), rule=list(offences)).select("rule", F.lit(0).alias("offenders"))
     counted = stored.select("rule", "offenders").unionByName(rules)
     return counted.groupBy("rule").agg(F.sum("offenders").alias("offenders"))
 

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import BENCHMARK_YEARS, WEIGHTS
-from crossledger.functions.cells import Cell, gap_pattern
+from crossledger.functions.cells import Cell
 from crossledger.functions.numbers import finite
 from crossledger.operators.imputation import impute_by_ratio
-from crossledger.operators.mappings import peer_groups
-from crossledger.operators.reshape import for_each
-from crossledger.operators.skew import Lookup
-from crossledger.plans.accounts.build import weights_by_year
+from crossledger.operators.skew import Lookup, prefilter
+from crossledger.plans.accounts.build import WeightBuild
+from crossledger.plans.accounts.figures import overridden
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS, SERIES_KEYS
-from crossledger.storage.workspace import materialize
 
 
 def overrides_needed(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -31,13 +29,12 @@ def overrides_needed(spark: SparkSession, data_dir: str, years: Sequence[int] =
         & finite("value").isNotNull()
     )
     entered = usable.groupBy("economy").agg(F.collect_set("year").alias("entered_years"))
-    expected = for_each(peer_groups(inputs.fill_map).join(entered, "economy", "left"), year=sorted(set(years)))
-    figures = expected.join(weights_by_year(inputs, years), ["economy", "year"], "left")
-    figures = materialize(figures.withColumns({f"lacks_{name}": F.isnull(name) for name in WEIGHTS}))
-
-    filled = impute_by_ratio(figures, ["gdp"], "population", ["fill_group", "year"])
+    figures = overridden(WeightBuild(inputs, years).sources.dropna(subset="fill_group"))
+    checked = figures.withColumns({f"lacks_{name}": F.isnull(name) for name in WEIGHTS})
+    filled = impute_by_ratio(checked, ["gdp"], "population", ["fill_group", "year"])
+    lacking = filled.where("lacks_population OR lacks_gdp")
     effect = F.when(F.col("lacks_population"), "dropped").when(F.col("gdp_imputed"), "estimated")
-    return filled.where("lacks_population OR lacks_gdp").select(
+    return lacking.join(entered, "economy", "left").select(
         "economy",
         "year",
         "lacks_population",
@@ -54,7 +51,8 @@ def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = entries.groupBy(*CELL_KEYS).agg(
         F.max(F.when(F.col("value").isNotNull(), F.col("entry_id"))).alias("deciding_id")
     )
-    series = cells.join(panel.distinct().rows, list(SERIES_KEYS), "left").withColumn("pattern", gap_pattern("cells"))
+    concerned = panel.with_rows(prefilter(panel.rows, entries.select(*SERIES_KEYS))).distinct().with_pattern()
+    series = cells.join(concerned.rows, list(SERIES_KEYS), "left")
     source_value = Cell(panel.position_of(F.col("year"))).filled
     sources = Lookup(series.select(*CELL_KEYS, "deciding_id", source_value.alias("source_value")), CELL_KEYS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from crossledger.catalog import BENCHMARK_YEARS
 from crossledger.functions.cells import Cell
 from crossledger.functions.numbers import positive
-from crossledger.operators.interpolation import interpolate
 from crossledger.operators.reshape import stack
 from crossledger.sources.inputs import Inputs
 
@@ -19,7 +18,8 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {"panel": inputs.panel, "bop": inputs.bop.where(F.col("indicator").isNotNull())}
     counts = [F.count_if(F.col("origin") == origin).alias(origin) for origin in ORIGINS]
     return stack(
-        interpolate(series.distinct())
+        series.gaps_by_year()
+        .withColumn("origin", Cell().origin)
         .groupBy(F.lit(source).alias("source"), "indicator", "year")
         .agg(F.count("*").alias("series_count"), *counts)
         for source, series in sources.items()
@@ -28,11 +28,11 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stretch of missing cells, with its kind and the benchmark years that it covers."""
-    panel, cell = Inputs(spark, data_dir).panel.distinct(), Cell()
+    panel, cell = Inputs(spark, data_dir).panel, Cell()
     from_start, to_end = cell.previous_position == 0, cell.next_position == 0
     last = F.when(to_end, len(panel.axis)).otherwise(cell.next_position - 1)
     kind = F.when(from_start & to_end, "empty").when(from_start, "leading").when(to_end, "trailing")
-    first_cells = panel.by_year().where(cell.value.isNull() & (cell.previous_position == cell.position - 1))
+    first_cells = panel.gaps_by_year().where(~cell.is_observed & (cell.previous_position == cell.position - 1))
     runs = first_cells.select(
         "indicator",
         "economy",
@@ -51,12 +51,12 @@ def series_spikes(spark: SparkSession, data_dir: str, factor: float = 8.0) -> Da
     Only the positive observations of additive indicators are compared.
     """
     inputs, cell = Inputs(spark, data_dir), Cell()
-    panel = inputs.panel.only(*inputs.additive_indicators).distinct()
+    panel = inputs.panel.only(*inputs.additive_indicators)
     value, before, after = cell.value, cell.previous_value, cell.next_value
     high = (value >= before * factor) & (value >= after * factor)
     low = (value * factor <= before) & (value * factor <= after)
     cells = panel.with_columns(cells=F.transform("cells", positive)).by_year()
-    return cells.where(high | low).select(
+    spikes = cells.where(high | low).select(
         "indicator",
         "economy",
         "year",
@@ -67,6 +67,8 @@ def series_spikes(spark: SparkSession, data_dir: str, factor: float = 8.0) -> Da
         panel.year_at(cell.next_position).alias("next_year"),
         after.alias("next_value"),
     )
+    # Repeated series are dropped last, so that only the few spikes are shuffled and not the panel.
+    return spikes.distinct()
 
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

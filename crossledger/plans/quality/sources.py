@@ -9,8 +9,8 @@ from crossledger.catalog import PANEL_FLOWS, PRIMARY_INCOME_ITEM, SIDES
 from crossledger.functions.codes import code_field, is_series_code, recode
 from crossledger.functions.numbers import MILLION, finite
 from crossledger.operators.reshape import no_rows
-from crossledger.operators.series import line_up, year_columns
-from crossledger.plans.accounts.build import bop_sides
+from crossledger.operators.series import line_up, one_row_per_year, year_columns
+from crossledger.plans.accounts.figures import bop_sides
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import QUARTER_HEADER
 
@@ -34,7 +34,8 @@ def source_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     series = bop.rows.select("economy", "side", "cells", F.lit("bop").alias("slot")).unionByName(
         panel.rows.select("economy", recode("indicator", sides).alias("side"), "cells", F.lit("panel").alias("slot"))
     )
-    cells = line_up(series, ["economy", "side"], ["panel", "bop"], years).dropna("all", subset=["panel", "bop"])
+    slots = ["panel", "bop"]
+    cells = one_row_per_year(line_up(series, ["economy", "side"], slots), slots, years).dropna("all", subset=slots)
     ratio = F.try_divide("bop", "panel")
     return cells.groupBy("economy", "side").agg(
         F.count_if(F.col("panel").isNotNull() & F.col("bop").isNotNull()).cast("int").alias("years_both"),
@@ -63,8 +64,8 @@ def quarters_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
         quarters = [finite(f"`{name}`") for name in names]
         count = sum(quarter.isNotNull().cast("int") for quarter in quarters)
         annual = finite(f"`{annual_columns[year]}`") if year in annual_columns else F.lit(None).cast("double")
-        whole_year = F.when(count == 4, sum(quarters))
-        years.append(F.struct(F.lit(year).alias("year"), count.alias("n"), whole_year.alias("sum"), annual.alias("annual")))
+        whole_year = F.when(count == 4, sum(quarters)).alias("sum")
+        years.append(F.struct(F.lit(year).alias("year"), count.alias("n"), whole_year, annual.alias("annual")))
 
     # A quarterly series meets its annual one, and the copies of both, in one aggregate.
     frequency = code_field("series_code", "frequency")

@@ -8,9 +8,8 @@ from crossledger.functions.numbers import finite, total
 from crossledger.operators.arrival import successive_loads
 from crossledger.operators.medians import exact_median
 from crossledger.operators.periods import mark_periods
-from crossledger.operators.reshape import latest_per_key
+from crossledger.operators.reshape import stack
 from crossledger.operators.revisions import RELEASE_ORDER
-from crossledger.operators.skew import touched_by
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS
 from crossledger.storage.loads import LoadStore, Table
@@ -49,10 +48,10 @@ def extend_history(store: LoadStore, revisions: DataFrame) -> None:
     """
     arrived = revisions.select(*CELL_KEYS, *RELEASE_ORDER, finite("value").alias("value"))
     period = F.struct("opens_period", "valid_to")
-    stored = store.read(HISTORY, lambda rows: touched_by(rows, arrived, CELL_KEYS))
-    known = stored.select(*arrived.columns, period.alias("stored_period")).unionByName(arrived, allowMissingColumns=True)
-    releases = materialize(latest_per_key(known, HISTORY.keys, ["revision_id", "stored_period"]))
-    changed = mark_periods(releases, CELL_KEYS).where(~period.eqNullSafe(F.col("stored_period")))
+    stored = store.read(HISTORY, wanted=arrived.select(*CELL_KEYS))
+    known = stack([stored.select(*arrived.columns, period.alias("stored_period")), arrived])
+    marked = mark_periods(known, CELL_KEYS, ["revision_id", "stored_period"])
+    changed = marked.where(~period.eqNullSafe(F.col("stored_period")))
     store.commit("revisions", {HISTORY: changed})
 
 

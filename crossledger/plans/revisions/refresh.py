@@ -1,20 +1,18 @@
 """Rebuilding the accounts after their maps or their source figures have changed."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, INCOMING_YEAR, LATEST_VERSION, LATEST_YEAR
 from crossledger.concurrency import run_together
-from crossledger.functions.instants import utc_date
 from crossledger.operators.regions import Classification
-from crossledger.operators.reshape import for_each
-from crossledger.operators.revisions import apply_revisions
+from crossledger.operators.revisions import apply_revisions, vintages
 from crossledger.operators.series import SeriesTable
 from crossledger.plans.accounts.build import FlowBuild
-from crossledger.plans.accounts.measures import accounts_of
+from crossledger.plans.accounts.measures import accounts_of, regional_measures
 from crossledger.plans.accounts.publish import all_pairs
 from crossledger.plans.revisions.merges import edited_region_map
 from crossledger.sources.inputs import Inputs
@@ -43,14 +41,15 @@ def republish_after_map_edits(
     region_set = inputs.classification(version).region_set
     published = PublishedAccounts(spark, output.path("accounts"))
     pending = set(all_pairs(inputs.versions, published_years)) - published.complete_pairs()
-    build = FlowBuild(inputs, {year, *(pending_year for _, pending_year in pending)})
+    build = FlowBuild(inputs, {year, *(pending_year for _, pending_year in pending)}, inputs.regions)
 
     def publish_pending() -> None:
         if pending:
-            published.publish(accounts_of(build, inputs.regions), pending)
+            published.publish(accounts_of(build), pending)
 
     _, edited_map = run_together(spark, publish_pending, lambda: edited_region_map(inputs, output))
-    published.publish(accounts_of(build, Classification(edited_map, region_set).only(version)), [(version, year)])
+    edited = Classification(edited_map, region_set).only(version)
+    published.publish(regional_measures(edited.assign(build.reconciled), edited, year=[year]), [(version, year)])
     return published.read().withColumn("rebuilt", (F.col("version") == version) & (F.col("year") == year))
 
 
@@ -76,11 +75,11 @@ def refresh_accounts(
 
     def store_unrevised() -> None:
         if pending:
-            accounts = accounts_of(FlowBuild(inputs, {year for _, year in pending}), inputs.regions)
+            accounts = accounts_of(FlowBuild(inputs, {year for _, year in pending}, inputs.regions))
             stored.publish(accounts.withColumns(dict.fromkeys(figures, F.col("value"))), pending)
 
     def rebuild() -> DataFrame:
-        return materialize(accounts_of(FlowBuild(revised, years), inputs.regions))
+        return materialize(accounts_of(FlowBuild(revised, years, inputs.regions)))
 
     _, refreshed = run_together(spark, store_unrevised, rebuild)
     updated = stored.read(pairs).join(refreshed, list(ACCOUNT_KEYS), "right").withColumn("new_value", F.col("value"))
@@ -101,13 +100,9 @@ def accounts_as_of(
     A date starts at midnight UTC. All dates are built in the same jobs, from one scan of the feed.
     """
     inputs, dates = Inputs(spark, data_dir), sorted(set(dates))
-    regions = inputs.classification(version)
-    panel, revisions = _account_series(inputs, new_year)
-    revisions = revisions.where(F.col("received_at") < datetime.combine(dates[-1], time(), timezone.utc))
-    known = for_each(revisions, as_of=dates).where(utc_date("received_at") < F.col("as_of"))
-    editions = SeriesTable(for_each(panel.rows, as_of=dates), (*panel.keys, "as_of"), panel.axis)
-    build = FlowBuild(inputs.with_panel(apply_revisions(editions, known)), [year], editions={"as_of": dates})
-    return accounts_of(build, regions).drop("version", "year")
+    dated = inputs.with_panel(vintages(*_account_series(inputs, new_year), dates))
+    build = FlowBuild(dated, [year], inputs.classification(version), editions={"as_of": dates})
+    return accounts_of(build).drop("version", "year")
 
 
 def _account_series(inputs: Inputs, new_year: int) -> tuple[SeriesTable, DataFrame]:

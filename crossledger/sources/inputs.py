@@ -2,15 +2,15 @@
 
 import copy
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crossledger.concurrency import run_together
 from crossledger.operators.regions import Classification
 from crossledger.operators.series import SeriesTable
-from crossledger.sources.readers import check_schema, read_table, stored_format
-from crossledger.sources.schemas import SERIES_KEYS
+from crossledger.sources.readers import InputTable
+from crossledger.sources.schemas import COLUMNS, SERIES_KEYS
 from crossledger.sources.standing_overrides import standing_overrides
 
 # The tables from which the accounts are built.
@@ -28,11 +28,11 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.stored = {name: InputTable(spark, folder, name) for name in COLUMNS}
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with its declared columns."""
-        return read_table(self.spark, self.folder, name)
+        return self.stored[name].read()
 
     def with_panel(self, panel: SeriesTable) -> "Inputs":
         """The same inputs with another edition of the indicator panel."""
@@ -42,8 +42,8 @@ class Inputs:
 
     def check_schemas(self, tables: Sequence[str] = ACCOUNT_TABLES) -> None:
         """Refuse tables that lack a required column or type."""
-        stored = [name for name in tables if name != "manual_overrides" or self._has_overrides]
-        run_together(self.spark, *(partial(check_schema, self.spark, self.folder, name) for name in stored))
+        required = [name for name in tables if name != "manual_overrides" or self._has_overrides]
+        run_together(self.spark, *(self.stored[name].check_schema for name in required))
 
     @cached_property
     def panel(self) -> SeriesTable:
@@ -97,9 +97,9 @@ class Inputs:
         """The indicators whose figures can be summed over economies."""
         return sorted(entry.indicator for entry in self.catalog if entry.unit in ADDITIVE_UNITS)
 
-    @cached_property
+    @property
     def _has_overrides(self) -> bool:
-        return stored_format(self.spark, self.folder, "manual_overrides") is not None
+        return self.stored["manual_overrides"].file_format is not None
 
 
 def _code_list(table: DataFrame) -> list[Row]:

@@ -3,7 +3,7 @@
 Each may be a single file or a folder of files.
 """
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,67 +12,72 @@ from crossledger.operators.series import year_columns
 from crossledger.sources.schemas import COLUMNS, HEADER_ALIASES, MISSING_MARKS, QUARTER_HEADER, WIDE_TABLES, ddl
 from crossledger.storage.folders import Folder
 
-FORMATS = ("parquet", "orc", "csv")
-
-
-def stored_format(spark: SparkSession, folder: str, table: str) -> str | None:
-    """The format in which the folder holds a table, or ``None`` if it doesn't hold it."""
-    files = Folder(spark, folder)
-    return next((each for each in FORMATS if files.has(f"{table}.{each}")), None)
-
-
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table with exactly its declared columns and types."""
-    path, file_format = _locate(spark, folder, table)
-    if file_format == "csv":
-        return _read_csv(spark, path, table)
-    header = spark.read.load(path, file_format).columns if table in WIDE_TABLES else []
-    return spark.read.schema(ddl(_declared(table, header))).load(path, file_format)
-
-
-def check_schema(spark: SparkSession, folder: str, table: str) -> None:
-    """Refuse a table that lacks a declared column or stores it with another type.
-
-    Read with a declared schema, a missing column would otherwise pass for a column of nulls.
-    """
-    path, file_format = _locate(spark, folder, table)
-    stored = _read_csv(spark, path, table) if file_format == "csv" else spark.read.load(path, file_format)
-    found = {name.lower(): kind for name, kind in stored.dtypes}
-    faults = [
-        f"{name} is {found.get(name.lower(), 'missing')} but should be {kind}"
-        for name, kind in _declared(table, stored.columns).items()
-        if found.get(name.lower()) != kind
-    ]
-    if faults:
-        raise ValueError(f"{table}: {'; '.join(faults)}")
-
-
-def _locate(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
-    file_format = stored_format(spark, folder, table)
-    if file_format is None:
-        raise FileNotFoundError(f"{folder} has no table {table} in any of the formats {FORMATS}")
-    return f"{folder}/{table}.{file_format}", file_format
-
-
-def _declared(table: str, header: Sequence[str]) -> dict[str, str]:
-    if table not in WIDE_TABLES:
-        return COLUMNS[table]
-    periods = [*year_columns(header).values(), *filter(QUARTER_HEADER.fullmatch, header)]
-    return COLUMNS[table] | dict.fromkeys(periods, "double")
-
-
-def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Find the columns by name. Codes stay as written, so that a region called NA isn't lost."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    header = {name.lower(): name for name in text.columns}
-    columns = []
-    for name, kind in _declared(table, text.columns).items():
+# The formats in the order in which they are looked for, each with its options. CSV is read as text
+# and its columns are found by name, so that codes stay as written and a region called NA isn't lost.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"},
+}
+
+
+class InputTable:
+    """The table ``name`` of a data folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self._spark, self._folder, self._name = spark, folder, name
+
+    @cached_property
+    def file_format(self) -> str | None:
+        """The format in which the folder holds the table, or ``None`` if it doesn't hold it."""
+        files = Folder(self._spark, self._folder)
+        return next((each for each in FORMATS if files.has(f"{self._name}.{each}")), None)
+
+    @property
+    def path(self) -> str:
+        """Where the table lies."""
+        if self.file_format is None:
+            raise FileNotFoundError(f"{self._folder} has no table {self._name} in any of the formats {list(FORMATS)}")
+        return f"{self._folder}/{self._name}.{self.file_format}"
+
+    def read(self) -> DataFrame:
+        """The table with exactly its declared columns and types."""
+        if self.file_format == "csv":
+            return self._stored.select(*(self._from_text(name, kind) for name, kind in self._declared.items()))
+        return self._spark.read.load(self.path, self.file_format, ddl(self._declared))
+
+    def check_schema(self) -> None:
+        """Refuse a table that lacks a declared column or stores it with another type.
+
+        Read with a declared schema, a missing column would otherwise pass for a column of nulls.
+        """
+        stored = self.read() if self.file_format == "csv" else self._stored
+        found = {name.lower(): kind for name, kind in stored.dtypes}
+        faults = [
+            f"{name} is {found.get(name.lower(), 'missing')} but should be {kind}"
+            for name, kind in self._declared.items()
+            if found.get(name.lower()) != kind
+        ]
+        if faults:
+            raise ValueError(f"{self._name}: {'; '.join(faults)}")
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return self._spark.read.load(self.path, self.file_format, **FORMATS[self.file_format])
+
+    @cached_property
+    def _declared(self) -> dict[str, str]:
+        if self._name not in WIDE_TABLES:
+            return COLUMNS[self._name]
+        header = self._stored.columns
+        periods = [*year_columns(header).values(), *filter(QUARTER_HEADER.fullmatch, header)]
+        return COLUMNS[self._name] | dict.fromkeys(periods, "double")
+
+    def _from_text(self, name: str, kind: str) -> Column:
+        header = {each.lower(): each for each in self._stored.columns}
         source = header.get(name.lower()) or header.get(HEADER_ALIASES.get(name))
         if source is None:
-            raise ValueError(f"{table}: {name} is missing")
-        columns.append(_typed(F.col(f"`{source}`"), kind).alias(name))
-    return text.select(*columns)
-
-
-def _typed(text: Column, kind: str) -> Column:
-    return text if kind == "string" else F.when(~F.trim(text).isin(*MISSING_MARKS), text).cast(kind)
+            raise ValueError(f"{self._name}: {name} is missing but should be {kind}")
+        text = F.col(f"`{source}`")
+        typed = text if kind == "string" else F.when(~F.trim(text).isin(*MISSING_MARKS), text).cast(kind)
+        return typed.alias(name)

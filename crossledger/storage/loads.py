@@ -6,7 +6,7 @@ again. Nothing is overwritten or removed. A store has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from crossledger.concurrency import run_together
 from crossledger.operators.reshape import latest_per_key, no_rows
+from crossledger.operators.skew import prefilter
 from crossledger.storage.folders import Folder
 
 # Loads after which the tables are rewritten whole, so that readers never face a long backlog.
@@ -89,12 +90,11 @@ class LoadStore:
         """Write the current rows of all tables as one load that supersedes the earlier ones."""
         self._write(_SNAPSHOT, {table: self.read(table) for table in self._tables})
 
-    def read(
-        self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None, pending: DataFrame | None = None
-    ) -> DataFrame:
+    def read(self, table: Table, wanted: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or those that it would have after loading ``pending``.
 
-        ``narrow`` may drop whole stored keys before their rows are shuffled to find the current one.
+        ``wanted`` has some of the table's columns. Stored rows that match none of its rows may then
+        be left out, before they are shuffled to find the current one.
         """
         folder = f"{self.root}/{table.name}"
         written = set(Folder(self.spark, folder).names())
@@ -102,7 +102,7 @@ class LoadStore:
         schema = f"{table.columns}, {_LOAD_NUMBER} int"
         if loads:
             rows = self.spark.read.schema(schema).parquet(*(f"{folder}/{load.name}" for load in loads))
-            rows = narrow(rows) if narrow else rows
+            rows = rows if wanted is None else prefilter(rows, wanted)
         else:
             rows = no_rows(self.spark, schema)
         if pending is not None:

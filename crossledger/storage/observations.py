@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from crossledger.operators.revisions import REVISED_TYPE, apply_revisions
 from crossledger.operators.series import SeriesTable
-from crossledger.operators.skew import touched_by
 from crossledger.sources.schemas import SERIES_KEYS
 from crossledger.storage.loads import START, LoadStore, Table
 
@@ -31,7 +30,7 @@ class ObservationStore:
 
     def merge(self, revisions: DataFrame, label: str) -> None:
         """Insert, update and delete the cells for which ``revisions`` hold a later release."""
-        stored = self.loads.read(self.table, lambda rows: touched_by(rows, revisions, SERIES_KEYS))
+        stored = self.loads.read(self.table, wanted=revisions.select(*SERIES_KEYS))
         self._commit(label, apply_revisions(SeriesTable.from_wide(stored, SERIES_KEYS), revisions, touched_only=True))
 
     def series(self) -> SeriesTable:

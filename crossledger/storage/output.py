@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from crossledger.storage.workspace import scratch_folder
 
@@ -45,9 +44,8 @@ class Output:
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
         """Write unusable input rows to ``quarantine/<name>`` and warn if there are any."""
-        written = Observation()
-        stored = self.save(f"quarantine/{name}", rows.observe(written, F.count("*").alias("rows")))
-        if count := written.get.get("rows"):
+        stored = self.save(f"quarantine/{name}", rows)
+        if count := stored.count():
             log.warning("set aside %d rows in %s", count, self.path(f"quarantine/{name}"))
         return stored
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,13 +36,17 @@ _FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": _CSV_OPTIONS}
 def in_pairs(pairs: Iterable[Pair]) -> Column:
     """Whether a row belongs to one of the pairs."""
     condition = F.lit(False)
-    for version, year in pairs:
-        condition |= (F.col("version") == version) & (F.col("year") == year)
+    for version, its_pairs in groupby(sorted(pairs), itemgetter(0)):
+        condition |= (F.col("version") == version) & F.col("year").isin([year for _, year in its_pairs])
     return condition
 
 
 class PublishedAccounts:
-    """The accounts stored at ``path``. ``figures`` gives the names and types of the value columns."""
+    """The accounts stored at ``path``. ``figures`` gives the names and types of the value columns.
+
+    Numbered, empty marker files record when a pair becomes complete and when it is reopened to be
+    replaced, so that a run which stopped halfway is never taken for a finished one.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, figures: Mapping[str, str] | None = None, file_format: str = "parquet"
@@ -51,20 +57,21 @@ class PublishedAccounts:
         self._path = path
         self._columns = ACCOUNT_KEYS | dict(figures or {"value": "double"})
         self._format = file_format
-        self._markers = Folder(spark, f"{path}/_complete")
+        self._markers = Folder(spark, f"{path}/_status")
 
     def publish(self, accounts: DataFrame, pairs: Iterable[Pair]) -> None:
         """Replace the stored rows of ``pairs``, then record them as complete. Others stay untouched."""
-        pairs = list(pairs)
+        pairs = set(pairs)
         rows = accounts.where(in_pairs(pairs)).select(*self._columns)
+        self._mark(pairs & self.complete_pairs(), "reopened")
         _partition_writer(rows, "measure").save(self._path, self._format, **_FORMAT_OPTIONS[self._format])
-        for version, year in pairs:
-            self._markers.mark(f"{year}_{quote(version, safe='')}")
+        self._mark(pairs, "complete")
 
     def complete_pairs(self) -> set[Pair]:
-        """The pairs whose publication ran to its end."""
-        marks = (name.split("_", 1) for name in self._markers.names())
-        return {(unquote(version), int(year)) for year, version in marks}
+        """The pairs whose latest publication ran to its end."""
+        marks = (name.split("_", 3) for name in self._markers.names())
+        latest = {(unquote(version), int(year)): status for _, status, year, version in marks}
+        return {pair for pair, status in latest.items() if status == "complete"}
 
     def read(self, pairs: Iterable[Pair] | None = None) -> DataFrame:
         """The stored rows of some pairs, or of all complete ones."""
@@ -74,12 +81,18 @@ class PublishedAccounts:
         rows = self._spark.read.load(self._path, self._format, ddl(self._columns), **_FORMAT_OPTIONS[self._format])
         return rows.where(in_pairs(pairs)).select(*self._columns).fillna("", subset=["region"])
 
+    def _mark(self, pairs: Iterable[Pair], status: str) -> None:
+        number = len(self._markers.names())
+        for version, year in pairs:
+            self._markers.mark(f"{number:08d}_{status}_{year}_{quote(version, safe='')}")
+
 
 def write_sheets(accounts: DataFrame, path: str) -> None:
     """Write a folder per version and year, holding a comma-separated sheet per measure.
 
     A sheet has the header ``Regions,Paid`` or ``Regions,Rec`` and its regions in list order.
-    Earlier sheets of the same pairs are replaced; other pairs are left alone.
+    Earlier sheets of the same pairs are replaced; other pairs are left alone. ``accounts`` are read
+    once for each side, so they should be materialized.
     """
 
     def write_side(side: str) -> None:

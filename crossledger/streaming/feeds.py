@@ -4,8 +4,10 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crossledger.operators.arrival import arrival_part
+from crossledger.operators.arrival import successive_loads
+from crossledger.operators.reshape import stack
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import COLUMNS, ddl
 from crossledger.storage.folders import Folder
@@ -15,21 +17,17 @@ from crossledger.storage.output import Output
 # The column by which the rows of each feed arrive.
 ARRIVAL = {"indicator_revisions": "received_at", "bop_downloads": "file_id"}
 
-REPLAY_BATCHES = 3
+DEFAULT_BATCHES = 3
 
 
 def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, batches: int) -> DataFrame:
     """The files that arrive in ``inbox`` as a stream with the declared columns of ``table``.
 
-    Without an inbox, the data folder's own table is replayed: it is laid out once, by arrival,
-    under ``output``. Either way the files present now are worked off in about ``batches`` batches.
+    Without an inbox, the stream is that of the data folder's own table. The files present now are
+    worked off in about ``batches`` batches.
     """
     spark, schema = inputs.spark, ddl(COLUMNS[table])
-    if inbox is None:
-        inbox = output.path(f"replay/{table}")
-        if not Folder(spark, inbox).has("_SUCCESS"):
-            feed = inputs.table(table)
-            output.save(f"replay/{table}", feed.withColumn("part", arrival_part(feed, ARRIVAL[table], batches)), ["part"])
+    inbox = inbox or _own_inbox(inputs, table, output, batches)
     waiting = len(spark.read.load(inbox, "parquet", schema, recursiveFileLookup=True).inputFiles())
     pace = {"maxFilesPerTrigger": math.ceil(waiting / batches)} if waiting else {}
     return spark.readStream.load(inbox, "parquet", schema, recursiveFileLookup=True, **pace)
@@ -63,3 +61,14 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _own_inbox(inputs: Inputs, table: str, output: Output, batches: int) -> str:
+    """A table of several Parquet files is streamed where it lies. Any other is laid out once, by arrival."""
+    replay, stored, feed = f"replay/{table}", inputs.stored[table], inputs.table(table)
+    if not Folder(inputs.spark, output.path(replay)).has("_SUCCESS"):
+        if stored.file_format == "parquet" and len(feed.inputFiles()) > 1:
+            return stored.path
+        parts = enumerate(successive_loads(feed, ARRIVAL[table], batches))
+        output.save(replay, stack(part.withColumn("part", F.lit(number)) for number, part in parts), ["part"])
+    return output.path(replay)

@@ -1,8 +1,8 @@
 """Keeping figures, series and downloads current.
 
 Every streaming job works off what has arrived and returns its stored table. Run again with the same
-``output_dir``, it goes on where it stopped. It reads the files in ``inbox``, or without one replays
-the data folder's own feed. None uses a watermark: a revision counts however late it comes.
+``output_dir``, it goes on where it stopped. It reads the files in ``inbox``, or without one the data
+folder's own feed. None uses a watermark: a revision counts however late it comes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from crossledger.storage.loads import LoadStore, Table
 from crossledger.storage.observations import ObservationStore
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
-from crossledger.streaming.feeds import REPLAY_BATCHES, drain, open_feed
+from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
 CURRENT_VALUES = Table(
     "figures",
@@ -41,7 +41,7 @@ def stream_current_values(
     spark: SparkSession,
     data_dir: str,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the latest release of every figure. A withdrawn figure keeps its row, with a null value.
@@ -81,7 +81,7 @@ def stream_interpolated_series(
     data_dir: str,
     new_year: int = INCOMING_YEAR,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the gap-filled population and GDP series current, starting from the panel.
@@ -102,7 +102,7 @@ def stream_bop_downloads(
     spark: SparkSession,
     data_dir: str,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load balance-of-payments exports as they arrive, each once, and return what every file yielded.

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, PANEL_FLOWS, SIDES
-from crossledger.functions.cells import Cell, gap_pattern
 from crossledger.functions.codes import recode
 from crossledger.functions.instants import SECONDS_PER_DAY, utc_date
 from crossledger.functions.numbers import finite
-from crossledger.operators.skew import Lookup, touched_by
+from crossledger.operators.skew import Lookup
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS
 from crossledger.storage.loads import LoadStore, Table
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
-from crossledger.streaming.feeds import REPLAY_BATCHES, drain, open_feed
+from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
 PAIR_ARRIVALS = Table(
     "pairs",
@@ -43,7 +42,7 @@ def stream_pair_completion(
     spark: SparkSession,
     data_dir: str,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Track when each side of a flow first arrived, and when both had: only then can it inform peers.
@@ -72,7 +71,7 @@ def stream_release_counts(
     spark: SparkSession,
     data_dir: str,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count deliveries, distinct revisions, withdrawals and late arrivals by release day and indicator.
@@ -85,29 +84,29 @@ def stream_release_counts(
     day = list(RELEASE_COUNTS.keys)
 
     def update(batch: DataFrame, label: str) -> None:
-        seen = _already_in(store, SEEN_REVISIONS, batch).withColumn("is_new", F.lit(False))
-        revisions = batch.groupBy(*batch.columns).count().join(seen, "revision_id", "left")
-        revisions = materialize(revisions.fillna(True, subset=["is_new"]))
+        seen = _stored_ids(store, SEEN_REVISIONS, batch).withColumn("is_new", F.lit(False))
+        arrived = batch.groupBy("revision_id").agg(F.count("*").alias("deliveries"), F.max("release").alias("release"))
+        revisions = materialize(arrived.join(seen, "revision_id", "left").fillna(True, subset=["is_new"]))
         added = revisions.selectExpr(
-            *day,
-            "count AS deliveries",
+            "release.release_day",
+            "release.indicator",
+            "deliveries",
             "bigint(is_new) AS revisions",
-            "bigint(is_new AND withdrawn) AS withdrawals",
-            "bigint(is_new AND late) AS late",
+            "bigint(is_new AND release.withdrawn) AS withdrawals",
+            "bigint(is_new AND release.late) AS late",
         )
-        stored = store.read(RELEASE_COUNTS, lambda rows: touched_by(rows, revisions, day))
         sums = (F.sum(name).alias(name) for name in added.columns if name not in day)
-        counts = added.unionByName(stored).groupBy(*day).agg(*sums)
+        counts = added.unionByName(store.read(RELEASE_COUNTS)).groupBy(*day).agg(*sums)
         store.commit(label, {SEEN_REVISIONS: revisions.where("is_new"), RELEASE_COUNTS: counts})
 
-    deliveries = open_feed(Inputs(spark, data_dir), "indicator_revisions", output, inbox, batches).select(
-        "revision_id",
+    release = F.struct(
         utc_date("released_at").alias("release_day"),
         "indicator",
         finite("value").isNull().alias("withdrawn"),
         (F.unix_micros("received_at") - F.unix_micros("released_at") > LATE_AFTER_MICROS).alias("late"),
     )
-    drain(deliveries, store, update)
+    feed = open_feed(Inputs(spark, data_dir), "indicator_revisions", output, inbox, batches)
+    drain(feed.select("revision_id", release.alias("release")), store, update)
     return store.read(RELEASE_COUNTS)
 
 
@@ -116,7 +115,7 @@ def stream_revision_alerts(
     data_dir: str,
     tolerance: float = 0.25,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise one alert for each revision that withdraws or sharply moves a figure under the accounts.
@@ -126,24 +125,27 @@ def stream_revision_alerts(
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     store = LoadStore(spark, output.path("revision_alerts"), [ALERTS])
-    panel = inputs.panel.only(*ACCOUNT_INDICATORS).distinct()
-    series = Lookup(panel.rows.withColumn("pattern", gap_pattern("cells")), panel.keys, width=len(panel.axis) + 3)
+    panel = inputs.panel.only(*ACCOUNT_INDICATORS)
+    years = [year for year in BENCHMARK_YEARS if year in panel.axis]
+    filled = panel.at_years(years, lambda cell: cell.filled, origins=lambda cell: cell.origin).distinct()
+    baselines = Lookup(filled.rows, panel.keys, width=2 * len(years) + len(panel.keys))
+
+    index, value, baseline = filled.position_of(F.col("year")) - 1, F.col("value"), F.col("baseline")
+    own_cell = {"baseline": F.get("cells", index), "baseline_origin": F.get("origins", index)}
+    is_sharp = F.abs(value - baseline) > F.abs(baseline) * tolerance
+    reason = F.when(value.isNull(), "withdrawn").when(is_sharp, "moved")
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
-        cell, value, baseline = Cell(), F.col("value"), F.col("baseline")
-        reason = F.when(value.isNull(), "withdrawn").when(F.abs(value - baseline) > F.abs(baseline) * tolerance, "moved")
-        judged = series.join(batch, "inner").withColumns({"baseline": cell.filled, "baseline_origin": cell.origin})
-        raised = judged.withColumn("reason", reason).dropna(subset=["baseline", "reason"]).drop("cells", "pattern")
-        alerts = materialize(raised.distinct())
-        store.commit(label, {ALERTS: alerts.join(_already_in(store, ALERTS, alerts), "revision_id", "left_anti")})
+        judged = baselines.join(batch, "inner").withColumns(own_cell).drop("cells", "origins")
+        alerts = materialize(judged.withColumn("reason", reason).dropna(subset=["baseline", "reason"]).distinct())
+        store.commit(label, {ALERTS: alerts.join(_stored_ids(store, ALERTS, alerts), "revision_id", "left_anti")})
 
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
-    watched = feed.where(F.col("indicator").isin(*ACCOUNT_INDICATORS) & F.col("year").isin(*BENCHMARK_YEARS))
-    position = panel.position_of(F.col("year")).alias("position")
-    drain(watched.select("revision_id", *CELL_KEYS, finite("value").alias("value"), position), store, raise_alerts)
+    watched = feed.where(F.col("indicator").isin(*ACCOUNT_INDICATORS) & F.col("year").isin(years))
+    drain(watched.select("revision_id", *CELL_KEYS, finite("value").alias("value")), store, raise_alerts)
     return store.read(ALERTS)
 
 
-def _already_in(store: LoadStore, table: Table, revisions: DataFrame) -> DataFrame:
-    """The ids of those ``revisions`` that a stored table has."""
-    return store.read(table, lambda rows: touched_by(rows, revisions, ["revision_id"])).select("revision_id")
+def _stored_ids(store: LoadStore, table: Table, revisions: DataFrame) -> DataFrame:
+    """Revision ids that a stored table has, among them all that it shares with ``revisions``."""
+    return store.read(table, wanted=revisions.select("revision_id")).select("revision_id")

@@ -9,7 +9,7 @@ from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, FLOW_INDICA
 from crossledger.functions.numbers import finite, in_millions
 from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.revisions import RELEASE_ORDER
-from crossledger.operators.skew import Lookup, touched_by
+from crossledger.operators.skew import Lookup
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of
 from crossledger.plans.accounts.publish import all_pairs
@@ -20,7 +20,7 @@ from crossledger.storage.observations import ObservationStore
 from crossledger.storage.output import Output
 from crossledger.storage.published import PublishedAccounts
 from crossledger.storage.workspace import materialize
-from crossledger.streaming.feeds import REPLAY_BATCHES, drain, open_feed
+from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
 PLACED_CELLS = Table(
     "cells",
@@ -44,7 +44,7 @@ def stream_regional_accounts(
     years: Sequence[int] = BENCHMARK_YEARS[-2:],
     new_year: int = INCOMING_YEAR,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep one version's published accounts current, starting from the panel.
@@ -59,7 +59,7 @@ def stream_regional_accounts(
     store = ObservationStore(spark, output.path("account_observations"), panel.axis)
 
     def publish() -> None:
-        published.publish(accounts_of(FlowBuild(inputs.with_panel(store.series()), years), regions), pairs)
+        published.publish(accounts_of(FlowBuild(inputs.with_panel(store.series()), years, regions)), pairs)
 
     store.start_from(panel)
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
@@ -74,7 +74,7 @@ def stream_regional_totals(
     data_dir: str,
     version: str = LATEST_VERSION,
     inbox: str | None = None,
-    batches: int = REPLAY_BATCHES,
+    batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep regional totals, in millions, of the latest release of every flow figure in the feed.
@@ -88,7 +88,7 @@ def stream_regional_totals(
 
     def update(batch: DataFrame, label: str) -> None:
         arrived = materialize(members.join(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER), "inner"))
-        cells = store.read(PLACED_CELLS, lambda rows: touched_by(rows, arrived, TOTALS.keys), pending=arrived)
+        cells = store.read(PLACED_CELLS, wanted=arrived.select(*TOTALS.keys), pending=arrived)
         totals = cells.groupBy(*TOTALS.keys).agg(
             F.count("value").alias("economies"), in_millions(F.sum("value")).alias("value")
         )
