@@ -1,0 +1,61 @@
+"""Every job whose result plain SQL can state returns just that, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from crossledger import plain_sql
+from crossledger.jobs import all_jobs
+from tests.support import assert_same_rows, stated_in_sql
+
+JOBS = all_jobs()
+STATED = [name for name in JOBS if name in plain_sql.names()]
+
+# Jobs that between them take every way round a table that is too large to broadcast.
+WITH_LARGE_LOOKUPS = [
+    "backcast_leading_gaps",
+    "common_regions",
+    "merge_revisions",
+    "override_audit",
+    "regional_accounts",
+    "revision_history",
+    "stream_regional_totals",
+    "stream_release_counts",
+    "stream_revision_alerts",
+]
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The outcome of each selected case. The jobs run side by side, since each alone idles most cores."""
+
+    def run(name, session, folder):
+        return JOBS[name](session, folder).toArrow()
+
+    started = {}
+    with ThreadPoolExecutor(5) as pool:
+        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
+            session, folder = (request.getfixturevalue(case[role]) for role in ("session", "tables"))
+            started[case["name"], case["session"], case["tables"]] = pool.submit(run, case["name"], session, folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("name", "session", "tables"),
+    [
+        *((name, "spark", tables) for tables in ("sample", "awkward", "empty") for name in STATED),
+        *((name, "cramped_spark", "awkward") for name in WITH_LARGE_LOOKUPS),
+    ],
+)
+def test_job_returns_what_its_statement_says(request, results, name, session, tables):
+    expected = stated_in_sql(request.getfixturevalue(tables), name)
+    assert_same_rows(results[name, session, tables].result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "session", "tables"), [(name, "spark", "empty") for name in JOBS if name not in STATED]
+)
+def test_job_without_a_statement_bears_empty_tables(results, name, session, tables):
+    result = results[name, session, tables].result()
+    assert not any(column.null_count for column in result.columns)
