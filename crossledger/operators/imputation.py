@@ -1,6 +1,6 @@
 """Estimating missing values from a weight and from the ratio that peers show to that weight."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -20,27 +20,31 @@ class RatioFill:
     """Fills each missing value with the row's weight times the ratio of its group's donors.
 
     Rows that agree in the ``peers`` columns form a group. Its ratio is the donors' sum of a value
-    over their sum of weights. A row with only some of ``values`` keeps them but informs no ratio.
-    Without donors, or if their weights add up to zero, the gap stays.
+    over their sum of weights. Without donors, or if their weights add up to zero, the gap stays.
+
+    ``weights`` names the weight of each set of values, as in ``{("paid", "rec"): "gdp"}``. The donors
+    for a set have all of it; a row with only some of the values keeps them but informs no ratio.
 
     ``rows`` are read more than once, so they should be materialized or cheap to compute.
     """
 
-    def __init__(self, rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]):
-        self._rows, self._values, self._weight, self._peers = rows, values, F.col(weight), peers
-        donor, sums = is_donor([weight, *values]), []
-        for value in values:
-            ratio = F.try_divide(F.sum(F.when(donor, F.col(value))), F.sum(F.when(donor, self._weight)))
-            estimates = ratio * F.sum(F.when(F.isnull(value), self._weight))
-            sums += [ratio.alias(f"{value}_ratio"), (total(value) + or_zero(estimates)).alias(f"{value}_total")]
-        self._groups = Lookup(rows.groupBy(*peers).agg(*sums), peers)
+    def __init__(self, rows: DataFrame, weights: Mapping[tuple[str, ...], str], peers: Sequence[str]):
+        self._rows, self._peers = rows, peers
+        self._weights = {value: F.col(weight) for values, weight in weights.items() for value in values}
+        donors = {value: is_donor([weight, *values]) for values, weight in weights.items() for value in values}
+        statistics = []
+        for value, weight in self._weights.items():
+            ratio = F.try_divide(F.sum(F.when(donors[value], F.col(value))), F.sum(F.when(donors[value], weight)))
+            filled_total = total(value) + or_zero(ratio * F.sum(F.when(F.isnull(value), weight)))
+            statistics += [ratio.alias(f"{value}_ratio"), filled_total.alias(f"{value}_total")]
+        self._groups = Lookup.of_groups(rows, peers, *statistics)
 
     @property
     def filled(self) -> DataFrame:
         """The rows with their gaps filled. ``<value>_imputed`` tells where an estimate was made."""
         columns = {}
-        for value in self._values:
-            estimate = self._weight * F.col(f"{value}_ratio")
+        for value, weight in self._weights.items():
+            estimate = weight * F.col(f"{value}_ratio")
             columns[value] = F.coalesce(value, estimate)
             columns[f"{value}_imputed"] = F.isnull(value) & estimate.isNotNull()
         kept = [name for name in self._rows.columns if name not in columns]
@@ -49,12 +53,12 @@ class RatioFill:
     @property
     def group_totals(self) -> DataFrame:
         """What each group's values add up to once filled, known without reading its rows again."""
-        return self._groups.table.selectExpr(*self._peers, *(f"{value}_total AS {value}" for value in self._values))
+        return self._groups.table.selectExpr(*self._peers, *(f"{value}_total AS {value}" for value in self._weights))
 
 
 def impute_by_ratio(rows: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:
-    """The rows after a ``RatioFill``."""
-    return RatioFill(rows, values, weight, peers).filled
+    """The rows after a ``RatioFill`` of one set of values."""
+    return RatioFill(rows, {tuple(values): weight}, peers).filled
 
 
 def leave_one_out(donors: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:

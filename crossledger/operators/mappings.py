@@ -1,6 +1,7 @@
 """Reading hand-kept sheets, which may list an economy twice, without a label or with several.
 
 An economy's label is its only distinct non-null one. Text is compared exactly as it is written.
+The region lists are broadcast: they are code lists, whose size is checked when they are read.
 """
 
 from collections.abc import Sequence
@@ -34,7 +35,7 @@ def assigned_regions(region_map: DataFrame) -> DataFrame:
 
 def region_members(region_map: DataFrame, region_set: DataFrame) -> DataFrame:
     """The assignments to regions that their version lists."""
-    return assigned_regions(region_map).join(region_set, ["version", "region"], "left_semi")
+    return assigned_regions(region_map).join(F.broadcast(region_set), ["version", "region"], "left_semi")
 
 
 def fill_sheet(fill_map: DataFrame) -> DataFrame:
@@ -47,28 +48,30 @@ def region_sheets(region_map: DataFrame) -> DataFrame:
     return region_map.selectExpr("'region' AS kind", "version", "economy", "region AS label")
 
 
-def review_entries(sheets: DataFrame, region_set: DataFrame | None = None) -> DataFrame:
-    """One row per sheet and economy, with its ``label``, its ``state`` and what they rest on.
+def mark_listed(entries: DataFrame, region_set: DataFrame, region: str = "region") -> DataFrame:
+    """Add ``listed``: whether the region list of an entry's version has its ``region``."""
+    listed = region_set.select("version", F.col("region").alias(region), F.lit(True).alias("listed")).distinct()
+    return entries.join(F.broadcast(listed), ["version", region], "left").fillna(False, subset=["listed"])
 
-    The state is ``no_economy``, ``blank`` (no label), ``conflict`` (several), ``unlisted`` (a region
-    that ``region_set`` lacks) or ``ok``.
+
+def review_entries(sheets: DataFrame, region_set: DataFrame | None, *statistics: Column) -> DataFrame:
+    """One row per sheet and economy, with its ``label``, its ``state`` and any ``statistics`` of its rows.
+
+    The state is ``no_economy``, ``blank`` (no label), ``conflict`` (several, of which ``first_label``
+    and ``last_label`` show two), ``unlisted`` (a region that ``region_set`` lacks) or ``ok``.
     """
-    per_label = sheets.groupBy(*ENTRY, "label").count()
-    entries = per_label.groupBy("economy", *SHEET).agg(
-        F.when(F.count("label") == 1, F.min("label")).alias("label"),
-        F.sum("count").alias("row_count"),
-        F.count("label").alias("label_count"),
+    entries = sheets.groupBy("economy", *SHEET).agg(
+        sole_label("label"), F.min("label").alias("first_label"), F.max("label").alias("last_label"), *statistics
     )
     state = (
         F.when(F.isnull("economy"), "no_economy")
-        .when(F.col("label_count") == 0, "blank")
-        .when(F.col("label_count") > 1, "conflict")
+        .when(F.isnull("first_label"), "blank")
+        .when(F.isnull("label"), "conflict")
     )
     if region_set is not None:
-        listed = region_set.selectExpr("version", "region AS label", "true AS listed").distinct()
-        entries = entries.join(listed, ["version", "label"], "left")
-        state = state.when((F.col("kind") == "region") & F.isnull("listed"), "unlisted")
-    return entries.select(*ENTRY, "label", state.otherwise("ok").alias("state"), "row_count", "label_count")
+        entries = mark_listed(entries, region_set, "label")
+        state = state.when((F.col("kind") == "region") & ~F.col("listed"), "unlisted")
+    return entries.withColumn("state", state.otherwise("ok")).drop("listed")
 
 
 def unusable_entries(reviewed: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _build_tiles(points: DataFrame, tile: list[str], tile_size: int) -> tuple[li
         tops = (F.max(axis).alias(f"{axis}_top") for axis in _AXES)
         measured = points.groupBy(*tile).agg(F.count("*").alias("n"), *cuts, *tops)
         overfull = Lookup(measured.where(F.col("n") > tile_size), tile, width=len(tile) + 3 * len(_QUANTILES))
-        if overfull.table.isEmpty():
+        if not overfull.size:
             break
         measured_points = overfull.join(points)
         settled.append(measured_points.where(F.isnull("n")).select(*points.columns))

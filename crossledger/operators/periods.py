@@ -25,7 +25,7 @@ def mark_periods(
     ``releases`` are read more than once, so they should be materialized or cheap to compute.
     """
     long_keys = Lookup(releases.groupBy(*keys).count().where(F.col("count") > long_history), keys)
-    if long_keys.table.isEmpty():
+    if not long_keys.size:
         return _mark(releases, keys, precedence)
 
     measured = long_keys.join(releases)

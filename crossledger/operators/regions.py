@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.functions.numbers import in_millions, total
@@ -13,6 +13,11 @@ from crossledger.operators.reshape import for_each
 REGION = ("version", "region")
 
 
+def of_versions(versions: Sequence[str]) -> Column:
+    """Whether a row belongs to one of the versions."""
+    return F.col("version").isin(list(versions))
+
+
 @dataclass(frozen=True)
 class Classification:
     """Versions of the regional classification: who belongs where, and each version's region list."""
@@ -22,7 +27,7 @@ class Classification:
 
     def only(self, *versions: str) -> "Classification":
         """The same with just the named versions."""
-        wanted = F.col("version").isin(list(versions))
+        wanted = of_versions(versions)
         return Classification(self.region_map.where(wanted), self.region_set.where(wanted))
 
     @property

@@ -9,41 +9,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossledger.functions.numbers import total
 from crossledger.storage.workspace import materialize
 
 # The session setting that limits how many values (rows times their width) are broadcast.
 BROADCAST_SETTING = "spark.crossledger.broadcastValues"
 DEFAULT_BROADCAST_VALUES = 2_000_000
 
+# The column of a lookup table that tells how many of the rows to be joined have each key.
+MEMBERS = "_members"
+
 
 class Lookup:
     """A table with at most one row per key, computed once and measured.
 
-    If it is small enough it is broadcast. Otherwise only the entries of the *n* most frequent keys
-    are, *n* being as many as may be broadcast. The rows of all other keys are joined by a shuffle,
-    in which no key can hold more than one *n*-th of the rows.
+    If its ``size`` is within the *n* rows that may be broadcast, it is broadcast whole. Otherwise only
+    the hot keys are: those that hold more than one *n*-th of the rows to be joined, of which there
+    cannot be more than *n*. Their rows stay where they are; the others are joined by an even shuffle.
 
     ``width`` is the greatest number of values in a row. It is needed only for tables with arrays.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], width: int | None = None):
-        budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VALUES)))
-        self.table = materialize(table)
+        self._stored = materialize(table)
         self._keys = list(keys)
-        self._broadcast_rows = max(budget // (width or len(table.columns)), 1)
-        self.is_small = self.table.offset(self._broadcast_rows).isEmpty()
+        self.table = self._stored.drop(MEMBERS)
+        self.size = self.table.count()
+        self._limit = broadcast_limit(self.table, width)
+
+    @classmethod
+    def of_groups(cls, rows: DataFrame, keys: Sequence[str], *statistics: Column) -> "Lookup":
+        """Aggregates of the groups of ``rows``. The same pass finds the hot ones."""
+        return cls(rows.groupBy(*keys).agg(F.count("*").alias(MEMBERS), *statistics), keys)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to ``rows``; ``how`` is ``left``, ``inner`` or ``left_semi``."""
+        """Add the table's columns to ``rows``; ``how`` is ``left`` or ``inner``."""
         keys = self._keys
-        if self.is_small:
+        if self.size <= self._limit:
             return rows.join(F.broadcast(self.table), keys, how)
-        frequencies = rows.groupBy(*keys).count().orderBy(F.desc("count"))
-        hot_keys = F.broadcast(materialize(frequencies.limit(self._broadcast_rows).select(*keys)))
-        hot_entries = F.broadcast(self.table.join(hot_keys, keys, "left_semi"))
-        hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
-        cold = rows.join(hot_keys, keys, "left_anti").join(self.table.hint("merge"), keys, how)
-        return hot.unionByName(cold)
+        shuffled = self.table.hint("merge")
+        hot_keys = materialize(self._hot_keys(rows))
+        hot = rows.join(F.broadcast(hot_keys.join(shuffled, keys, how)), keys)
+        return hot.unionByName(rows.join(F.broadcast(hot_keys), keys, "left_anti").join(shuffled, keys, how))
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        counted = self._stored
+        if MEMBERS not in counted.columns:
+            counted = materialize(rows.groupBy(*self._keys).agg(F.count("*").alias(MEMBERS)))
+        all_rows = counted.agg(total(MEMBERS)).first()[0]
+        return counted.where(F.col(MEMBERS) > all_rows / self._limit).select(*self._keys)
+
+
+def broadcast_limit(table: DataFrame, width: int | None = None) -> int:
+    """How many rows of a table may be broadcast."""
+    budget = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_VALUES)))
+    return max(budget // (width or len(table.columns)), 1)
 
 
 def with_group_statistics(rows: DataFrame, keys: Sequence[str], *statistics: Column) -> DataFrame:
@@ -51,7 +71,7 @@ def with_group_statistics(rows: DataFrame, keys: Sequence[str], *statistics: Col
 
     ``rows`` are read more than once, so they should be materialized or cheap to compute.
     """
-    return Lookup(rows.groupBy(*keys).agg(*statistics), keys).join(rows)
+    return Lookup.of_groups(rows, keys, *statistics).join(rows)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -60,8 +80,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     A small change then never shuffles a large table. With more keys, picking the rows out would
     cost as much as the shuffle that it saves, so all are kept.
     """
-    keys = Lookup(wanted.distinct(), wanted.columns)
-    return keys.join(rows, "left_semi") if keys.is_small else rows
+    if wanted.count() > broadcast_limit(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,24 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crossledger.catalog import (
-    ACCOUNTS,
-    BENCHMARK_YEARS,
-    CONSTANT_PRICE_GDP,
-    FLOWS,
-    LATEST_VERSION,
-    LATEST_YEAR,
-    MEASURES,
-    SIDES,
-)
-from crossledger.functions.codes import recode
+from crossledger.catalog import ACCOUNTS, BENCHMARK_YEARS, CONSTANT_PRICE_GDP, FLOWS, LATEST_VERSION, LATEST_YEAR, SIDES
 from crossledger.functions.numbers import floor_at_zero, in_millions, or_zero, positive, total
 from crossledger.operators.balancing import balancing_factors
 from crossledger.operators.regions import REGION, by_region, sum_members
 from crossledger.operators.reshape import by_side, for_each
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.figures import one_row_per_flow
-from crossledger.plans.accounts.measures import ACCOUNT_COLUMNS, accounts_of, of_flow
+from crossledger.plans.accounts.measures import ACCOUNT_COLUMNS, accounts_of, as_terms, of_flow
 from crossledger.sources.inputs import Inputs
 
 
@@ -65,14 +55,8 @@ def rebalanced_accounts(spark: SparkSession, data_dir: str, years: Sequence[int]
     closed = (paid_total > 0) & (rec_total > 0)
     factors = balancing_factors(paid_total, rec_total)
     rescaled = {side: F.col(side) * F.when(closed, factors[side]).otherwise(1) for side in SIDES}
-    amounts = by_side(listed.withColumns({"closed": closed, **rescaled}), amount="{side}")
-
-    measures = {f"{flow} {side}": name for name, (account, side) in MEASURES.items() for flow in ACCOUNTS[account]}
-    signs = {flow: sign for flows in ACCOUNTS.values() for flow, sign in flows.items()}
-    terms = amounts.withColumn("measure", recode(F.concat_ws(" ", "flow", "side"), measures))
-    return terms.groupBy(*ACCOUNT_COLUMNS[:-1]).agg(
-        F.sum(F.col("amount") * recode("flow", signs)).alias("value"), F.every("closed").alias("closed")
-    )
+    terms = as_terms(by_side(listed.withColumns({"closed": closed, **rescaled}), amount="{side}"))
+    return terms.groupBy(*ACCOUNT_COLUMNS[:-1]).agg(F.sum("amount").alias("value"), F.every("closed").alias("closed"))
 
 
 def net_positions(

@@ -147,7 +147,7 @@ class FlowBuild(WeightBuild):
 
     @cached_property
     def _peer_fill(self) -> RatioFill:
-        return RatioFill(self.reported, SIDES, "gdp", self.peers)
+        return RatioFill(self.reported, {SIDES: "gdp"}, self.peers)
 
     def _series(self) -> list[DataFrame]:
         slots = WEIGHTS | PANEL_FLOW_SLOTS | self._columns

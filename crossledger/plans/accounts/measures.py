@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.catalog import ACCOUNTS, MEASURES
+from crossledger.functions.codes import recode
 from crossledger.functions.numbers import in_millions, total
 from crossledger.operators.regions import REGION, Classification
 from crossledger.plans.accounts.build import FlowBuild
@@ -34,6 +35,14 @@ def measure_totals() -> dict[str, Column]:
     }
 
 
+def as_terms(amounts: DataFrame) -> DataFrame:
+    """Give each ``amount`` of a ``flow`` and ``side`` the ``measure`` that it adds to, and its sign there."""
+    measures = {f"{flow} {side}": name for name, (account, side) in MEASURES.items() for flow in ACCOUNTS[account]}
+    signs = {flow: sign for flows in ACCOUNTS.values() for flow, sign in flows.items()}
+    measure = recode(F.concat_ws(" ", "flow", "side"), measures)
+    return amounts.withColumns({"measure": measure, "amount": F.col("amount") * recode("flow", signs)})
+
+
 def to_measures(flows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn the flows of each ``by`` into six rows of ``measure`` and ``value``, in millions."""
     totals = flows.groupBy(*by).agg(*(value.alias(measure) for measure, value in measure_totals().items()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import GDP, WEIGHTS
-from crossledger.operators.imputation import impute_by_ratio
+from crossledger.operators.imputation import RatioFill
 from crossledger.operators.reshape import no_rows
 from crossledger.plans.accounts.build import WeightBuild
 from crossledger.plans.accounts.figures import weights_by_year
@@ -58,13 +58,16 @@ def ratio_impute(spark: SparkSession, data_dir: str) -> DataFrame:
         return no_rows(spark, "indicator string, economy string, year int, value double, imputed boolean")
     columns = {f"series_{number}": entry for number, entry in enumerate(fillable)}
     build = WeightBuild(inputs, inputs.panel.axis, columns={name: entry.indicator for name, entry in columns.items()})
+    weights = {(name,): entry.fill_by for name, entry in columns.items()}
     figures = [
         F.struct(
-            F.lit(entry.indicator).alias("indicator"), F.col(name).alias("value"), F.col(entry.fill_by).alias("weight")
+            F.lit(entry.indicator).alias("indicator"),
+            F.col(name).alias("value"),
+            F.col(f"{name}_imputed").alias("imputed"),
+            F.col(entry.fill_by).alias("weight"),
         )
         for name, entry in columns.items()
     ]
-    cells = build.weights.select("economy", "year", "fill_group", F.inline(F.array(*figures)))
-    weighted = cells.where(F.col("weight").isNotNull())
-    filled = impute_by_ratio(weighted, ["value"], "weight", ["fill_group", "indicator", "year"])
-    return filled.selectExpr("indicator", "economy", "year", "value", "value_imputed AS imputed")
+    filled = RatioFill(build.weights, weights, ["fill_group", "year"]).filled
+    cells = filled.select("economy", "year", F.inline(F.array(*figures))).dropna(subset="weight")
+    return cells.select("indicator", "economy", "year", "value", "imputed")

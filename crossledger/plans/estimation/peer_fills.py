@@ -35,7 +35,7 @@ def fill_sensitivity(
     reported = for_each(FlowBuild(inputs, [year], regions).reported, scenario=SCENARIOS)
     variants = reported.withColumns({"weight": weight, "fill_group": fill_group})
 
-    fill = RatioFill(variants, SIDES, "weight", ["fill_group", "scenario", "flow"])
+    fill = RatioFill(variants, {SIDES: "weight"}, ["fill_group", "scenario", "flow"])
     reconciled = floor_amounts(Imbalance(fill.group_totals, scenario=SCENARIOS, flow=FLOWS).balance(fill.filled))
     base = F.max(F.when(scenario == "base", F.col("value"))).over(Window.partitionBy("measure", "ordinal"))
     return regional_measures(by_region(reconciled), regions, scenario=SCENARIOS).select(

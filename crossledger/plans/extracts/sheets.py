@@ -17,7 +17,8 @@ def load_mappings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     sheets = fill_sheet(inputs.fill_map).unionByName(region_sheets(inputs.regions.region_map))
-    entries = materialize(review_entries(sheets, inputs.regions.region_set))
+    counts = F.count("*").alias("row_count"), F.count_distinct("label").alias("label_count")
+    entries = materialize(review_entries(sheets, inputs.regions.region_set, *counts))
     usable = entries.where(F.col("state") == "ok").select(*ENTRY, "label")
     setting_aside(output, lambda: output.save("lookup", usable), map_entries=unusable_entries(entries))
-    return entries.where(F.col("economy").isNotNull())
+    return entries.dropna(subset="economy").select(*ENTRY, "label", "state", "row_count", "label_count")

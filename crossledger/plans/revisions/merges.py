@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from crossledger.catalog import INCOMING_YEAR
 from crossledger.functions.codes import is_series_code
 from crossledger.operators.arrival import successive_loads
-from crossledger.operators.mappings import assigned_regions
-from crossledger.operators.regions import REGION
+from crossledger.operators.mappings import assigned_regions, mark_listed
 from crossledger.operators.revisions import apply_revisions
 from crossledger.plans.quarantine import setting_aside
 from crossledger.sources.downloads import accepted_cells, file_ledger, rejections
@@ -92,9 +91,7 @@ def apply_map_edits(spark: SparkSession, data_dir: str, loads: int = 2, output_d
     """
     inputs = Inputs(spark, data_dir)
     entries = edited_region_map(inputs, Output(spark, output_dir), loads)
-    listed = inputs.regions.region_set.select(*REGION, F.lit(True).alias("listed")).distinct()
-    marked = entries.join(listed, list(REGION), "left").fillna(False, subset=["listed"])
-    return marked.select("version", "economy", "region", "edit_id", "listed")
+    return mark_listed(entries, inputs.regions.region_set).select("version", "economy", "region", "edit_id", "listed")
 
 
 def edited_region_map(inputs: Inputs, output: Output, loads: int = 1) -> DataFrame:

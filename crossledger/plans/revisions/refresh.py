@@ -1,27 +1,26 @@
 """Rebuilding the accounts after their maps or their source figures have changed."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, INCOMING_YEAR, LATEST_VERSION, LATEST_YEAR
+from crossledger.catalog import BENCHMARK_YEARS, COMPENSATION_TITLE, INCOMING_YEAR, LATEST_VERSION, LATEST_YEAR
 from crossledger.concurrency import run_together
 from crossledger.operators.regions import Classification
-from crossledger.operators.revisions import apply_revisions, vintages
+from crossledger.operators.revisions import apply_revisions
 from crossledger.operators.series import SeriesTable
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of, regional_measures
-from crossledger.plans.accounts.publish import all_pairs
+from crossledger.plans.accounts.publish import all_pairs, build_accounts
 from crossledger.plans.revisions.merges import edited_region_map
+from crossledger.plans.revisions.vintages import account_series
+from crossledger.sources.downloads import accepted_cells, parse_lines
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.published import ACCOUNT_KEYS, PublishedAccounts
 from crossledger.storage.workspace import materialize
 
-VINTAGE_DATES = (date(2025, 10, 1), date(2026, 4, 1), date(2026, 10, 1))
-
 
 def republish_after_map_edits(
     spark: SparkSession,
@@ -71,7 +70,7 @@ def refresh_accounts(
     stored = PublishedAccounts(spark, output.path("refreshed_accounts"), figures)
     pairs = all_pairs(inputs.versions, years)
     pending = set(pairs) - stored.complete_pairs()
-    revised = inputs.with_panel(apply_revisions(*_account_series(inputs, new_year)))
+    revised = inputs.replacing(panel=apply_revisions(*account_series(inputs, new_year)))
 
     def store_unrevised() -> None:
         if pending:
@@ -87,25 +86,36 @@ def refresh_accounts(
     return stored.read(pairs)
 
 
-def accounts_as_of(
+def current_accounts(
     spark: SparkSession,
     data_dir: str,
     year: int = LATEST_YEAR,
     version: str = LATEST_VERSION,
-    dates: Sequence[date] = VINTAGE_DATES,
     new_year: int = INCOMING_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The accounts as they would have been built on earlier dates, from the revisions received before.
+    """Build and store one version and year from the sources as they stand after every pending change.
 
-    A date starts at midnight UTC. All dates are built in the same jobs, from one scan of the feed.
+    Revisions update the panel, downloads the compensation of employees, and edits the region map.
+    Both sources gain ``new_year``, so the accounts can be built for that year too.
     """
-    inputs, dates = Inputs(spark, data_dir), sorted(set(dates))
-    dated = inputs.with_panel(vintages(*_account_series(inputs, new_year), dates))
-    build = FlowBuild(dated, [year], inputs.classification(version), editions={"as_of": dates})
-    return accounts_of(build).drop("version", "year")
-
-
-def _account_series(inputs: Inputs, new_year: int) -> tuple[SeriesTable, DataFrame]:
-    """The series on which the accounts rest, and their revisions."""
-    panel = inputs.panel.only(*ACCOUNT_INDICATORS).distinct().with_year(new_year)
-    return panel, inputs.revisions.where(F.col("indicator").isin(*ACCOUNT_INDICATORS))
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    region_set = inputs.classification(version).region_set
+    current = inputs.replacing(
+        panel=apply_revisions(*account_series(inputs, new_year)),
+        bop=_updated_compensation(inputs, new_year),
+        regions=Classification(edited_region_map(inputs, output), region_set),
+    )
+    published, pairs = PublishedAccounts(spark, output.path("accounts")), [(version, year)]
+    published.publish(build_accounts(current, pairs, output), pairs)
+    return published.read(pairs)
+
+
+def _updated_compensation(inputs: Inputs, new_year: int) -> SeriesTable:
+    """The compensation series, for which each downloaded figure is a release ranked by file and line."""
+    titled = F.col("indicator") == COMPENSATION_TITLE
+    cells = accepted_cells(parse_lines(inputs.table("bop_downloads"))).where(titled & (F.col("state") == "ok"))
+    releases = cells.withColumns({"released_at": F.col("downloaded_at"), "revision_id": F.struct("file_id", "line_no")})
+    stored = inputs.bop.where(titled).distinct().with_year(new_year)
+    updated = apply_revisions(stored, releases).with_columns(indicator=F.lit(COMPENSATION_TITLE))
+    return updated.with_rows(materialize(updated.rows.drop("revised")))

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crossledger.concurrency import run_together
-from crossledger.operators.regions import Classification
+from crossledger.operators.regions import Classification, of_versions
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.readers import InputTable
 from crossledger.sources.schemas import COLUMNS, SERIES_KEYS
@@ -34,10 +34,10 @@ class Inputs:
         """A table as it is stored, with its declared columns."""
         return self.stored[name].read()
 
-    def with_panel(self, panel: SeriesTable) -> "Inputs":
-        """The same inputs with another edition of the indicator panel."""
+    def replacing(self, **editions: SeriesTable | Classification) -> "Inputs":
+        """The same inputs with another edition of ``panel``, ``bop`` or ``regions``."""
         inputs = copy.copy(self)
-        inputs.panel = panel
+        vars(inputs).update(editions)
         return inputs
 
     def check_schemas(self, tables: Sequence[str] = ACCOUNT_TABLES) -> None:
@@ -73,13 +73,13 @@ class Inputs:
 
     @cached_property
     def regions(self) -> Classification:
-        """All versions of the regional classification."""
-        return Classification(self.table("region_map"), self.table("region_set"))
+        """All versions of the regional classification, also those that have only a map."""
+        return Classification(self.table("region_map"), self.table("region_set").where(of_versions(self.versions)))
 
     @cached_property
     def versions(self) -> list[str]:
         """The versions that have a region list."""
-        return sorted({row.version for row in _code_list(self.regions.region_set.select("version"))})
+        return sorted({row.version for row in _code_list(self.table("region_set").select("version"))})
 
     def classification(self, *versions: str) -> Classification:
         """Some versions of the classification. One without a region list is refused."""

@@ -35,7 +35,8 @@ class Table:
     """A table of a store, with its columns in DDL.
 
     Without ``keys`` it keeps every row. With them it is upserted: of the rows loaded for a key,
-    the greatest by ``order`` counts, and after that the one loaded last.
+    the greatest by ``order`` counts, and after that the one loaded last. Without an ``order``, a
+    load may hold each key only once.
     """
 
     name: str
@@ -107,8 +108,8 @@ class LoadStore:
             rows = no_rows(self.spark, schema)
         if pending is not None:
             rows = rows.unionByName(_numbered(pending, table, self._next_number()))
-        settled = pending is None and [load.label for load in loads] in ([], [START], [_SNAPSHOT])
-        if table.keys and not settled:
+        has_ranked_rows = table.order and any(load.label not in (START, _SNAPSHOT) for load in loads)
+        if table.keys and (len(loads) > 1 or has_ranked_rows or pending is not None):
             rows = latest_per_key(rows, table.keys, (*table.order, _LOAD_NUMBER))
         return rows.drop(_LOAD_NUMBER)
 

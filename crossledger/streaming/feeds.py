@@ -50,7 +50,10 @@ def drain(
 
     def load_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if not store.has(label):
+        if store.has(label):
+            # Stateful steps save their state only when the whole batch is computed.
+            batch.write.save(format="noop", mode="append")
+        else:
             load(batch, label)
         if then:
             then()

@@ -59,7 +59,7 @@ def stream_regional_accounts(
     store = ObservationStore(spark, output.path("account_observations"), panel.axis)
 
     def publish() -> None:
-        published.publish(accounts_of(FlowBuild(inputs.with_panel(store.series()), years, regions)), pairs)
+        published.publish(accounts_of(FlowBuild(inputs.replacing(panel=store.series()), years, regions)), pairs)
 
     store.start_from(panel)
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
