@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from crossledger.operators.skew import BROADCAST_SETTING
 from crossledger.session import build_session
+from tests import worked_example
 from tests.awkward import awkward_tables
 from tests.support import sample_data
 from tests.tables import write_tables
@@ -45,6 +46,11 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def worked(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("worked"), **worked_example.TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """A folder with region lists and no other rows."""

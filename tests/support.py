@@ -1,13 +1,18 @@
 """Helpers for comparing tables and for running plain SQL over a data folder."""
 
+import io
 import os
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crossledger import plain_sql
 from crossledger.sources.schemas import COLUMNS
@@ -18,26 +23,45 @@ def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB, with the folder's tables under their names."""
+def run_sql(data_dir: str, sql: str, **others: pa.Table) -> pa.Table:
+    """Run a statement in DuckDB over the folder's tables, to which ``others`` add or which they replace."""
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in COLUMNS.keys() - others.keys():
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for name, table in others.items():
+            connection.register(name, table)
         return pa.table(connection.sql(sql))
 
 
-def stated_in_sql(data_dir: str, name: str) -> pa.Table:
-    """The result of one of the library's plain SQL statements."""
-    return run_sql(data_dir, plain_sql.statement(name))
+def stated_in_sql(data_dir: str, name: str, query: str = "SELECT * FROM stated", **others: pa.Table) -> pa.Table:
+    """The result of one of the library's plain SQL statements, or of a ``query`` that reads it as ``stated``."""
+    return run_sql(data_dir, f"WITH stated AS ({plain_sql.statement(name)}) {query}", **others)
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """The data files under a folder, each with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns as sorted tuples, nulls first."""
+    """Some or all columns as sorted tuples, nulls first, with doubles cut to twelve digits."""
     rows = (table.select(*columns) if columns else table).collect()
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+    tidy = (tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return sorted(tidy, key=lambda row: [(value is not None, value) for value in row])
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples, in which whole numbers may stand for doubles."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
