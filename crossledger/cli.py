@@ -22,6 +22,12 @@ def version_year(text: str) -> Pair:
     return version, int(year)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read a Spark setting written as ``spark.master=local[4]``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a sub-command for every job."""
     parser = argparse.ArgumentParser(prog="crossledger", description="Build and check regional income accounts.")
@@ -37,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
         command.add_argument("--result", help="write the returned table to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --result")
+        command.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     return parser
 
 
@@ -44,11 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then print or write the table that it returns."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, result_path, shown = options.pop("job"), options.pop("result"), options.pop("show")
+    job, result_path, shown, settings = map(options.pop, ("job", "result", "show", "conf"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crossledger").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(dict(settings)), **options)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if result_path:

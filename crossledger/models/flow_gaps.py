@@ -9,9 +9,8 @@ from crossledger.models.holdout import is_held_out
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 
-# The longest run of years that is hidden for practice, and the number of practice nowcasts.
+# The longest run of years that is hidden for practice.
 LONGEST_PRACTICE_GAP = 12
-PRACTICE_NOWCASTS = 3
 
 
 def learned_gap_fill(
@@ -32,7 +31,7 @@ def learned_gap_fill(
         start = inputs.panel.year_at(F.pmod(F.hash("economy", "indicator"), len(axis)) + 1)
         return year.between(start, start + F.pmod(F.hash("indicator", "economy"), LONGEST_PRACTICE_GAP))
 
-    return predict_gaps(inputs, held_out, [practice_gap], Output(spark, output_dir), "gap_fill")
+    return predict_gaps(inputs, held_out, practice_gap, Output(spark, output_dir), "gap_fill")
 
 
 def nowcast_latest_year(
@@ -44,8 +43,8 @@ def nowcast_latest_year(
 ) -> DataFrame:
     """Predict each flow series in ``year`` from its cells up to ``known_until`` and from later GDP.
 
-    ``baseline`` is the last known value carried forward. The model practises on earlier stretches
-    of the same length.
+    ``baseline`` is the last known value carried forward. The model practises on the last known
+    stretch of the same length.
     """
     inputs = Inputs(spark, data_dir)
     inputs.panel.positions([year])
@@ -55,6 +54,6 @@ def nowcast_latest_year(
     def after(cutoff: int) -> Mask:
         return lambda each: each > cutoff
 
-    trials = [after(known_until - (year - known_until) * back) for back in range(1, PRACTICE_NOWCASTS + 1)]
-    predictions = predict_gaps(inputs, after(known_until), trials, Output(spark, output_dir), "nowcast")
+    practice = after(known_until - (year - known_until))
+    predictions = predict_gaps(inputs, after(known_until), practice, Output(spark, output_dir), "nowcast")
     return predictions.where(F.col("year") == year).drop("year")

@@ -2,11 +2,11 @@
 
 In logarithms, a flow is its economy's GDP, plus a share that is typical of the series, plus a
 deviation. The model predicts that deviation from the series' own deviations before and after the
-gap and from those of its peers in the same year. It learns on *trials*: copies of the series in
-which known cells are hidden on purpose, so that practice looks like the real task.
+gap and from those of its peers in the same year. It learns on a *practice* copy of each series,
+in which known cells are hidden on purpose, so that training looks like the real task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -35,17 +35,16 @@ FADING_RATES = (0.6, 0.9)
 # A group's mean deviation is drawn towards the world's as if by this many more members.
 WORLD_WEIGHT = 2.0
 
-_REAL = 0
 _MAX_LOG = 700.0
 
 
-def predict_gaps(inputs: Inputs, held_out: Mask, trials: Sequence[Mask], output: Output, name: str) -> DataFrame:
+def predict_gaps(inputs: Inputs, held_out: Mask, practice: Mask, output: Output, name: str) -> DataFrame:
     """Train the model, store it as ``name``, and predict the empty and held-out cells with a positive baseline.
 
     The result has indicator, economy, year, ``actual``, ``predicted`` and ``baseline``, which is the
     value filled in time. Held-out cells are blanked before anything is learned.
     """
-    series = _trial_series(inputs, held_out, trials)
+    series = _deviations(_guided_flows(inputs), held_out, practice)
     gaps = _with_peer_deviations(series).by_year().where(Cell().value.isNull())
     features = _features()
     examples = gaps.withColumns(features)
@@ -53,7 +52,7 @@ def predict_gaps(inputs: Inputs, held_out: Mask, trials: Sequence[Mask], output:
     trend = Cell(cells="guide").value + F.col("share")
     truth = Cell(cells="truth").value
     deviation = clamp(F.log(truth) - trend, -MAX_DEVIATION, MAX_DEVIATION)
-    training = examples.where(F.col("trial") != _REAL).select(*features, deviation.alias("label")).dropna()
+    training = examples.where("is_practice").select(*features, deviation.alias("label")).dropna()
     # A row of zeros changes no fit through the origin, and keeps an empty panel from being an error.
     zeros = one_row(inputs.spark).withColumns(dict.fromkeys(training.columns, F.lit(0.0)))
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -62,7 +61,7 @@ def predict_gaps(inputs: Inputs, held_out: Mask, trials: Sequence[Mask], output:
     output.save_model(name, model)
 
     baseline = Cell(cells="amounts", pattern="amounts_pattern")
-    wanted = examples.where((F.col("trial") == _REAL) & baseline.value.isNull() & (baseline.filled > 0))
+    wanted = examples.where(~F.col("is_practice") & baseline.value.isNull() & (baseline.filled > 0))
     predicted = F.exp(clamp(trend + F.col("prediction"), -_MAX_LOG, _MAX_LOG))
     return model.transform(wanted).select(
         "indicator",
@@ -74,68 +73,67 @@ def predict_gaps(inputs: Inputs, held_out: Mask, trials: Sequence[Mask], output:
     )
 
 
-def _trial_series(inputs: Inputs, held_out: Mask, trials: Sequence[Mask]) -> SeriesTable:
-    """The real series and each trial's copy of them, with their deviations as cells.
+def _guided_flows(inputs: Inputs) -> SeriesTable:
+    """The distinct flow series with their ``fill_group`` and their ``guide``: log GDP without gaps.
 
-    ``amounts`` are the cells in view and ``truth`` those to compare with. ``guide`` is the logarithm
-    of GDP, and ``share`` the series' median distance from it.
+    Outside its observations, or without any, GDP is taken to grow at the mean rate of all economies.
     """
     panel = inputs.panel
+    growth = _mean_growth(panel.only(GDP).distinct())
+    trend = F.lit([growth * (year - panel.axis[0]) for year in panel.axis])
+    economies = panel.by_economy(GDP, *FLOW_INDICATORS).join(peer_groups(inputs.fill_map), "economy", "left")
+    gdp = F.coalesce(F.col("series")[GDP], F.array())
+    detrended = economies.withColumn("cells", F.zip_with(gdp, trend, lambda value, rise: F.log(value) - rise))
+
+    def guide(cell: Cell) -> Column:
+        return or_zero(F.coalesce(cell.filled, cell.next_value)) + F.element_at(trend, cell.position)
+
+    guided = panel.with_rows(detrended).at_years(panel.axis, guide).rows
+    series = guided.selectExpr("economy", "fill_group", "cells AS guide", "explode(series) AS (indicator, cells)")
+    return panel.with_rows(series.where(F.col("indicator") != GDP))
+
+
+def _mean_growth(series: SeriesTable) -> float:
+    """The mean change of logarithms per calendar year between neighbouring positive observations."""
+    logs, cell = series.with_columns(cells=F.transform("cells", lambda value: F.log(value))), Cell()
+    yearly = (cell.value - cell.previous_value) / (F.col("year") - series.year_at(cell.previous_position))
+    return logs.by_year().agg(or_zero(F.avg(clamp(yearly, -MAX_DEVIATION, MAX_DEVIATION)))).first()[0]
+
+
+def _deviations(flows: SeriesTable, held_out: Mask, practice: Mask) -> SeriesTable:
+    """The real series and their practice copies, with their deviations as cells.
+
+    ``amounts`` are the cells in view and ``truth`` those to compare with. ``share`` is the series'
+    median distance from its guide.
+    """
+    is_practice = F.col("is_practice")
 
     def hide(cells: str, mask: Mask) -> Column:
-        return F.transform(cells, lambda cell, index: F.when(~mask(panel.year_at(index + 1)), cell))
-
-    def hidden_in_trial(year: Column) -> Column:
-        choices = (F.when(F.col("trial") == number, mask(year)) for number, mask in enumerate(trials, start=1))
-        return F.coalesce(*choices, F.lit(False))
-
-    guides, default_guide = _gdp_guides(panel.only(GDP).distinct())
-    flows = panel.only(*FLOW_INDICATORS).distinct().rows
-    known = (
-        flows.join(guides, "economy", "left")
-        .join(peer_groups(inputs.fill_map), "economy", "left")
-        .withColumns({"guide": F.coalesce("guide", default_guide), "known": hide("cells", held_out)})
-    )
+        return F.transform(cells, lambda cell, index: F.when(~mask(flows.year_at(index + 1)), cell))
+
     copies = (
-        for_each(known, trial=range(len(trials) + 1))
-        .withColumn("amounts", hide("known", hidden_in_trial))
+        for_each(flows.rows.withColumn("known", hide("cells", held_out)), is_practice=[False, True])
+        .withColumn("amounts", F.when(is_practice, hide("known", practice)).otherwise(F.col("known")))
         .withColumn("shares", F.zip_with("amounts", "guide", lambda amount, guide: F.log(amount) - guide))
         .withColumn("share", array_median("shares"))
     )
     deviations = F.transform("shares", lambda each: clamp(each - F.col("share"), -MAX_DEVIATION, MAX_DEVIATION))
     rows = copies.select(
-        "trial",
-        "indicator",
-        "economy",
-        "fill_group",
-        "guide",
+        *flows.labels,
+        "is_practice",
         "share",
         "amounts",
         gap_pattern("amounts").alias("amounts_pattern"),
-        F.when(F.col("trial") == _REAL, F.col("cells")).otherwise(F.col("known")).alias("truth"),
+        F.when(is_practice, F.col("known")).otherwise(F.col("cells")).alias("truth"),
         deviations.alias("cells"),
     )
-    return panel.with_rows(materialize(rows))
-
-
-def _gdp_guides(gdp: SeriesTable) -> tuple[DataFrame, Column]:
-    """Each economy's log GDP without gaps, and the guide for economies that have none.
-
-    Outside its observations, GDP is taken to grow at the mean rate of all economies.
-    """
-    logs, cell = gdp.with_columns(cells=F.transform("cells", lambda value: F.log(value))), Cell()
-    yearly = (cell.value - cell.previous_value) / (F.col("year") - gdp.year_at(cell.previous_position))
-    growth = logs.by_year().agg(or_zero(F.avg(clamp(yearly, -MAX_DEVIATION, MAX_DEVIATION)))).first()[0]
-    trend = F.lit([growth * (year - gdp.axis[0]) for year in gdp.axis])
-    detrended = logs.with_columns(cells=F.zip_with("cells", trend, lambda value, rise: value - rise))
-    filled = detrended.at_years(gdp.axis, lambda each: or_zero(F.coalesce(each.filled, each.next_value)))
-    guide = F.zip_with("cells", trend, lambda value, rise: value + rise)
-    return filled.rows.select("economy", guide.alias("guide")), trend
+    return flows.with_rows(materialize(rows))
 
 
 def _with_peer_deviations(series: SeriesTable) -> SeriesTable:
     """Add ``peers``, the mean deviation of the series' group in each year, and ``own_offset``."""
-    world, group, length = ["trial", "indicator"], ["fill_group", "trial", "indicator"], len(series.axis)
+    world, length = ["is_practice", "indicator"], len(series.axis)
+    group = ["fill_group", *world]
 
     def per_year(template: str, name: str) -> Column:
         return F.expr(f"array({', '.join(template.format(index) for index in range(length))})").alias(name)

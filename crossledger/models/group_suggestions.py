@@ -1,5 +1,7 @@
 """Suggesting a peer group for economies that the hand-kept sheet doesn't place."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +18,10 @@ from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 
-# The model has a weight for each group and trait. It keeps those seen in at least this share of the
-# training economies, which bounds its size whatever the number of tiny groups.
-MIN_GROUP_SHARE = 0.002
-MIN_TRAIT_SHARE = 0.05
+# The model has weights for each group and indicator. It gives them to the groups that hold this share
+# of the training economies and to the indicators that hold this share of the series. That bounds its
+# size; rarer ones have too few examples to learn from.
+MIN_SHARE = 0.002
 
 
 def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,61 +32,60 @@ def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | No
     never learned from.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    series = inputs.panel.rows.select(*inputs.panel.keys).distinct()
+    indicators = sorted({*WEIGHTS.values(), *_common_values(series, "indicator")})
     known = peer_groups(inputs.fill_map).withColumnRenamed("fill_group", "known_group")
-    economies = materialize(_traits(inputs.panel.distinct()).join(known, "economy", "left"))
+    economies = materialize(_traits(inputs.panel, indicators).join(known, "economy", "left"))
+
     is_training = F.col("known_group").isNotNull() & ~is_held_out()
-    training, wanted = economies.where(is_training), economies.where(~is_training)
-    if size := training.count():
-        wanted = _suggest(training, size, wanted, output)
-    else:
-        wanted = wanted.withColumn("suggested_group", F.lit(None).cast("string"))
-    suggestions = wanted.select("economy", "known_group", "suggested_group")
+    suggested = _suggest(economies.where(is_training), economies.where(~is_training), indicators, output)
+    suggestions = suggested.select("economy", "known_group", "suggested_group")
     output.report("suggested_groups", suggestions.where(F.isnull("known_group")).drop("known_group"))
     return suggestions
 
 
-def _traits(panel: SeriesTable) -> DataFrame:
-    """Per economy, a map of ``traits``: for each indicator, its typical growth and ratio to each weight."""
-    logs = panel.with_columns(cells=F.transform("cells", lambda value: F.log(value))).rows
-    weights = logs.where(F.col("indicator").isin(*WEIGHTS.values())).groupBy("economy").agg(
-        *(F.max(F.when(F.col("indicator") == code, F.col("cells"))).alias(name) for name, code in WEIGHTS.items())
-    )
+def _common_values(rows: DataFrame, column: str) -> list[str]:
+    """The values that hold ``MIN_SHARE`` of the rows or, if none does, those that come nearest."""
+    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column).take(int(1 / MIN_SHARE))
+    enough = rows.count() * MIN_SHARE
+    return [value for value, count in counts if count >= enough] or [value for value, _ in counts]
+
 
-    def typical_gap(cells: Column | str, others: Column | str) -> Column:
+def _traits(panel: SeriesTable, indicators: Sequence[str]) -> DataFrame:
+    """Per economy, ``traits``: each indicator's typical growth and ratio to each weight, in logarithms."""
+    logs = panel.with_columns(cells=F.transform("cells", lambda value: F.log(value))).by_economy(*indicators)
+    series = F.col("series")
+
+    def typical_gap(cells: Column, others: Column) -> Column:
         return array_median(F.zip_with(cells, others, lambda one, other: one - other))
 
-    traits = {f"per {name}": typical_gap("cells", name) for name in WEIGHTS}
-    traits["growth"] = typical_gap(F.slice("cells", 2, len(panel.axis)), "cells")
-    named = (
-        F.struct(F.concat("indicator", F.lit(f" {name}")).alias("trait"), value.alias("value"))
-        for name, value in traits.items()
-    )
-    values = logs.join(weights, "economy", "left").select("economy", F.inline(F.array(*named)))
-    entries = F.collect_list(F.when(F.col("value").isNotNull(), F.struct("trait", "value")))
-    return values.groupBy("economy").agg(F.map_from_entries(entries).alias("traits"))
+    def of_indicator(code: Column) -> Column:
+        growth = typical_gap(F.slice(series[code], 2, len(panel.axis)), series[code])
+        return F.array(growth, *(typical_gap(series[code], series[weight]) for weight in WEIGHTS.values()))
+
+    traits = F.flatten(F.transform(F.lit(list(indicators)), of_indicator))
+    economies = panel.rows.select("economy").distinct().join(logs, "economy", "left")
+    return economies.select("economy", traits.alias("traits"))
 
 
-def _suggest(training: DataFrame, size: int, wanted: DataFrame, output: Output) -> DataFrame:
+def _suggest(training: DataFrame, wanted: DataFrame, indicators: Sequence[str], output: Output) -> DataFrame:
     """Fit and store the model, and add its ``suggested_group`` to the ``wanted`` economies."""
-    largest = training.groupBy("known_group").count().orderBy(F.desc("count"), "known_group")
-    candidates = largest.take(int(1 / MIN_GROUP_SHARE))
-    common = [row for row in candidates if row["count"] >= size * MIN_GROUP_SHARE]
-    groups = F.lit([row.known_group for row in common or candidates])
-    traits = training.select(F.explode("traits"))
-    usual = traits.groupBy("key").agg(F.avg("value").alias("mean"), F.count("*").alias("n"))
-    means = dict(sorted(usual.where(F.col("n") >= size * MIN_TRAIT_SHARE).select("key", "mean").collect()))
+    names = _common_values(training, "known_group")
+    if not names:
+        return wanted.withColumn("suggested_group", F.lit(None).cast("string"))
+    averages = training.select(F.posexplode("traits")).groupBy("pos").agg(or_zero(F.avg("col")))
+    groups, means = F.lit(names), F.lit([mean for _, mean in sorted(averages.collect())])
 
     # A missing trait counts as average, and its being missing is a feature of its own.
-    names, centres = F.lit(list(means)).cast("array<string>"), F.lit(list(means.values())).cast("array<double>")
-    offsets = F.zip_with(names, centres, lambda name, mean: or_zero(F.col("traits")[name] - mean))
-    present = F.transform(names, lambda name: F.col("traits")[name].isNotNull().cast("double"))
-    features = array_to_vector(F.concat(offsets, present, F.array(F.lit(0.0)))).alias("features")
+    offsets = F.zip_with("traits", means, lambda trait, mean: or_zero(trait - mean))
+    present = F.transform("traits", lambda trait: trait.isNotNull().cast("double"))
+    features = array_to_vector(F.concat(offsets, present)).alias("features")
     label = (F.array_position(groups, F.col("known_group")) - 1).alias("label")
-    examples = materialize(training.select(features, label).where(F.col("label") >= 0))
+    examples = training.select(features, label).where(F.col("label") >= 0)
     model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20).fit(examples)
 
     spark = training.sparkSession
-    layout = one_row(spark).select(groups.alias("groups"), names.alias("traits"), centres.alias("means"))
+    layout = one_row(spark).withColumns({"groups": groups, "indicators": F.lit(list(indicators)), "means": means})
     run_together(
         spark, lambda: output.save_model("fill_groups", model), lambda: output.save("models/fill_groups_layout", layout)
     )

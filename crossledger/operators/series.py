@@ -134,13 +134,12 @@ class SeriesTable:
         return SeriesTable(self.rows.groupBy(*keys).agg(F.expr(f"array({sums}) AS cells")), keys, self.axis)
 
     def by_economy(self, *indicators: str) -> DataFrame:
-        """A row per economy with ``series``: a map from each indicator to its cells, null if it has none.
+        """A row per economy with ``series``: a map from those of the indicators that it has to their cells.
 
-        Repeated series are dropped before the shuffle, and a join on the economy needs no other.
+        Repeated series are dropped before the shuffle, so the list of indicators bounds a row. A
+        join on the economy then needs no second shuffle.
         """
-        cells = (F.max(F.when(F.col("indicator") == code, F.col("cells"))) for code in indicators)
-        codes = F.lit(list(indicators)).cast("array<string>")
-        series = F.map_from_arrays(codes, F.array(*cells).cast("array<array<double>>"))
+        series = F.map_from_entries(F.collect_set(F.struct("indicator", "cells")))
         return self.only(*indicators).rows.groupBy("economy").agg(series.alias("series"))
 
     def with_year(self, year: int) -> "SeriesTable":

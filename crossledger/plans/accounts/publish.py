@@ -11,7 +11,7 @@ from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of, column_name
 from crossledger.plans.quarantine import malformed_series_codes, setting_aside, unusable_map_entries
 from crossledger.sources.inputs import Inputs
-from crossledger.storage.output import Output
+from crossledger.storage.output import Output, log_figures
 from crossledger.storage.published import Pair, PublishedAccounts, in_pairs, read_sheets, write_sheets
 from crossledger.storage.workspace import materialize
 
@@ -106,9 +106,15 @@ def build_accounts(inputs: Inputs, pairs: Sequence[Pair], output: Output) -> Dat
     inputs.check_schemas()
     regions = inputs.classification(*{version for version, _ in pairs})
     build = FlowBuild(inputs, {year for _, year in pairs}, regions)
+
+    def report_imbalance() -> None:
+        report = build.imbalance.report
+        output.replace_partitions("reports/balance", report, ["year"])
+        log_figures("world payments over receipts", report.select("year", "flow", "scale"))
+
     setting_aside(
         output,
-        lambda: output.replace_partitions("reports/balance", build.imbalance.report, ["year"]),
+        report_imbalance,
         map_entries=unusable_map_entries(inputs.fill_map, regions),
         series_codes=malformed_series_codes(inputs.bop),
     )

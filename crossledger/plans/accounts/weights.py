@@ -1,17 +1,24 @@
 """Population and GDP, and the estimation of other indicators from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import GDP, WEIGHTS
 from crossledger.operators.imputation import RatioFill
-from crossledger.operators.reshape import no_rows
+from crossledger.operators.reshape import no_rows, stack
 from crossledger.plans.accounts.build import WeightBuild
 from crossledger.plans.accounts.figures import weights_by_year
 from crossledger.plans.quarantine import setting_aside, unusable_map_entries
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 
+# Indicators are estimated side by side, a column each. A long catalogue takes several passes, so
+# that rows and plans stay narrow.
+INDICATORS_PER_PASS = 20
+
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population and GDP, filled in time, with hand-entered figures laid over them.
@@ -56,7 +63,11 @@ def ratio_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     fillable = [entry for entry in inputs.catalog if entry.fill_by in WEIGHTS and entry.indicator != GDP]
     if not fillable:
         return no_rows(spark, "indicator string, economy string, year int, value double, imputed boolean")
-    columns = {f"series_{number}": entry for number, entry in enumerate(fillable)}
+    return stack(_impute_indicators(inputs, entries) for entries in batched(fillable, INDICATORS_PER_PASS))
+
+
+def _impute_indicators(inputs: Inputs, entries: Sequence[Row]) -> DataFrame:
+    columns = {f"series_{number}": entry for number, entry in enumerate(entries)}
     build = WeightBuild(inputs, inputs.panel.axis, columns={name: entry.indicator for name, entry in columns.items()})
     weights = {(name,): entry.fill_by for name, entry in columns.items()}
     figures = [

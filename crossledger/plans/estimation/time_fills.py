@@ -21,7 +21,7 @@ def gdp_guided_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     economies = panel.by_economy(GDP, *FLOW_INDICATORS).withColumn("cells", F.col("series")[GDP])
     gdp = panel.with_rows(economies).at_years(panel.axis, lambda cell: positive(cell.filled))
     series = gdp.rows.selectExpr("economy", "cells AS gdp", "explode(series) AS (indicator, amounts)")
-    flows = series.where((F.col("indicator") != GDP) & F.col("amounts").isNotNull())
+    flows = series.where(F.col("indicator") != GDP)
     shares = panel.with_rows(flows.withColumn("cells", F.zip_with("amounts", "gdp", F.try_divide)))
 
     observed, estimate = Cell(cells="amounts").value, Cell().filled * Cell(cells="gdp").value

@@ -18,6 +18,7 @@ from crossledger.sources.downloads import accepted_cells, file_ledger, rejection
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import COLUMNS, ddl
 from crossledger.storage.downloads import LEDGER, QUARANTINE, parse_new_files
+from crossledger.storage.folders import Folder
 from crossledger.storage.loads import LoadStore, Table
 from crossledger.storage.observations import ObservationStore
 from crossledger.storage.output import Output
@@ -60,11 +61,13 @@ def extend_panel_year(
 
     It is stored under the name of an input table, ready to be read by the next build.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    if Folder(spark, output.path("next_edition")).address == Folder(spark, data_dir).address:
+        raise ValueError("the next edition would replace the panel that it is made from; name another output folder")
     panel = inputs.panel.distinct().with_year(new_year).with_columns(in_panel=F.lit(True))
     revised = apply_revisions(panel, inputs.revisions).where(F.col("in_panel") | F.array_max("cells").isNotNull())
     edition = revised.with_rows(revised.rows.select("indicator", "economy", "cells")).to_wide()
-    return Output(spark, output_dir).save("next_edition/indicator_panel.parquet", edition)
+    return output.save("next_edition/indicator_panel.parquet", edition)
 
 
 def merge_bop_downloads(spark: SparkSession, data_dir: str, loads: int = 2, output_dir: str | None = None) -> DataFrame:

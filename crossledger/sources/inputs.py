@@ -73,7 +73,7 @@ class Inputs:
 
     @cached_property
     def regions(self) -> Classification:
-        """All versions of the regional classification, also those that have only a map."""
+        """All versions of the regional classification, with region lists whose size has been checked."""
         return Classification(self.table("region_map"), self.table("region_set").where(of_versions(self.versions)))
 
     @cached_property

@@ -75,7 +75,7 @@ class InputTable:
 
     def _from_text(self, name: str, kind: str) -> Column:
         header = {each.lower(): each for each in self._stored.columns}
-        source = header.get(name.lower()) or header.get(HEADER_ALIASES.get(name))
+        source = next(filter(None, map(header.get, (name.lower(), *HEADER_ALIASES.get(name, ())))), None)
         if source is None:
             raise ValueError(f"{self._name}: {name} is missing but should be {kind}")
         text = F.col(f"`{source}`")

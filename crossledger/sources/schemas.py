@@ -49,7 +49,12 @@ WIDE_TABLES = ("indicator_panel", "bop_series")
 QUARTER_HEADER = re.compile(r"(?:yr)?([0-9]{4})[_-]q([1-4])", re.IGNORECASE)
 
 # Headers that exports and spreadsheets commonly use in place of a column's own name.
-HEADER_ALIASES = {"indicator": "series", "fill_group": "regions", "region": "regions"}
+HEADER_ALIASES = {
+    "economy": ("country code",),
+    "indicator": ("indicator code", "series"),
+    "fill_group": ("regions",),
+    "region": ("regions",),
+}
 
 # Ways in which exports write that there is no figure.
 MISSING_MARKS = ("", "NA", "n/a")

@@ -11,6 +11,11 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full address, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._files.exists(self._path):
@@ -24,9 +29,3 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file unless it exists. Having no content, it is never half written."""
         self._files.createNewFile(self._hadoop_path(self._path, name))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that isn't taken yet."""
-        source, target = (self._hadoop_path(self._path, each) for each in (name, new_name))
-        if self.has(new_name) or not self._files.rename(source, target):
-            raise OSError(f"cannot rename {source} to {new_name}")

@@ -11,6 +11,13 @@ from crossledger.storage.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 
+def log_figures(title: str, report: DataFrame) -> None:
+    """Log a report that has a row for each of some parameters, such as years, if anyone listens."""
+    if log.isEnabledFor(logging.INFO):
+        for row in report.sort(*report.columns).collect():
+            log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+
+
 class Output:
     """Named Parquet tables under ``root``, or under a fresh scratch folder if that is ``None``.
 

@@ -79,7 +79,7 @@ class PublishedAccounts:
         if not pairs:
             return no_rows(self._spark, ddl(self._columns))
         rows = self._spark.read.load(self._path, self._format, ddl(self._columns), **_FORMAT_OPTIONS[self._format])
-        return rows.where(in_pairs(pairs)).select(*self._columns).fillna("", subset=["region"])
+        return _with_empty_text(rows).where(in_pairs(pairs)).select(*self._columns)
 
     def _mark(self, pairs: Iterable[Pair], status: str) -> None:
         number = len(self._markers.names())
@@ -108,13 +108,18 @@ def write_sheets(accounts: DataFrame, path: str) -> None:
 def read_sheets(spark: SparkSession, path: str, pairs: Iterable[Pair]) -> DataFrame:
     """The data lines of the pairs' sheets: version, year, sheet, position, region and value."""
     schema = "region string, value double, version string, year int, sheet string"
-    lines = spark.read.load(path, "csv", schema, **_CSV_OPTIONS).where(in_pairs(pairs))
+    lines = _with_empty_text(spark.read.load(path, "csv", schema, **_CSV_OPTIONS)).where(in_pairs(pairs))
     # A sheet is one file that is never split, so ids rise in the order of its lines.
-    numbered = lines.fillna("", subset=["region"]).withColumn("line", F.monotonically_increasing_id())
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
     sheet = Window.partitionBy("version", "year", "sheet").orderBy("line")
     return numbered.withColumn("position", F.row_number().over(sheet)).drop("line")
 
 
+def _with_empty_text(rows: DataFrame) -> DataFrame:
+    """Spark reads empty partition values and CSV fields as null. Versions and regions are never null."""
+    return rows.fillna("", subset=["version", "region"])
+
+
 def _partition_writer(rows: DataFrame, measure: str, *unwritten: str) -> DataFrameWriter:
     """A partition is as long as a region list, so each is written as one file in list order."""
     partitions = ["version", "year", measure]

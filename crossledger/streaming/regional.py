@@ -9,7 +9,6 @@ from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, FLOW_INDICA
 from crossledger.functions.numbers import finite, in_millions
 from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.revisions import RELEASE_ORDER
-from crossledger.operators.skew import Lookup
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of
 from crossledger.plans.accounts.publish import all_pairs
@@ -83,11 +82,11 @@ def stream_regional_totals(
     differences would leave behind the rounding error of every huge figure that was later corrected.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    members = Lookup(inputs.classification(version).members.drop("version"), ["economy"])
+    members = materialize(inputs.classification(version).members.drop("version"))
     store = LoadStore(spark, output.path(f"regional_totals/{version}"), [PLACED_CELLS, TOTALS])
 
     def update(batch: DataFrame, label: str) -> None:
-        arrived = materialize(members.join(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER), "inner"))
+        arrived = materialize(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER).join(members, "economy"))
         cells = store.read(PLACED_CELLS, wanted=arrived.select(*TOTALS.keys), pending=arrived)
         totals = cells.groupBy(*TOTALS.keys).agg(
             F.count("value").alias("economies"), in_millions(F.sum("value")).alias("value")
