@@ -24,7 +24,7 @@ ECONOMIES = [*PLAIN_ECONOMIES, "NA", "", " E01K", "e02m", "\u00c9X", "\U0001d400
 INDICATORS = (POPULATION, GDP, CONSTANT_PRICE_GDP, *FLOW_INDICATORS, "X/1=%", "007", GDP.lower())
 GROUPS = ("NA", "NA", "NA", "all", "world", "", "West", "west ")
 REGIONS = ("NA", "NA", "NA", "", 'a,"b"', " north", "south", "2019", "null", "\u00eele")
-VERSIONS = ("v11c", "v12", "v 1/b")
+VERSIONS = ("v11c", "v12", "v 1/b", "")
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:

@@ -26,6 +26,7 @@ def test_every_job_has_a_command_with_help(capsys):
         ("export_account_sheets data --pairs v12:2023 v11c:2017", "pairs", [("v12", 2023), ("v11c", 2017)]),
         ("accounts_as_of data --dates 2026-04-01", "dates", [date(2026, 4, 1)]),
         ("series_spikes data --factor 2.5", "factor", 2.5),
+        ("gap_runs data --conf a=b=c --conf d=", "conf", [("a", "b=c"), ("d", "")]),
     ],
 )
 def test_options_are_read_by_the_types_of_the_parameters(arguments, option, value):

@@ -1,6 +1,8 @@
-"""Every job whose result plain SQL can state returns just that, on ordinary, awkward and empty tables."""
+"""Every job on ordinary, awkward and empty tables: against its plain SQL and its documented columns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,8 +12,9 @@ from tests.support import assert_same_rows, stated_in_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in plain_sql.names()]
+DOCUMENTED = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
 
-# Jobs that between them take every way round a table that is too large to broadcast.
+# Jobs that between them meet every case of a table too large to broadcast.
 WITH_LARGE_LOOKUPS = [
     "backcast_leading_gaps",
     "common_regions",
@@ -32,12 +35,10 @@ def results(request):
     def run(name, session, folder):
         return JOBS[name](session, folder).toArrow()
 
-    started = {}
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((case["name"], case["session"], case["tables"]) for case in selected)
     with ThreadPoolExecutor(5) as pool:
-        for case in (item.callspec.params for item in request.session.items if item.module is request.module):
-            session, folder = (request.getfixturevalue(case[role]) for role in ("session", "tables"))
-            started[case["name"], case["session"], case["tables"]] = pool.submit(run, case["name"], session, folder)
-        yield started
+        yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
@@ -54,8 +55,11 @@ def test_job_returns_what_its_statement_says(request, results, name, session, ta
 
 
 @pytest.mark.parametrize(
-    ("name", "session", "tables"), [(name, "spark", "empty") for name in JOBS if name not in STATED]
+    ("name", "session", "tables"), [(name, "spark", tables) for tables in ("awkward", "empty") for name in JOBS]
 )
-def test_job_without_a_statement_bears_empty_tables(results, name, session, tables):
+def test_job_has_its_documented_columns_and_one_row_per_key(results, name, session, tables):
+    (described,) = re.findall(rf"^\| `{name}` \|(.*)\|(.*)\|$", DOCUMENTED, re.MULTILINE)
+    keys, others = (re.findall(r"`(\w+)`", cell) for cell in described)
     result = results[name, session, tables].result()
-    assert not any(column.null_count for column in result.columns)
+    assert {column for column in result.column_names if not column.startswith("yr")} == {*keys, *others}
+    assert result.group_by(keys).aggregate([]).drop_null().num_rows == result.num_rows

@@ -55,9 +55,11 @@ def test_late_revisions_split_and_join_stored_periods(spark, tmp_path, output):
     ]
 
 
-def test_the_next_edition_of_the_panel_can_be_read_as_an_input(spark, worked, output):
+def test_the_next_edition_of_the_panel_serves_as_an_input_and_never_replaces_its_own(spark, worked, output):
     extend_panel_year(spark, worked, output_dir=output)
     assert Inputs(spark, f"{output}/next_edition").panel.axis[-2:] == (2024, 2025)
+    with pytest.raises(ValueError, match="would replace the panel"):
+        extend_panel_year(spark, f"file:{output}/next_edition/", 2026, output)
 
 
 def test_a_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, awkward, output):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from crossledger.catalog import COMPENSATION_TITLE, GDP, POPULATION
+from crossledger.plans.accounts import weights
 from crossledger.plans.accounts.classifications import aggregate_regions
 from crossledger.plans.accounts.publish import regional_accounts
 from crossledger.plans.accounts.weights import apply_overrides, fill_gdp
@@ -16,7 +17,7 @@ from crossledger.plans.extracts.sheets import load_mappings
 from crossledger.plans.quality.inputs import validate_inputs
 from crossledger.sources import inputs
 from crossledger.sources.inputs import ACCOUNT_TABLES, Inputs
-from tests.support import rows_of, stored_files
+from tests.support import assert_same_rows, rows_of, stated_in_sql, stored_files
 from tests.tables import write_table, write_tables
 from tests.worked_example import ACCOUNTS
 
@@ -40,7 +41,9 @@ def test_other_formats_give_the_same_accounts(spark, worked, tmp_path, file_form
 def test_sheets_saved_from_a_spreadsheet_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "fill_map.csv").write_text('longnames,economy,Regions\n"Isle, The",NA,NA\n')
     (tmp_path / "bop_series.csv").write_text("INDICATOR,YR2019,2019-Q1,2017,SERIES_CODE\nx,1.5,9,NA,A.DB_T.D1.USD.A\n")
+    (tmp_path / "indicator_panel.csv").write_text("Name,Country Code,Indicator Code,1960,1961,\nIsle,NA,x,,2,\n")
     tables = Inputs(spark, str(tmp_path))
+    assert rows_of(tables.panel.to_long()) == [("x", "NA", 1960, None), ("x", "NA", 1961, 2)]
     assert rows_of(tables.fill_map) == [("NA", "NA")]
     assert (tables.bop.axis, tables.bop.rows.first().cells) == ((2017, 2019), [None, 1.5])
 
@@ -130,6 +133,11 @@ def test_conflicting_entries_are_set_aside_and_reported(spark, tmp_path, output,
     assert "set aside" in caplog.text
 
 
+def test_a_long_catalogue_is_estimated_in_several_passes(spark, awkward, monkeypatch):
+    monkeypatch.setattr(weights, "INDICATORS_PER_PASS", 4)
+    assert_same_rows(weights.ratio_impute(spark, awkward), stated_in_sql(awkward, "ratio_impute"))
+
+
 def test_offending_rows_are_written_with_their_rule(spark, tmp_path, output):
     validate_inputs(spark, write_tables(tmp_path, indicator_panel=PANEL, fill_map=SHEETS["fill_map"][2:5]), output)
     assert rows_of(spark.read.parquet(f"{output}/reports/offenders"), "rule", "record") == [
