@@ -48,7 +48,7 @@ def extend_history(store: LoadStore, revisions: DataFrame) -> None:
     """
     arrived = revisions.select(*CELL_KEYS, *RELEASE_ORDER, finite("value").alias("value"))
     period = F.struct("opens_period", "valid_to")
-    stored = store.read(HISTORY, wanted=arrived.select(*CELL_KEYS))
+    stored = store.read_matching(HISTORY, arrived.select(*CELL_KEYS))
     known = stack([stored.select(*arrived.columns, period.alias("stored_period")), arrived])
     marked = mark_periods(known, CELL_KEYS, ["revision_id", "stored_period"])
     changed = marked.where(~period.eqNullSafe(F.col("stored_period")))

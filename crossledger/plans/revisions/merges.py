@@ -50,7 +50,7 @@ def merge_revisions(
     setting_aside(output, lambda: store.start_from(panel), revisions=off_axis)
     for load in successive_loads(feed, "received_at", loads):
         store.merge(load, "revisions")
-    cells = store.series().to_long().where(F.col("value").isNotNull())
+    cells = store.series(with_revisions=True).to_long().where(F.col("value").isNotNull())
     return cells.selectExpr("indicator", "economy", "year", "value", "revised[year].revision_id AS revision_id")
 
 

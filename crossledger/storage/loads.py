@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 
 from crossledger.concurrency import run_together
 from crossledger.operators.reshape import latest_per_key, no_rows
-from crossledger.operators.skew import prefilter
+from crossledger.operators.skew import broadcast_limit, prefilter
 from crossledger.storage.folders import Folder
 
 # Loads after which the tables are rewritten whole, so that readers never face a long backlog.
 COMPACT_AFTER = 16
 
+# Up to this share of a table's first load, later changes are patched into it without shuffling it.
+FEW_CHANGES = 0.1
+
 # The labels of the two kinds of load that hold each key only once.
 START = "start"
 _SNAPSHOT = "snapshot"
@@ -63,9 +66,7 @@ class _Load(NamedTuple):
 class LoadStore:
     """The ``tables`` under ``root``, which are loaded together."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, tables: Sequence[Table], compact_after: int = COMPACT_AFTER
-    ):
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table], compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.root = root
         self._tables = tables
@@ -91,27 +92,36 @@ class LoadStore:
         """Write the current rows of all tables as one load that supersedes the earlier ones."""
         self._write(_SNAPSHOT, {table: self.read(table) for table in self._tables})
 
-    def read(self, table: Table, wanted: DataFrame | None = None, pending: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or those that it would have after loading ``pending``.
+    def read(self, table: Table) -> DataFrame:
+        """The current rows of a table."""
+        loads = self._loads_of(table)
+        if table.keys and len(loads) > 1 and _is_settled(table, loads[:1]):
+            rows = _patched(table, self._scan(table, loads[:1]), self._scan(table, loads[1:]))
+        else:
+            rows = self._scan(table, loads)
+            rows = rows if _is_settled(table, loads) else _current(table, rows)
+        return rows.drop(_LOAD_NUMBER)
+
+    def read_matching(self, table: Table, wanted: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, and the others too if picking them out costs more.
 
-        ``wanted`` has some of the table's columns. Stored rows that match none of its rows may then
-        be left out, before they are shuffled to find the current one.
+        ``wanted`` has some of the table's columns, in which all rows of one key must agree. With
+        ``pending``, the rows are those that the table would have after loading these.
         """
-        folder = f"{self.root}/{table.name}"
-        written = set(Folder(self.spark, folder).names())
-        loads = [load for load in self._live_loads() if load.name in written]
-        schema = f"{table.columns}, {_LOAD_NUMBER} int"
-        if loads:
-            rows = self.spark.read.schema(schema).parquet(*(f"{folder}/{load.name}" for load in loads))
-            rows = rows if wanted is None else prefilter(rows, wanted)
-        else:
-            rows = no_rows(self.spark, schema)
+        loads = self._loads_of(table)
+        rows = prefilter(self._scan(table, loads), wanted) if loads else self._scan(table, loads)
         if pending is not None:
             rows = rows.unionByName(_numbered(pending, table, self._next_number()))
-        has_ranked_rows = table.order and any(load.label not in (START, _SNAPSHOT) for load in loads)
-        if table.keys and (len(loads) > 1 or has_ranked_rows or pending is not None):
-            rows = latest_per_key(rows, table.keys, (*table.order, _LOAD_NUMBER))
-        return rows.drop(_LOAD_NUMBER)
+        return (rows if pending is None and _is_settled(table, loads) else _current(table, rows)).drop(_LOAD_NUMBER)
+
+    def _loads_of(self, table: Table) -> list[_Load]:
+        written = set(Folder(self.spark, f"{self.root}/{table.name}").names())
+        return [load for load in self._live_loads() if load.name in written]
+
+    def _scan(self, table: Table, loads: Sequence[_Load]) -> DataFrame:
+        schema = f"{table.columns}, {_LOAD_NUMBER} int"
+        folders = [f"{self.root}/{table.name}/{load.name}" for load in loads]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def _loads(self) -> list[_Load]:
         return sorted(_Load.from_name(name) for name in self._markers.names())
@@ -136,3 +146,23 @@ class LoadStore:
 
 def _numbered(rows: DataFrame, table: Table, load_number: int) -> DataFrame:
     return rows.to(StructType.fromDDL(table.columns)).withColumn(_LOAD_NUMBER, F.lit(load_number))
+
+
+def _is_settled(table: Table, loads: Sequence[_Load]) -> bool:
+    """Whether all rows of these loads are current, so that none need be compared."""
+    is_ranked = table.order and any(load.label not in (START, _SNAPSHOT) for load in loads)
+    return not table.keys or (len(loads) <= 1 and not is_ranked)
+
+
+def _current(table: Table, rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, table.keys, (*table.order, _LOAD_NUMBER))
+
+
+def _patched(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current rows. If the changes are few, only the rows of the base that they touch are shuffled."""
+    keys, count = list(table.keys), changes.count()
+    if count > broadcast_limit(changes, width=len(keys)) or count > base.count() * FEW_CHANGES:
+        return _current(table, base.unionByName(changes))
+    touched = F.broadcast(changes.select(*keys))
+    contested = changes.unionByName(base.join(touched, keys, "left_semi"))
+    return _current(table, contested).unionByName(base.join(touched, keys, "left_anti"))

@@ -1,6 +1,7 @@
 """The stored indicator series, into which revisions are merged load by load."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ class ObservationStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, axis: Sequence[int], beside: Sequence[Table] = ()):
-        years = ", ".join(f"yr{year:04d} double" for year in axis)
-        self.table = Table("series", f"economy string, indicator string, revised {REVISED_TYPE}, {years}", SERIES_KEYS)
+        columns = "economy string, indicator string, " + ", ".join(f"yr{year:04d} double" for year in axis)
+        self.table = Table("series", f"{columns}, revised {REVISED_TYPE}", SERIES_KEYS)
+        self._figures = replace(self.table, columns=columns)
         self.loads = LoadStore(spark, root, (self.table, *beside))
 
     def start_from(self, panel: SeriesTable) -> None:
@@ -30,12 +32,12 @@ class ObservationStore:
 
     def merge(self, revisions: DataFrame, label: str) -> None:
         """Insert, update and delete the cells for which ``revisions`` hold a later release."""
-        stored = self.loads.read(self.table, wanted=revisions.select(*SERIES_KEYS))
+        stored = self.loads.read_matching(self.table, revisions.select(*SERIES_KEYS))
         self._commit(label, apply_revisions(SeriesTable.from_wide(stored, SERIES_KEYS), revisions, touched_only=True))
 
-    def series(self) -> SeriesTable:
-        """The current series, each once."""
-        return SeriesTable.from_wide(self.loads.read(self.table), SERIES_KEYS)
+    def series(self, with_revisions: bool = False) -> SeriesTable:
+        """The current series, each once, with or without the label ``revised``."""
+        return SeriesTable.from_wide(self.loads.read(self.table if with_revisions else self._figures), SERIES_KEYS)
 
     def _commit(self, label: str, series: SeriesTable) -> None:
         self.loads.commit(label, {self.table: series.to_wide()})

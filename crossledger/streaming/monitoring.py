@@ -148,4 +148,4 @@ def stream_revision_alerts(
 
 def _stored_ids(store: LoadStore, table: Table, revisions: DataFrame) -> DataFrame:
     """Revision ids that a stored table has, among them all that it shares with ``revisions``."""
-    return store.read(table, wanted=revisions.select("revision_id")).select("revision_id")
+    return store.read_matching(table, revisions.select("revision_id")).select("revision_id")

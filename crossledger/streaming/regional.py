@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, FLOW_INDICATORS, INCOMING_YEAR, LATEST_VERSION
+from crossledger.catalog import (
+    ACCOUNT_INDICATORS,
+    BENCHMARK_YEARS,
+    COMPENSATION_TITLE,
+    FLOW_INDICATORS,
+    INCOMING_YEAR,
+    LATEST_VERSION,
+)
 from crossledger.functions.numbers import finite, in_millions
+from crossledger.operators.interpolation import filled_at
 from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.revisions import RELEASE_ORDER
 from crossledger.plans.accounts.build import FlowBuild
@@ -21,6 +29,7 @@ from crossledger.storage.published import PublishedAccounts
 from crossledger.storage.workspace import materialize
 from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
+# The latest release of each cell, with the region that it counts for.
 PLACED_CELLS = Table(
     "cells",
     "economy string, indicator string, year int, released_at timestamp, revision_id bigint, value double,"
@@ -52,13 +61,16 @@ def stream_regional_accounts(
     whole, since balancing lets a single revision move every region.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    regions, pairs = inputs.classification(version), all_pairs([version], FlowBuild(inputs, years).years)
+    regions, pairs = inputs.classification(version), all_pairs([version], years)
     published = PublishedAccounts(spark, output.path("accounts"))
     panel = inputs.panel.only(*ACCOUNT_INDICATORS).with_year(new_year)
     store = ObservationStore(spark, output.path("account_observations"), panel.axis)
+    # The feed doesn't touch the balance of payments, which is therefore filled in time only once.
+    compensation = filled_at(inputs.bop.only(COMPENSATION_TITLE), panel.positions(years))
+    static = inputs.replacing(bop=compensation.with_rows(materialize(compensation.rows)))
 
     def publish() -> None:
-        published.publish(accounts_of(FlowBuild(inputs.replacing(panel=store.series()), years, regions)), pairs)
+        published.publish(accounts_of(FlowBuild(static.replacing(panel=store.series()), years, regions)), pairs)
 
     store.start_from(panel)
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
@@ -80,6 +92,7 @@ def stream_regional_totals(
 
     The totals that a batch touches are summed afresh from their stored cells. Adding and subtracting
     differences would leave behind the rounding error of every huge figure that was later corrected.
+    The region map is taken to be fixed: after it changes, start again in a new ``output_dir``.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     members = materialize(inputs.classification(version).members.drop("version"))
@@ -87,7 +100,7 @@ def stream_regional_totals(
 
     def update(batch: DataFrame, label: str) -> None:
         arrived = materialize(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER).join(members, "economy"))
-        cells = store.read(PLACED_CELLS, wanted=arrived.select(*TOTALS.keys), pending=arrived)
+        cells = store.read_matching(PLACED_CELLS, arrived.select(*TOTALS.keys).distinct(), pending=arrived)
         totals = cells.groupBy(*TOTALS.keys).agg(
             F.count("value").alias("economies"), in_millions(F.sum("value")).alias("value")
         )

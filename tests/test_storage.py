@@ -6,7 +6,7 @@ import pytest
 
 from crossledger.storage.loads import LoadStore, Table
 from crossledger.storage.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests.support import rows_of, stored_files, table_of
+from tests.support import physical_plan, rows_of, stored_files, table_of
 
 RANKED = Table("ranked", "key string, release int, value string", keys=("key",), order=("release",))
 LATEST = Table("latest", "key string, release int, value string", keys=("key",))
@@ -46,6 +46,16 @@ def test_a_load_that_fails_in_one_table_shows_in_none(spark, output):
     assert rows_of(store.read(LOG), "value") == [("kept",), ("next",)]
 
 
+def test_a_few_changes_are_patched_in_without_shuffling_the_table(spark, output):
+    store = LoadStore(spark, output, TABLES)
+    untouched = [(f"k{number:02d}", 5, "start") for number in range(2, 50)]
+    store.start_from({RANKED: table_of(spark, LOG.columns, [("k00", 5, "start"), ("k01", 5, "start"), *untouched])})
+    load(store, "few", ("k00", 6, "newer"), ("k01", 4, "late"), ("new", 1, "new"))
+    current = store.read(RANKED)
+    assert "LeftAnti" in physical_plan(current)
+    assert rows_of(current) == [("k00", 6, "newer"), ("k01", 5, "start"), *untouched, ("new", 1, "new")]
+
+
 def test_starting_rows_are_stored_only_once(spark, output):
     for value in ("first", "second"):
         LoadStore(spark, output, TABLES).start_from({LOG: table_of(spark, "value string", [(value,)])})
