@@ -115,18 +115,18 @@ class SeriesTable:
         """As ``by_year`` for the distinct series, but with only their patterns, which are light to shuffle."""
         return self._each_year(self.with_pattern().rows.drop("cells").distinct(), self.axis)
 
+    def read_cells(self, years: Iterable[int], read: CellReader) -> Column:
+        """An array of what ``read`` takes from the cell of each year. The rows need their pattern."""
+        return F.transform(_integers(self.positions(years).values()), lambda position: read(Cell(position)))
+
     def at_years(self, years: Iterable[int], cells: CellReader, **others: CellReader) -> "SeriesTable":
         """Shorten the axis to ``years``. Each new cell is read with the whole series in view.
 
         Each of ``others`` becomes a further array beside the cells.
         """
-        positions = self.positions(years)
-
-        def each_year(read: CellReader) -> Column:
-            return F.transform(_integers(positions.values()), lambda position: read(Cell(position)))
-
-        arrays = (each_year(read).alias(name) for name, read in {"cells": cells, **others}.items())
-        return SeriesTable(self.with_pattern().rows.select(*self.labels, *arrays), self.keys, tuple(positions))
+        axis = tuple(self.positions(years))
+        arrays = (self.read_cells(axis, read).alias(name) for name, read in {"cells": cells, **others}.items())
+        return SeriesTable(self.with_pattern().rows.select(*self.labels, *arrays), self.keys, axis)
 
     def sum_by(self, *keys: str) -> "SeriesTable":
         """Add up, year by year, the series that agree in ``keys``. A year without any value stays empty."""

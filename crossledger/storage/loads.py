@@ -93,14 +93,16 @@ class LoadStore:
         self._write(_SNAPSHOT, {table: self.read(table) for table in self._tables})
 
     def read(self, table: Table) -> DataFrame:
-        """The current rows of a table."""
+        """The current rows of a table. A few changes are patched in without shuffling the rest."""
         loads = self._loads_of(table)
-        if table.keys and len(loads) > 1 and _is_settled(table, loads[:1]):
-            rows = _patched(table, self._scan(table, loads[:1]), self._scan(table, loads[1:]))
-        else:
-            rows = self._scan(table, loads)
-            rows = rows if _is_settled(table, loads) else _current(table, rows)
-        return rows.drop(_LOAD_NUMBER)
+        rows = self._scan(table, loads)
+        if _is_settled(table, loads):
+            return rows.drop(_LOAD_NUMBER)
+        base, changes = self._scan(table, loads[:1]), self._scan(table, loads[1:]).select(*table.keys)
+        if _is_settled(table, loads[:1]) and _are_few(changes, base):
+            touched, untouched = (rows.join(F.broadcast(changes), changes.columns, how) for how in ("semi", "anti"))
+            return _current(table, touched).unionByName(untouched).select(*rows.columns).drop(_LOAD_NUMBER)
+        return _current(table, rows).drop(_LOAD_NUMBER)
 
     def read_matching(self, table: Table, wanted: DataFrame, pending: DataFrame | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted``, and the others too if picking them out costs more.
@@ -158,11 +160,6 @@ def _current(table: Table, rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, table.keys, (*table.order, _LOAD_NUMBER))
 
 
-def _patched(table: Table, base: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current rows. If the changes are few, only the rows of the base that they touch are shuffled."""
-    keys, count = list(table.keys), changes.count()
-    if count > broadcast_limit(changes, width=len(keys)) or count > base.count() * FEW_CHANGES:
-        return _current(table, base.unionByName(changes))
-    touched = F.broadcast(changes.select(*keys))
-    contested = changes.unionByName(base.join(touched, keys, "left_semi"))
-    return _current(table, contested).unionByName(base.join(touched, keys, "left_anti"))
+def _are_few(changes: DataFrame, base: DataFrame) -> bool:
+    count = changes.count()
+    return count <= broadcast_limit(changes) and count <= base.count() * FEW_CHANGES

@@ -1,43 +1,61 @@
 """The stored indicator series, into which revisions are merged load by load."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossledger.functions.cells import Cell
 from crossledger.operators.revisions import REVISED_TYPE, apply_revisions
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.schemas import SERIES_KEYS
-from crossledger.storage.loads import START, LoadStore, Table
+from crossledger.storage.loads import LoadStore, Table
+
+_REVISED = f"revised {REVISED_TYPE}"
+_FILLED = "filled array<struct<year: int, value: double, origin: string>>"
 
 
 class ObservationStore:
     """A table with a row per series: a column for each year of ``axis`` and the deciding revisions.
 
-    A load rewrites only the series that it touches. ``beside`` names further tables in the store,
-    for callers that commit what they derive from those series in the same load.
+    The gap-filled values at ``filled_years`` are kept with them. A load rewrites, and fills again,
+    only the series that it touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, axis: Sequence[int], beside: Sequence[Table] = ()):
-        columns = "economy string, indicator string, " + ", ".join(f"yr{year:04d} double" for year in axis)
-        self.table = Table("series", f"{columns}, revised {REVISED_TYPE}", SERIES_KEYS)
-        self._figures = replace(self.table, columns=columns)
-        self.loads = LoadStore(spark, root, (self.table, *beside))
+    def __init__(self, spark: SparkSession, root: str, axis: Sequence[int], filled_years: Sequence[int] = ()):
+        self._years = ", ".join(f"yr{year:04d} double" for year in axis)
+        self._filled_years = filled_years
+        self._whole = _with_columns(self._years, _REVISED, _FILLED)
+        self.loads = LoadStore(spark, root, [self._whole])
 
     def start_from(self, panel: SeriesTable) -> None:
         """Store the panel's series, unless an earlier run did."""
-        if not self.loads.has(START):
-            self._commit(START, panel.distinct().with_columns(revised=F.lit(None).cast(REVISED_TYPE)))
+        self.loads.start_from({self._whole: self._to_rows(panel.distinct())})
 
     def merge(self, revisions: DataFrame, label: str) -> None:
         """Insert, update and delete the cells for which ``revisions`` hold a later release."""
-        stored = self.loads.read_matching(self.table, revisions.select(*SERIES_KEYS))
-        self._commit(label, apply_revisions(SeriesTable.from_wide(stored, SERIES_KEYS), revisions, touched_only=True))
+        stored = self.loads.read_matching(_with_columns(self._years, _REVISED), revisions.select(*SERIES_KEYS))
+        revised = apply_revisions(SeriesTable.from_wide(stored, SERIES_KEYS), revisions, touched_only=True)
+        self.loads.commit(label, {self._whole: self._to_rows(revised)})
+
+    def series(self) -> SeriesTable:
+        """The current series, each once, with the label ``revised``."""
+        return SeriesTable.from_wide(self.loads.read(_with_columns(self._years, _REVISED)), SERIES_KEYS)
+
+    def filled(self) -> DataFrame:
+        """A row per current series with ``filled``: the ``year``, ``value`` and ``origin`` at each filled year."""
+        return self.loads.read(_with_columns(_FILLED))
+
+    def _to_rows(self, series: SeriesTable) -> DataFrame:
+        def filled(cell: Cell) -> Column:
+            year = series.year_at(cell.position)
+            return F.struct(year.alias("year"), cell.filled.alias("value"), cell.origin.alias("origin"))
+
+        if self._filled_years:
+            return series.with_pattern().with_columns(filled=series.read_cells(self._filled_years, filled)).to_wide()
+        return series.to_wide()
 
-    def series(self, with_revisions: bool = False) -> SeriesTable:
-        """The current series, each once, with or without the label ``revised``."""
-        return SeriesTable.from_wide(self.loads.read(self.table if with_revisions else self._figures), SERIES_KEYS)
 
-    def _commit(self, label: str, series: SeriesTable) -> None:
-        self.loads.commit(label, {self.table: series.to_wide()})
+def _with_columns(*columns: str) -> Table:
+    """The stored table with only some of its columns, so that the others are neither read nor shuffled."""
+    return Table("series", ", ".join(["economy string, indicator string", *columns]), SERIES_KEYS)

@@ -12,14 +12,12 @@ from crossledger.catalog import INCOMING_YEAR, WEIGHTS
 from crossledger.functions.numbers import finite
 from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.revisions import RELEASE_ORDER
-from crossledger.operators.series import SeriesTable
 from crossledger.sources.inputs import Inputs
-from crossledger.sources.schemas import CELL_KEYS, SERIES_KEYS
+from crossledger.sources.schemas import CELL_KEYS
 from crossledger.storage.downloads import DOWNLOAD_TABLES, LEDGER, load_downloads
 from crossledger.storage.loads import LoadStore, Table
 from crossledger.storage.observations import ObservationStore
 from crossledger.storage.output import Output
-from crossledger.storage.workspace import materialize
 from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
 CURRENT_VALUES = Table(
@@ -30,12 +28,6 @@ CURRENT_VALUES = Table(
     order=RELEASE_ORDER,
 )
 
-FILLED_SERIES = Table(
-    "filled",
-    "indicator string, economy string, cells array<struct<year: int, value: double, origin: string>>",
-    keys=SERIES_KEYS,
-)
-
 
 def stream_current_values(
     spark: SparkSession,
@@ -59,23 +51,6 @@ def stream_current_values(
     return store.read(CURRENT_VALUES)
 
 
-class FilledSeriesStore(ObservationStore):
-    """Observations together with their gap-filled form, which is redone for each series that changes."""
-
-    def __init__(self, spark: SparkSession, root: str, axis: tuple[int, ...]):
-        super().__init__(spark, root, axis, beside=[FILLED_SERIES])
-
-    def _commit(self, label: str, series: SeriesTable) -> None:
-        series = series.with_rows(materialize(series.rows))
-        filled = series.at_years(
-            series.axis,
-            lambda cell: F.struct(
-                series.year_at(cell.position).alias("year"), cell.filled.alias("value"), cell.origin.alias("origin")
-            ),
-        )
-        self.loads.commit(label, {self.table: series.to_wide(), FILLED_SERIES: filled.rows})
-
-
 def stream_interpolated_series(
     spark: SparkSession,
     data_dir: str,
@@ -90,12 +65,12 @@ def stream_interpolated_series(
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     panel = inputs.panel.only(*WEIGHTS.values()).with_year(new_year)
-    store = FilledSeriesStore(spark, output.path("interpolated_series"), panel.axis)
+    store = ObservationStore(spark, output.path("interpolated_series"), panel.axis, filled_years=panel.axis)
     store.start_from(panel)
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
     drain(feed.where(F.col("indicator").isin(*WEIGHTS.values())), store.loads, store.merge)
-    filled = store.loads.read(FILLED_SERIES).where(F.array_max("cells.value").isNotNull())
-    return filled.select("indicator", "economy", F.inline("cells"))
+    series = store.filled().where(F.array_max("filled.value").isNotNull())
+    return series.select("indicator", "economy", F.inline("filled"))
 
 
 def stream_bop_downloads(

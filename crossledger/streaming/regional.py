@@ -17,6 +17,7 @@ from crossledger.functions.numbers import finite, in_millions
 from crossledger.operators.interpolation import filled_at
 from crossledger.operators.reshape import latest_per_key
 from crossledger.operators.revisions import RELEASE_ORDER
+from crossledger.operators.series import SeriesTable
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of
 from crossledger.plans.accounts.publish import all_pairs
@@ -57,20 +58,23 @@ def stream_regional_accounts(
 ) -> DataFrame:
     """Keep one version's published accounts current, starting from the panel.
 
-    Each batch is merged into the stored series that it touches. The accounts are then published
-    whole, since balancing lets a single revision move every region.
+    Each batch is merged into the stored series that it touches, and only those are filled in time
+    again. The accounts are then published whole, since balancing lets a single revision move every region.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     regions, pairs = inputs.classification(version), all_pairs([version], years)
     published = PublishedAccounts(spark, output.path("accounts"))
     panel = inputs.panel.only(*ACCOUNT_INDICATORS).with_year(new_year)
-    store = ObservationStore(spark, output.path("account_observations"), panel.axis)
+    years = tuple(panel.positions(years))
+    folder = output.path(f"account_observations/{version}-{'-'.join(map(str, years))}")
+    store = ObservationStore(spark, folder, panel.axis, filled_years=years)
     # The feed doesn't touch the balance of payments, which is therefore filled in time only once.
-    compensation = filled_at(inputs.bop.only(COMPENSATION_TITLE), panel.positions(years))
+    compensation = filled_at(inputs.bop.only(COMPENSATION_TITLE), years)
     static = inputs.replacing(bop=compensation.with_rows(materialize(compensation.rows)))
 
     def publish() -> None:
-        published.publish(accounts_of(FlowBuild(static.replacing(panel=store.series()), years, regions)), pairs)
+        filled = SeriesTable(store.filled().selectExpr(*panel.keys, "filled.value AS cells"), panel.keys, years)
+        published.publish(accounts_of(FlowBuild(static.replacing(panel=filled), years, regions)), pairs)
 
     store.start_from(panel)
     feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
