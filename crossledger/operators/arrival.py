@@ -1,4 +1,4 @@
-"""Cutting an archived feed into consecutive parts, to load or replay it as it arrived."""
+"""Cutting an archived feed into consecutive parts, to load it as it arrived."""
 
 from itertools import pairwise
 

@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_VALUES = 2_000_000
 # The column of a lookup table that tells how many of the rows to be joined have each key.
 MEMBERS = "_members"
 
+# Keys are few if they number at most this share of a table's rows.
+FEW = 0.1
+
 
 class Lookup:
     """A table with at most one row per key, computed once and measured.
@@ -74,15 +77,19 @@ def with_group_statistics(rows: DataFrame, keys: Sequence[str], *statistics: Col
     return Lookup.of_groups(rows, keys, *statistics).join(rows)
 
 
+def are_few(keys: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``keys`` may be broadcast and are so much fewer than ``rows`` that picking theirs out pays."""
+    count = keys.count()
+    return count <= broadcast_limit(keys) and count <= rows.count() * FEW
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop the rows whose key isn't among the ``wanted`` ones, if these are few enough to broadcast.
+    """Drop the rows whose key isn't among the ``wanted`` ones if these are few, and otherwise keep all.
 
     A small change then never shuffles a large table. With more keys, picking the rows out would
-    cost as much as the shuffle that it saves, so all are kept.
+    cost as much as the shuffle that it saves.
     """
-    if wanted.count() > broadcast_limit(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if are_few(wanted, rows) else rows
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -114,7 +114,8 @@ def current_accounts(
 def _updated_compensation(inputs: Inputs, new_year: int) -> SeriesTable:
     """The compensation series, for which each downloaded figure is a release ranked by file and line."""
     titled = F.col("indicator") == COMPENSATION_TITLE
-    cells = accepted_cells(parse_lines(inputs.table("bop_downloads"))).where(titled & (F.col("state") == "ok"))
+    lines = materialize(parse_lines(inputs.table("bop_downloads")))
+    cells = accepted_cells(lines).where(titled & (F.col("state") == "ok"))
     releases = cells.withColumns({"released_at": F.col("downloaded_at"), "revision_id": F.struct("file_id", "line_no")})
     stored = inputs.bop.where(titled).distinct().with_year(new_year)
     updated = apply_revisions(stored, releases).with_columns(indicator=F.lit(COMPENSATION_TITLE))

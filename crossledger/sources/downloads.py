@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crossledger.functions.codes import is_series_code
 from crossledger.functions.delimited import parse_decimal, split_fields, split_lines
+from crossledger.operators.skew import spread_out
 from crossledger.sources.schemas import MISSING_MARKS
 
 # The headers of the two columns that every export must have.
@@ -94,7 +95,7 @@ def _numbered_lines(downloads: DataFrame, block_lines: int) -> DataFrame:
     cut = F.transform(starts, lambda start: F.slice(lines, start, block_lines))
     blocks = files.select(*about_file, F.posexplode_outer(cut).alias("block", "lines"))
     return (
-        blocks.repartition("file_id", "block")
+        spread_out(blocks, "file_id", "block")
         .select(*about_file, "block", F.posexplode_outer("lines").alias("offset", "text"))
         .withColumn("line_no", F.col("block") * block_lines + F.col("offset") + 1)
         .where((F.col("line_no") == 1) | (F.col("text") != ""))

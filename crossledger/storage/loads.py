@@ -17,15 +17,12 @@ from pyspark.sql.types import StructType
 
 from crossledger.concurrency import run_together
 from crossledger.operators.reshape import latest_per_key, no_rows
-from crossledger.operators.skew import broadcast_limit, prefilter
+from crossledger.operators.skew import are_few, prefilter
 from crossledger.storage.folders import Folder
 
 # Loads after which the tables are rewritten whole, so that readers never face a long backlog.
 COMPACT_AFTER = 16
 
-# Up to this share of a table's first load, later changes are patched into it without shuffling it.
-FEW_CHANGES = 0.1
-
 # The labels of the two kinds of load that hold each key only once.
 START = "start"
 _SNAPSHOT = "snapshot"
@@ -99,7 +96,7 @@ class LoadStore:
         if _is_settled(table, loads):
             return rows.drop(_LOAD_NUMBER)
         base, changes = self._scan(table, loads[:1]), self._scan(table, loads[1:]).select(*table.keys)
-        if _is_settled(table, loads[:1]) and _are_few(changes, base):
+        if _is_settled(table, loads[:1]) and are_few(changes, base):
             touched, untouched = (rows.join(F.broadcast(changes), changes.columns, how) for how in ("semi", "anti"))
             return _current(table, touched).unionByName(untouched).select(*rows.columns).drop(_LOAD_NUMBER)
         return _current(table, rows).drop(_LOAD_NUMBER)
@@ -158,8 +155,3 @@ def _is_settled(table: Table, loads: Sequence[_Load]) -> bool:
 
 def _current(table: Table, rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, table.keys, (*table.order, _LOAD_NUMBER))
-
-
-def _are_few(changes: DataFrame, base: DataFrame) -> bool:
-    count = changes.count()
-    return count <= broadcast_limit(changes) and count <= base.count() * FEW_CHANGES

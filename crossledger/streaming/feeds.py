@@ -4,21 +4,18 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from crossledger.operators.arrival import successive_loads
-from crossledger.operators.reshape import stack
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import COLUMNS, ddl
 from crossledger.storage.folders import Folder
 from crossledger.storage.loads import LoadStore
 from crossledger.storage.output import Output
 
-# The column by which the rows of each feed arrive.
-ARRIVAL = {"indicator_revisions": "received_at", "bop_downloads": "file_id"}
-
 DEFAULT_BATCHES = 3
 
+# A replayed batch has a file for each core, unless that would leave the files shorter than this.
+MIN_FILE_ROWS = 25_000
+
 
 def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, batches: int) -> DataFrame:
     """The files that arrive in ``inbox`` as a stream with the declared columns of ``table``.
@@ -67,11 +64,12 @@ def drain(
 
 
 def _own_inbox(inputs: Inputs, table: str, output: Output, batches: int) -> str:
-    """A table of several Parquet files is streamed where it lies. Any other is laid out once, by arrival."""
-    replay, stored, feed = f"replay/{table}", inputs.stored[table], inputs.table(table)
-    if not Folder(inputs.spark, output.path(replay)).has("_SUCCESS"):
+    """A table of several Parquet files is streamed where it lies. Any other is cut into such files once."""
+    stored, feed, replay = inputs.stored[table], inputs.table(table), output.path(f"replay/{table}")
+    if not Folder(inputs.spark, replay).has("_SUCCESS"):
         if stored.file_format == "parquet" and len(feed.inputFiles()) > 1:
             return stored.path
-        parts = enumerate(successive_loads(feed, ARRIVAL[table], batches))
-        output.save(replay, stack(part.withColumn("part", F.lit(number)) for number, part in parts), ["part"])
-    return output.path(replay)
+        batch_rows = math.ceil(feed.count() / batches)
+        task_rows = max(batch_rows // inputs.spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
+        feed.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(replay, mode="overwrite")
+    return replay

@@ -43,7 +43,7 @@ def test_group_statistics_reach_every_row_without_a_window(cramped_spark):
     assert rows_of(counted, "value", "n") == [(number, 1 if number < 40 else 50) for number in range(90)]
 
 
-@pytest.mark.parametrize(("wanted", "kept"), [(3, 3), (20, 50)])
+@pytest.mark.parametrize(("wanted", "kept"), [(3, 3), (6, 50), (20, 50)])
 def test_a_prefilter_drops_rows_only_for_few_keys(cramped_spark, wanted, kept):
     assert prefilter(cramped_spark.range(50), cramped_spark.range(wanted)).count() == kept
 

@@ -14,6 +14,7 @@ from crossledger.plans.revisions.merges import apply_map_edits, extend_panel_yea
 from crossledger.plans.revisions.refresh import current_accounts, refresh_accounts, republish_after_map_edits
 from crossledger.plans.revisions.vintages import VINTAGE_DATES, accounts_as_of, revision_effects
 from crossledger.sources.inputs import Inputs
+from tests.awkward import awkward_tables
 from tests.rebuilds import rebuilt_accounts
 from tests.support import assert_same_rows, rows_of, run_sql, sample_data, stated_in_sql, stored_files
 from tests.tables import day, revision, write_tables
@@ -41,6 +42,16 @@ def test_merging_again_in_other_loads_changes_nothing(spark, awkward, output, jo
     assert_same_rows(job(spark, awkward, loads=1, output_dir=output), stated_in_sql(awkward, job.__name__))
 
 
+@pytest.mark.parametrize("job", [merge_revisions, revision_history])
+def test_a_few_late_rows_are_merged_like_many(spark, awkward, tmp_path, output, job):
+    tables = awkward_tables()
+    feed = tables.pop("indicator_revisions")
+    for name, rows in {"bulk": feed[40:], "late": feed[:40]}.items():
+        folder = write_tables(tmp_path / name, **tables, indicator_revisions=rows)
+        merged = job(spark, folder, loads=1, output_dir=output)
+    assert_same_rows(merged, stated_in_sql(awkward, job.__name__))
+
+
 def test_late_revisions_split_and_join_stored_periods(spark, tmp_path, output):
     split, joined = ("x", "split", 2020), ("x", "joined", 2020)
     first = [revision(1, split, 1, 0), revision(2, split, 1, 2), revision(3, joined, 1, 0), revision(4, joined, 2, 1)]

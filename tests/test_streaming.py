@@ -27,9 +27,11 @@ FEEDS = {
 }
 
 
-def deliver(inbox: Path, feed: str, half: int) -> None:
-    """Put half of an awkward feed into the inbox. Its rows are shuffled, so many are late or repeats."""
-    write_table(inbox / f"delivery-{half}.parquet", feed, awkward_tables()[feed][half::2])
+def deliver(inbox: Path, feed: str, part: int) -> None:
+    """Put the bulk of an awkward feed into the inbox, or the few rows left, most of them late or repeats."""
+    rows = awkward_tables()[feed]
+    few = len(rows) // 70 + 3
+    write_table(inbox / f"delivery-{part}.parquet", feed, [rows[few:], rows[:few]][part])
 
 
 def stop_after(monkeypatch, owner: type, method: str, when=lambda *arguments: True) -> None:
@@ -80,8 +82,8 @@ def test_accounts_are_published_for_a_batch_merged_just_before_a_stop(spark, awk
 
 def test_a_feed_of_several_files_is_streamed_where_it_lies(spark, awkward, tmp_path, output):
     folder = shutil.copytree(awkward, tmp_path / "data", ignore=shutil.ignore_patterns("indicator_revisions.*"))
-    for half in (0, 1):
-        deliver(folder / "indicator_revisions.parquet", "indicator_revisions", half)
+    for part in (0, 1):
+        deliver(folder / "indicator_revisions.parquet", "indicator_revisions", part)
     current = stream_current_values(spark, str(folder), output_dir=output)
     assert_same_rows(current, stated_in_sql(awkward, "stream_current_values"))
     assert not Path(output, "replay").exists()
