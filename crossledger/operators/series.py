@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crossledger.functions.cells import Cell, gap_pattern
 from crossledger.functions.numbers import finite
+from crossledger.storage.workspace import materialize
 
 _YEAR_HEADER = re.compile(r"(?:yr)?([0-9]{4})", re.IGNORECASE)
 
@@ -88,6 +89,10 @@ class SeriesTable:
         """Each series once. Rows with equal keys are taken to be copies of each other."""
         return self.with_rows(self.rows.dropDuplicates(list(self.keys)))
 
+    def materialized(self) -> "SeriesTable":
+        """The same series, computed now so that several steps can read them cheaply."""
+        return self.with_rows(materialize(self.rows))
+
     def positions(self, years: Iterable[int]) -> dict[int, int]:
         """The place of each distinct year on the axis, from 1. Years off the axis are refused."""
         years = sorted(set(years))

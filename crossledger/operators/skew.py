@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.functions.numbers import total
 from crossledger.storage.workspace import materialize
 
 # The session setting that limits how many values (rows times their width) are broadcast.
@@ -26,9 +25,10 @@ FEW = 0.1
 class Lookup:
     """A table with at most one row per key, computed once and measured.
 
-    If its ``size`` is within the *n* rows that may be broadcast, it is broadcast whole. Otherwise only
-    the hot keys are: those that hold more than one *n*-th of the rows to be joined, of which there
-    cannot be more than *n*. Their rows stay where they are; the others are joined by an even shuffle.
+    If its ``size`` is within the *n* rows that may be broadcast, it is broadcast whole. If the rows to
+    be joined have at most *n* keys, just their entries are. Otherwise only the hot keys are: those that
+    hold more than one *n*-th of the rows, of which there cannot be more than *n*. Their rows stay where
+    they are; the others are joined by an even shuffle.
 
     ``width`` is the greatest number of values in a row. It is needed only for tables with arrays.
     """
@@ -50,17 +50,20 @@ class Lookup:
         keys = self._keys
         if self.size <= self._limit:
             return rows.join(F.broadcast(self.table), keys, how)
-        shuffled = self.table.hint("merge")
-        hot_keys = materialize(self._hot_keys(rows))
-        hot = rows.join(F.broadcast(hot_keys.join(shuffled, keys, how)), keys)
-        return hot.unionByName(rows.join(F.broadcast(hot_keys), keys, "left_anti").join(shuffled, keys, how))
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
         counted = self._stored
         if MEMBERS not in counted.columns:
-            counted = materialize(rows.groupBy(*self._keys).agg(F.count("*").alias(MEMBERS)))
-        all_rows = counted.agg(total(MEMBERS)).first()[0]
-        return counted.where(F.col(MEMBERS) > all_rows / self._limit).select(*self._keys)
+            counted = materialize(rows.groupBy(*keys).agg(F.count("*").alias(MEMBERS)))
+        key_count, row_count = counted.agg(F.count("*"), F.sum(MEMBERS)).first()
+        if key_count <= self._limit:
+            return rows.join(self._entries_of(counted), keys, how)
+
+        hot_keys = materialize(counted.where(F.col(MEMBERS) > row_count / self._limit).select(*keys))
+        hot, cold = (rows.join(F.broadcast(hot_keys), keys, kind) for kind in ("semi", "anti"))
+        shuffled = cold.join(self.table.hint("merge"), keys, how)
+        return hot.join(self._entries_of(hot_keys), keys, how).unionByName(shuffled)
+
+    def _entries_of(self, few_keys: DataFrame) -> DataFrame:
+        return F.broadcast(self.table.join(F.broadcast(few_keys), self._keys, "semi"))
 
 
 def broadcast_limit(table: DataFrame, width: int | None = None) -> int:

@@ -10,7 +10,7 @@ from crossledger.operators.interpolation import filled_at
 from crossledger.operators.regions import REGION
 from crossledger.operators.skew import Lookup
 from crossledger.plans.accounts.build import WeightBuild
-from crossledger.plans.quarantine import unusable_map_entries
+from crossledger.plans.quarantine import setting_aside, unusable_map_entries
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
@@ -24,13 +24,13 @@ def aggregate_regions(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     inputs = Inputs(spark, data_dir)
     regions, indicators = inputs.regions, inputs.additive_indicators
-    Output(spark, output_dir).set_aside("map_entries", unusable_map_entries(regions=regions))
     # An economy's series travel as one row and are added up whole; only the sums get a row per year.
     filled = filled_at(inputs.panel, inputs.panel.axis)
     members = regions.assign(filled.by_economy(*indicators))
     series = filled.with_rows(members.select(*REGION, F.explode("series").alias("indicator", "cells")))
-    sums = series.sum_by(*REGION, "indicator").to_long()
-    listed = regions.complete(sums, ["value"], indicator=indicators, year=filled.axis)
+    sums, unusable = series.sum_by(*REGION, "indicator"), unusable_map_entries(regions=regions)
+    summed = setting_aside(Output(spark, output_dir), sums.materialized, map_entries=unusable)
+    listed = regions.complete(summed.to_long(), ["value"], indicator=indicators, year=filled.axis)
     return listed.select("version", "indicator", "year", "ordinal", "region", in_millions("value").alias("value"))
 
 

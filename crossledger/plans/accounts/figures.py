@@ -58,7 +58,7 @@ def entered_series(overrides: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def compensation_series(bop: SeriesTable, years: Sequence[int], **notes: CellReader) -> DataFrame:
     """The compensation of employees, paid and received, converted from millions."""
-    sides = bop_sides(bop.where(F.col("indicator") == catalog.COMPENSATION_TITLE), catalog.COMPENSATION_ITEM)
+    sides = bop_sides(bop.only(catalog.COMPENSATION_TITLE), catalog.COMPENSATION_ITEM)
     series = sides.at_years(years, lambda cell: cell.filled * MILLION, **notes)
     return series.rows.selectExpr("economy", "'compensation_' || side AS slot", "cells", *notes)
 

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import BENCHMARK_YEARS, LATEST_VERSION, LATEST_YEAR, MEASURES
+from crossledger.concurrency import run_together
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of, column_name
 from crossledger.plans.quarantine import malformed_series_codes, setting_aside, unusable_map_entries
@@ -86,7 +88,7 @@ def export_account_sheets(
     Returns the sheets as read back from ``sheets``, side by side, with a row per line position.
     """
     output = Output(spark, output_dir)
-    write_sheets(materialize(build_accounts(Inputs(spark, data_dir), pairs, output)), output.path("sheets"))
+    write_sheets(build_accounts(Inputs(spark, data_dir), pairs, output), output.path("sheets"))
     columns = (F.max(F.when(F.col("sheet") == each, F.col("value"))).alias(column_name(each)) for each in MEASURES)
     lines = read_sheets(spark, output.path("sheets"), pairs)
     return lines.groupBy("version", "year", "position", "region").agg(*columns)
@@ -107,15 +109,15 @@ def build_accounts(inputs: Inputs, pairs: Sequence[Pair], output: Output) -> Dat
     regions = inputs.classification(*{version for version, _ in pairs})
     build = FlowBuild(inputs, {year for _, year in pairs}, regions)
 
-    def report_imbalance() -> None:
-        report = build.imbalance.report
-        output.replace_partitions("reports/balance", report, ["year"])
+    def compute() -> DataFrame:
+        accounts, report = accounts_of(build).where(in_pairs(pairs)), build.imbalance.report
         log_figures("world payments over receipts", report.select("year", "flow", "scale"))
+        store_report = partial(output.replace_partitions, "reports/balance", report, ["year"])
+        return run_together(inputs.spark, partial(materialize, accounts), store_report)[0]
 
-    setting_aside(
+    return setting_aside(
         output,
-        report_imbalance,
+        compute,
         map_entries=unusable_map_entries(inputs.fill_map, regions),
         series_codes=malformed_series_codes(inputs.bop),
     )
-    return accounts_of(build).where(in_pairs(pairs))

@@ -10,7 +10,6 @@ from crossledger.operators.interpolation import extract, interpolate
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output, log_figures
-from crossledger.storage.workspace import materialize
 
 OBSERVATION_COLUMNS = ("indicator", "economy", "year", "value")
 
@@ -64,8 +63,7 @@ def series_at_years(
 
 def extract_and_report(series: SeriesTable, years: Iterable[int], output: Output) -> DataFrame:
     """The extract of ``years`` as a long table. Its rows and non-null values per year go to ``reports/counts``."""
-    filled = extract(series, years)
-    cells = filled.with_rows(materialize(filled.rows)).to_long()
+    cells = extract(series, years).materialized().to_long()
     counts = cells.groupBy("year").agg(F.count("*").alias("rows"), F.count("value").alias("non_null"))
     log_figures("extracted", output.report("counts", counts))
     return cells

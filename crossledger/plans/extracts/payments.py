@@ -30,7 +30,7 @@ def bop_extract(
     codes are quarantined, and a year without a column is refused.
     """
     output = Output(spark, output_dir)
-    titled = Inputs(spark, data_dir).bop.where(F.col("indicator") == indicator)
+    titled = Inputs(spark, data_dir).bop.only(indicator)
     side = titled.where(is_series_code("series_code") & (code_field("series_code", "entry") == entry))
     cells = setting_aside(
         output, lambda: extract_and_report(side, years, output), series_codes=malformed_series_codes(titled)

@@ -118,5 +118,4 @@ def _updated_compensation(inputs: Inputs, new_year: int) -> SeriesTable:
     cells = accepted_cells(lines).where(titled & (F.col("state") == "ok"))
     releases = cells.withColumns({"released_at": F.col("downloaded_at"), "revision_id": F.struct("file_id", "line_no")})
     stored = inputs.bop.where(titled).distinct().with_year(new_year)
-    updated = apply_revisions(stored, releases).with_columns(indicator=F.lit(COMPENSATION_TITLE))
-    return updated.with_rows(materialize(updated.rows.drop("revised")))
+    return apply_revisions(stored, releases).with_columns(indicator=F.lit(COMPENSATION_TITLE)).materialized()

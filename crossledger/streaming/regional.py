@@ -69,8 +69,7 @@ def stream_regional_accounts(
     folder = output.path(f"account_observations/{version}-{'-'.join(map(str, years))}")
     store = ObservationStore(spark, folder, panel.axis, filled_years=years)
     # The feed doesn't touch the balance of payments, which is therefore filled in time only once.
-    compensation = filled_at(inputs.bop.only(COMPENSATION_TITLE), years)
-    static = inputs.replacing(bop=compensation.with_rows(materialize(compensation.rows)))
+    static = inputs.replacing(bop=filled_at(inputs.bop.only(COMPENSATION_TITLE), years).materialized())
 
     def publish() -> None:
         filled = SeriesTable(store.filled().selectExpr(*panel.keys, "filled.value AS cells"), panel.keys, years)

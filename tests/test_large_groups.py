@@ -36,6 +36,13 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_table(cramped_spark, how
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_large_lookup_is_not_shuffled_for_a_few_keys(cramped_spark):
+    table = cramped_spark.range(100).withColumn("entry", F.col("id") * 2)
+    joined = Lookup(table, ["id"]).join(cramped_spark.range(98, 101))
+    assert "SortMergeJoin" not in physical_plan(joined)
+    assert rows_of(joined) == [(98, 196), (99, 198), (100, None)]
+
+
 def test_group_statistics_reach_every_row_without_a_window(cramped_spark):
     rows = table_of(cramped_spark, "key int, value int", [(min(number, 40), number) for number in range(90)])
     counted = with_group_statistics(rows, ["key"], F.count("*").alias("n"))
