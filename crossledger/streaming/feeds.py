@@ -16,6 +16,9 @@ DEFAULT_BATCHES = 3
 # A replayed batch has a file for each core, unless that would leave the files shorter than this.
 MIN_FILE_ROWS = 25_000
 
+# Spark would otherwise skip, without a word, files a week older than the newest that it has seen.
+ANY_AGE = "100000d"
+
 
 def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, batches: int) -> DataFrame:
     """The files that arrive in ``inbox`` as a stream with the declared columns of ``table``.
@@ -27,7 +30,7 @@ def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, bat
     inbox = inbox or _own_inbox(inputs, table, output, batches)
     waiting = len(spark.read.load(inbox, "parquet", schema, recursiveFileLookup=True).inputFiles())
     pace = {"maxFilesPerTrigger": math.ceil(waiting / batches)} if waiting else {}
-    return spark.readStream.load(inbox, "parquet", schema, recursiveFileLookup=True, **pace)
+    return spark.readStream.load(inbox, "parquet", schema, recursiveFileLookup=True, maxFileAge=ANY_AGE, **pace)
 
 
 def drain(

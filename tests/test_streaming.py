@@ -1,5 +1,6 @@
 """Stopping and resuming the streaming jobs."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -80,6 +81,16 @@ def test_accounts_are_published_for_a_batch_merged_just_before_a_stop(spark, awk
     assert_same_rows(stream_regional_accounts(spark, awkward, batches=2, output_dir=output), expected)
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, awkward, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "indicator_revisions", 1)
+    stream_current_values(spark, awkward, str(inbox), output_dir=output)
+    deliver(inbox, "indicator_revisions", 0)
+    os.utime(inbox / "delivery-0.parquet", (1, 1))
+    current = stream_current_values(spark, awkward, str(inbox), output_dir=output)
+    assert_same_rows(current, stated_in_sql(awkward, "stream_current_values"))
+
+
 def test_a_feed_of_several_files_is_streamed_where_it_lies(spark, awkward, tmp_path, output):
     folder = shutil.copytree(awkward, tmp_path / "data", ignore=shutil.ignore_patterns("indicator_revisions.*"))
     for part in (0, 1):
