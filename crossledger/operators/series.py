@@ -130,7 +130,8 @@ class SeriesTable:
         Each of ``others`` becomes a further array beside the cells.
         """
         axis = tuple(self.positions(years))
-        arrays = (self.read_cells(axis, read).alias(name) for name, read in {"cells": cells, **others}.items())
+        # The new cells come last: in a lambda after them, Spark would take them for the old ones.
+        arrays = (self.read_cells(axis, read).alias(name) for name, read in {**others, "cells": cells}.items())
         return SeriesTable(self.with_pattern().rows.select(*self.labels, *arrays), self.keys, axis)
 
     def sum_by(self, *keys: str) -> "SeriesTable":

@@ -58,7 +58,9 @@ class Lookup:
             return rows.join(self._entries_of(counted), keys, how)
 
         hot_keys = materialize(counted.where(F.col(MEMBERS) > row_count / self._limit).select(*keys))
-        hot, cold = (rows.join(F.broadcast(hot_keys), keys, kind) for kind in ("semi", "anti"))
+        # Inside a struct, nulls are equal, so a hot null key is kept out of the shuffle too.
+        wrapped = F.broadcast(hot_keys.select(F.struct(*keys).alias("_hot_key")))
+        hot, cold = (rows.join(wrapped, F.struct(*keys) == F.col("_hot_key"), kind) for kind in ("semi", "anti"))
         shuffled = cold.join(self.table.hint("merge"), keys, how)
         return hot.join(self._entries_of(hot_keys), keys, how).unionByName(shuffled)
 

@@ -26,6 +26,8 @@ def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, bat
     Without an inbox, the stream is that of the data folder's own table. The files present now are
     worked off in about ``batches`` batches.
     """
+    if batches < 1:
+        raise ValueError("a feed cannot be worked off in fewer than one batch")
     spark, schema = inputs.spark, ddl(COLUMNS[table])
     inbox = inbox or _own_inbox(inputs, table, output, batches)
     waiting = len(spark.read.load(inbox, "parquet", schema, recursiveFileLookup=True).inputFiles())
@@ -69,10 +71,12 @@ def drain(
 def _own_inbox(inputs: Inputs, table: str, output: Output, batches: int) -> str:
     """A table of several Parquet files is streamed where it lies. Any other is cut into such files once."""
     stored, feed, replay = inputs.stored[table], inputs.table(table), output.path(f"replay/{table}")
-    if not Folder(inputs.spark, replay).has("_SUCCESS"):
+    files = Folder(inputs.spark, replay)
+    if not files.has("_ready"):
         if stored.file_format == "parquet" and len(feed.inputFiles()) > 1:
             return stored.path
         batch_rows = math.ceil(feed.count() / batches)
         task_rows = max(batch_rows // inputs.spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
         feed.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(replay, mode="overwrite")
+        files.mark("_ready")
     return replay

@@ -3,6 +3,8 @@
 import itertools
 import math
 import random
+from collections.abc import Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ from tests.support import assert_same_rows, stated_in_sql, table_of
 from tests.tables import write_tables
 
 PEERS = ["flow", "side", "year", "fill_group"]
+YEARS = range(2010, 2025)
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -124,31 +127,37 @@ def test_intervals_surround_the_published_figures(spark, folder):
     assert (figures.low[~figures.measure.str.startswith("Inv")] >= 0).all()
 
 
-def test_intervals_cover_what_the_hidden_figures_would_have_given(spark, tmp_path):
-    """Made-up economies report everything; then some of them stop early, pause, or never report."""
-    chance, years = random.Random(5), range(2010, 2025)
+def made_up_intervals(spark, folder: Path, hidden: Sequence[int]) -> pd.DataFrame:
+    """The intervals for made-up economies, a third of whose flow series lack the ``hidden`` years."""
+    chance, panel = random.Random(5), []
     economies = [f"E{number}" for number in range(900)]
-    complete, gappy = [], []
     for economy in economies:
         gdp = chance.lognormvariate(23, 0.5)
-        for series in (complete, gappy):
-            series += [(POPULATION, economy, {2010: 1e6}), (GDP, economy, {2010: gdp})]
+        panel += [(POPULATION, economy, {2010: 1e6}), (GDP, economy, {2010: gdp})]
         for indicator in FLOW_INDICATORS:
-            steps = [chance.gauss(-4, 0.5), *(chance.gauss(0.02, 0.1) for _ in years[1:])]
-            cells = {year: gdp * math.exp(level) for year, level in zip(years, itertools.accumulate(steps))}
-            hidden = chance.choice([(), (), (), years, range(2019, 2025), range(2020, 2024)])
-            complete.append((indicator, economy, cells))
-            gappy.append((indicator, economy, {year: cells[year] for year in years if year not in hidden}))
-    maps = {
-        "fill_map": [(economy, f"g{number % 7}") for number, economy in enumerate(economies)],
-        "region_map": [("v12", economy, f"r{number % 60}") for number, economy in enumerate(economies)],
-        "region_set": [("v12", number + 1, f"r{number}") for number in range(60)],
-    }
-
-    def intervals(name: str, panel: list[tuple]) -> pd.DataFrame:
-        figures = accounts_uncertainty(spark, write_tables(tmp_path / name, indicator_panel=panel, **maps))
-        return figures.toPandas().set_index(["measure", "ordinal"]).sort_index()
-
-    truth, estimate = intervals("complete", complete), intervals("gappy", gappy)
-    np.testing.assert_allclose(truth.low, truth.high)
-    assert 0.82 <= truth.value.between(estimate.low, estimate.high).mean() <= 0.97
+            steps = [chance.gauss(-4, 0.5), *(chance.gauss(0.02, 0.1) for _ in YEARS[1:])]
+            cells = {year: gdp * math.exp(level) for year, level in zip(YEARS, itertools.accumulate(steps))}
+            panel.append((indicator, economy, cells | dict.fromkeys(hidden if chance.random() < 1 / 3 else ())))
+    tables = write_tables(
+        folder,
+        indicator_panel=panel,
+        fill_map=[(economy, f"g{number % 7}") for number, economy in enumerate(economies)],
+        region_map=[("v12", economy, f"r{number % 60}") for number, economy in enumerate(economies)],
+        region_set=[("v12", number + 1, f"r{number}") for number in range(60)],
+    )
+    return accounts_uncertainty(spark, tables).toPandas().set_index(["measure", "ordinal"]).sort_index()
+
+
+@pytest.fixture(scope="module")
+def fully_reported(spark, tmp_path_factory) -> pd.DataFrame:
+    return made_up_intervals(spark, tmp_path_factory.mktemp("complete"), hidden=())
+
+
+def test_fully_reported_figures_have_no_uncertainty(fully_reported):
+    np.testing.assert_allclose(fully_reported.low, fully_reported.high)
+
+
+@pytest.mark.parametrize("hidden", [YEARS[-5:-1], YEARS[-5:], YEARS], ids=["interpolated", "carried", "estimated"])
+def test_intervals_cover_what_the_hidden_figures_would_have_given(spark, tmp_path, fully_reported, hidden):
+    estimate = made_up_intervals(spark, tmp_path, hidden)
+    assert 0.82 <= fully_reported.value.between(estimate.low, estimate.high).mean() <= 0.97

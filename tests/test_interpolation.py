@@ -66,6 +66,11 @@ def test_an_extract_of_no_years_has_no_rows(series):
     assert extract(series, []).to_long().isEmpty()
 
 
+def test_further_arrays_are_read_from_the_whole_series(series):
+    shortened = series.at_years([2002], lambda cell: cell.filled, before=lambda cell: cell.previous_value)
+    assert rows_of(shortened.rows.where("economy = 'uneven'"), "cells", "before") == [([25], [10])]
+
+
 def test_a_year_off_the_axis_is_refused(series):
     with pytest.raises(ValueError, match=r"no column for \[2003\]"):
         extract(series, [2002, 2003])

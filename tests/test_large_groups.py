@@ -36,6 +36,14 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_table(cramped_spark, how
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_the_rows_of_hot_keys_are_not_gathered_in_one_task(cramped_spark):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END")
+    rows = cramped_spark.range(600, numPartitions=4).withColumn("key", key)
+    joined = Lookup(cramped_spark.range(600).toDF("key"), ["key"]).join(rows)
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert [len({task for key, task in tasks if key == hot}) for hot in (0, None)] == [4, 4]
+
+
 def test_a_large_lookup_is_not_shuffled_for_a_few_keys(cramped_spark):
     table = cramped_spark.range(100).withColumn("entry", F.col("id") * 2)
     joined = Lookup(table, ["id"]).join(cramped_spark.range(98, 101))
