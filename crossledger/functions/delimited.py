@@ -17,7 +17,8 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def split_lines(text: Column) -> Column:
     """The lines of a text with LF or CRLF endings, without a leading byte-order mark."""
-    return F.split(F.regexp_replace(text, "\\A\ufeff", ""), "\r?\n")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:

@@ -1,5 +1,7 @@
 """Jobs on the regional classifications: sums by region, and bridges between versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,23 @@ from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 
 
-def aggregate_regions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every additive indicator summed into each version's ordered regions, in millions, for all years.
+def aggregate_regions(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    versions: Sequence[str] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Every additive indicator summed into each version's ordered regions, in millions.
 
-    Series are filled in time first. A region without members or data gets 0. The unusable entries
-    of the region sheets are quarantined.
+    All years and versions are covered unless some are named. Series are filled in time first. A
+    region without members or data gets 0. The unusable entries of the region sheets are quarantined.
     """
     inputs = Inputs(spark, data_dir)
-    regions, indicators = inputs.regions, inputs.additive_indicators
+    regions = inputs.classification(*versions) if versions else inputs.regions
+    indicators = inputs.additive_indicators
     # An economy's series travel as one row and are added up whole; only the sums get a row per year.
-    filled = filled_at(inputs.panel, inputs.panel.axis)
+    filled = filled_at(inputs.panel, years or inputs.panel.axis)
     members = regions.assign(filled.by_economy(*indicators))
     series = filled.with_rows(members.select(*REGION, F.explode("series").alias("indicator", "cells")))
     sums, unusable = series.sum_by(*REGION, "indicator"), unusable_map_entries(regions=regions)

@@ -1,4 +1,7 @@
-"""Population and GDP, and the estimation of other indicators from them."""
+"""Population and GDP, and the estimation of other indicators from them.
+
+Each job covers all years of the panel unless it is given ``years``.
+"""
 
 from collections.abc import Sequence
 from itertools import batched
@@ -20,7 +23,7 @@ from crossledger.storage.output import Output
 INDICATORS_PER_PASS = 20
 
 
-def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_overrides(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Population and GDP, filled in time, with hand-entered figures laid over them.
 
     The latest finite entry for a cell replaces or adds it. Entries are applied after the filling,
@@ -35,25 +38,27 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, code in WEIGHTS.items()
     ]
-    cells = weights_by_year(inputs, inputs.panel.axis).select("economy", "year", F.inline(F.array(*figures)))
+    cells = weights_by_year(inputs, years or inputs.panel.axis).select("economy", "year", F.inline(F.array(*figures)))
     return cells.where(F.col("value").isNotNull()).select("indicator", "economy", "year", "value", "overridden")
 
 
-def fill_gdp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fill_gdp(
+    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Each economy's GDP weight, estimated from its population and its peers' GDP per head if missing.
 
     Economies without a population or without a single peer group are left out. The unusable
     entries of the peer-group sheet are quarantined.
     """
     inputs = Inputs(spark, data_dir)
-    build = WeightBuild(inputs, inputs.panel.axis)
+    build = WeightBuild(inputs, years or inputs.panel.axis)
     weights = setting_aside(
         Output(spark, output_dir), lambda: build.weights, map_entries=unusable_map_entries(inputs.fill_map)
     )
     return weights.selectExpr("economy", "year", "fill_group", "population", "gdp", "gdp_imputed AS imputed")
 
 
-def ratio_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_impute(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Every catalogued indicator, with missing values estimated from the peers' ratio to a weight.
 
     The catalogue says whether an indicator follows population or GDP. Each economy with that
@@ -63,12 +68,13 @@ def ratio_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     fillable = [entry for entry in inputs.catalog if entry.fill_by in WEIGHTS and entry.indicator != GDP]
     if not fillable:
         return no_rows(spark, "indicator string, economy string, year int, value double, imputed boolean")
-    return stack(_impute_indicators(inputs, entries) for entries in batched(fillable, INDICATORS_PER_PASS))
+    passes = batched(fillable, INDICATORS_PER_PASS)
+    return stack(_impute_indicators(inputs, entries, years or inputs.panel.axis) for entries in passes)
 
 
-def _impute_indicators(inputs: Inputs, entries: Sequence[Row]) -> DataFrame:
+def _impute_indicators(inputs: Inputs, entries: Sequence[Row], years: Sequence[int]) -> DataFrame:
     columns = {f"series_{number}": entry for number, entry in enumerate(entries)}
-    build = WeightBuild(inputs, inputs.panel.axis, columns={name: entry.indicator for name, entry in columns.items()})
+    build = WeightBuild(inputs, years, columns={name: entry.indicator for name, entry in columns.items()})
     weights = {(name,): entry.fill_by for name, entry in columns.items()}
     figures = [
         F.struct(

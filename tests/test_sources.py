@@ -127,7 +127,7 @@ def test_usable_map_entries_are_stored_and_the_others_set_aside(spark, tmp_path,
 
 @pytest.mark.parametrize(("job", "conflict"), [(fill_gdp, ("B", "g", "h")), (aggregate_regions, ("C", "r1", "r2"))])
 def test_conflicting_entries_are_set_aside_and_reported(spark, tmp_path, output, caplog, job, conflict):
-    job(spark, write_tables(tmp_path, **SHEETS), output)
+    job(spark, write_tables(tmp_path, **SHEETS), output_dir=output)
     conflicts = spark.read.parquet(f"{output}/quarantine/map_entries").where("reason = 'conflict'")
     assert rows_of(conflicts, "economy", "first_label", "last_label") == [conflict]
     assert "set aside" in caplog.text
@@ -138,6 +138,17 @@ def test_a_long_catalogue_is_estimated_in_several_passes(spark, awkward, monkeyp
     assert_same_rows(weights.ratio_impute(spark, awkward), stated_in_sql(awkward, "ratio_impute"))
 
 
+@pytest.mark.parametrize("job", [apply_overrides, fill_gdp, weights.ratio_impute])
+def test_one_year_alone_gives_that_year_of_the_whole(spark, awkward, job):
+    expected = stated_in_sql(awkward, job.__name__, "SELECT * FROM stated WHERE year = 2011")
+    assert_same_rows(job(spark, awkward, [2011]), expected)
+
+
+def test_sums_can_be_limited_to_a_year_and_a_version(spark, awkward):
+    expected = stated_in_sql(awkward, "aggregate_regions", "SELECT * FROM stated WHERE year = 2011 AND version = 'v12'")
+    assert_same_rows(aggregate_regions(spark, awkward, [2011], ["v12"]), expected)
+
+
 def test_offending_rows_are_written_with_their_rule(spark, tmp_path, output):
     validate_inputs(spark, write_tables(tmp_path, indicator_panel=PANEL, fill_map=SHEETS["fill_map"][2:5]), output)
     assert rows_of(spark.read.parquet(f"{output}/reports/offenders"), "rule", "record") == [
