@@ -29,3 +29,21 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file unless it exists. Having no content, it is never half written."""
         self._files.createNewFile(self._hadoop_path(self._path, name))
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        stream = self._files.create(self._hadoop_path(self._path, name), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.address} has no {name}")
+        stream = self._files.open(self._hadoop_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
