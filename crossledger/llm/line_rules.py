@@ -1,7 +1,6 @@
 """Line-first cleaning: remove the lines that aren't prose, then judge a document by what it lost.
 
 Everything is a built-in expression over one row, so there is no shuffle and no Python on the executors.
-No lambda refers to an array outside itself: Spark could inline the array and build it anew per element.
 """
 
 import re
@@ -72,7 +71,7 @@ class LineRules:
         short = F.length(line) <= self.max_notice_chars
         link = short & F.btrim(F.lower(line), F.lit(" .…»›>")).isin(*self.menu_items)
         notice = short & F.lower(line).rlike("|".join(map(re.escape, self.notices)) or "(?!)")
-        finished = F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
+        finished = F.right(F.rtrim(F.right(line, F.lit(8)), F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
         return (
             F.when(line == "", F.lit(None))
             .when(link | (separators > F.greatest(words * self.max_separators_per_word, F.lit(1))), "navigation")
@@ -128,7 +127,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     earlier one. ``n_repeat_words`` counts the words in runs of three that occur more than once. All are 0 for a
     null or blank text.
     """
-    text, words, lines = whole_text(), F.col("n_words"), F.col("n_dup_lines")
+    text, words, lines, windows = whole_text(), F.col("n_words"), F.col("n_dup_lines"), F.col("n_repeat_words")
     # Three of the columns first hold the arrays that they count, so that each is built only once.
     split = documents.withColumns(
         {
@@ -141,21 +140,37 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(f"[{re.escape(SYMBOLS)}]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _covered_by_repeats(F.col("n_repeat_words")),
+        "n_repeat_words": _covered_by_repeats(windows),
     }
-    windowed = split.withColumn("n_repeat_words", _sorted_windows(words))
-    return windowed.withColumns({name: count.cast("long") for name, count in counts.items()})
+    hashed = split.withColumn("n_repeat_words", _hashed_windows(words))
+    narrowed = hashed.withColumn("n_repeat_words", _suspect_windows(words, windows))
+    return narrowed.withColumns({name: count.cast("long") for name, count in counts.items()})
 
 
-def _sorted_windows(words: Column) -> Column:
-    """All runs of three words with their places, ordered so that equal runs are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    runs = F.arrays_zip(*(F.slice(words, start, count).alias(f"w{start}") for start in (1, 2, 3)))
+def _hashed_windows(words: Column) -> Column:
+    """A sorted number for each run of three words: a hash of it in the upper half, its place in the lower."""
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*_run(words, at)), 32).bitwiseOR(at))
+    return F.sort_array(F.when(F.size(words) >= 3, numbers).otherwise(F.array()))
 
-    def placed(run: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", run["w1"], run["w2"], run["w3"]).alias("run"), place.alias("place"))
 
-    return F.sort_array(F.transform(runs, placed))
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The few runs that share their hash with another, spelled out and sorted so that equal ones are neighbours."""
+    pairs = F.zip_with(
+        hashed,
+        F.slice(hashed, 2, F.size(hashed)),
+        lambda one, following: F.when(F.shiftright(one.bitwiseXOR(following), 32) == 0, F.array(one, following)),
+    )
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_run(words, place)).alias("run"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.array_distinct(F.flatten(F.array_compact(pairs))), spelled))
+
+
+def _run(words: Column, place: Column) -> list[Column]:
+    return [F.get(words, place + step) for step in range(3)]
 
 
 def _covered_by_repeats(windows: Column) -> Column:
