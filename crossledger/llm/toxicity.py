@@ -8,6 +8,7 @@ says which passages are significant in a text of a given length, and how much th
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 
 from crossledger.llm.batches import Columns, append_columns, as_lists, map_batches
 from crossledger.llm.tables import sample_labels, store
-from crossledger.llm.words import HashIndex, split_terms
+from crossledger.llm.words import HashIndex, Terms, Words, split_terms
 
-# The log-likelihood ratio from which a word has a score of its own. All other words share one.
-_TELLING = 6.0
+# A word has a score of its own if its log-odds are at least this far from 0, and no accident among as many
+# words as occur in so many documents. All others share one score. Mild leanings come from topic or language.
+_TELLING_LOG_ODDS = 2.0
+_TESTABLE_DOCUMENTS = 4
+
+# A word without a score of its own takes that of its longest stem of so many bytes that has one.
+_STEM_BYTES = (7, 5)
 
 # The shared score is at most this, so that a passage always comes to an end.
 _HIGHEST_NEUTRAL_SCORE = -0.01
@@ -65,16 +71,26 @@ class Lexicon:
     @classmethod
     def fit(cls, examples: DataFrame, prior: float, max_words: int) -> "Lexicon":
         """Count each word once per document, under a Dirichlet prior that gives each ``prior`` documents."""
-        counts = map_batches(examples, _document_counts, "word long, toxic long, clean long").groupBy("word")
-        counts = store(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-labels")
-        totals = np.array(counts.agg(F.sum("toxic"), F.sum("clean")).fillna(0).first()) + 1.0
+        counts = map_batches(examples, _document_counts, "word long, toxic long, clean long, contexts long")
+        # A word that many documents have in the same phrase was written only once, and counts for no more.
+        phrases = -64 * F.log1p(-F.bit_count(F.bit_or("contexts")) / 64)
+        discount = F.least(phrases / F.sum(F.col("toxic") + F.col("clean")), F.lit(1.0))
+        counts = counts.groupBy("word").agg(*((F.sum(name) * discount).alias(name) for name in ("toxic", "clean")))
+        counts = store(counts, "word-labels")
+        seen = F.col("toxic") + F.col("clean")
+        *totals, tests = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(seen >= _TESTABLE_DOCUMENTS)).first()
+        totals = np.array([total or 0 for total in totals]) + 1.0
         shares = totals / totals.sum()
 
-        def surprise(seen: Column, share: float) -> Column:
-            return F.when(seen > 0, seen * F.log(seen / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0.0)
+        def surprise(own: Column, share: float) -> Column:
+            return F.when(own > 0, own * F.log(own / (seen * share))).otherwise(0.0)
 
         evidence = surprise(F.col("toxic"), shares[0]) + surprise(F.col("clean"), shares[1])
-        telling = counts.where(evidence >= _TELLING).orderBy(evidence.desc(), "word").limit(max_words).toArrow()
+        leaning = F.log((F.col("toxic") / shares[0] + prior) / (F.col("clean") / shares[1] + prior))
+        # Chance gives about one word among those tested so much evidence.
+        needed = max(np.log(tests + 1) - 3, 4)
+        telling = counts.where((evidence >= needed) & (F.abs(leaning) >= _TELLING_LOG_ODDS))
+        telling = telling.orderBy(evidence.desc(), "word").limit(max_words).toArrow()
         words, toxic, clean = (column.to_numpy() for column in telling.columns)
 
         def log_odds(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -87,7 +103,8 @@ class Lexicon:
     def passages(self, texts: pa.Array, labels: np.ndarray | None = None) -> Columns:
         """All maximal scoring passages of each text. ``labels`` are given for training documents only."""
         words = split_terms(texts)
-        scores = self.scores[2 if labels is None else labels[words.owners], self.index.find(words.hashes)]
+        entries = reduce(lambda found, other: np.where(found < 0, other, found), map(self.index.find, _forms(words)))
+        scores = self.scores[2 if labels is None else labels[words.owners], entries]
         # A word that only echoes the one before it is no new evidence.
         scores[1:][(words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])] = 0
         firsts, lasts, sums = [], [], []
@@ -131,8 +148,13 @@ class Tail:
         return F.filter("passages", lambda passage: self.surprise(passage) >= -np.log(self.max_expected))
 
     def evidence(self) -> Column:
-        """The sum statistic of the significant passages, on a logarithmic scale."""
-        return F.log1p(F.aggregate(self.significant(), F.lit(0.0), lambda total, each: total + self.surprise(each)))
+        """The sum of the passages' surprises, on a logarithmic scale. Those that chance explains add next to 0."""
+
+        def add(total: Column, passage: Column) -> Column:
+            surprise = self.surprise(passage)
+            return total + F.greatest(surprise, F.lit(0.0)) + F.log1p(F.exp(-F.abs(surprise)))
+
+        return F.log1p(F.aggregate("passages", F.lit(0.0), add))
 
 
 @dataclass
@@ -198,12 +220,26 @@ def _families(batch: pa.RecordBatch) -> Columns:
     return {"family": families.view(np.int64)}
 
 
+def _forms(words: Terms) -> list[np.ndarray]:
+    return [words.hashes, *map(words.stems, _STEM_BYTES)]
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per word or stem, the documents of each label that have it, and a bit for each word that precedes it."""
     for batch in batches:
-        words = split_terms(batch["text"]).distinct()
-        distinct, places, counts = np.unique(words.hashes, return_inverse=True, return_counts=True)
-        toxic = np.bincount(places, batch["label"].to_numpy()[words.owners]).astype(np.int64)
-        yield {"word": distinct.view(np.int64), "toxic": toxic, "clean": counts - toxic}
+        words = split_terms(batch["text"])
+        preceding = np.roll(words.hashes, 1)
+        preceding[words.bounds[:-1][words.sizes > 0]] = 0
+        for hashes in _forms(words):
+            present = np.flatnonzero(hashes)
+            held = Words(hashes[present], np.searchsorted(present, words.bounds)).distinct()
+            distinct, counts = np.unique(held.hashes, return_counts=True)
+            index, contexts = HashIndex(distinct), np.zeros_like(distinct)
+            in_toxic = held.hashes[batch["label"].to_numpy()[held.owners] == 1]
+            toxic = np.bincount(index.find(in_toxic), minlength=len(distinct))
+            np.bitwise_or.at(contexts, index.find(hashes[present]), np.uint64(1) << (preceding[present] >> np.uint64(58)))
+            signed = {"word": distinct.view(np.int64), "contexts": contexts.view(np.int64)}
+            yield {**signed, "toxic": toxic, "clean": counts - toxic}
 
 
 def _logistic_curve(points: list[tuple[float, int, int]]) -> tuple[float, float]:

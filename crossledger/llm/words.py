@@ -76,6 +76,13 @@ class Terms(Words):
     data: np.ndarray
     text_starts: np.ndarray
 
+    def stems(self, size: int) -> np.ndarray:
+        """For each word longer than ``size`` bytes, a hash of those first bytes; for the others, 0."""
+        longer = np.flatnonzero(self.edges[1::2] - self.edges[::2] > size)
+        stems = np.zeros_like(self.hashes)
+        stems[longer] = ~_hash_spans(self.data, self.edges[2 * longer], np.full(len(longer), size))
+        return stems
+
     def span(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some words begin and others end, in code points from the start of their text."""
         continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
