@@ -6,14 +6,13 @@ lie. Only the occurrences of the other, rare chunks are shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.llm.batches import Columns, append_columns, as_lists, map_batches, owners_of, unpack
@@ -48,12 +47,25 @@ def count_chunks(documents: DataFrame, split: Splitter) -> DataFrame:
     return counts.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
 
 
-@dataclass
 class FrequentChunks:
-    """The part of a chunk table that every worker holds."""
+    """The part of a chunk table that every worker holds. It travels compressed, and each worker indexes it."""
 
-    entries: pa.RecordBatch
-    index: HashIndex
+    def __init__(self, entries: pa.Table):
+        whole = pa.record_batch([column.combine_chunks() for column in entries.columns], entries.column_names)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, whole.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(whole)
+        self._compressed = sink.getvalue().to_pybytes()
+
+    @cached_property
+    def entries(self) -> pa.RecordBatch:
+        """The chunks with their values, the most frequent first."""
+        return pa.ipc.open_stream(self._compressed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+    @cached_property
+    def index(self) -> HashIndex:
+        """Where the entry with a hash lies."""
+        return HashIndex(hash_strings(self.entries["chunk"]))
 
     def find(self, chunks: pa.Array) -> np.ndarray:
         """The entry of each chunk, or -1 for a rare one. Hashes only suggest it; the strings decide."""
@@ -62,17 +74,20 @@ class FrequentChunks:
         return np.where(pc.equal(suggested, chunks).fill_null(False).to_numpy(zero_copy_only=False), places, -1)
 
 
-def broadcast_frequent(table: DataFrame, limit: int) -> tuple["Broadcast[FrequentChunks]", DataFrame]:
-    """Broadcast at most ``limit`` of a stored table's most frequent entries, and return the others too."""
+def is_frequent(table: DataFrame, limit: int) -> Column:
+    """A condition that at most ``limit`` entries of a stored table meet, and those the most frequent."""
     tier = F.when(F.octet_length("chunk") <= _FREQUENT_BYTES, F.floor(F.log2("occurrences") * 4)).otherwise(-1)
     sizes = dict(table.groupBy(tier).count().collect())
     lowest = max([0, *sizes]) + 1
     while lowest > 0 and (limit := limit - sizes.get(lowest - 1, 0)) >= 0:
         lowest -= 1
-    chosen = table.where(tier >= lowest).drop("occurrences").toArrow()
-    entries = pa.record_batch([column.combine_chunks() for column in chosen.columns], chosen.column_names)
-    frequent = FrequentChunks(entries, HashIndex(hash_strings(entries["chunk"])))
-    return table.sparkSession.sparkContext.broadcast(frequent), table.where(tier < lowest).drop("occurrences")
+    return tier >= lowest
+
+
+def broadcast_entries(frequent: DataFrame) -> "Broadcast[FrequentChunks]":
+    """Send the entries that ``is_frequent`` chose to all workers."""
+    entries = frequent.toArrow().sort_by([("occurrences", "descending")]).drop_columns("occurrences")
+    return frequent.sparkSession.sparkContext.broadcast(FrequentChunks(entries))
 
 
 def sum_over_chunks(
@@ -85,7 +100,8 @@ def sum_over_chunks(
     number of all chunks.
     """
     values = table.drop("chunk", "occurrences").schema
-    frequent, rare = broadcast_frequent(table, max_frequent)
+    chosen = is_frequent(table, max_frequent)
+    frequent, rare = broadcast_entries(table.where(chosen)), table.where(~chosen)
     counts = [count_as] if count_as else []
     carried = documents.drop("text", *values.names, *counts).columns
     begun = append_columns(

@@ -2,6 +2,10 @@
 
 No piece reaches from a word into the white-space markers before the next one. A text's ids are therefore
 the ids of its marked words, one after the other, and each distinct word is segmented only once.
+
+The entries of the frequent words are broadcast. The occurrences of the rare ones are brought together by
+word, segmented, and returned to their documents by position. The documents meet them as about two bytes for
+each word: the number of its frequent entry, or 0 for a gap.
 """
 
 import re
@@ -10,13 +14,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from crossledger.llm.batches import Columns, append_columns, as_lists, bounds_of, owners_of, pack, unpack
-from crossledger.llm.chunks import MAX_FREQUENT, FrequentChunks, broadcast_frequent, count_chunks, cut
-from crossledger.llm.tables import row_key, store
+from crossledger.llm.batches import Columns, append_columns, as_lists, bounds_of, owners_of
+from crossledger.llm.chunks import MAX_FREQUENT, FrequentChunks, broadcast_entries, count_chunks, cut, is_frequent
+from crossledger.llm.tables import store, with_row_numbers
+from crossledger.llm.varints import pack_varints, unpack_varints
 from crossledger.llm.vocabularies import PROBE, read_tokenizer
 
 MARKER = "▁"
@@ -26,9 +31,6 @@ _CUTS = np.zeros((256, 256), bool)
 _CUTS[:, ord(" ")] = True
 _CUTS[[ord(" "), MARKER.encode()[-1]]] = False
 
-# A document crosses the shuffle as one code per word: its entry among the frequent words plus 1, or 0.
-_CODE_BYTES = 3
-
 
 def encode(
     documents: DataFrame, model_file: str, with_decoded: bool = False, max_frequent: int = MAX_FREQUENT
@@ -42,27 +44,27 @@ def encode(
     Null and empty texts have no ids. Every row gives one row, also a repeated one or one with a null
     ``doc_id``. Other columns are kept, except those that have the name of a result.
     """
-    spark = documents.sparkSession
-    model = read_tokenizer(spark, model_file)
-    words = store(segment_words(documents, model), "marked-words")
-    frequent, rare = broadcast_frequent(words, min(max_frequent, (1 << 8 * _CODE_BYTES) - 1))
+    model = word_model(documents.sparkSession, model_file)
     results = ["ids", "decoded"] if with_decoded else ["ids"]
+    carried = F.struct(*documents.drop("text", *results).columns)
+    rows = with_row_numbers(documents.select("doc_id", carried.alias("carried"), "text"))
+
+    repeated = store(count_chunks(rows, marked_words).where("occurrences > 1"), "marked-words")
+    frequent = broadcast_entries(segment_words(repeated.where(is_frequent(repeated, max_frequent)), model))
 
     # Two passes over the texts cost less than storing what one pass would leave for the other.
-    wanted = append_columns(
-        documents.select(row_key().alias("key"), "text"),
+    gaps = append_columns(
+        rows.select("row", "text"),
         lambda batch: _rare_words(batch["text"], frequent.value),
         "rare array<struct<position: int, chunk: string>>",
         drop=["text"],
     )
-    found = wanted.select("key", F.inline("rare")).join(rare, "chunk")
-    found = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
-    carried = F.struct(*documents.drop("text", *results).columns)
+    by_word = gaps.select("row", F.inline("rare")).hint("rebalance", "chunk").sortWithinPartitions("chunk")
+    found = append_columns(by_word, lambda batch: _segment_rare(model, batch["chunk"]), "ids binary", drop=["chunk"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    found = found.repartition("row").groupBy("row").agg(in_order.alias("rare"))
     coded = append_columns(
-        documents.select(row_key().alias("key"), carried.alias("carried"), "text"),
-        lambda batch: _word_codes(batch["text"], frequent.value),
-        "codes binary",
-        drop=["text"],
+        rows.drop("doc_id"), lambda batch: _word_codes(batch["text"], frequent.value), "codes binary", drop=["text"]
     )
 
     def finish(batch: pa.RecordBatch) -> Columns:
@@ -70,7 +72,7 @@ def encode(
         return {"ids": ids, "decoded": _decode(model, ids)} if with_decoded else {"ids": ids}
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    joined = coded.join(found, "key", "left").drop("key")
+    joined = coded.join(found, "row", "left").drop("row")
     return append_columns(joined, finish, schema, drop=["codes", "rare"]).select("carried.*", *results)
 
 
@@ -86,16 +88,26 @@ def marked_words(texts: pa.Array) -> pa.ListArray:
     return cut(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")), _CUTS)
 
 
-def segment_words(documents: DataFrame, model: bytes) -> DataFrame:
-    """Each distinct marked word as ``chunk``, with its ``occurrences`` and ``ids``."""
+def word_model(spark: SparkSession, model_file: str) -> bytes:
+    """The content of a model file. One that doesn't encode a text word by word is refused."""
+    model = read_tokenizer(spark, model_file)
     processor = _load(model)
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     by_words = [each for ids in _segment(model, marked_words(pa.array([PROBE])).values) for each in ids]
     if by_words != processor.encode(PROBE) or any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces):
-        raise ValueError("this model doesn't encode a text word by word")
-    return append_columns(
-        count_chunks(documents, marked_words), lambda batch: {"ids": _segment(model, batch["chunk"])}, "ids array<int>"
-    )
+        raise ValueError(f"{model_file} doesn't encode a text word by word")
+    return model
+
+
+def segment_words(words: DataFrame, model: bytes) -> DataFrame:
+    """Add the ``ids`` of each marked word, which is named ``chunk``."""
+    return append_columns(words, lambda batch: {"ids": _segment(model, batch["chunk"])}, "ids array<int>")
+
+
+def _segment_rare(model: bytes, occurrences: pa.Array) -> Columns:
+    words = occurrences.dictionary_encode()
+    ids = pa.array(_segment(model, words.dictionary), pa.list_(pa.int32()))
+    return {"ids": pa.array(pack_varints(ids.values.to_numpy(), ids.offsets.to_numpy())).take(words.indices)}
 
 
 def _segment(model: bytes, words: pa.Array) -> list[list[int]]:
@@ -121,18 +133,17 @@ def _rare_words(texts: pa.Array, frequent: FrequentChunks) -> Columns:
 
 def _word_codes(texts: pa.Array, frequent: FrequentChunks) -> Columns:
     words, entries = _entries(texts, frequent)
-    codes = np.ascontiguousarray((entries + 1).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_CODE_BYTES])
-    return {"codes": pack(codes, words.offsets.to_numpy())}
+    return {"codes": pack_varints(entries + 1, words.offsets.to_numpy())}
 
 
 def _assemble(packed: pa.Array, rare: pa.ListArray, frequent: FrequentChunks) -> pa.ListArray:
     """Look up the ids of the coded words, and put those of the rare words into the gaps in order."""
-    data, offsets = unpack(packed, np.uint8)
-    codes = np.pad(data.reshape(-1, _CODE_BYTES), ((0, 0), (0, 4 - _CODE_BYTES))).view("<i4").ravel()
+    coded = unpack_varints(packed)
+    codes = coded.values.to_numpy()
     known = codes > 0
-    both = pa.concat_arrays([frequent.entries["ids"].take(codes[known] - 1).cast(rare.type.value_type), rare.flatten()])
-    words = both.take(np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1)
-    return as_lists(words.flatten(), bounds_of(words.value_lengths().to_numpy())[offsets // _CODE_BYTES])
+    both = [frequent.entries["ids"].take(codes[known] - 1).cast(coded.type), unpack_varints(rare.flatten())]
+    words = pa.concat_arrays(both).take(np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1)
+    return as_lists(words.flatten(), bounds_of(words.value_lengths().to_numpy())[coded.offsets.to_numpy()])
 
 
 def _decode(model: bytes, ids: pa.ListArray) -> list[str]:

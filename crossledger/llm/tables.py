@@ -43,6 +43,14 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_row_numbers(documents: DataFrame) -> DataFrame:
+    """Add ``row``, a number that no other row has: the id if ids are unique, or else one fixed in a stored copy."""
+    rows, ids = documents.agg(F.count("*"), F.count_distinct(F.col("doc_id").cast("long"))).first()
+    if rows == ids:
+        return documents.withColumn("row", F.col("doc_id").cast("long"))
+    return store(documents.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``max_rows`` documents, drawn by a hash of the id.
 

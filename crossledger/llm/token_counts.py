@@ -26,14 +26,15 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, max_frequent: int =
     Null and empty texts have 0 tokens. Every row gives one row, also a repeated one or one with a null id.
     Other columns are kept, except one that is already named ``n_tokens``.
     """
-    content = read_tokenizer(documents.sparkSession, tokenizer_file)
+    spark = documents.sparkSession
     if tokenizer_file.endswith(".model"):
         split = sentence_pieces.marked_words
-        table = sentence_pieces.segment_words(documents, content)
+        model = sentence_pieces.word_model(spark, tokenizer_file)
+        table = sentence_pieces.segment_words(count_chunks(documents, split), model)
         table = table.select("chunk", "occurrences", F.size("ids").cast("long").alias("n_tokens"))
     else:
-        split = pre_tokenizer(content)
-        shared = documents.sparkSession.sparkContext.broadcast(content)
+        content = read_tokenizer(spark, tokenizer_file)
+        split, shared = pre_tokenizer(content), spark.sparkContext.broadcast(content)
         table = append_columns(
             count_chunks(documents, split),
             lambda batch: {"n_tokens": _piece_counts(shared.value, batch["chunk"])},
