@@ -143,7 +143,8 @@ def measure_texts(documents: DataFrame) -> DataFrame:
         "n_repeat_words": _covered_by_repeats(windows),
     }
     hashed = split.withColumn("n_repeat_words", _hashed_windows(words))
-    narrowed = hashed.withColumn("n_repeat_words", _suspect_windows(words, windows))
+    # Pushed below this step, a later filter would split the text anew for every word. None passes a generator.
+    narrowed = hashed.withColumn("n_repeat_words", F.explode_outer(F.array(_suspect_windows(words, windows))))
     return narrowed.withColumns({name: count.cast("long") for name, count in counts.items()})
 
 
