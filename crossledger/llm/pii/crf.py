@@ -1,6 +1,7 @@
 """A linear-chain conditional random field over many sequences at once.
 
 Emissions have the shape (position, tag, sequence). ``transitions[a, b]`` scores tag *b* after tag *a*.
+Decoding takes a sequence to stand between two characters with the tag 0.
 """
 
 import numpy as np
@@ -30,15 +31,17 @@ def gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray)
 def leaves_first_tag(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Whether each sequence's best path has any tag but 0. This is Viterbi without the way back."""
     steps = (transitions - transitions[0, 0])[:, :, None]
-    best = emissions[0] - emissions[0, 0]
+    best = emissions[0] - emissions[0, 0] + steps[0]
     for scores in emissions[1:]:
         best = (best[:, None] + steps).max(axis=0) + (scores - scores[0])
-    return best.max(axis=0) > 0
+    return (best + steps[:, 0]).max(axis=0) > 0
 
 
 def best_paths(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The likeliest tags, with the shape (position, sequence)."""
     best = emissions.astype(float)
+    best[0] += transitions[0, :, None]
+    best[-1] += transitions[:, 0, None]
     for at in range(1, len(best)):
         best[at] += (best[at - 1][:, None] + transitions[:, :, None]).max(axis=0)
     tags = np.empty((len(best), best.shape[2]), np.uint8)

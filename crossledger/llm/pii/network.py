@@ -82,7 +82,7 @@ class Network:
         return loss, Network(np.array(d_embedding), d_weights, d_output, d_bias, d_transitions)
 
     def train(
-        self, symbols: np.ndarray, tags: np.ndarray, steps: int, random: np.random.Generator, batch: int = 32
+        self, symbols: np.ndarray, tags: np.ndarray, steps: int, random: np.random.Generator, batch: int = 48
     ) -> None:
         """Improve the weights in place with Adam, at a rate that falls to zero."""
         weights = list(vars(self).values())

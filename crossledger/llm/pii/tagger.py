@@ -53,7 +53,7 @@ class Tagger:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_examples: int = 12_000, steps: int = 450, hidden: int = 8, seed: int = 0
+        cls, labelled: DataFrame, max_examples: int = 12_000, steps: int = 500, hidden: int = 8, seed: int = 0
     ) -> "Tagger":
         """Train on rows with a ``text`` and its ``spans``, each of which has a ``start``, ``end`` and ``kind``.
 
@@ -67,7 +67,7 @@ class Tagger:
         random = np.random.default_rng(seed)
         for number, example in enumerate(drawn):
             own = _symbols(example["text"])
-            shift = random.choice([0, EXAMPLE_CHARS - len(own)])
+            shift = random.integers(EXAMPLE_CHARS - len(own) + 1)
             symbols[shift : shift + len(own), number] = own
             for span in example["spans"]:
                 tags[shift + span["start"] : shift + span["end"], number] = kinds.index(span["kind"]) + 1
@@ -91,7 +91,7 @@ class Tagger:
         chosen = np.flatnonzero(near)
         if not len(chosen):
             return found
-        scores = np.concatenate(list(self._scores(windows[chosen])), axis=2)
+        scores = np.concatenate(list(self._scores(windows[chosen])), axis=2)[MARGIN:-MARGIN]
         firsts = np.flatnonzero(~continued)
         lengths = np.diff(firsts, append=len(chosen))
         for length in np.unique(lengths):
@@ -105,9 +105,9 @@ class Tagger:
         return [sorted(own) for own in found]
 
     def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """The emissions of the windows' cores, for as many windows at a time as stay in the cache."""
+        """The emissions of the windows, for as many at a time as stay in the cache."""
         for some in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
-            yield self.network.emissions(np.ascontiguousarray(some.T))[MARGIN:-MARGIN]
+            yield self.network.emissions(np.ascontiguousarray(some.T))
 
     def _stretches(self, tags: np.ndarray, offset: int) -> list[Span]:
         edges = np.flatnonzero(np.diff(tags, prepend=0, append=0)).tolist()
