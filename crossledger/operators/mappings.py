@@ -1,7 +1,7 @@
 """Reading hand-kept sheets, which may list an economy twice, without a label or with several.
 
 An economy's label is its only distinct non-null one. Text is compared exactly as it is written.
-The region lists are broadcast: they are code lists, whose size is checked when they are read.
+The region lists carry no hint: Spark broadcasts them as long as their measured size allows.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,7 @@ def assigned_regions(region_map: DataFrame) -> DataFrame:
 
 def region_members(region_map: DataFrame, region_set: DataFrame) -> DataFrame:
     """The assignments to regions that their version lists."""
-    return assigned_regions(region_map).join(F.broadcast(region_set), ["version", "region"], "left_semi")
+    return assigned_regions(region_map).join(region_set, ["version", "region"], "left_semi")
 
 
 def fill_sheet(fill_map: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def region_sheets(region_map: DataFrame) -> DataFrame:
 def mark_listed(entries: DataFrame, region_set: DataFrame, region: str = "region") -> DataFrame:
     """Add ``listed``: whether the region list of an entry's version has its ``region``."""
     listed = region_set.select("version", F.col("region").alias(region), F.lit(True).alias("listed")).distinct()
-    return entries.join(F.broadcast(listed), ["version", region], "left").fillna(False, subset=["listed"])
+    return entries.join(listed, ["version", region], "left").fillna(False, subset=["listed"])
 
 
 def review_entries(sheets: DataFrame, region_set: DataFrame | None, *statistics: Column) -> DataFrame:

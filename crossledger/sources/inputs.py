@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from crossledger.concurrency import run_together
-from crossledger.operators.regions import Classification, of_versions
+from crossledger.operators.regions import Classification
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.readers import InputTable
 from crossledger.sources.schemas import COLUMNS, SERIES_KEYS
@@ -16,26 +16,24 @@ from crossledger.sources.standing_overrides import standing_overrides
 # The tables from which the accounts are built.
 ACCOUNT_TABLES = ("indicator_panel", "bop_series", "manual_overrides", "fill_map", "region_map", "region_set")
 
-# The catalogue and the region lists are code lists: they parameterise plans and don't grow with
-# the data. A table with more rows than this is refused as not being one.
-MAX_CODE_LIST_ROWS = 100_000
-
 ADDITIVE_UNITS = ("persons", "dollars")
 
 
 class Inputs:
-    """The input tables under ``folder``."""
+    """The input tables under ``folder``. ``peer_map`` is the path of a table to use in place of its ``fill_map``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, peer_map: str | None = None):
         self.spark = spark
         self.stored = {name: InputTable(spark, folder, name) for name in COLUMNS}
+        if peer_map:
+            self.stored["fill_map"] = InputTable.at(spark, peer_map, "fill_map")
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with its declared columns."""
         return self.stored[name].read()
 
-    def replacing(self, **editions: SeriesTable | Classification) -> "Inputs":
-        """The same inputs with another edition of ``panel``, ``bop`` or ``regions``."""
+    def replacing(self, **editions: object) -> "Inputs":
+        """The same inputs with another edition of ``panel``, ``bop``, ``fill_map``, ``regions`` or ``versions``."""
         inputs = copy.copy(self)
         vars(inputs).update(editions)
         return inputs
@@ -50,6 +48,11 @@ class Inputs:
         """Annual indicators by economy."""
         return SeriesTable.from_wide(self.table("indicator_panel"), SERIES_KEYS)
 
+    @cached_property
+    def distinct_panel(self) -> SeriesTable:
+        """The stored panel with each series once. While the years are plain columns, that takes no sort."""
+        return SeriesTable.from_wide(self.table("indicator_panel").dropDuplicates(list(SERIES_KEYS)), SERIES_KEYS)
+
     @cached_property
     def bop(self) -> SeriesTable:
         """Annual balance-of-payments series, in millions."""
@@ -73,13 +76,13 @@ class Inputs:
 
     @cached_property
     def regions(self) -> Classification:
-        """All versions of the regional classification, with region lists whose size has been checked."""
-        return Classification(self.table("region_map"), self.table("region_set").where(of_versions(self.versions)))
+        """All versions of the regional classification."""
+        return Classification(self.table("region_map"), self.table("region_set"))
 
     @cached_property
     def versions(self) -> list[str]:
         """The versions that have a region list."""
-        return sorted({row.version for row in _code_list(self.table("region_set").select("version"))})
+        return sorted(row.version for row in self.table("region_set").select("version").distinct().collect())
 
     def classification(self, *versions: str) -> Classification:
         """Some versions of the classification. One without a region list is refused."""
@@ -89,8 +92,8 @@ class Inputs:
 
     @cached_property
     def catalog(self) -> list[Row]:
-        """The known indicators, each with its ``unit`` and the weight to ``fill_by``."""
-        return _code_list(self.table("indicator_catalog"))
+        """The known indicators, each with its ``unit`` and the weight to ``fill_by``. They parameterise plans."""
+        return self.table("indicator_catalog").collect()
 
     @property
     def additive_indicators(self) -> list[str]:
@@ -100,10 +103,3 @@ class Inputs:
     @property
     def _has_overrides(self) -> bool:
         return self.stored["manual_overrides"].file_format is not None
-
-
-def _code_list(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CODE_LIST_ROWS + 1)
-    if len(rows) > MAX_CODE_LIST_ROWS:
-        raise ValueError(f"a code list may have at most {MAX_CODE_LIST_ROWS} rows: {table.columns}")
-    return rows

@@ -26,6 +26,18 @@ class InputTable:
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self._spark, self._folder, self._name = spark, folder, name
+        self._options: dict[str, object] = {}
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, path: str, name: str, file_format: str | None = None, **options: object
+    ) -> "InputTable":
+        """A table with the columns of ``name`` that lies anywhere. Its format is that of its ending, or Parquet."""
+        table = cls(spark, path, name)
+        ending = path.rstrip("/").rpartition(".")[2]
+        table.path, table.file_format = path, file_format or (ending if ending in FORMATS else "parquet")
+        table._options = options
+        return table
 
     @cached_property
     def file_format(self) -> str | None:
@@ -33,7 +45,7 @@ class InputTable:
         files = Folder(self._spark, self._folder)
         return next((each for each in FORMATS if files.has(f"{self._name}.{each}")), None)
 
-    @property
+    @cached_property
     def path(self) -> str:
         """Where the table lies."""
         if self.file_format is None:
@@ -41,10 +53,11 @@ class InputTable:
         return f"{self._folder}/{self._name}.{self.file_format}"
 
     def read(self) -> DataFrame:
-        """The table with exactly its declared columns and types."""
+        """The table with exactly its declared columns and types. One that lacks any is refused."""
         if self.file_format == "csv":
             return self._stored.select(*(self._from_text(name, kind) for name, kind in self._declared.items()))
-        return self._spark.read.load(self.path, self.file_format, ddl(self._declared))
+        self.check_schema()
+        return self._spark.read.load(self.path, self.file_format, ddl(self._declared), **self._options)
 
     def check_schema(self) -> None:
         """Refuse a table that lacks a declared column or stores it with another type.
@@ -63,7 +76,7 @@ class InputTable:
 
     @cached_property
     def _stored(self) -> DataFrame:
-        return self._spark.read.load(self.path, self.file_format, **FORMATS[self.file_format])
+        return self._spark.read.load(self.path, self.file_format, **FORMATS[self.file_format], **self._options)
 
     @cached_property
     def _declared(self) -> dict[str, str]:
@@ -74,10 +87,15 @@ class InputTable:
         return COLUMNS[self._name] | dict.fromkeys(periods, "double")
 
     def _from_text(self, name: str, kind: str) -> Column:
-        header = {each.lower(): each for each in self._stored.columns}
-        source = next(filter(None, map(header.get, (name.lower(), *HEADER_ALIASES.get(name, ())))), None)
-        if source is None:
-            raise ValueError(f"{self._name}: {name} is missing but should be {kind}")
-        text = F.col(f"`{source}`")
-        typed = text if kind == "string" else F.when(~F.trim(text).isin(*MISSING_MARKS), text).cast(kind)
-        return typed.alias(name)
+        return text_column(self._stored, self._name, name, kind)
+
+
+def text_column(sheet: DataFrame, title: str, name: str, kind: str = "string") -> Column:
+    """A column of a CSV sheet, found by its name or a usual header. A sheet without it is refused."""
+    header = {each.lower(): each for each in sheet.columns}
+    source = next(filter(None, map(header.get, (name.lower(), *HEADER_ALIASES.get(name, ())))), None)
+    if source is None:
+        raise ValueError(f"{title}: {name} is missing but should be {kind}")
+    text = F.col(f"`{source}`")
+    typed = text if kind == "string" else F.when(~F.trim(text).isin(*MISSING_MARKS), text).cast(kind)
+    return typed.alias(name)

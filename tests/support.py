@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,8 @@ from crossledger.sources.schemas import COLUMNS
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -44,6 +47,11 @@ def stored_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def stored_rows(folder: str) -> int:
+    """The rows in all Parquet files under a folder, whether or not they still count."""
+    return sum(pq.read_metadata(path).num_rows for path in stored_files(folder))
+
+
 def physical_plan(table: DataFrame) -> str:
     """The text that ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

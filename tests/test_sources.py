@@ -15,11 +15,12 @@ from crossledger.plans.extracts.indicators import series_at_years, series_since,
 from crossledger.plans.extracts.payments import bop_extract
 from crossledger.plans.extracts.sheets import load_mappings
 from crossledger.plans.quality.inputs import validate_inputs
-from crossledger.sources import inputs
+from crossledger.plans.revisions.refresh import refresh_accounts, republish_after_map_edits
 from crossledger.sources.inputs import ACCOUNT_TABLES, Inputs
+from crossledger.streaming.regional import stream_regional_accounts
 from tests.support import assert_same_rows, rows_of, stated_in_sql, stored_files
 from tests.tables import write_table, write_tables
-from tests.worked_example import ACCOUNTS
+from tests.worked_example import ACCOUNTS, TABLES
 
 PANEL = [("a", "A", {2021: 1, 2024: 4}), ("a", "A", {2021: 1, 2024: 4}), ("b", "B", {2024: 7}), ("c", "A", {1990: 1})]
 
@@ -60,10 +61,25 @@ def test_a_missing_column_and_a_wrong_type_are_refused(spark, tmp_path):
         validate_inputs(spark, folder)
 
 
-def test_a_region_list_too_long_to_be_one_is_refused(spark, worked, monkeypatch):
-    monkeypatch.setattr(inputs, "MAX_CODE_LIST_ROWS", 3)
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        aggregate_regions(spark, worked)
+@pytest.mark.parametrize("sheet", [{"economy": ["A"], "Regions": ["g"]}, {"economy": ["A"], "fill_group": [1]}])
+def test_a_sheet_with_a_wrong_column_changes_nothing_that_is_stored(spark, tmp_path, output, sheet):
+    folder = write_tables(tmp_path, **TABLES)
+    regional_accounts(spark, folder, output_dir=output)
+    before = stored_files(output)
+    pq.write_table(pa.table(sheet), tmp_path / "fill_map.parquet")
+    for job in (fill_gdp, republish_after_map_edits, refresh_accounts, stream_regional_accounts):
+        with pytest.raises(ValueError, match="fill_group is (missing|bigint) but should be string"):
+            job(spark, folder, output_dir=output)
+    with pytest.raises(ValueError, match="fill_group"):
+        Inputs(spark, folder).table("fill_map")
+    assert stored_files(output) == before
+
+
+def test_a_region_list_may_be_too_long_to_broadcast(cramped_spark, tmp_path):
+    listed = [("v12", number, f"r{number}") for number in range(100_002)]
+    folder = write_tables(tmp_path, **TABLES | {"region_set": listed})
+    sums = aggregate_regions(cramped_spark, folder, [2023], indicators=[GDP])
+    assert sums.count() == len(listed) and rows_of(sums.where("value <> 0"), "region", "value") == [("r1", 1e-4)]
 
 
 def test_standing_overrides_apply_when_a_folder_has_none(spark, tmp_path):
