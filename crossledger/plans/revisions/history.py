@@ -12,7 +12,7 @@ from crossledger.operators.reshape import stack
 from crossledger.operators.revisions import RELEASE_ORDER
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS
-from crossledger.storage.loads import LoadStore, Table
+from crossledger.storage.loads import LoadStore, Table, by_hash
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 
@@ -22,6 +22,7 @@ HISTORY = Table(
     "indicator string, economy string, year int, released_at timestamp, revision_id bigint, value double,"
     " opens_period boolean, valid_to timestamp",
     keys=(*CELL_KEYS, "released_at"),
+    partition=by_hash(*CELL_KEYS),
 )
 
 # Sketches of 2^14 buckets count distinct values with a standard error below 1%.

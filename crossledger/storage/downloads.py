@@ -15,13 +15,16 @@ LEDGER = Table(
     "ledger",
     "file_id bigint, outcome string, lines_accepted bigint, lines_rejected bigint,"
     " cells_ok bigint, cells_missing bigint, cells_bad bigint",
+    # Ids rise in order of arrival, so new files are looked for only among the latest.
+    partition="file_id div 100000",
 )
 DOWNLOAD_TABLES = (CELLS, QUARANTINE, LEDGER)
 
 
 def parse_new_files(store: LoadStore, downloads: DataFrame) -> DataFrame:
     """The parsed lines of those files that the store's ledger doesn't know yet."""
-    return materialize(parse_lines(downloads.join(store.read(LEDGER), "file_id", "left_anti")))
+    known = store.read_matching(LEDGER, downloads.select("file_id"))
+    return materialize(parse_lines(downloads.join(known, "file_id", "left_anti")))
 
 
 def load_downloads(store: LoadStore, downloads: DataFrame, label: str) -> None:

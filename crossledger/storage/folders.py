@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,13 +32,24 @@ class Folder:
         """Create an empty file unless it exists. Having no content, it is never half written."""
         self._files.createNewFile(self._hadoop_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes in all files at any depth."""
+        return self._files.getContentSummary(self._path).getLength() if self._files.exists(self._path) else 0
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._path)
+
     def write(self, name: str, content: bytes) -> None:
-        """Create or replace a small file."""
-        stream = self._files.create(self._hadoop_path(self._path, name), True)
+        """Create a small file, which appears whole or not at all. One that exists is never replaced."""
+        unfinished = self._hadoop_path(self._path, f".{name}.{uuid.uuid4().hex}")
+        stream = self._files.create(unfinished, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if self.has(name) or not self._files.rename(unfinished, self._hadoop_path(self._path, name)):
+            raise FileExistsError(f"{self.address} already has {name}; is another job writing there?")
 
     def read(self, name: str) -> bytes:
         """The content of a small file."""

@@ -1,17 +1,18 @@
-"""Parquet tables that grow by loads, each of which becomes visible completely or not at all.
+"""Partitioned Parquet tables that grow by loads, each of which becomes visible completely or not at all.
 
-A load writes only its own rows, to a new folder under each table, and then leaves an empty marker
-file. Readers ignore folders without a marker, so a stopped load harms nothing and can be run
-again. Nothing is overwritten or removed. A store has one writer at a time.
+A load writes only its own rows, to a new folder under each table, and then the next manifest, which
+names all folders and partitions that count. Readers open the latest manifest and nothing else, so a
+stopped load harms nothing and can be run again. Nothing is overwritten or removed. A store has one
+writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +20,20 @@ from crossledger.concurrency import run_together
 from crossledger.operators.reshape import latest_per_key, no_rows
 from crossledger.operators.skew import are_few, prefilter
 from crossledger.storage.folders import Folder
+from crossledger.storage.journal import Journal
 
-# Loads after which the tables are rewritten whole, so that readers never face a long backlog.
+# The session setting for the number of hash partitions in a new store. By default there is one per core.
+BUCKETS_SETTING = "spark.crossledger.storeBuckets"
+
+# More segments than this of one level in a partition are merged into one of the next level. A row is thus
+# rewritten a logarithmic number of times, and readers never face a long backlog.
 COMPACT_AFTER = 16
 
-# The labels of the two kinds of load that hold each key only once.
+# The label of the starting rows. They hold each key once and are never rewritten.
 START = "start"
-_SNAPSHOT = "snapshot"
+
+# A stream only ever repeats its last batch, so a manifest needn't remember more labels than this.
+_RECENT_LABELS = 32
 
 _LOAD_NUMBER = "load_number"
 
@@ -34,123 +42,191 @@ _LOAD_NUMBER = "load_number"
 class Table:
     """A table of a store, with its columns in DDL.
 
-    Without ``keys`` it keeps every row. With them it is upserted: of the rows loaded for a key,
-    the greatest by ``order`` counts, and after that the one loaded last. Without an ``order``, a
-    load may hold each key only once.
+    Without ``keys`` it keeps every row, and writes each only once. With them it is upserted: of the
+    rows loaded for a key, the greatest by ``order`` counts, and after that the one loaded last. Without
+    an ``order``, a load may hold each key only once.
+
+    ``partition`` is SQL for a whole number, which must be the same for all rows of a key.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    partition: str | None = None
 
 
-class _Load(NamedTuple):
-    number: int
-    attempt: str
-    label: str
+def by_hash(*columns: str) -> str:
+    """The partitioning that deals the values of some columns evenly to the store's buckets."""
+    return f"pmod(xxhash64({', '.join(columns)}), {{buckets}})"
 
-    @classmethod
-    def from_name(cls, name: str) -> "_Load":
-        number, attempt, label = name.split("_", 2)
-        return cls(int(number), attempt, label)
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}_{self.attempt}_{self.label}"
+def by_month(date: str) -> str:
+    """The partitioning that keeps the days of a month together."""
+    return f"year({date}) * 100 + month({date})"
+
+
+@dataclass(frozen=True)
+class _Segment:
+    """The partitions of one written folder that still count. ``level`` is the number of merges behind them."""
+
+    folder: str
+    partitions: list[int]
+    level: int | None
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    buckets: int
+    started: bool = False
+    labels: list[str] = field(default_factory=list)
+    tables: dict[str, list[_Segment]] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, fields: Mapping) -> "_Manifest":
+        tables = {name: [_Segment(**each) for each in segments] for name, segments in fields["tables"].items()}
+        return cls(**{**fields, "tables": tables})
 
 
 class LoadStore:
     """The ``tables`` under ``root``, which are loaded together."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table], compact_after: int = COMPACT_AFTER):
+        if Folder(spark, root).has("_loads"):
+            raise ValueError(f"{root} was written without manifests; load it again into a new folder")
         self.spark = spark
         self.root = root
         self._tables = tables
         self._compact_after = compact_after
-        self._markers = Folder(spark, f"{root}/_loads")
+        self._manifests = Journal(spark, f"{root}/_manifests")
+        self._blank = _Manifest(int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))))
 
     def has(self, label: str) -> bool:
-        """Whether a load with this label was completed."""
-        return any(load.label == label for load in self._loads())
+        """Whether the starting rows, or one of the latest loads, were completed under this label."""
+        return self._latest().started if label == START else label in self._latest().labels
 
     def start_from(self, rows: Mapping[Table, DataFrame]) -> None:
         """Load the starting rows, at most one to a key, unless an earlier run did."""
         if not self.has(START):
-            self._write(START, rows)
+            self._load(START, rows, level=None)
 
     def commit(self, label: str, rows: Mapping[Table, DataFrame]) -> None:
         """Add rows to some of the tables, as one load. Columns that they lack are null."""
-        self._write(label, rows)
-        if len(self._live_loads()) > self._compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows of all tables as one load that supersedes the earlier ones."""
-        self._write(_SNAPSHOT, {table: self.read(table) for table in self._tables})
+        self._load(label, rows, level=0)
+        for table in self._tables:
+            level = 0
+            while table.keys and self._compact(table, level):
+                level += 1
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table. A few changes are patched in without shuffling the rest."""
-        loads = self._loads_of(table)
-        rows = self._scan(table, loads)
-        if _is_settled(table, loads):
+        segments = self._segments(table)
+        rows = self._scan(table, segments)
+        if _is_settled(table, segments):
             return rows.drop(_LOAD_NUMBER)
-        base, changes = self._scan(table, loads[:1]), self._scan(table, loads[1:]).select(*table.keys)
-        if _is_settled(table, loads[:1]) and are_few(changes, base):
+        base, changes = self._scan(table, segments[:1]), self._scan(table, segments[1:]).select(*table.keys)
+        if _is_settled(table, segments[:1]) and are_few(changes, base):
             touched, untouched = (rows.join(F.broadcast(changes), changes.columns, how) for how in ("semi", "anti"))
             return _current(table, touched).unionByName(untouched).select(*rows.columns).drop(_LOAD_NUMBER)
         return _current(table, rows).drop(_LOAD_NUMBER)
 
-    def read_matching(self, table: Table, wanted: DataFrame, pending: DataFrame | None = None) -> DataFrame:
-        """The current rows that match a row of ``wanted``, and the others too if picking them out costs more.
+    def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, read from their partitions alone.
 
-        ``wanted`` has some of the table's columns, in which all rows of one key must agree. With
-        ``pending``, the rows are those that the table would have after loading these.
+        Other rows of those partitions come too if picking the matches out would cost more than it saves.
+        ``wanted`` has some of the table's columns, in which all rows of one key must agree, and among
+        them those that decide the partition.
         """
-        loads = self._loads_of(table)
-        rows = prefilter(self._scan(table, loads), wanted) if loads else self._scan(table, loads)
-        if pending is not None:
-            rows = rows.unionByName(_numbered(pending, table, self._next_number()))
-        return (rows if pending is None and _is_settled(table, loads) else _current(table, rows)).drop(_LOAD_NUMBER)
-
-    def _loads_of(self, table: Table) -> list[_Load]:
-        written = set(Folder(self.spark, f"{self.root}/{table.name}").names())
-        return [load for load in self._live_loads() if load.name in written]
-
-    def _scan(self, table: Table, loads: Sequence[_Load]) -> DataFrame:
-        schema = f"{table.columns}, {_LOAD_NUMBER} int"
-        folders = [f"{self.root}/{table.name}/{load.name}" for load in loads]
+        segments = self._segments(table)
+        if segments and table.partition:
+            touched = wanted.select(_partition(table, self._latest())).distinct().collect()
+            segments = _keeping(segments, {number for (number,) in touched})
+        rows = prefilter(self._scan(table, segments), wanted) if segments else self._scan(table, segments)
+        return (rows if _is_settled(table, segments) else _current(table, rows)).drop(_LOAD_NUMBER)
+
+    def superseded(self) -> list[str]:
+        """The folders that merges and stopped loads have left behind. They may be removed while no job runs."""
+        folders = []
+        for table in self._tables:
+            live, path = set(self._folders(table, self._segments(table))), f"{self.root}/{table.name}"
+            for load in Folder(self.spark, path).names():
+                names = Folder(self.spark, f"{path}/{load}").names()
+                own = {f"{path}/{load}/{name}" for name in names if name.startswith("partition=")}
+                folders += sorted(own - live) if own & live else [f"{path}/{load}"]
+        return folders
+
+    def _latest(self) -> _Manifest:
+        stored = self._manifests.latest()
+        return _Manifest.parse(stored) if stored else self._blank
+
+    def _publish(self, before: _Manifest, tables: Mapping[str, list[_Segment]], **changes: object) -> None:
+        filled = {name: [each for each in segments if each.partitions] for name, segments in tables.items()}
+        self._manifests.record(asdict(replace(before, tables=before.tables | filled, **changes)))
+
+    def _segments(self, table: Table) -> list[_Segment]:
+        return self._latest().tables.get(table.name, [])
+
+    def _folders(self, table: Table, segments: Sequence[_Segment]) -> list[str]:
+        path = f"{self.root}/{table.name}"
+        return [f"{path}/{each.folder}/partition={number}" for each in segments for number in each.partitions]
+
+    def _scan(self, table: Table, segments: Sequence[_Segment]) -> DataFrame:
+        schema, folders = f"{table.columns}, {_LOAD_NUMBER} int", self._folders(table, segments)
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
-    def _loads(self) -> list[_Load]:
-        return sorted(_Load.from_name(name) for name in self._markers.names())
+    def _load(self, label: str, rows: Mapping[Table, DataFrame], level: int | None) -> None:
+        before = self._latest()
 
-    def _live_loads(self) -> list[_Load]:
-        loads = self._loads()
-        start = max((load.number for load in loads if load.label == _SNAPSHOT), default=0)
-        return [load for load in loads if load.number >= start]
+        def write(table: Table) -> list[_Segment]:
+            numbered = rows[table].to(StructType.fromDDL(table.columns))
+            numbered = numbered.withColumn(_LOAD_NUMBER, F.lit(self._manifests.number + 1))
+            return [*before.tables.get(table.name, []), self._write(before, table, numbered, level)]
 
-    def _next_number(self) -> int:
-        return max((load.number for load in self._loads()), default=0) + 1
-
-    def _write(self, label: str, rows: Mapping[Table, DataFrame]) -> None:
-        load = _Load(self._next_number(), uuid.uuid4().hex, label)
-        writes = (
-            partial(_numbered(its_rows, table, load.number).write.parquet, f"{self.root}/{table.name}/{load.name}")
-            for table, its_rows in rows.items()
+        written = run_together(self.spark, *(partial(write, table) for table in rows))
+        self._publish(
+            before,
+            {table.name: segments for table, segments in zip(rows, written)},
+            started=before.started or label == START,
+            labels=[*before.labels, label][-_RECENT_LABELS:],
         )
-        run_together(self.spark, *writes)
-        self._markers.mark(load.name)
-
-
-def _numbered(rows: DataFrame, table: Table, load_number: int) -> DataFrame:
-    return rows.to(StructType.fromDDL(table.columns)).withColumn(_LOAD_NUMBER, F.lit(load_number))
-
 
-def _is_settled(table: Table, loads: Sequence[_Load]) -> bool:
-    """Whether all rows of these loads are current, so that none need be compared."""
-    is_ranked = table.order and any(load.label not in (START, _SNAPSHOT) for load in loads)
-    return not table.keys or (len(loads) <= 1 and not is_ranked)
+    def _compact(self, table: Table, level: int) -> bool:
+        """Merge the segments of one level in the partitions that have too many, and tell if any had."""
+        before = self._latest()
+        segments = before.tables.get(table.name, [])
+        tier = [each for each in segments if each.level == level]
+        counts = Counter(number for each in tier for number in each.partitions)
+        crowded = {number for number, count in counts.items() if count > self._compact_after}
+        if crowded:
+            merged = self._write(before, table, _current(table, self._scan(table, _keeping(tier, crowded))), level + 1)
+            others = [each for each in segments if each.level != level]
+            self._publish(before, {table.name: [*others, merged, *_keeping(tier, counts.keys() - crowded)]})
+        return bool(crowded)
+
+    def _write(self, before: _Manifest, table: Table, rows: DataFrame, level: int | None) -> _Segment:
+        """Rows are sorted by key within their partition. Adaptive execution splits a large one among tasks."""
+        folder = f"{self._manifests.number + 1:08d}-{uuid.uuid4().hex}"
+        path, rows = f"{self.root}/{table.name}/{folder}", rows.withColumn("partition", _partition(table, before))
+        if table.partition:
+            rows = rows.hint("rebalance", "partition").sortWithinPartitions("partition", *table.keys)
+        rows.write.partitionBy("partition").parquet(path)
+        names = (name for name in Folder(self.spark, path).names() if name.startswith("partition="))
+        return _Segment(folder, [int(name.removeprefix("partition=")) for name in names], level)
+
+
+def _partition(table: Table, manifest: _Manifest) -> Column:
+    return F.expr((table.partition or "0").format(buckets=manifest.buckets))
+
+
+def _keeping(segments: Sequence[_Segment], partitions: Collection[int]) -> list[_Segment]:
+    narrowed = (replace(each, partitions=[own for own in each.partitions if own in partitions]) for each in segments)
+    return [each for each in narrowed if each.partitions]
+
+
+def _is_settled(table: Table, segments: Sequence[_Segment]) -> bool:
+    """Whether all rows of these segments are current, so that none need be compared."""
+    is_ranked = table.order and any(each.level == 0 for each in segments)
+    return not table.keys or (len(segments) <= 1 and not is_ranked)
 
 
 def _current(table: Table, rows: DataFrame) -> DataFrame:

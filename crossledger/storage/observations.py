@@ -1,6 +1,6 @@
 """The stored indicator series, into which revisions are merged load by load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from crossledger.functions.cells import Cell
 from crossledger.operators.revisions import REVISED_TYPE, apply_revisions
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.schemas import SERIES_KEYS
-from crossledger.storage.loads import LoadStore, Table
+from crossledger.storage.loads import LoadStore, Table, by_hash
+from crossledger.storage.workspace import materialize
 
 _REVISED = f"revised {REVISED_TYPE}"
 _FILLED = "filled array<struct<year: int, value: double, origin: string>>"
@@ -19,24 +20,37 @@ class ObservationStore:
     """A table with a row per series: a column for each year of ``axis`` and the deciding revisions.
 
     The gap-filled values at ``filled_years`` are kept with them. A load rewrites, and fills again,
-    only the series that it touches.
+    only the series that it touches. ``derived`` tables change in the same loads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, axis: Sequence[int], filled_years: Sequence[int] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        axis: Sequence[int],
+        filled_years: Sequence[int] = (),
+        derived: Sequence[Table] = (),
+    ):
         self._years = ", ".join(f"yr{year:04d} double" for year in axis)
         self._filled_years = filled_years
         self._whole = _with_columns(self._years, _REVISED, _FILLED)
-        self.loads = LoadStore(spark, root, [self._whole])
+        self.loads = LoadStore(spark, root, [self._whole, *derived])
 
-    def start_from(self, panel: SeriesTable) -> None:
-        """Store the panel's series, unless an earlier run did."""
-        self.loads.start_from({self._whole: self._to_rows(panel.distinct())})
+    def start_from(self, panel: SeriesTable, derived: Mapping[Table, DataFrame] | None = None) -> None:
+        """Store the panel's series and the first rows of the derived tables, unless an earlier run did."""
+        self.loads.start_from({self._whole: self._to_rows(panel.distinct()), **(derived or {})})
 
-    def merge(self, revisions: DataFrame, label: str) -> None:
-        """Insert, update and delete the cells for which ``revisions`` hold a later release."""
+    def merge(
+        self, revisions: DataFrame, label: str, derive: Callable[[DataFrame], Mapping[Table, DataFrame]] | None = None
+    ) -> None:
+        """Insert, update and delete the cells for which ``revisions`` hold a later release.
+
+        ``derive`` gets the rewritten series and gives the rows that the derived tables gain.
+        """
         stored = self.loads.read_matching(_with_columns(self._years, _REVISED), revisions.select(*SERIES_KEYS))
         revised = apply_revisions(SeriesTable.from_wide(stored, SERIES_KEYS), revisions, touched_only=True)
-        self.loads.commit(label, {self._whole: self._to_rows(revised)})
+        rows = materialize(self._to_rows(revised)) if derive else self._to_rows(revised)
+        self.loads.commit(label, {self._whole: rows, **(derive(rows) if derive else {})})
 
     def series(self) -> SeriesTable:
         """The current series, each once, with the label ``revised``."""
@@ -58,4 +72,5 @@ class ObservationStore:
 
 def _with_columns(*columns: str) -> Table:
     """The stored table with only some of its columns, so that the others are neither read nor shuffled."""
-    return Table("series", ", ".join(["economy string, indicator string", *columns]), SERIES_KEYS)
+    declared = ", ".join(["economy string, indicator string", *columns])
+    return Table("series", declared, SERIES_KEYS, partition=by_hash("economy"))

@@ -34,12 +34,11 @@ class Output:
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of its earlier edition and return it as stored."""
-        self._write(name, rows, partition_by, "static")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        return self._write(name, rows, partition_by, "static")
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Write the partitions that occur in ``rows`` and leave the table's others as they are."""
-        self._write(name, rows, partition_by, "dynamic")
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Write the partitions that occur in ``rows``, leave the table's others as they are, and return all."""
+        return self._write(name, rows, partition_by, "dynamic")
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Write a fitted model to ``models/<name>``."""
@@ -56,7 +55,8 @@ class Output:
             log.warning("set aside %d rows in %s", count, self.path(f"quarantine/{name}"))
         return stored
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> None:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrame:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*partition_by).parquet(self.path(name))
         log.info("wrote %s", self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)

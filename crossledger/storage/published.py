@@ -1,10 +1,10 @@
 """The published accounts: a table partitioned by version, year and measure, and its text sheets."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from crossledger.catalog import MEASURES, SIDES
 from crossledger.concurrency import run_together
 from crossledger.operators.reshape import no_rows
 from crossledger.sources.schemas import ddl
-from crossledger.storage.folders import Folder
+from crossledger.storage.journal import Journal
 
 # A version of the classification and a year: the unit in which accounts are published.
 Pair = tuple[str, int]
@@ -41,12 +41,28 @@ def in_pairs(pairs: Iterable[Pair]) -> Column:
     return condition
 
 
-class PublishedAccounts:
-    """The accounts stored at ``path``. ``figures`` gives the names and types of the value columns.
+class Status:
+    """Which pairs under a folder are complete, so that a run which stopped halfway is never taken for finished."""
 
-    Numbered, empty marker files record when a pair becomes complete and when it is reopened to be
-    replaced, so that a run which stopped halfway is never taken for a finished one.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self._journal = Journal(spark, f"{path}/_status")
+
+    def complete_pairs(self) -> set[Pair]:
+        """The pairs whose latest publication ran to its end."""
+        return set(map(tuple, self._journal.latest() or []))
+
+    @contextmanager
+    def replacing(self, pairs: Iterable[Pair]) -> Iterator[None]:
+        """Count the pairs as incomplete until the block has ended without an error."""
+        pairs, complete = set(pairs), self.complete_pairs()
+        if pairs & complete:
+            self._journal.record(sorted(complete - pairs))
+        yield
+        self._journal.record(sorted(complete | pairs))
+
+
+class PublishedAccounts:
+    """The accounts stored at ``path``. ``figures`` gives the names and types of the value columns."""
 
     def __init__(
         self, spark: SparkSession, path: str, figures: Mapping[str, str] | None = None, file_format: str = "parquet"
@@ -57,21 +73,18 @@ class PublishedAccounts:
         self._path = path
         self._columns = ACCOUNT_KEYS | dict(figures or {"value": "double"})
         self._format = file_format
-        self._markers = Folder(spark, f"{path}/_status")
+        self._status = Status(spark, path)
 
     def publish(self, accounts: DataFrame, pairs: Iterable[Pair]) -> None:
         """Replace the stored rows of ``pairs``, then record them as complete. Others stay untouched."""
         pairs = set(pairs)
         rows = accounts.where(in_pairs(pairs)).select(*self._columns)
-        self._mark(pairs & self.complete_pairs(), "reopened")
-        _partition_writer(rows, "measure").save(self._path, self._format, **_FORMAT_OPTIONS[self._format])
-        self._mark(pairs, "complete")
+        with self._status.replacing(pairs):
+            _partition_writer(rows, "measure").save(self._path, self._format, **_FORMAT_OPTIONS[self._format])
 
     def complete_pairs(self) -> set[Pair]:
         """The pairs whose latest publication ran to its end."""
-        marks = (name.split("_", 3) for name in self._markers.names())
-        latest = {(unquote(version), int(year)): status for _, status, year, version in marks}
-        return {pair for pair, status in latest.items() if status == "complete"}
+        return self._status.complete_pairs()
 
     def read(self, pairs: Iterable[Pair] | None = None) -> DataFrame:
         """The stored rows of some pairs, or of all complete ones."""
@@ -81,18 +94,14 @@ class PublishedAccounts:
         rows = self._spark.read.load(self._path, self._format, ddl(self._columns), **_FORMAT_OPTIONS[self._format])
         return _with_empty_text(rows).where(in_pairs(pairs)).select(*self._columns)
 
-    def _mark(self, pairs: Iterable[Pair], status: str) -> None:
-        number = len(self._markers.names())
-        for version, year in pairs:
-            self._markers.mark(f"{number:08d}_{status}_{year}_{quote(version, safe='')}")
-
 
-def write_sheets(accounts: DataFrame, path: str) -> None:
+def write_sheets(accounts: DataFrame, path: str, pairs: Iterable[Pair]) -> None:
     """Write a folder per version and year, holding a comma-separated sheet per measure.
 
     A sheet has the header ``Regions,Paid`` or ``Regions,Rec`` and its regions in list order.
-    Earlier sheets of the same pairs are replaced; other pairs are left alone. ``accounts`` are read
-    once for each side, so they should be materialized.
+    Earlier sheets of the same pairs are replaced; other pairs are left alone. The folder's ``Status``
+    tells whose six sheets belong together. ``accounts`` are read once for each side, so they should
+    be materialized.
     """
 
     def write_side(side: str) -> None:
@@ -102,11 +111,15 @@ def write_sheets(accounts: DataFrame, path: str) -> None:
         )
         _partition_writer(sheets, "sheet", "ordinal").save(path, "csv", **_CSV_OPTIONS)
 
-    run_together(accounts.sparkSession, *(partial(write_side, side) for side in SIDES))
+    with Status(accounts.sparkSession, path).replacing(pairs):
+        run_together(accounts.sparkSession, *(partial(write_side, side) for side in SIDES))
 
 
 def read_sheets(spark: SparkSession, path: str, pairs: Iterable[Pair]) -> DataFrame:
     """The data lines of the pairs' sheets: version, year, sheet, position, region and value."""
+    pairs = set(pairs)
+    if unfinished := sorted(pairs - Status(spark, path).complete_pairs()):
+        raise ValueError(f"the sheets of {unfinished} were not written to the end; export them again")
     schema = "region string, value double, version string, year int, sheet string"
     lines = _with_empty_text(spark.read.load(path, "csv", schema, **_CSV_OPTIONS)).where(in_pairs(pairs))
     # A sheet is one file that is never split, so ids rise in the order of its lines.

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from crossledger.operators.skew import BROADCAST_SETTING
 from crossledger.session import build_session
+from crossledger.storage.loads import BUCKETS_SETTING
 from tests import worked_example
 from tests.awkward import awkward_tables
 from tests.support import sample_data
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            BUCKETS_SETTING: "3",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -1,12 +1,19 @@
 """Tables that grow by loads, and the folder for intermediate results."""
 
+import math
+import shutil
+from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from crossledger.storage.loads import LoadStore, Table
+from crossledger.operators.exact_sums import net_change, own_value
+from crossledger.storage.folders import Folder
+from crossledger.storage.journal import Journal
+from crossledger.storage.loads import BUCKETS_SETTING, LoadStore, Table, by_hash
 from crossledger.storage.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests.support import physical_plan, rows_of, stored_files, table_of
+from tests.support import physical_plan, rows_of, stored_files, stored_rows, table_of
 
 RANKED = Table("ranked", "key string, release int, value string", keys=("key",), order=("release",))
 LATEST = Table("latest", "key string, release int, value string", keys=("key",))
@@ -56,6 +63,61 @@ def test_a_few_changes_are_patched_in_without_shuffling_the_table(spark, output)
     assert rows_of(current) == [("k00", 6, "newer"), ("k01", 5, "start"), *untouched, ("new", 1, "new")]
 
 
+def test_a_small_load_reads_only_its_own_partitions(spark, output):
+    table, session = Table("hashed", LOG.columns, keys=("key",), partition=by_hash("key")), spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "20")
+    LoadStore(session, output, [table]).start_from({table: session.range(2000).selectExpr("string(id) AS key")})
+
+    # The store keeps its own number of buckets, whatever a later session would choose.
+    matching = LoadStore(spark, output, [table]).read_matching(table, table_of(spark, "key string", [("7",)]))
+    assert rows_of(matching, "key") == [("7",)]
+    assert (len(matching.inputFiles()), len(stored_files(output))) == (1, 20)
+
+
+def test_fifty_loads_rewrite_few_rows_and_are_read_without_a_listing(spark, output, monkeypatch):
+    store = LoadStore(spark, output, [LOG, LATEST], compact_after=3)
+    for number in range(50):
+        rows = table_of(spark, LOG.columns, [(f"k{number}", 1, "own"), ("shared", 1, str(number))]).coalesce(1)
+        store.commit("more", {LOG: rows, LATEST: rows})
+    assert stored_rows(f"{output}/log") == 100
+    assert stored_rows(f"{output}/latest") < 100 * math.log(50, 4)
+
+    for folder in store.superseded():
+        shutil.rmtree(folder)
+    assert stored_rows(f"{output}/latest") == 55
+    monkeypatch.delattr(Folder, "names")
+    reopened = LoadStore(spark, output, [LOG, LATEST])
+    assert (reopened.read(LOG).count(), reopened.read(LATEST).count()) == (100, 51)
+    assert rows_of(reopened.read(LATEST).where("key = 'shared'"), "value") == [("49",)]
+
+
+def test_only_crowded_partitions_are_merged(spark, output):
+    table = Table("split", LOG.columns, keys=("key",), partition="length(key)")
+    store = LoadStore(spark, output, [table], compact_after=1)
+    for rows in ([("a", 1, "old"), ("bb", 1, "quiet")], [("a", 1, "new")]):
+        store.commit("more", {table: table_of(spark, LOG.columns, rows)})
+    assert rows_of(store.read(table), "value") == [("new",), ("quiet",)]
+    assert [path.parent.name for path in stored_files(output)].count("partition=2") == 1
+
+
+def test_a_second_writer_cannot_replace_a_state(spark, output):
+    one, other = Journal(spark, output), Journal(spark, output)
+    one.record("first")
+    with pytest.raises(FileExistsError):
+        other.record("second")
+    assert other.latest() == "first"
+
+
+def test_terms_leave_an_exact_sum_without_a_trace(spark):
+    chance = Random(1)
+    kept = [0.0, 5e-324, 0.1, -123.4, 2.0**27, math.nextafter(2.0**54, 0), 1.7e308]
+    passing = [(at % len(kept), chance.uniform(-1, 1) * 10.0 ** chance.randint(-20, 30)) for at in range(700)]
+    added = table_of(spark, "key int, value double", [*enumerate(kept), *passing])
+    removed = table_of(spark, "key int, value double", passing)
+    sums = net_change(["key"], added, removed).groupBy("key").agg(F.sum(own_value()))
+    assert dict(sums.collect()) == dict(enumerate(kept))
+
+
 def test_starting_rows_are_stored_only_once(spark, output):
     for value in ("first", "second"):
         LoadStore(spark, output, TABLES).start_from({LOG: table_of(spark, "value string", [(value,)])})
