@@ -40,7 +40,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             reading = _reading(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            if parameter.default is parameter.empty:
+                command.add_argument(flag, required=True, **reading)
+            else:
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
         command.add_argument("--result", help="write the returned table to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if there is no --result")
         command.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
@@ -70,4 +73,5 @@ def _reading(annotation: Any) -> dict[str, Any]:
         return _reading(next(each for each in get_args(annotation) if each is not NoneType))
     if get_origin(annotation) is Sequence:
         return {"nargs": "+", **_reading(get_args(annotation)[0])}
-    return {"type": {date: date.fromisoformat, Pair: version_year}.get(annotation, annotation)}
+    readers = {date: date.fromisoformat, Pair: version_year}
+    return {"type": readers.get(annotation) or getattr(annotation, "parse", annotation)}

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.functions.numbers import or_zero, total
-from crossledger.operators.skew import Lookup, with_group_statistics
+from crossledger.operators.exact_sums import DIGITS, add_up, parts_of, value_of
+from crossledger.operators.skew import Lookup
+from crossledger.storage.workspace import materialize
 
 
 def is_donor(values: Sequence[str]) -> Column:
@@ -42,13 +44,17 @@ class RatioFill:
     @property
     def filled(self) -> DataFrame:
         """The rows with their gaps filled. ``<value>_imputed`` tells where an estimate was made."""
+        return self.fill(self._rows)
+
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """As ``filled``, for the same rows with other columns beside them."""
         columns = {}
         for value, weight in self._weights.items():
             estimate = weight * F.col(f"{value}_ratio")
             columns[value] = F.coalesce(value, estimate)
             columns[f"{value}_imputed"] = F.isnull(value) & estimate.isNotNull()
-        kept = [name for name in self._rows.columns if name not in columns]
-        return self._groups.join(self._rows).select(*kept, *(column.alias(name) for name, column in columns.items()))
+        kept = [name for name in rows.columns if name not in columns]
+        return self._groups.join(rows).select(*kept, *(column.alias(name) for name, column in columns.items()))
 
     @property
     def group_totals(self) -> DataFrame:
@@ -64,12 +70,27 @@ def impute_by_ratio(rows: DataFrame, values: Sequence[str], weight: str, peers:
 def leave_one_out(donors: DataFrame, values: Sequence[str], weight: str, peers: Sequence[str]) -> DataFrame:
     """Add ``<value>_estimate``: what each donor would be given if only the group's others were donors.
 
-    It is null for a lone donor, and where the others' weights add up to zero.
+    It is null for a lone donor, and where the others' weights add up to zero. The group's sums are exact,
+    so that what is left without a donor is right however much that donor outweighs the others.
     """
     names = [weight, *values]
-    sums = with_group_statistics(donors, peers, *(F.sum(name).alias(f"{name}_sum") for name in names))
-    others = {name: F.col(f"{name}_sum") - F.col(name) for name in names}
-    estimates = (
-        (F.col(weight) * F.try_divide(others[value], others[weight])).alias(f"{value}_estimate") for value in values
-    )
-    return sums.select(*donors.columns, *estimates)
+    terms = donors.unpivot(list(peers), names, "name", "value").select(*peers, "name", *parts_of("value"))
+    parts = F.sort_array(F.collect_list(F.struct("name", "magnitude", *DIGITS)), asc=False)
+    groups = materialize(add_up([terms], [*peers, "name"]).groupBy(*peers).agg(parts.alias("parts")))
+    longest = groups.agg(or_zero(F.max(F.size("parts")))).first()[0]
+
+    def of_others(name: str) -> Column:
+        def without(own: Column) -> Column:
+            def add(so_far: Column, part: Column) -> Column:
+                is_own = (part["magnitude"] == own["magnitude"]).cast("long")
+                return so_far + value_of(part["magnitude"], *(part[digit] - own[digit] * is_own for digit in DIGITS))
+
+            return F.aggregate(F.filter("parts", lambda part: part["name"] == name), F.lit(0.0), add)
+
+        # The lambda gives the donor's parts a name, so that they are computed once.
+        return F.transform(F.array(F.struct(*parts_of(name))), without)[0]
+
+    members = Lookup(groups, peers, len(peers) + (2 + len(DIGITS)) * longest).join(donors)
+    others = members.withColumns({f"other_{name}": of_others(name) for name in names})
+    estimates = (F.col(weight) * F.try_divide(f"other_{value}", f"other_{weight}") for value in values)
+    return others.select(*donors.columns, *(each.alias(f"{value}_estimate") for each, value in zip(estimates, values)))

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.catalog import FLOWS, SIDES, WEIGHTS
+from crossledger.functions.numbers import floor_at_zero
 from crossledger.operators.balancing import Imbalance, floor_amounts
-from crossledger.operators.imputation import RatioFill, impute_by_ratio
+from crossledger.operators.imputation import RatioFill
+from crossledger.operators.interpolation import filled_at
 from crossledger.operators.mappings import sole_label
 from crossledger.operators.regions import Classification, by_region
 from crossledger.operators.reshape import by_side, for_each, stack
@@ -27,15 +29,15 @@ from crossledger.storage.workspace import materialize
 SIDE_PEERS = ("flow", "side", "year", "fill_group")
 
 
-class WeightBuild:
-    """Population and GDP of every economy in ``years``, with missing GDP estimated from peers.
+class LineUp:
+    """Each economy's series at ``years``, side by side with its peer group.
 
-    Three options add to what travels with an economy, and so spare later joins and scans:
+    Three options say what travels with an economy, and so spare later joins and scans:
 
     ``regions``
         Each row has its economy's ``regions`` under this classification.
     ``columns``
-        Further indicators of the panel, filled in time, by column name.
+        Indicators of the panel, filled in time, by column name.
     ``editions``
         The labels, with their values, by which the panel holds several editions of each series.
         Each edition is built on its own, in the same Spark jobs.
@@ -60,18 +62,41 @@ class WeightBuild:
     @cached_property
     def sources(self) -> DataFrame:
         """What the sources hold for each economy and year, and its ``fill_group`` if it has one."""
-        keys, arrays = ["economy", *self.editions], self._arrays()
+        return one_row_per_year(self._economies, list(self._arrays()), self.years)
+
+    @cached_property
+    def _economies(self) -> DataFrame:
+        keys, gathered = ["economy", *self.editions], self._gathered()
         rows = stack(map(self._in_every_edition, [*self._series(), self.inputs.fill_map.dropna()]))
-        economies = rows.groupBy(*keys).agg(sole_label("fill_group"), *(arrays[name].alias(name) for name in arrays))
+        economies = rows.groupBy(*keys).agg(*(column.alias(name) for name, column in gathered.items()))
         if self.regions:
             economies = economies.join(self._in_every_edition(self.regions.placements), keys, "left")
-        return one_row_per_year(materialize(economies), list(arrays), self.years)
+        return materialize(economies)
+
+    def _series(self) -> list[DataFrame]:
+        return [figures.panel_series(self.inputs.panel, self._columns, self.years)]
+
+    def _arrays(self) -> dict[str, Column]:
+        return {slot: in_slot(slot) for slot in self._columns}
+
+    def _gathered(self) -> dict[str, Column]:
+        return {"fill_group": sole_label("fill_group"), **self._arrays()}
+
+    def _in_every_edition(self, rows: DataFrame) -> DataFrame:
+        return for_each(rows, **{label: each for label, each in self.editions.items() if label not in rows.columns})
+
+
+class WeightBuild(LineUp):
+    """Population and GDP of every economy in ``years``, with missing GDP estimated from peers."""
 
     @cached_property
     def weights(self) -> DataFrame:
         """The economies with a population and a group. ``gdp_imputed`` marks estimated GDP."""
-        kept = figures.overridden(self.sources).dropna(subset=["population", "fill_group"])
-        return impute_by_ratio(kept, ["gdp"], "population", ["fill_group", "year", *self.editions])
+        return self._gdp_fill.filled
+
+    @cached_property
+    def _gdp_fill(self) -> RatioFill:
+        return RatioFill(_taking_part(self.sources), {("gdp",): "population"}, ["fill_group", "year", *self.editions])
 
     def _series(self) -> list[DataFrame]:
         return [
@@ -82,8 +107,29 @@ class WeightBuild:
     def _arrays(self) -> dict[str, Column]:
         return {slot: in_slot(slot) for slot in (*WEIGHTS, *ENTERED_SLOTS, *self._columns)}
 
-    def _in_every_edition(self, rows: DataFrame) -> DataFrame:
-        return for_each(rows, **{label: each for label, each in self.editions.items() if label not in rows.columns})
+
+class IndicatorBuild(WeightBuild):
+    """The weights, built once, beside which any few of many ``indicators`` can then be set.
+
+    An economy's indicators travel in one map, so the plan doesn't grow with their number.
+    """
+
+    def __init__(self, inputs: Inputs, years: Iterable[int], indicators: Sequence[str]):
+        super().__init__(inputs, years)
+        self._indicators = indicators
+
+    def weights_with(self, columns: Mapping[str, str]) -> DataFrame:
+        """``weights`` with some of the indicators, filled in time, by column name."""
+        economies = self._economies.withColumns({name: F.col("series")[code] for name, code in columns.items()})
+        sources = one_row_per_year(economies.drop("series"), [*self._arrays(), *columns], self.years)
+        return self._gdp_fill.fill(_taking_part(sources))
+
+    def _series(self) -> list[DataFrame]:
+        return [*super()._series(), filled_at(self.inputs.panel.only(*self._indicators), self.years).rows]
+
+    def _gathered(self) -> dict[str, Column]:
+        series = F.expr("map_from_entries(collect_set(struct(indicator, cells)) FILTER (WHERE indicator IS NOT NULL))")
+        return super()._gathered() | {"series": series}
 
 
 class FlowBuild(WeightBuild):
@@ -93,7 +139,8 @@ class FlowBuild(WeightBuild):
     per flow, economy and year, with ``fill_group``, ``population``, ``gdp``, ``paid`` and ``rec``.
     A year for which either source has no column is refused at once.
 
-    With a ``note``, the rows also have ``paid_note`` and ``rec_note``, read from the source cells.
+    With a ``note``, the rows also have ``paid_note``, ``rec_note`` and ``gdp_note``, read from the source
+    cells, and ``gdp_imputed``. A GDP that was entered by hand has no note.
     """
 
     def __init__(
@@ -107,6 +154,12 @@ class FlowBuild(WeightBuild):
         super().__init__(inputs, inputs.bop.positions(years), regions, **options)
         self._notes = {"note": note} if note else {}
 
+    def with_sources(self, sources: DataFrame) -> "FlowBuild":
+        """The same build from other rows of ``sources``, which are read several times."""
+        build = FlowBuild(self.inputs, self.years, self.regions, editions=self.editions)
+        build.sources = sources
+        return build
+
     @property
     def peers(self) -> list[str]:
         """The columns that tell apart the groups which share a ratio."""
@@ -117,7 +170,9 @@ class FlowBuild(WeightBuild):
         """The own amounts of each economy with a GDP and a group, also if it reported nothing."""
         fields = [*SIDES, *(f"{side}_{note}" for side in SIDES for note in self._notes)]
         flows = figures.one_row_per_flow(self.weights.where(F.col("gdp").isNotNull()), fields)
-        return flows.drop("gdp_imputed", *ENTERED_SLOTS, *self._columns)
+        if self._notes:
+            flows = flows.withColumn("gdp_note", F.when(F.isnull("entered_gdp"), F.col("gdp_note")))
+        return flows.drop(*([] if self._notes else ["gdp_imputed"]), *ENTERED_SLOTS, *self._columns)
 
     @cached_property
     def own_ratios(self) -> DataFrame:
@@ -140,6 +195,23 @@ class FlowBuild(WeightBuild):
         """Both sides scaled to the mean of their world totals, and negative amounts then set to 0."""
         return floor_amounts(self.imbalance.balance(self.estimated))
 
+    @cached_property
+    def side_by_side(self) -> DataFrame:
+        """The reconciled amounts in one row per economy and year, with a column ``<flow>_<side>`` for each."""
+        slices, members = ["year", *self.editions], self.weights.dropna(subset="gdp")
+        pairs = {tuple(f"{flow}_{side}" for side in SIDES): "gdp" for flow in FLOWS}
+        fill = RatioFill(members, pairs, ["fill_group", *slices])
+        imbalance = Imbalance(figures.one_row_per_flow(fill.group_totals), flow=FLOWS, year=self.years, **self.editions)
+        factors = imbalance.report.groupBy(*slices).agg(
+            *(
+                F.max(F.when(F.col("flow") == flow, F.col(f"{side}_factor"))).alias(f"{flow}_{side}_factor")
+                for flow in FLOWS
+                for side in SIDES
+            )
+        )
+        scaled = {slot: floor_at_zero(F.col(slot) * F.col(f"{slot}_factor")) for slot in FLOW_SLOTS}
+        return fill.filled.join(F.broadcast(factors), slices).withColumns(scaled).select(*members.columns)
+
     @property
     def placed(self) -> DataFrame:
         """The reconciled amounts, once for each ``version`` that gives their economy a listed ``region``."""
@@ -158,5 +230,9 @@ class FlowBuild(WeightBuild):
         ]
 
     def _arrays(self) -> dict[str, Column]:
-        notes = {f"{slot}_{note}": in_slot(slot, note) for slot in FLOW_SLOTS for note in self._notes}
+        notes = {f"{slot}_{note}": in_slot(slot, note) for slot in ("gdp", *FLOW_SLOTS) for note in self._notes}
         return super()._arrays() | {slot: in_slot(slot) for slot in FLOW_SLOTS} | notes
+
+
+def _taking_part(sources: DataFrame) -> DataFrame:
+    return figures.overridden(sources).dropna(subset=["population", "fill_group"])

@@ -24,15 +24,16 @@ def aggregate_regions(
     years: Sequence[int] | None = None,
     versions: Sequence[str] | None = None,
     output_dir: str | None = None,
+    indicators: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every additive indicator summed into each version's ordered regions, in millions.
 
-    All years and versions are covered unless some are named. Series are filled in time first. A
+    All years, versions and indicators are covered unless some are named. Series are filled in time first. A
     region without members or data gets 0. The unusable entries of the region sheets are quarantined.
     """
     inputs = Inputs(spark, data_dir)
     regions = inputs.classification(*versions) if versions else inputs.regions
-    indicators = inputs.additive_indicators
+    indicators = sorted(set(indicators or inputs.additive_indicators))
     # An economy's series travel as one row and are added up whole; only the sums get a row per year.
     filled = filled_at(inputs.panel, years or inputs.panel.axis)
     members = regions.assign(filled.by_economy(*indicators))

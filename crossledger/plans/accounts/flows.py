@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import BENCHMARK_YEARS, FLOWS, SIDES
+from crossledger.catalog import BENCHMARK_YEARS, FLOWS, SIDES, WEIGHTS
 from crossledger.functions.numbers import total
-from crossledger.operators.balancing import Imbalance
-from crossledger.operators.imputation import is_donor
+from crossledger.operators.balancing import Imbalance, floor_amounts
+from crossledger.operators.imputation import RatioFill, is_donor
 from crossledger.operators.mappings import peer_groups
 from crossledger.operators.series import one_row_per_year
-from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.build import FlowBuild, WeightBuild
 from crossledger.plans.accounts.figures import FLOW_SLOTS, flow_series, one_row_per_flow
-from crossledger.plans.accounts.measures import column_name, measure_totals
+from crossledger.plans.accounts.measures import column_name, measures_in_row
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
@@ -44,12 +44,29 @@ def balance_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BEN
     return Imbalance(pairs, flow=FLOWS, year=years).balance(pairs).drop("scale")
 
 
-def reconcile_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
+def reconcile_flows(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = BENCHMARK_YEARS,
+    pair: Sequence[str] | None = None,
+    weight: str = "gdp",
+    peer_map: str | None = None,
+) -> DataFrame:
     """Payments and receipts after estimating gaps, balancing worldwide and setting negatives to 0.
 
-    ``scale`` is the world's payments over its receipts before balancing. It is only reported.
+    ``scale`` is the world's payments over its receipts before balancing. It is only reported. In place of the
+    four flows, ``pair`` may name a paid and a received indicator of the panel. They come back as the flow
+    ``chosen``, estimated from ``weight``: ``gdp`` or ``population``. ``peer_map`` is the path of other peer groups.
     """
-    return FlowBuild(Inputs(spark, data_dir), years).reconciled.select(*FLOW_KEYS, *SIDES, "scale")
+    inputs = Inputs(spark, data_dir, peer_map)
+    if pair is None and weight == "gdp":
+        return FlowBuild(inputs, years).reconciled.select(*FLOW_KEYS, *SIDES, "scale")
+    if len(pair or ()) != len(SIDES) or weight not in WEIGHTS:
+        raise ValueError(f"name a pair of a paid and a received indicator, and one of the weights {list(WEIGHTS)}")
+    build = WeightBuild(inputs, years, columns=dict(zip(SIDES, pair)))
+    fill = RatioFill(build.weights.dropna(subset=weight), {SIDES: weight}, ["fill_group", "year"])
+    reconciled = floor_amounts(Imbalance(fill.group_totals, year=build.years).balance(fill.filled))
+    return reconciled.withColumn("flow", F.lit("chosen")).select(*FLOW_KEYS, *SIDES, "scale")
 
 
 def balance_report(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMARK_YEARS) -> DataFrame:
@@ -82,10 +99,11 @@ def economy_accounts(
 
     A missing amount counts as 0, as it does in regional sums. ``complete`` says that none was missing.
     """
-    reconciled = FlowBuild(Inputs(spark, data_dir), years).reconciled
-    accounts = reconciled.groupBy("economy", "year").agg(
-        *(value.alias(column_name(measure)) for measure, value in measure_totals().items()),
-        F.every(is_donor(SIDES)).alias("complete"),
+    accounts = FlowBuild(Inputs(spark, data_dir), years).side_by_side.select(
+        "economy",
+        "year",
+        *(value.alias(column_name(measure)) for measure, value in measures_in_row().items()),
+        is_donor(FLOW_SLOTS).alias("complete"),
     )
     return Output(spark, output_dir).save("economy_accounts", accounts, ["year"])
 

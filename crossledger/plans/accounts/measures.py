@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossledger.catalog import ACCOUNTS, MEASURES
 from crossledger.functions.codes import recode
-from crossledger.functions.numbers import in_millions, total
+from crossledger.functions.numbers import in_millions, or_zero, total
 from crossledger.operators.regions import REGION, Classification
 from crossledger.plans.accounts.build import FlowBuild
 
@@ -35,6 +35,14 @@ def measure_totals() -> dict[str, Column]:
     }
 
 
+def measures_in_row() -> dict[str, Column]:
+    """Each measure, in millions, of a row that has all flows side by side. A missing amount counts as 0."""
+    return {
+        measure: sum(in_millions(or_zero(f"{flow}_{side}")) * sign for flow, sign in ACCOUNTS[account].items())
+        for measure, (account, side) in MEASURES.items()
+    }
+
+
 def as_terms(amounts: DataFrame) -> DataFrame:
     """Give each ``amount`` of a ``flow`` and ``side`` the ``measure`` that it adds to, and its sign there."""
     measures = {f"{flow} {side}": name for name, (account, side) in MEASURES.items() for flow in ACCOUNTS[account]}

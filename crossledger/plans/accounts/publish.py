@@ -15,6 +15,7 @@ from crossledger.plans.quarantine import malformed_series_codes, setting_aside,
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output, log_figures
 from crossledger.storage.published import Pair, PublishedAccounts, in_pairs, read_sheets, write_sheets
+from crossledger.storage.versions import AddedVersions
 from crossledger.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -28,17 +29,19 @@ def regional_accounts(
     year: int = LATEST_YEAR,
     version: str = LATEST_VERSION,
     output_dir: str | None = None,
+    peer_map: str | None = None,
 ) -> DataFrame:
     """Build and store one year's remittance, investment-income and aid accounts for one version.
 
     Returns the six measures of each listed region, in millions, as stored under ``accounts``. Only
     this version and year's earlier output is replaced. An unknown version is refused, and so is a
-    year for which either source has no column.
+    year for which either source has no column. ``peer_map`` is the path of other peer groups.
     """
     output = Output(spark, output_dir)
     published = PublishedAccounts(spark, output.path("accounts"))
     pairs = [(version, year)]
-    published.publish(build_accounts(Inputs(spark, data_dir), pairs, output), pairs)
+    inputs = AddedVersions(output).extend(Inputs(spark, data_dir, peer_map))
+    published.publish(build_accounts(inputs, pairs, output), pairs)
     return published.read(pairs)
 
 
@@ -54,7 +57,8 @@ def regional_accounts_batch(
     ``versions`` defaults to all that have a region list. Pairs that an earlier run completed in
     ``output_dir`` are neither rebuilt nor rewritten. The others share one pass over the sources.
     """
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    output = Output(spark, output_dir)
+    inputs = AddedVersions(output).extend(Inputs(spark, data_dir))
     published = PublishedAccounts(spark, output.path("accounts"))
     pairs = all_pairs(inputs.versions if versions is None else versions, years)
     pending = sorted(set(pairs) - published.complete_pairs())
@@ -72,7 +76,8 @@ def write_accounts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store one year's accounts under every version as CSV, JSON, ORC or Parquet, and read them back."""
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    output = Output(spark, output_dir)
+    inputs = AddedVersions(output).extend(Inputs(spark, data_dir))
     published = PublishedAccounts(spark, output.path(f"accounts_{file_format}"), file_format=file_format)
     pairs = all_pairs(inputs.versions, [year])
     if pairs:
@@ -88,7 +93,8 @@ def export_account_sheets(
     Returns the sheets as read back from ``sheets``, side by side, with a row per line position.
     """
     output = Output(spark, output_dir)
-    write_sheets(build_accounts(Inputs(spark, data_dir), pairs, output), output.path("sheets"))
+    inputs = AddedVersions(output).extend(Inputs(spark, data_dir))
+    write_sheets(build_accounts(inputs, pairs, output), output.path("sheets"), pairs)
     columns = (F.max(F.when(F.col("sheet") == each, F.col("value"))).alias(column_name(each)) for each in MEASURES)
     lines = read_sheets(spark, output.path("sheets"), pairs)
     return lines.groupBy("version", "year", "position", "region").agg(*columns)

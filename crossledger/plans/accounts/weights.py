@@ -3,16 +3,16 @@
 Each job covers all years of the panel unless it is given ``years``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossledger.catalog import GDP, WEIGHTS
 from crossledger.operators.imputation import RatioFill
 from crossledger.operators.reshape import no_rows, stack
-from crossledger.plans.accounts.build import WeightBuild
+from crossledger.plans.accounts.build import IndicatorBuild, WeightBuild
 from crossledger.plans.accounts.figures import weights_by_year
 from crossledger.plans.quarantine import setting_aside, unusable_map_entries
 from crossledger.sources.inputs import Inputs
@@ -43,14 +43,19 @@ def apply_overrides(spark: SparkSession, data_dir: str, years: Sequence[int] | N
 
 
 def fill_gdp(
-    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    output_dir: str | None = None,
+    peer_map: str | None = None,
 ) -> DataFrame:
     """Each economy's GDP weight, estimated from its population and its peers' GDP per head if missing.
 
     Economies without a population or without a single peer group are left out. The unusable
-    entries of the peer-group sheet are quarantined.
+    entries of the peer-group sheet are quarantined. ``peer_map`` is the path of another such sheet.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, peer_map)
+    inputs.check_schemas(["indicator_panel", "manual_overrides", "fill_map"])
     build = WeightBuild(inputs, years or inputs.panel.axis)
     weights = setting_aside(
         Output(spark, output_dir), lambda: build.weights, map_entries=unusable_map_entries(inputs.fill_map)
@@ -58,33 +63,43 @@ def fill_gdp(
     return weights.selectExpr("economy", "year", "fill_group", "population", "gdp", "gdp_imputed AS imputed")
 
 
-def ratio_impute(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
+def ratio_impute(
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    indicators: Sequence[str] | None = None,
+    weight: str | None = None,
+    peer_map: str | None = None,
+) -> DataFrame:
     """Every catalogued indicator, with missing values estimated from the peers' ratio to a weight.
 
-    The catalogue says whether an indicator follows population or GDP. Each economy with that
-    weight gets a row, whether or not it has the series.
+    The catalogue says whether an indicator follows ``population`` or ``gdp``, unless ``weight`` does. Each
+    economy with that weight gets a row, whether or not it has the series. ``indicators`` names others than the
+    catalogue's, and ``peer_map`` is the path of other peer groups.
     """
-    inputs = Inputs(spark, data_dir)
-    fillable = [entry for entry in inputs.catalog if entry.fill_by in WEIGHTS and entry.indicator != GDP]
-    if not fillable:
+    inputs = Inputs(spark, data_dir, peer_map)
+    usual = {code: fill_by for code, _, fill_by in inputs.catalog if fill_by in WEIGHTS and code != GDP}
+    weights = {code: weight or usual.get(code) for code in indicators or usual}
+    if unweighted := [code for code in weights if weights[code] not in WEIGHTS]:
+        raise ValueError(f"name one of the weights {list(WEIGHTS)} for {unweighted}")
+    if not weights:
         return no_rows(spark, "indicator string, economy string, year int, value double, imputed boolean")
-    passes = batched(fillable, INDICATORS_PER_PASS)
-    return stack(_impute_indicators(inputs, entries, years or inputs.panel.axis) for entries in passes)
+    build = IndicatorBuild(inputs, years or inputs.panel.axis, list(weights))
+    return stack(_impute_indicators(build, dict(some)) for some in batched(weights.items(), INDICATORS_PER_PASS))
 
 
-def _impute_indicators(inputs: Inputs, entries: Sequence[Row], years: Sequence[int]) -> DataFrame:
-    columns = {f"series_{number}": entry for number, entry in enumerate(entries)}
-    build = WeightBuild(inputs, years, columns={name: entry.indicator for name, entry in columns.items()})
-    weights = {(name,): entry.fill_by for name, entry in columns.items()}
+def _impute_indicators(build: IndicatorBuild, weights: Mapping[str, str]) -> DataFrame:
+    columns = {f"series_{number}": code for number, code in enumerate(weights)}
     figures = [
         F.struct(
-            F.lit(entry.indicator).alias("indicator"),
+            F.lit(code).alias("indicator"),
             F.col(name).alias("value"),
             F.col(f"{name}_imputed").alias("imputed"),
-            F.col(entry.fill_by).alias("weight"),
+            F.col(weights[code]).alias("weight"),
         )
-        for name, entry in columns.items()
+        for name, code in columns.items()
     ]
-    filled = RatioFill(build.weights, weights, ["fill_group", "year"]).filled
+    weighted = {(name,): weights[code] for name, code in columns.items()}
+    filled = RatioFill(build.weights_with(columns), weighted, ["fill_group", "year"]).filled
     cells = filled.select("economy", "year", F.inline(F.array(*figures))).dropna(subset="weight")
     return cells.select("indicator", "economy", "year", "value", "imputed")

@@ -10,7 +10,8 @@ from crossledger import plain_sql
 from crossledger.jobs import all_jobs
 from tests.support import assert_same_rows, stated_in_sql
 
-JOBS = all_jobs()
+# Adding a version needs sheets of its own, and has its own tests.
+JOBS = {name: job for name, job in all_jobs().items() if name != "add_version"}
 STATED = [name for name in JOBS if name in plain_sql.names()]
 DOCUMENTED = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
 
