@@ -4,8 +4,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crossledger.sources.inputs import Inputs
+from crossledger.sources.readers import InputTable
 from crossledger.sources.schemas import COLUMNS, ddl
 from crossledger.storage.folders import Folder
 from crossledger.storage.loads import LoadStore
@@ -13,34 +16,54 @@ from crossledger.storage.output import Output
 
 DEFAULT_BATCHES = 3
 
+# The session setting that limits the bytes of the files in one batch, however long the backlog.
+BATCH_BYTES_SETTING = "spark.crossledger.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 # A replayed batch has a file for each core, unless that would leave the files shorter than this.
 MIN_FILE_ROWS = 25_000
 
 # Spark would otherwise skip, without a word, files a week older than the newest that it has seen.
 ANY_AGE = "100000d"
 
+# What Spark is to read for a column that a file lacks, by type: values that no feed holds.
+_ABSENT = {
+    "string": "'(no such column)'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.234567890123E307D",
+    "timestamp": "TIMESTAMP '1601-02-03 04:05:06.000007Z'",
+}
+
 
 def open_feed(inputs: Inputs, table: str, output: Output, inbox: str | None, batches: int) -> DataFrame:
     """The files that arrive in ``inbox`` as a stream with the declared columns of ``table``.
 
     Without an inbox, the stream is that of the data folder's own table. The files present now are
-    worked off in about ``batches`` batches.
+    worked off in about ``batches`` batches, or in more if these would be too large. A file that lacks
+    a column, or has it with another type, stops the stream before its batch is stored.
     """
     if batches < 1:
         raise ValueError("a feed cannot be worked off in fewer than one batch")
-    spark, schema = inputs.spark, ddl(COLUMNS[table])
+    spark = inputs.spark
     inbox = inbox or _own_inbox(inputs, table, output, batches)
-    waiting = len(spark.read.load(inbox, "parquet", schema, recursiveFileLookup=True).inputFiles())
-    pace = {"maxFilesPerTrigger": math.ceil(waiting / batches)} if waiting else {}
-    return spark.readStream.load(inbox, "parquet", schema, recursiveFileLookup=True, maxFileAge=ANY_AGE, **pace)
+    if waiting := Folder(spark, inbox).size():
+        InputTable.at(spark, inbox, table, "parquet", recursiveFileLookup=True).check_schema()
+    # Files don't divide evenly, so a little slack spares a last batch for the remainder.
+    pace = min(int(1.1 * waiting / batches) + 1, int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))))
+
+    schema, faults = StructType.fromDDL(ddl(COLUMNS[table])), []
+    for name, kind in COLUMNS[table].items():
+        schema[name].metadata = dict.fromkeys(("EXISTS_DEFAULT", "CURRENT_DEFAULT"), _ABSENT[kind])
+        faults.append(F.when(F.col(name) == F.expr(_ABSENT[kind]), f"{table}: {name} is missing but should be {kind}"))
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_AGE, "maxBytesPerTrigger": pace}
+    fault = F.coalesce(*faults)
+    stream = spark.readStream.load(inbox, "parquet", schema, **options)
+    return stream.where(F.assert_true(fault.isNull(), fault).isNull())
 
 
 def drain(
-    stream: DataFrame,
-    store: LoadStore,
-    load: Callable[[DataFrame, str], None],
-    then: Callable[[], None] | None = None,
-    mode: str = "append",
+    stream: DataFrame, store: LoadStore, load: Callable[[DataFrame, str], None], then: Callable[[], None] | None = None
 ) -> None:
     """Hand every batch that is available now to ``load``, with the label to commit it under.
 
@@ -52,15 +75,12 @@ def drain(
 
     def load_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if store.has(label):
-            # Stateful steps save their state only when the whole batch is computed.
-            batch.write.save(format="noop", mode="append")
-        else:
+        if not store.has(label):
             load(batch, label)
         if then:
             then()
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_progress")
     query = writer.foreachBatch(load_once).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -69,14 +89,22 @@ def drain(
 
 
 def _own_inbox(inputs: Inputs, table: str, output: Output, batches: int) -> str:
-    """A table of several Parquet files is streamed where it lies. Any other is cut into such files once."""
-    stored, feed, replay = inputs.stored[table], inputs.table(table), output.path(f"replay/{table}")
-    files = Folder(inputs.spark, replay)
-    if not files.has("_ready"):
-        if stored.file_format == "parquet" and len(feed.inputFiles()) > 1:
-            return stored.path
+    """A folder of Parquet files is streamed where it lies, however many it has.
+
+    Spark cannot watch a lone file or read the other formats by name. Whenever such a table's files have changed,
+    the rows that it has gained are added to a folder of Parquet files, which is streamed in its place.
+    """
+    spark, stored, replay = inputs.spark, inputs.stored[table], output.path(f"replay/{table}")
+    files = Folder(spark, replay)
+    if stored.file_format == "parquet" and not Folder(spark, stored.path).is_file() and not files.has("_begun"):
+        return stored.path
+    feed, listing = stored.read(), spark.read.load(stored.path, "binaryFile", recursiveFileLookup=True)
+    edition = f"_edition{listing.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+    if not files.has(edition):
+        gained = feed.exceptAll(spark.read.schema(feed.schema).parquet(replay)) if files.has("_begun") else feed
+        files.mark("_begun")
         batch_rows = math.ceil(feed.count() / batches)
-        task_rows = max(batch_rows // inputs.spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
-        feed.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(replay, mode="overwrite")
-        files.mark("_ready")
+        task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS)
+        gained.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(replay, mode="append")
+        files.mark(edition)
     return replay

@@ -7,10 +7,12 @@ from crossledger.catalog import ACCOUNT_INDICATORS, BENCHMARK_YEARS, PANEL_FLOWS
 from crossledger.functions.codes import recode
 from crossledger.functions.instants import SECONDS_PER_DAY, utc_date
 from crossledger.functions.numbers import finite
-from crossledger.operators.skew import Lookup
+from crossledger.operators.imputation import is_donor
+from crossledger.operators.interpolation import interpolate
+from crossledger.operators.reshape import stack
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS
-from crossledger.storage.loads import LoadStore, Table
+from crossledger.storage.loads import LoadStore, Table, by_hash, by_month
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
@@ -19,9 +21,11 @@ PAIR_ARRIVALS = Table(
     "pairs",
     "flow string, economy string, year int, first_paid_at timestamp, first_rec_at timestamp, complete_at timestamp",
     keys=("economy", "flow", "year"),
+    partition=by_hash("economy"),
 )
 
-SEEN_REVISIONS = Table("seen", "revision_id bigint")
+# A repeat is an exact copy, so it need only be looked for among the releases of its own month.
+SEEN_REVISIONS = Table("seen", "revision_id bigint, release_day date", partition=by_month("release_day"))
 RELEASE_COUNTS = Table(
     "counts",
     "release_day date, indicator string, deliveries bigint, revisions bigint, withdrawals bigint, late bigint",
@@ -31,7 +35,13 @@ RELEASE_COUNTS = Table(
 ALERTS = Table(
     "alerts",
     "revision_id bigint, indicator string, economy string, year int, value double, baseline double,"
-    " baseline_origin string, reason string",
+    " baseline_origin string, reason string, release_day date",
+    partition=by_month("release_day"),
+)
+BASELINES = Table(
+    "baselines",
+    "economy string, indicator string, year int, baseline double, baseline_origin string",
+    partition=by_hash("economy"),
 )
 
 # A revision is late if it first arrives more than a day after its release.
@@ -47,23 +57,28 @@ def stream_pair_completion(
 ) -> DataFrame:
     """Track when each side of a flow first arrived, and when both had: only then can it inform peers.
 
-    The sides may arrive any time apart, so they meet in an aggregate with two instants of state per
-    flow, economy and year, not in a join of two streams.
+    The sides may arrive any time apart, so each batch's earliest arrivals are merged with the stored ones.
+    The executors keep no state.
     """
     output = Output(spark, output_dir)
     store = LoadStore(spark, output.path("pair_completion"), [PAIR_ARRIVALS])
     flows = {code: flow for flow, codes in PANEL_FLOWS.items() for code in codes}
     sides = {code: side for codes in PANEL_FLOWS.values() for code, side in zip(codes, SIDES)}
+    keys, instants = list(PAIR_ARRIVALS.keys), [f"first_{side}_at" for side in SIDES]
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.min(name).alias(name) for name in instants))
+
+    def merge(batch: DataFrame, label: str) -> None:
+        arrived = materialize(earliest(batch))
+        known = store.read_matching(PAIR_ARRIVALS, arrived.select(*keys)).join(arrived, keys, "left_semi")
+        complete_at = F.when(is_donor(instants), F.greatest(*instants))
+        store.commit(label, {PAIR_ARRIVALS: earliest(stack([known, arrived])).withColumn("complete_at", complete_at)})
 
     feed = open_feed(Inputs(spark, data_dir), "indicator_revisions", output, inbox, batches)
     figures = feed.where(F.col("indicator").isin(*flows) & finite("value").isNotNull())
-    first = {side: F.min(F.when(recode("indicator", sides) == side, F.col("received_at"))) for side in SIDES}
-    both = first["paid"].isNotNull() & first["rec"].isNotNull()
-    arrivals = figures.groupBy(recode("indicator", flows).alias("flow"), "economy", "year").agg(
-        *(instant.alias(f"first_{side}_at") for side, instant in first.items()),
-        F.when(both, F.greatest(*first.values())).alias("complete_at"),
-    )
-    drain(arrivals, store, lambda changed, label: store.commit(label, {PAIR_ARRIVALS: changed}), mode="update")
+    own_side = (F.when(recode("indicator", sides) == side, F.col("received_at")) for side in SIDES)
+    drain(figures.withColumns({"flow": recode("indicator", flows), **dict(zip(instants, own_side))}), store, merge)
     return store.read(PAIR_ARRIVALS)
 
 
@@ -84,7 +99,7 @@ def stream_release_counts(
     day = list(RELEASE_COUNTS.keys)
 
     def update(batch: DataFrame, label: str) -> None:
-        seen = _stored_ids(store, SEEN_REVISIONS, batch).withColumn("is_new", F.lit(False))
+        seen = _stored_ids(store, SEEN_REVISIONS, batch.select("*", "release.*")).withColumn("is_new", F.lit(False))
         arrived = batch.groupBy("revision_id").agg(F.count("*").alias("deliveries"), F.max("release").alias("release"))
         revisions = materialize(arrived.join(seen, "revision_id", "left").fillna(True, subset=["is_new"]))
         added = revisions.selectExpr(
@@ -97,7 +112,9 @@ def stream_release_counts(
         )
         sums = (F.sum(name).alias(name) for name in added.columns if name not in day)
         counts = added.unionByName(store.read(RELEASE_COUNTS)).groupBy(*day).agg(*sums)
-        store.commit(label, {SEEN_REVISIONS: revisions.where("is_new"), RELEASE_COUNTS: counts})
+        new = revisions.where("is_new").select("revision_id", "release.release_day")
+        touched = counts.join(added.select(*day).distinct(), day, "left_semi")
+        store.commit(label, {SEEN_REVISIONS: new, RELEASE_COUNTS: touched})
 
     release = F.struct(
         utc_date("released_at").alias("release_day"),
@@ -124,28 +141,28 @@ def stream_revision_alerts(
     exceeds ``tolerance`` times that value. Each revision is judged alone, superseded or not.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    store = LoadStore(spark, output.path("revision_alerts"), [ALERTS])
-    panel = inputs.panel.only(*ACCOUNT_INDICATORS)
+    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
+    store = LoadStore(spark, output.path("revision_alerts"), [BASELINES, ALERTS])
+    panel = inputs.distinct_panel.only(*ACCOUNT_INDICATORS)
     years = [year for year in BENCHMARK_YEARS if year in panel.axis]
-    filled = panel.at_years(years, lambda cell: cell.filled, origins=lambda cell: cell.origin).distinct()
-    baselines = Lookup(filled.rows, panel.keys, width=2 * len(years) + len(panel.keys))
+    filled = interpolate(panel, years).dropna(subset="value")
+    store.start_from({BASELINES: filled.withColumnsRenamed({"value": "baseline", "origin": "baseline_origin"})})
 
-    index, value, baseline = filled.position_of(F.col("year")) - 1, F.col("value"), F.col("baseline")
-    own_cell = {"baseline": F.get("cells", index), "baseline_origin": F.get("origins", index)}
+    value, baseline = F.col("value"), F.col("baseline")
     is_sharp = F.abs(value - baseline) > F.abs(baseline) * tolerance
     reason = F.when(value.isNull(), "withdrawn").when(is_sharp, "moved")
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
-        judged = baselines.join(batch, "inner").withColumns(own_cell).drop("cells", "origins")
-        alerts = materialize(judged.withColumn("reason", reason).dropna(subset=["baseline", "reason"]).distinct())
+        judged = batch.join(store.read_matching(BASELINES, batch.select(*CELL_KEYS)), list(CELL_KEYS))
+        alerts = materialize(judged.withColumn("reason", reason).dropna(subset="reason").distinct())
         store.commit(label, {ALERTS: alerts.join(_stored_ids(store, ALERTS, alerts), "revision_id", "left_anti")})
 
-    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
     watched = feed.where(F.col("indicator").isin(*ACCOUNT_INDICATORS) & F.col("year").isin(years))
-    drain(watched.select("revision_id", *CELL_KEYS, finite("value").alias("value")), store, raise_alerts)
-    return store.read(ALERTS)
+    release = finite("value").alias("value"), utc_date("released_at").alias("release_day")
+    drain(watched.select("revision_id", *CELL_KEYS, *release), store, raise_alerts)
+    return store.read(ALERTS).drop("release_day")
 
 
 def _stored_ids(store: LoadStore, table: Table, revisions: DataFrame) -> DataFrame:
     """Revision ids that a stored table has, among them all that it shares with ``revisions``."""
-    return store.read_matching(table, revisions.select("revision_id")).select("revision_id")
+    return store.read_matching(table, revisions.select("revision_id", "release_day")).select("revision_id")

@@ -1,4 +1,7 @@
-"""Keeping regional accounts and totals current while revisions arrive."""
+"""Keeping regional accounts and totals current while revisions arrive.
+
+The maps and other static tables are taken to be fixed: after they change, start again in a new ``output_dir``.
+"""
 
 from collections.abc import Sequence
 
@@ -8,42 +11,61 @@ from pyspark.sql import functions as F
 from crossledger.catalog import (
     ACCOUNT_INDICATORS,
     BENCHMARK_YEARS,
-    COMPENSATION_TITLE,
     FLOW_INDICATORS,
     INCOMING_YEAR,
     LATEST_VERSION,
+    WEIGHTS,
 )
 from crossledger.functions.numbers import finite, in_millions
-from crossledger.operators.interpolation import filled_at
-from crossledger.operators.reshape import latest_per_key
+from crossledger.operators.exact_sums import net_change, own_value
+from crossledger.operators.reshape import latest_per_key, stack
 from crossledger.operators.revisions import RELEASE_ORDER
-from crossledger.operators.series import SeriesTable
 from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.figures import ENTERED_SLOTS, FLOW_SLOTS, PANEL_FLOW_SLOTS, overridden
 from crossledger.plans.accounts.measures import accounts_of
 from crossledger.plans.accounts.publish import all_pairs
 from crossledger.sources.inputs import Inputs
 from crossledger.sources.schemas import CELL_KEYS
-from crossledger.storage.loads import LoadStore, Table
+from crossledger.storage.loads import START, LoadStore, Table, by_hash
 from crossledger.storage.observations import ObservationStore
 from crossledger.storage.output import Output
 from crossledger.storage.published import PublishedAccounts
+from crossledger.storage.running_sums import changed_sums, sums_table
 from crossledger.storage.workspace import materialize
 from crossledger.streaming.feeds import DEFAULT_BATCHES, drain, open_feed
 
+_FIGURES = (*WEIGHTS, *FLOW_SLOTS)
+
+# What the sources hold for each economy and year, as in ``FlowBuild.sources``.
+SOURCES = Table(
+    "sources",
+    "economy string, year int, fill_group string, regions array<struct<version: string, region: string>>, "
+    + ", ".join(f"{name} double" for name in (*_FIGURES, *ENTERED_SLOTS)),
+    keys=("economy", "year"),
+    partition=by_hash("economy"),
+)
+
+# A pool is the economies of one peer group and region whose figures have the same gaps and signs. Estimating,
+# balancing and flooring are all linear within it, so the build may treat its sums as a single economy.
+_POOL = {
+    "year": "int",
+    "fill_group": "string",
+    "regions": "array<struct<version: string, region: string>>",
+    "signs": "string",
+}
+POOLS = sums_table("pools", **_POOL, figure="string")
+
+MEMBERS = Table("members", "economy string, region string", partition=by_hash("economy"))
+
 # The latest release of each cell, with the region that it counts for.
 PLACED_CELLS = Table(
     "cells",
     "economy string, indicator string, year int, released_at timestamp, revision_id bigint, value double,"
     " region string",
     keys=CELL_KEYS,
-    order=RELEASE_ORDER,
-)
-
-TOTALS = Table(
-    "totals",
-    "region string, indicator string, year int, economies bigint, value double",
-    keys=("region", "indicator", "year"),
+    partition=by_hash("economy"),
 )
+TOTALS = sums_table("totals", region="string", indicator="string", year="int")
 
 
 def stream_regional_accounts(
@@ -58,26 +80,32 @@ def stream_regional_accounts(
 ) -> DataFrame:
     """Keep one version's published accounts current, starting from the panel.
 
-    Each batch is merged into the stored series that it touches, and only those are filled in time
-    again. The accounts are then published whole, since balancing lets a single revision move every region.
+    Each batch is merged into the stored series that it touches, and only those are filled in time again.
+    Their economies' old figures leave the sums by peer group, region and sign, and the new ones enter. The
+    accounts are then published whole from those sums, since balancing lets one revision move every region.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    inputs.check_schemas()
+    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
     regions, pairs = inputs.classification(version), all_pairs([version], years)
     published = PublishedAccounts(spark, output.path("accounts"))
     panel = inputs.panel.only(*ACCOUNT_INDICATORS).with_year(new_year)
-    years = tuple(panel.positions(years))
-    folder = output.path(f"account_observations/{version}-{'-'.join(map(str, years))}")
-    store = ObservationStore(spark, folder, panel.axis, filled_years=years)
-    # The feed doesn't touch the balance of payments, which is therefore filled in time only once.
-    static = inputs.replacing(bop=filled_at(inputs.bop.only(COMPENSATION_TITLE), years).materialized())
+    unrevised = FlowBuild(inputs.replacing(panel=panel), years, regions)
+    folder = output.path(f"account_observations/{version}-{'-'.join(map(str, unrevised.years))}")
+    store = ObservationStore(spark, folder, panel.axis, unrevised.years, derived=[SOURCES, POOLS])
+    if not store.loads.has(START):
+        sources = unrevised.sources.dropna(subset="fill_group")
+        store.start_from(panel, {SOURCES: sources, POOLS: net_change([*_POOL, "figure"], _pool_terms(sources))})
+
+    def follow(series: DataFrame) -> dict[Table, DataFrame]:
+        old, new = _sources_around(store.loads, series)
+        return {SOURCES: new, POOLS: changed_sums(store.loads, POOLS, _pool_terms(new), _pool_terms(old))}
 
     def publish() -> None:
-        filled = SeriesTable(store.filled().selectExpr(*panel.keys, "filled.value AS cells"), panel.keys, years)
-        published.publish(accounts_of(FlowBuild(static.replacing(panel=filled), years, regions)), pairs)
+        published.publish(accounts_of(unrevised.with_sources(_as_economies(store.loads.read(POOLS)))), pairs)
 
-    store.start_from(panel)
-    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
-    drain(feed.where(F.col("indicator").isin(*ACCOUNT_INDICATORS)), store.loads, store.merge, then=publish)
+    revisions = feed.where(F.col("indicator").isin(*ACCOUNT_INDICATORS))
+    drain(revisions, store.loads, lambda batch, label: store.merge(batch, label, follow), then=publish)
     if not published.complete_pairs().issuperset(pairs):
         publish()
     return published.read(pairs)
@@ -93,23 +121,50 @@ def stream_regional_totals(
 ) -> DataFrame:
     """Keep regional totals, in millions, of the latest release of every flow figure in the feed.
 
-    The totals that a batch touches are summed afresh from their stored cells. Adding and subtracting
-    differences would leave behind the rounding error of every huge figure that was later corrected.
-    The region map is taken to be fixed: after it changes, start again in a new ``output_dir``.
+    A batch reads only the cells that it revises, and moves their totals from the old figures to the new.
+    The sums are exact, so a huge figure that is later corrected leaves no rounding error behind.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    members = materialize(inputs.classification(version).members.drop("version"))
-    store = LoadStore(spark, output.path(f"regional_totals/{version}"), [PLACED_CELLS, TOTALS])
+    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
+    store = LoadStore(spark, output.path(f"regional_totals/{version}"), [MEMBERS, PLACED_CELLS, TOTALS])
+    store.start_from({MEMBERS: inputs.classification(version).members})
 
     def update(batch: DataFrame, label: str) -> None:
-        arrived = materialize(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER).join(members, "economy"))
-        cells = store.read_matching(PLACED_CELLS, arrived.select(*TOTALS.keys).distinct(), pending=arrived)
-        totals = cells.groupBy(*TOTALS.keys).agg(
-            F.count("value").alias("economies"), in_millions(F.sum("value")).alias("value")
-        )
-        store.commit(label, {PLACED_CELLS: arrived, TOTALS: totals})
+        arrived = materialize(latest_per_key(batch, CELL_KEYS, RELEASE_ORDER))
+        placed = arrived.join(store.read_matching(MEMBERS, arrived.select("economy")), "economy")
+        old = store.read_matching(PLACED_CELLS, arrived.select(*CELL_KEYS)).join(arrived, list(CELL_KEYS), "left_semi")
+        old = materialize(old)
+        new = materialize(latest_per_key(stack([old, placed]), CELL_KEYS, RELEASE_ORDER))
+        store.commit(label, {PLACED_CELLS: new, TOTALS: changed_sums(store, TOTALS, new, old)})
 
-    feed = open_feed(inputs, "indicator_revisions", output, inbox, batches)
     flows = feed.where(F.col("indicator").isin(*FLOW_INDICATORS))
     drain(flows.select(*CELL_KEYS, *RELEASE_ORDER, finite("value").alias("value")), store, update)
-    return store.read(TOTALS).where(F.col("economies") > 0)
+    totals = store.read(TOTALS).where("terms > 0").groupBy("region", "indicator", "year")
+    return totals.agg(F.sum("terms").alias("economies"), in_millions(F.sum(own_value())).alias("value"))
+
+
+def _sources_around(store: LoadStore, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources of the economies that some revised series belong to, before and after."""
+    slots = WEIGHTS | PANEL_FLOW_SLOTS
+    cells = series.select("economy", "indicator", F.inline("filled"))
+    # Inside a struct, a figure that has become missing can be told from one that wasn't revised.
+    revised = (F.max(F.when(F.col("indicator") == code, F.struct("value"))).alias(name) for name, code in slots.items())
+    news = cells.groupBy(*SOURCES.keys).agg(F.struct(*revised).alias("news"))
+    both = materialize(store.read_matching(SOURCES, series.select("economy")).join(news, list(SOURCES.keys)))
+    after = {name: F.expr(f"if(news.{name} IS NULL, {name}, news.{name}.value)") for name in slots}
+    return both.drop("news"), both.withColumns(after).drop("news")
+
+
+def _pool_terms(sources: DataFrame) -> DataFrame:
+    """Each ``figure`` and its ``value`` of the economies that take part, with their pool."""
+    signs = F.concat_ws(",", *(F.coalesce(F.signum(name).cast("int").cast("string"), F.lit("")) for name in _FIGURES))
+    members = overridden(sources).dropna(subset="population")
+    pooled = members.withColumns({"signs": signs, "regions": F.coalesce("regions", F.array())})
+    return pooled.unpivot(list(_POOL), list(_FIGURES), "figure", "value")
+
+
+def _as_economies(pools: DataFrame) -> DataFrame:
+    """A row of sources for each pool."""
+    sums = (F.sum(F.when(F.col("figure") == name, F.col("value"))).alias(name) for name in _FIGURES)
+    economies = pools.where("terms > 0").withColumn("value", own_value()).groupBy(*_POOL).agg(*sums)
+    return materialize(economies).withColumns(dict.fromkeys(ENTERED_SLOTS, F.lit(None).cast("double")))

@@ -2,20 +2,24 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from crossledger.storage.loads import LoadStore
+from crossledger.catalog import ACCOUNT_INDICATORS, PANEL_FLOWS
+from crossledger.storage.loads import BUCKETS_SETTING, LoadStore
 from crossledger.storage.published import PublishedAccounts
+from crossledger.streaming.feeds import BATCH_BYTES_SETTING
 from crossledger.streaming.figures import stream_bop_downloads, stream_current_values, stream_interpolated_series
 from crossledger.streaming.monitoring import stream_pair_completion, stream_release_counts, stream_revision_alerts
 from crossledger.streaming.regional import stream_regional_accounts, stream_regional_totals
 from tests.awkward import awkward_tables
 from tests.rebuilds import rebuilt_accounts
-from tests.support import assert_same_rows, stated_in_sql
-from tests.tables import write_table
+from tests.support import assert_same_rows, rows_of, stated_in_sql, stored_files
+from tests.tables import revision, write_table, write_tables
 
 FEEDS = {
     stream_bop_downloads: "bop_downloads",
@@ -27,6 +31,8 @@ FEEDS = {
     stream_revision_alerts: "indicator_revisions",
 }
 
+REMITTANCES_PAID = PANEL_FLOWS["remittances"][0]
+
 
 def deliver(inbox: Path, feed: str, part: int) -> None:
     """Put the bulk of an awkward feed into the inbox, or the few rows left, most of them late or repeats."""
@@ -98,3 +104,105 @@ def test_a_feed_of_several_files_is_streamed_where_it_lies(spark, awkward, tmp_p
     current = stream_current_values(spark, str(folder), output_dir=output)
     assert_same_rows(current, stated_in_sql(awkward, "stream_current_values"))
     assert not Path(output, "replay").exists()
+
+
+@pytest.fixture(scope="module")
+def grown(request, spark, awkward, tmp_path_factory):
+    """Each selected job's result after it was started on a feed of one file, and run again with a second."""
+
+    def run_twice(job, root: Path):
+        feed = FEEDS.get(job, "indicator_revisions")
+        folder = shutil.copytree(awkward, root / "data", ignore=shutil.ignore_patterns(f"{feed}.*"))
+        for part in (1, 0):
+            deliver(folder / f"{feed}.parquet", feed, part)
+            result = job(spark, str(folder), output_dir=str(root / "output")).toArrow()
+        return result
+
+    jobs = [item.callspec.params["job"] for item in request.session.items if "grown" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run_twice, job, tmp_path_factory.mktemp("grown")) for job in jobs}
+
+
+@pytest.mark.parametrize("job", [*FEEDS, stream_regional_accounts], ids=lambda job: job.__name__)
+def test_a_feed_that_grows_from_one_file_equals_a_fresh_run(grown, awkward, job):
+    accounts = "SELECT * FROM stated WHERE version = 'v12' AND year >= 2019"
+    expected = stated_in_sql(awkward, job.__name__) if job in FEEDS else rebuilt_accounts(awkward, accounts)
+    assert_same_rows(grown[job].result(), expected)
+
+
+def test_a_lone_file_that_grows_or_becomes_a_folder_delivers_each_row_once(spark, tmp_path, output):
+    rows = [revision(number % 3, (REMITTANCES_PAID, "A", 2023), 1, 0) for number in range(6)]
+    feed = tmp_path / "indicator_revisions.parquet"
+
+    def counts() -> list[tuple]:
+        return rows_of(stream_release_counts(spark, str(tmp_path), None, 1, output), "deliveries", "revisions")
+
+    write_table(feed, "indicator_revisions", rows[:2])
+    assert counts() == [(2, 2)]
+    write_table(feed, "indicator_revisions", rows[:4])
+    assert counts() == counts() == [(4, 3)]
+    feed.unlink()
+    write_table(feed / "first.parquet", "indicator_revisions", rows[:4])
+    write_table(feed / "second.parquet", "indicator_revisions", rows[4:])
+    assert counts() == [(6, 3)]
+
+
+def test_batches_are_limited_by_bytes_and_a_corrected_giant_leaves_no_error(spark, worked, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for number, (economy, value) in enumerate([("B", 3e25), ("T", 1.25e6), ("B", None)]):
+        row = revision(number, (REMITTANCES_PAID, economy, 2023), value, number)
+        write_table(tmp_path / f"inbox/{number}.parquet", "indicator_revisions", [row])
+        os.utime(tmp_path / f"inbox/{number}.parquet", (number + 1, number + 1))
+    totals = stream_regional_totals(session, worked, inbox=str(tmp_path / "inbox"), batches=1, output_dir=output)
+    assert rows_of(totals) == [("NA", REMITTANCES_PAID, 2023, 1, 1.25)]
+    assert LoadStore(spark, f"{output}/regional_totals/v12", []).has("batch-2")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_pair_completion,
+        stream_regional_accounts,
+        stream_regional_totals,
+        stream_release_counts,
+        stream_revision_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_small_batch_reads_a_small_part_of_the_store(spark, tmp_path, output, monkeypatch, job):
+    session, inbox, economies = spark.newSession(), tmp_path / "inbox", [f"E{number}" for number in range(120)]
+    session.conf.set(BUCKETS_SETTING, "12")
+    folder = write_tables(
+        tmp_path,
+        indicator_panel=[(code, economy, {2019: 1e6}) for code in ACCOUNT_INDICATORS for economy in economies],
+        fill_map=[(economy, economy) for economy in economies],
+        region_map=[("v12", economy, economy) for economy in economies],
+        region_set=[("v12", number, economy) for number, economy in enumerate(economies)],
+    )
+    revised = enumerate([*economies, "E7"])
+    rows = [revision(at, (REMITTANCES_PAID, economy, 2023), 9e6 + at, 6 * at + 9) for at, economy in revised]
+    write_table(inbox / "bulk.parquet", "indicator_revisions", rows[:-1])
+    job(session, folder, inbox=str(inbox), output_dir=output)
+
+    stored, read, read_matching = len(stored_files(output)), set(), LoadStore.read_matching
+
+    def noting_files(*arguments):
+        matching = read_matching(*arguments)
+        read.update(path for path in matching.inputFiles() if output in path)
+        return matching
+
+    monkeypatch.setattr(LoadStore, "read_matching", noting_files)
+    write_table(inbox / "small.parquet", "indicator_revisions", rows[-1:])
+    job(session, folder, inbox=str(inbox), output_dir=output)
+    assert 0 < len(read) <= stored / 8
+
+
+@pytest.mark.parametrize("column", ["economy", "year", "value", "released_at", "revision_id"])
+def test_a_later_file_without_a_column_stops_the_stream(spark, worked, tmp_path, output, column):
+    inbox = tmp_path / "inbox"
+    write_table(inbox / "a.parquet", "indicator_revisions", [revision(1, (REMITTANCES_PAID, "A", 2023), 5, 0)])
+    pq.write_table(pq.read_table(inbox / "a.parquet").drop_columns(column), inbox / "b.parquet")
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing"):
+        stream_current_values(spark, worked, str(inbox), batches=1, output_dir=output)
+    assert not LoadStore(spark, f"{output}/current_values", []).has("batch-0")
