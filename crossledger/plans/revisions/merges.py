@@ -30,6 +30,9 @@ BOP_CELLS = Table(
     order=("downloaded_at", "file_id", "line_no"),
 )
 
+# Every title that the extract or a download has given a series.
+BOP_TITLES = Table("titles", "series_code string, indicator string", keys=("series_code", "indicator"))
+
 # A removed entry stays as a row without a region, so that an older edit cannot bring it back.
 MAP_ENTRIES = Table(
     "entries", ddl(COLUMNS["region_map_edits"]), keys=("economy", "version"), order=("edited_at", "edit_id")
@@ -64,7 +67,7 @@ def extend_panel_year(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     if Folder(spark, output.path("next_edition")).address == Folder(spark, data_dir).address:
         raise ValueError("the next edition would replace the panel that it is made from; name another output folder")
-    panel = inputs.panel.distinct().with_year(new_year).with_columns(in_panel=F.lit(True))
+    panel = inputs.distinct_panel.with_year(new_year).with_columns(in_panel=F.lit(True))
     revised = apply_revisions(panel, inputs.revisions).where(F.col("in_panel") | F.array_max("cells").isNotNull())
     edition = revised.with_rows(revised.rows.select("indicator", "economy", "cells")).to_wide()
     return output.save("next_edition/indicator_panel.parquet", edition)
@@ -76,15 +79,25 @@ def merge_bop_downloads(spark: SparkSession, data_dir: str, loads: int = 2, outp
     The most recent export wins. Missing and bad cells never erase a value. Files that the store's
     ledger already lists are not parsed again.
     """
-    inputs = Inputs(spark, data_dir)
-    store = LoadStore(spark, Output(spark, output_dir).path("merged_bop"), (BOP_CELLS, QUARANTINE, LEDGER))
-    series = inputs.bop.where(is_series_code("series_code")).distinct()
-    store.start_from({BOP_CELLS: series.to_long().where(F.col("value").isNotNull())})
-    for load in successive_loads(inputs.table("bop_downloads"), "file_id", loads):
+    store = merged_bop(Inputs(spark, data_dir), Output(spark, output_dir), loads)
+    return store.read(BOP_CELLS).select("series_code", "year", "value", "file_id")
+
+
+def merged_bop(inputs: Inputs, output: Output, loads: int = 1) -> LoadStore:
+    """Store the extract's cells and merge the downloads in. A series is known by its code, whatever its title."""
+    store = LoadStore(inputs.spark, output.path("merged_bop"), (BOP_CELLS, BOP_TITLES, QUARANTINE, LEDGER))
+    series, downloads = inputs.bop.where(is_series_code("series_code")).distinct(), inputs.table("bop_downloads")
+    store.start_from({BOP_CELLS: series.to_long().where(F.col("value").isNotNull()), BOP_TITLES: _titles(series.rows)})
+    for load in successive_loads(downloads, "file_id", loads):
         lines = parse_new_files(store, load)
         updates = accepted_cells(lines).where(F.col("state") == "ok")
-        store.commit("files", {BOP_CELLS: updates, QUARANTINE: rejections(lines), LEDGER: file_ledger(lines)})
-    return store.read(BOP_CELLS).select("series_code", "year", "value", "file_id")
+        reports = {QUARANTINE: rejections(lines), LEDGER: file_ledger(lines)}
+        store.commit("files", {BOP_CELLS: updates, BOP_TITLES: _titles(lines), **reports})
+    return store
+
+
+def _titles(rows: DataFrame) -> DataFrame:
+    return rows.select(*BOP_TITLES.keys).dropna().distinct()
 
 
 def apply_map_edits(spark: SparkSession, data_dir: str, loads: int = 2, output_dir: str | None = None) -> DataFrame:
@@ -100,7 +113,8 @@ def apply_map_edits(spark: SparkSession, data_dir: str, loads: int = 2, output_d
 def edited_region_map(inputs: Inputs, output: Output, loads: int = 1) -> DataFrame:
     """Store the unambiguous entries of the region map, merge the edits in, and return what is left."""
     store = LoadStore(inputs.spark, output.path("edited_region_map"), [MAP_ENTRIES])
+    edits = inputs.table("region_map_edits")
     store.start_from({MAP_ENTRIES: assigned_regions(inputs.regions.region_map)})
-    for load in successive_loads(inputs.table("region_map_edits"), "edit_id", loads):
+    for load in successive_loads(edits, "edit_id", loads):
         store.commit("edits", {MAP_ENTRIES: load})
     return store.read(MAP_ENTRIES).where(F.col("region").isNotNull())

@@ -13,10 +13,11 @@ from crossledger.operators.series import SeriesTable
 from crossledger.plans.accounts.build import FlowBuild
 from crossledger.plans.accounts.measures import accounts_of, regional_measures
 from crossledger.plans.accounts.publish import all_pairs, build_accounts
-from crossledger.plans.revisions.merges import edited_region_map
+from crossledger.plans.quarantine import setting_aside
+from crossledger.plans.revisions.merges import BOP_CELLS, BOP_TITLES, edited_region_map, merged_bop
 from crossledger.plans.revisions.vintages import account_series
-from crossledger.sources.downloads import accepted_cells, parse_lines
-from crossledger.sources.inputs import Inputs
+from crossledger.sources.inputs import ACCOUNT_TABLES, Inputs
+from crossledger.storage.downloads import QUARANTINE
 from crossledger.storage.output import Output
 from crossledger.storage.published import ACCOUNT_KEYS, PublishedAccounts
 from crossledger.storage.workspace import materialize
@@ -37,6 +38,7 @@ def republish_after_map_edits(
     so the economies' amounts are computed once for both steps.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    inputs.check_schemas([*ACCOUNT_TABLES, "region_map_edits"])
     region_set = inputs.classification(version).region_set
     published = PublishedAccounts(spark, output.path("accounts"))
     pending = set(all_pairs(inputs.versions, published_years)) - published.complete_pairs()
@@ -63,9 +65,11 @@ def refresh_accounts(
 
     ``old_value`` is built from the unrevised panel on the first run and kept after that.
     ``new_value`` is always a full rebuild, since one revision can move other years through
-    interpolation and every region through peer ratios and balancing.
+    interpolation and every region through peer ratios and balancing. Both are stored in
+    ``refreshed_accounts``, and the new figures replace those in ``accounts``.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    inputs.check_schemas([*ACCOUNT_TABLES, "indicator_revisions"])
     figures = {"old_value": "double", "new_value": "double"}
     stored = PublishedAccounts(spark, output.path("refreshed_accounts"), figures)
     pairs = all_pairs(inputs.versions, years)
@@ -82,7 +86,11 @@ def refresh_accounts(
 
     _, refreshed = run_together(spark, store_unrevised, rebuild)
     updated = stored.read(pairs).join(refreshed, list(ACCOUNT_KEYS), "right").withColumn("new_value", F.col("value"))
-    stored.publish(updated.fillna(0, subset=["old_value"]), pairs)
+    run_together(
+        spark,
+        lambda: stored.publish(updated.fillna(0, subset=["old_value"]), pairs),
+        lambda: PublishedAccounts(spark, output.path("accounts")).publish(refreshed, pairs),
+    )
     return stored.read(pairs)
 
 
@@ -97,13 +105,15 @@ def current_accounts(
     """Build and store one version and year from the sources as they stand after every pending change.
 
     Revisions update the panel, downloads the compensation of employees, and edits the region map.
-    Both sources gain ``new_year``, so the accounts can be built for that year too.
+    Both sources gain ``new_year``, so the accounts can be built for that year too. Unreadable lines of
+    the downloads are quarantined, and so are their compensation figures for any other new year.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    inputs.check_schemas([*ACCOUNT_TABLES, "indicator_revisions", "bop_downloads", "region_map_edits"])
     region_set = inputs.classification(version).region_set
     current = inputs.replacing(
         panel=apply_revisions(*account_series(inputs, new_year)),
-        bop=_updated_compensation(inputs, new_year),
+        bop=current_compensation(inputs, output, new_year),
         regions=Classification(edited_region_map(inputs, output), region_set),
     )
     published, pairs = PublishedAccounts(spark, output.path("accounts")), [(version, year)]
@@ -111,11 +121,11 @@ def current_accounts(
     return published.read(pairs)
 
 
-def _updated_compensation(inputs: Inputs, new_year: int) -> SeriesTable:
-    """The compensation series, for which each downloaded figure is a release ranked by file and line."""
-    titled = F.col("indicator") == COMPENSATION_TITLE
-    lines = materialize(parse_lines(inputs.table("bop_downloads")))
-    cells = accepted_cells(lines).where(titled & (F.col("state") == "ok"))
-    releases = cells.withColumns({"released_at": F.col("downloaded_at"), "revision_id": F.struct("file_id", "line_no")})
-    stored = inputs.bop.where(titled).distinct().with_year(new_year)
-    return apply_revisions(stored, releases).with_columns(indicator=F.lit(COMPENSATION_TITLE)).materialized()
+def current_compensation(inputs: Inputs, output: Output, new_year: int) -> SeriesTable:
+    """The merged cells of every series that the extract or any download has called compensation of employees."""
+    store, axis = merged_bop(inputs, output), inputs.bop.with_year(new_year).axis
+    titled = store.read(BOP_TITLES).where(F.col("indicator") == COMPENSATION_TITLE)
+    cells = materialize(store.read(BOP_CELLS).join(titled, "series_code", "left_semi"))
+    series = SeriesTable.from_long(cells, ["series_code"], axis).with_columns(indicator=F.lit(COMPENSATION_TITLE))
+    off_axis = cells.where(~F.col("year").isin(*axis)).withColumn("reason", F.lit("unusable_year"))
+    return setting_aside(output, series.materialized, downloads=store.read(QUARANTINE), downloaded_cells=off_axis)

@@ -79,7 +79,7 @@ def revision_effects(
 
 def account_series(inputs: Inputs, new_year: int) -> tuple[SeriesTable, DataFrame]:
     """The series on which the accounts rest, with room for ``new_year``, and their revisions."""
-    panel = inputs.panel.only(*ACCOUNT_INDICATORS).distinct().with_year(new_year)
+    panel = inputs.distinct_panel.only(*ACCOUNT_INDICATORS).with_year(new_year)
     return panel, inputs.revisions.where(F.col("indicator").isin(*ACCOUNT_INDICATORS))
 
 

@@ -17,7 +17,7 @@ from crossledger.sources.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.rebuilds import rebuilt_accounts
 from tests.support import assert_same_rows, rows_of, run_sql, sample_data, stated_in_sql, stored_files
-from tests.tables import day, revision, write_tables
+from tests.tables import BOP_YEARS, day, revision, write_tables
 from tests.worked_example import ACCOUNTS, TABLES
 
 LATEST_FIGURES = "SELECT measure, ordinal, region, value FROM stated WHERE version = 'v12' AND year = 2023"
@@ -120,7 +120,7 @@ def test_current_accounts_take_in_revisions_downloads_and_edits(spark, tmp_path)
     exports = [
         (1, "", day(2), header + f"B.CD_T.D1.USD.A,{COMPENSATION_TITLE},9\nB.CD_T.D1.USD.A,{COMPENSATION_TITLE},4"),
         (2, "", day(1), header + f"B.CD_T.D1.USD.A,{COMPENSATION_TITLE},7"),
-        (3, "", day(3), header + f"B.CD_T.D1.USD.A,{COMPENSATION_TITLE},NA\nA.CD_T.D1.USD.A,Other,8"),
+        (3, "", day(3), header + f"B.CD_T.D1.USD.A,{COMPENSATION_TITLE},NA\nT.CD_T.D1.USD.A,Other,8"),
     ]
     outdated = {
         "indicator_panel": [row for row in TABLES["indicator_panel"] if row[:2] != (GDP, "A")],
@@ -134,10 +134,40 @@ def test_current_accounts_take_in_revisions_downloads_and_edits(spark, tmp_path)
     assert rows_of(accounts, "region", "measure", "value") == ACCOUNTS
 
 
-def test_current_accounts_bear_awkward_feeds(spark, awkward):
-    query = "SELECT * FROM stated WHERE version = 'v12' AND year = 2023"
-    expected = rebuilt_accounts(awkward, query, region_map=stated_in_sql(awkward, "apply_map_edits"))
-    assert_same_rows(current_accounts(spark, awkward), expected)
+def test_a_download_without_a_title_moves_the_accounts_and_bad_lines_are_set_aside(spark, tmp_path, output):
+    # A and B swap the compensation that they pay, which leaves T's estimate and the world totals as they were.
+    content = "SERIES_CODE,INDICATOR,2019,2012\nA.DB_T.D1.USD.A,,1,\nB.DB_T.D1.USD.A,,4,7\nB.DB_T.D1,,9,9\nshort"
+    folder = write_tables(tmp_path, **TABLES, bop_downloads=[(1, "", day(1), content)])
+    paid = current_accounts(spark, folder, output_dir=output).where("measure = 'InvPaid'")
+    assert rows_of(paid, "region", "value") == [("NA", 3.5), ("r1", 0.5), ("r3", 0)]
+    lines, cells = (spark.read.parquet(f"{output}/quarantine/{name}") for name in ("downloads", "downloaded_cells"))
+    assert rows_of(lines, "line_no", "reason") == [(4, "malformed_code"), (5, "field_count")]
+    assert rows_of(cells, "year", "value", "reason") == [(2012, 7, "unusable_year")]
+
+
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
+def test_current_accounts_are_built_from_the_cells_that_the_merges_give(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    cells = ", ".join(f"max(value) FILTER (year = {year}) AS yr{year}" for year in (*BOP_YEARS, 2025))
+    titles = "SELECT series_code, indicator FROM bop_series UNION SELECT series_code, indicator FROM lines"
+    is_compensation = f"indicator = '{COMPENSATION_TITLE}'"
+    wide = f"SELECT series_code, indicator, {cells} FROM stated NATURAL JOIN ({titles}) WHERE {is_compensation}"
+    merged = {
+        "bop_series": stated_in_sql(
+            folder, "merge_bop_downloads", f"{wide} GROUP BY ALL", lines=stated_in_sql(folder, "ingest_bop_files")
+        ),
+        "region_map": stated_in_sql(folder, "apply_map_edits"),
+    }
+    expected = rebuilt_accounts(folder, "SELECT * FROM stated WHERE version = 'v12' AND year = 2023", **merged)
+    assert_same_rows(current_accounts(spark, folder), expected)
+
+
+def test_a_refresh_replaces_the_published_accounts(spark, tmp_path, output):
+    folder = write_tables(tmp_path, **TABLES, indicator_revisions=[revision(1, (REMITTANCES_PAID, "A", 2023), 6e6, 0)])
+    regional_accounts_batch(spark, folder, [2023], output_dir=output)
+    refresh_accounts(spark, folder, [2023], output_dir=output)
+    paid = regional_accounts_batch(spark, folder, [2023], ["v12"], output).where("measure = 'RemPaid'")
+    assert rows_of(paid, "region", "value") == [("NA", 15), ("r1", 9), ("r3", 0)]
 
 
 def test_republishing_touches_only_the_files_of_the_rebuilt_pair(spark, tmp_path, output):
