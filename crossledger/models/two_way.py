@@ -29,7 +29,7 @@ def two_way_effects_fill(
     economy to the year, since the fit then leaves it open.
     """
     inputs = Inputs(spark, data_dir)
-    panel = inputs.panel.only(indicator).distinct()
+    panel = inputs.distinct_panel.only(indicator)
     grouped = panel.rows.join(peer_groups(inputs.fill_map), "economy").where(F.array_max("cells") > 0)
     logged = grouped.withColumns({"amounts": F.col("cells"), "cells": F.transform("cells", lambda value: F.log(value))})
     logs = panel.with_rows(materialize(logged))

@@ -37,7 +37,7 @@ def backcast_leading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     A value is null if a link between its year and the series' ``anchor_year`` is lacking.
     """
     inputs, cell = Inputs(spark, data_dir), Cell()
-    panel, peers = inputs.panel.only(*WEIGHTS.values()).distinct(), ["fill_group", "indicator"]
+    panel, peers = inputs.distinct_panel.only(*WEIGHTS.values()), ["fill_group", "indicator"]
     series = materialize(panel.rows.join(peer_groups(inputs.fill_map), "economy"))
 
     following = Cell(cell.position + 1).value

@@ -20,7 +20,7 @@ def wide_to_long(spark: SparkSession, data_dir: str, output_dir: str | None = No
     The table is partitioned by indicator, but its rows stay spread by series, so that many tasks
     share the writing of a large indicator. A reload replaces the earlier rows.
     """
-    observations = Inputs(spark, data_dir).panel.distinct().to_long().select(*OBSERVATION_COLUMNS)
+    observations = Inputs(spark, data_dir).distinct_panel.to_long().select(*OBSERVATION_COLUMNS)
     stored = Output(spark, output_dir).save("observations", observations, ["indicator"])
     # Spark reads an empty partition value back as null.
     return stored.fillna("", subset=["indicator"])
@@ -28,7 +28,7 @@ def wide_to_long(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its gaps filled in time, and where each value came from."""
-    return interpolate(Inputs(spark, data_dir).panel.distinct()).select(*OBSERVATION_COLUMNS, "origin")
+    return interpolate(Inputs(spark, data_dir).distinct_panel).select(*OBSERVATION_COLUMNS, "origin")
 
 
 def series_since(

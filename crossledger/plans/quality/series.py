@@ -78,7 +78,7 @@ def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     misses over the sum of absolute values.
     """
     cell = Cell()
-    cells = Inputs(spark, data_dir).panel.distinct().by_year()
+    cells = Inputs(spark, data_dir).distinct_panel.by_year()
     tests = cells.where(cell.value.isNotNull() & (cell.previous_position > 0) & (cell.next_position > 0))
 
     def error(estimate: Column) -> Column:

@@ -1,16 +1,22 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from crossledger.catalog import FLOW_INDICATORS
 from crossledger.operators.arrival import successive_loads
-from crossledger.plans.accounts.analysis import top_contributors
+from crossledger.plans.accounts import weights
+from crossledger.plans.accounts.analysis import net_flows, top_contributors
 from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.flows import economy_accounts
 from crossledger.plans.accounts.measures import accounts_of
+from crossledger.plans.extracts.indicators import interpolate_linear
 from crossledger.plans.quality.series import coverage_profile
 from crossledger.sources.inputs import Inputs
+from crossledger.storage.output import Output
 from tests.support import physical_plan
 
 
@@ -19,16 +25,24 @@ def steps(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-@pytest.fixture(scope="module")
-def build_plans(spark, sample) -> list[str]:
-    """The plan of each step of a build, made without any broadcast that rests on an estimated size."""
+def plans_of(spark, job, folder: str) -> list[str]:
+    """The plan of each step of a job, made without any broadcast that rests on an estimated size."""
     session, plans, checkpoint = spark.newSession(), [], DataFrame.checkpoint
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
-        inputs = Inputs(session, sample)
-        accounts = accounts_of(FlowBuild(inputs, [2019, 2023], inputs.classification("v12")))
-    return [*plans, physical_plan(accounts)]
+        patch.setattr(Output, "save", lambda output, name, rows, partition_by: rows)
+        result = job(session, folder)
+    return [*plans, physical_plan(result)]
+
+
+@pytest.fixture(scope="module")
+def build_plans(spark, sample) -> list[str]:
+    def build(session, folder):
+        inputs = Inputs(session, folder)
+        return accounts_of(FlowBuild(inputs, [2019, 2023], inputs.classification("v12")))
+
+    return plans_of(spark, build, sample)
 
 
 def test_a_build_stays_in_the_jvm_and_needs_no_window_or_cross_join(build_plans):
@@ -55,6 +69,24 @@ def test_economies_are_not_shuffled_again_after_they_are_lined_up(build_plans):
     assert not any("economy" in shuffle for plan in build_plans[1:] for shuffle in steps(plan, "Exchange"))
 
 
+@pytest.mark.parametrize("job", [net_flows, economy_accounts])
+def test_flows_that_are_needed_side_by_side_are_not_parted_and_shuffled_together_again(spark, sample, job):
+    later_plans = plans_of(spark, job, sample)[1:]
+    assert not any("economy" in shuffle for plan in later_plans for shuffle in steps(plan, "Exchange"))
+
+
+def test_all_passes_over_a_catalogue_share_one_scan_and_one_set_of_weights(spark, sample, monkeypatch):
+    monkeypatch.setattr(weights, "INDICATORS_PER_PASS", 2)
+    plans = plans_of(spark, partial(weights.ratio_impute, indicators=FLOW_INDICATORS, weight="gdp"), sample)
+    assert sum("/indicator_panel.parquet" in scan for scan in steps("".join(plans), "Scan parquet")) == 1
+    # The steps are lining up, the GDP ratios, the ratios of each of three passes, and the result.
+    assert len(plans) == 6
+
+
+def test_repeated_series_are_dropped_without_a_sort(spark, sample):
+    assert "Sort" not in physical_plan(interpolate_linear(spark, sample))
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, sample):
     limits = steps(physical_plan(top_contributors(spark, sample)), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)
