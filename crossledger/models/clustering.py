@@ -1,5 +1,7 @@
 """Peer groups found by clustering, as a replacement for the hand-kept ones."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,7 @@ from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 
-# A start that leaves a cluster empty is tried again, with this many seeds in all.
-ATTEMPTS = 4
-MAX_ITERATIONS = 25
+log = logging.getLogger(__name__)
 
 # A feature that varies less than this differs between economies only by rounding.
 MIN_SPREAD = 1e-12
@@ -26,11 +26,15 @@ def learned_peer_groups(
     base_year: int = 2014,
     year: int = LATEST_YEAR,
     output_dir: str | None = None,
+    starts: int = 4,
+    max_rounds: int = 300,
 ) -> DataFrame:
     """Cluster economies by size, income and growth with k-means, each feature on a unit scale.
 
     An economy takes part if its population and GDP are positive in both years. ``growth`` is the
     ratio of its GDP per head between them. The assignment is also stored as a peer-group sheet.
+    Rounds go on until no centre moves by a hundredth of a unit. A start that doesn't get there in ``max_rounds``,
+    or leaves a cluster empty, is followed by another; if all ``starts`` fail so, the last is used with a warning.
     """
     if base_year >= year:
         raise ValueError(f"the base year {base_year} must come before {year}")
@@ -40,7 +44,7 @@ def learned_peer_groups(
     scaled = [feature / spread for feature, spread in zip(features, spreads) if spread and spread > MIN_SPREAD]
     if scaled:
         points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-        assigned = _cluster(points, groups).transform(points).drop("features")
+        assigned = _cluster(points, groups, starts, max_rounds).transform(points).drop("features")
     else:
         assigned = traits.withColumn("peer_group", F.lit(0))
     sheet = assigned.selectExpr(
@@ -62,10 +66,12 @@ def _traits(inputs: Inputs, base_year: int, year: int) -> DataFrame:
     return both_years.where(F.col("years") == 2).drop("years")
 
 
-def _cluster(points: DataFrame, groups: int) -> KMeansModel:
-    """The first fit that uses every cluster; with too few distinct points, the last one tried."""
-    for seed in range(ATTEMPTS):
-        model = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="peer_group").fit(points)
-        if all(model.summary.clusterSizes):
-            break
+def _cluster(points: DataFrame, groups: int, starts: int, max_rounds: int) -> KMeansModel:
+    """The first fit that has settled and uses every cluster, or else the last one tried."""
+    for seed in range(max(starts, 1)):
+        model = KMeans(k=groups, seed=seed, maxIter=max_rounds, tol=0.01, predictionCol="peer_group").fit(points)
+        used, rounds = sum(map(bool, model.summary.clusterSizes)), model.summary.numIter
+        if used == groups and rounds < max_rounds:
+            return model
+    log.warning("k-means uses %d of %d clusters after %d of at most %d rounds", used, groups, rounds, max_rounds)
     return model

@@ -1,10 +1,13 @@
-"""Suggesting a peer group for economies that the hand-kept sheet doesn't place."""
+"""Suggesting a peer group for economies that the hand-kept sheet doesn't place.
 
-from collections.abc import Sequence
+The model is naive Bayes with heavy tails, held as tables: a row for each trait, and one for each group and
+trait. It has room for any number of groups and indicators. An economy is not compared with every group. Each of
+its traits looks up the groups that are commonest at such a value, and only those are scored.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossledger.catalog import WEIGHTS
@@ -12,82 +15,109 @@ from crossledger.concurrency import run_together
 from crossledger.functions.numbers import array_median, or_zero
 from crossledger.models.holdout import is_held_out
 from crossledger.operators.mappings import peer_groups
-from crossledger.operators.reshape import one_row
 from crossledger.operators.series import SeriesTable
+from crossledger.operators.skew import Lookup
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
 
-# The model has weights for each group and indicator. It gives them to the groups that hold this share
-# of the training economies and to the indicators that hold this share of the series. That bounds its
-# size; rarer ones have too few examples to learn from.
-MIN_SHARE = 0.002
+# A trait's values are looked up in bins, so many to a standard deviation. Each bin proposes so many groups.
+BINS_PER_DEVIATION = 8
+PROPOSALS_PER_BIN = 3
+
+# A group's mean and variance start as if it also had so many average economies.
+_PRIOR_MEAN, _PRIOR_VARIANCE = 1, 3
+
+# The degrees of freedom of the t distribution, whose tails keep one odd figure from deciding.
+_DEGREES = 4
 
 
 def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The group whose members an economy's figures most resemble, by multinomial logistic regression.
+    """The group whose members an economy's figures most resemble, learned from all groups and indicators.
 
     Economies without a ``known_group`` get a suggestion, and these are stored for review. So do the
     held-out ones, whose known group shows how often suggestions are right. Codes and names are
-    never learned from.
+    never learned from. An economy whose figures say nothing is given the largest group.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    series = inputs.panel.rows.select(*inputs.panel.keys).distinct()
-    indicators = sorted({*WEIGHTS.values(), *_common_values(series, "indicator")})
     known = peer_groups(inputs.fill_map).withColumnRenamed("fill_group", "known_group")
-    economies = materialize(_traits(inputs.panel, indicators).join(known, "economy", "left"))
-
+    economies = materialize(_traits(inputs.panel).join(known, "economy", "left"))
     is_training = F.col("known_group").isNotNull() & ~is_held_out()
-    suggested = _suggest(economies.where(is_training), economies.where(~is_training), indicators, output)
-    suggestions = suggested.select("economy", "known_group", "suggested_group")
+    training = economies.where(is_training).withColumnRenamed("known_group", "group")
+    wanted = economies.where(~is_training)
+
+    moments = F.avg("value").alias("centre"), F.stddev_pop("value").alias("scale")
+    scales = training.select(F.inline("traits")).groupBy("trait").agg(*moments).where("scale > 1e-9")
+    scales = Lookup(output.save("models/fill_groups/scales", scales), ["trait"])
+    tables = _fit(training, _standardized(training, scales))
+    saves = (partial(output.save, f"models/fill_groups/{name}", rows) for name, rows in tables.items())
+    groups, proposals = run_together(spark, *saves)
+
+    largest = groups.agg(F.max(F.struct("members", "group"))["group"]).first()[0]
+    suggestions = wanted.join(_best_groups(_standardized(wanted, scales), groups, proposals), "economy", "left")
+    suggested = F.coalesce("group", F.lit(largest)).alias("suggested_group")
+    suggestions = materialize(suggestions.select("economy", "known_group", suggested))
     output.report("suggested_groups", suggestions.where(F.isnull("known_group")).drop("known_group"))
     return suggestions
 
 
-def _common_values(rows: DataFrame, column: str) -> list[str]:
-    """The values that hold ``MIN_SHARE`` of the rows or, if none does, those that come nearest."""
-    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column).take(int(1 / MIN_SHARE))
-    enough = rows.count() * MIN_SHARE
-    return [value for value, count in counts if count >= enough] or [value for value, _ in counts]
+def _traits(panel: SeriesTable) -> DataFrame:
+    """Per economy, ``traits``: each indicator's typical growth and ratio to each weight, in logarithms."""
+    logs = F.struct("indicator", F.transform("cells", lambda value: F.log(value)))
+    economies = panel.rows.groupBy("economy").agg(F.map_from_entries(F.collect_set(logs)).alias("series"))
 
+    def of_indicator(entry: Column) -> Column:
+        def trait(name: str, others: Column) -> Column:
+            gap = array_median(F.zip_with(entry["value"], others, lambda one, other: one - other))
+            return F.struct(F.concat(F.lit(f"{name}:"), entry["key"]).alias("trait"), gap.alias("value"))
 
-def _traits(panel: SeriesTable, indicators: Sequence[str]) -> DataFrame:
-    """Per economy, ``traits``: each indicator's typical growth and ratio to each weight, in logarithms."""
-    logs = panel.with_columns(cells=F.transform("cells", lambda value: F.log(value))).by_economy(*indicators)
-    series = F.col("series")
-
-    def typical_gap(cells: Column, others: Column) -> Column:
-        return array_median(F.zip_with(cells, others, lambda one, other: one - other))
-
-    def of_indicator(code: Column) -> Column:
-        growth = typical_gap(F.slice(series[code], 2, len(panel.axis)), series[code])
-        return F.array(growth, *(typical_gap(series[code], series[weight]) for weight in WEIGHTS.values()))
-
-    traits = F.flatten(F.transform(F.lit(list(indicators)), of_indicator))
-    economies = panel.rows.select("economy").distinct().join(logs, "economy", "left")
-    return economies.select("economy", traits.alias("traits"))
-
-
-def _suggest(training: DataFrame, wanted: DataFrame, indicators: Sequence[str], output: Output) -> DataFrame:
-    """Fit and store the model, and add its ``suggested_group`` to the ``wanted`` economies."""
-    names = _common_values(training, "known_group")
-    if not names:
-        return wanted.withColumn("suggested_group", F.lit(None).cast("string"))
-    averages = training.select(F.posexplode("traits")).groupBy("pos").agg(or_zero(F.avg("col")))
-    groups, means = F.lit(names), F.lit([mean for _, mean in sorted(averages.collect())])
-
-    # A missing trait counts as average, and its being missing is a feature of its own.
-    offsets = F.zip_with("traits", means, lambda trait, mean: or_zero(trait - mean))
-    present = F.transform("traits", lambda trait: trait.isNotNull().cast("double"))
-    features = array_to_vector(F.concat(offsets, present)).alias("features")
-    label = (F.array_position(groups, F.col("known_group")) - 1).alias("label")
-    examples = training.select(features, label).where(F.col("label") >= 0)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20).fit(examples)
-
-    spark = training.sparkSession
-    layout = one_row(spark).withColumns({"groups": groups, "indicators": F.lit(list(indicators)), "means": means})
-    run_together(
-        spark, lambda: output.save_model("fill_groups", model), lambda: output.save("models/fill_groups_layout", layout)
+        ratios = (trait(name, F.col("series")[code]) for name, code in WEIGHTS.items())
+        return F.array(trait("growth", F.slice(entry["value"], 2, len(panel.axis))), *ratios)
+
+    traits = F.flatten(F.transform(F.map_entries("series"), of_indicator))
+    return economies.select("economy", F.filter(traits, lambda each: each["value"].isNotNull()).alias("traits"))
+
+
+def _standardized(economies: DataFrame, scales: Lookup) -> DataFrame:
+    """A row per economy and trait, with its value in standard deviations, ``z``, and that value's ``bin``."""
+    z = (F.col("value") - F.col("centre")) / F.col("scale")
+    traits = scales.join(economies.select("*", F.inline("traits")).drop("traits"), "inner")
+    # Bins widen away from the centre, where values are sparse.
+    return traits.withColumns({"z": z, "bin": F.round(F.asinh(z) * BINS_PER_DEVIATION).cast("int")})
+
+
+def _fit(training: DataFrame, traits: DataFrame) -> dict[str, DataFrame]:
+    count = F.count("*")
+    variance = (count * F.var_pop("z") + _PRIOR_VARIANCE) / (count + _PRIOR_VARIANCE)
+    shape = F.struct((F.sum("z") / (count + _PRIOR_MEAN)).alias("mean"), variance.alias("variance"))
+    shapes = traits.groupBy("group", "trait").agg(shape.alias("shape"))
+    profiles = shapes.groupBy("group").agg(F.expr("map_from_entries(collect_list(struct(trait, shape))) AS profile"))
+    groups = training.groupBy("group").agg(count.alias("members")).join(profiles, "group", "left")
+
+    place = F.row_number().over(Window.partitionBy("trait", "bin").orderBy(F.desc("count"), "group"))
+    ranked = traits.groupBy("trait", "bin", "group").count().withColumn("place", place)
+    commonest = ranked.where(F.col("place") <= PROPOSALS_PER_BIN).groupBy("trait", "bin")
+    return {"groups": groups, "proposals": commonest.agg(F.collect_list("group").alias("proposed"))}
+
+
+def _best_groups(traits: DataFrame, groups: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Each economy's likeliest ``group`` among those that its traits propose."""
+
+    def log_density(offset: Column, variance: Column) -> Column:
+        return -F.log(variance) / 2 - (_DEGREES + 1) / 2 * F.log1p(offset * offset / (variance * (_DEGREES - 2)))
+
+    def add_evidence(so_far: Column, own: Column) -> Column:
+        shape = F.col("profile")[own["trait"]]
+        in_group = log_density(own["z"] - shape["mean"], shape["variance"])
+        return so_far + or_zero(in_group - log_density(own["z"], F.lit(1.0)))
+
+    proposed = Lookup(proposals, ["trait", "bin"], width=2 + PROPOSALS_PER_BIN).join(traits)
+    candidates = proposed.groupBy("economy").agg(
+        F.sort_array(F.collect_list(F.struct("trait", "z"))).alias("traits"),
+        F.array_distinct(F.flatten(F.collect_list("proposed"))).alias("proposed"),
     )
-    scored = model.transform(wanted.select("*", features))
-    return scored.withColumn("suggested_group", F.get(groups, F.col("prediction").cast("int")))
+    width = 3 * (groups.agg(F.max(F.size("profile"))).first()[0] or 0) + 2
+    paired = Lookup(groups, ["group"], width).join(candidates.withColumn("group", F.explode("proposed")))
+    # An indicator's traits say much the same, so together they count as one piece of evidence.
+    score = F.log("members") + F.aggregate("traits", F.lit(0.0), add_evidence) / (len(WEIGHTS) + 1)
+    return paired.groupBy("economy").agg(F.max(F.struct(F.round(score, 9), "group"))["group"].alias("group"))

@@ -7,7 +7,6 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 
 from crossledger.catalog import FLOW_INDICATORS, GDP, PANEL_FLOWS, POPULATION
 from crossledger.models.clustering import learned_peer_groups
@@ -135,7 +134,21 @@ def test_suggested_groups_are_right_far_more_often_than_the_commonest(spark, out
     right = (held_out.suggested_group == held_out.known_group).mean()
     assert len(held_out) >= 500 and right >= held_out.known_group.value_counts(normalize=True).max() + 0.2
     assert spark.read.parquet(f"{output}/reports/suggested_groups").count() == len(suggestions) - len(held_out)
-    assert LogisticRegressionModel.load(f"{output}/models/fill_groups").numClasses > 1
+    trained = f"SELECT DISTINCT fill_group FROM stated SEMI JOIN indicator_panel USING (economy) WHERE NOT {HELD_OUT}"
+    stored = spark.read.parquet(f"{output}/models/fill_groups/groups").selectExpr("`group` AS fill_group")
+    assert_same_rows(stored, stated_in_sql(sample_data("sf0.1"), "peer_groups", trained))
+
+
+def test_a_tiny_group_that_only_a_rare_indicator_sets_apart_is_suggested(cramped_spark, tmp_path):
+    chance = np.random.default_rng(4)
+    groups = {f"E{number}X": f"large{number % 3}" for number in range(6000)}
+    groups |= {f"T{number}{'X' if number < 10 else 'B'}": "tiny" for number in range(310)}
+    panel = [(POPULATION, economy, {2020: 1e6}) for economy in groups]
+    panel += [(GDP, economy, {2020: chance.lognormal(23, 1)}) for economy in groups]
+    for economy in [*groups][-350:]:
+        panel.append(("rare", economy, {2020: chance.lognormal(15 if groups[economy] == "tiny" else 2, 0.1)}))
+    folder = write_tables(tmp_path, indicator_panel=panel, fill_map=list(groups.items()))
+    assert rows_of(suggest_fill_groups(cramped_spark, folder).groupBy("suggested_group").count()) == [("tiny", 300)]
 
 
 def test_suggestions_ignore_the_groups_of_held_out_economies(spark, awkward, tmp_path):
