@@ -1,10 +1,10 @@
 """Bootstrap standard errors of ratios of sums, for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossledger.operators.skew import spread_out, with_group_statistics
@@ -25,31 +25,34 @@ def bootstrap_ratio_errors(
 ) -> DataFrame:
     """Per group of at least ``min_rows``, ``<value>_error``: the spread of sum(value) / sum(weight).
 
-    A group that fits one block is resampled exactly, n of its n rows at a time. A larger one is
-    hashed into blocks by ``member``, and each block makes a Poisson number of picks, which gives the
-    same spread for large n and needs no word between tasks. Seeds come from the keys, so a task
-    that is run again makes the same draws.
+    Every draw picks n of a group's n rows. A group is hashed into blocks by ``member``, and each block works
+    out for itself how many of the picks fall to it. Seeds come from the keys, so a task that is run
+    again makes the same draws.
     """
     columns = [weight, *values]
     sized = with_group_statistics(rows, keys, F.count("*").alias("n")).where(F.col("n") >= min_rows)
     block = F.pmod(F.xxhash64(member), F.ceil(F.col("n") / block_rows))
-    members = F.sort_array(F.collect_list(F.array(*columns)))
-    blocks = sized.groupBy(*keys, "n", block.alias("block")).agg(F.flatten(members).alias("numbers"))
+    dealt = sized.withColumn("block", block).groupBy(*keys, "n", "block")
+    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("block")) - F.col("count")
+    starts = dealt.count().select(*keys, "n", "block", rows_before.alias("start"))
+    numbers = F.flatten(F.sort_array(F.collect_list(F.array(*columns))))
+    blocks = dealt.agg(numbers.alias("numbers")).join(starts, [*keys, "n", "block"])
+    picks_before = multinomial_splitter(draws)
 
     @F.pandas_udf("array<double>")
-    def resampled_sums(numbers: pd.Series, is_whole: pd.Series, seeds: pd.Series) -> pd.Series:
+    def resampled_sums(numbers: pd.Series, starts: pd.Series, sizes: pd.Series, seeds: pd.Series) -> pd.Series:
         sums = []
-        for flat, whole, seed in zip(numbers, is_whole, seeds):
+        for flat, start, n, seed in zip(numbers, starts, sizes, seeds):
             table = np.reshape(flat, (-1, len(columns)))
-            size, random = len(table), np.random.default_rng(seed % 2**63)
-            picks = np.full(draws, size) if whole else random.poisson(size, draws)
+            size, random = len(table), np.random.default_rng([seed, start, n + 1])
+            picks = picks_before(start + size, n, seed) - picks_before(start, n, seed)
             slots = np.repeat(np.arange(draws) * size, picks) + random.integers(size, size=picks.sum())
             times_picked = np.bincount(slots, minlength=draws * size).reshape(draws, size)
             sums.append(np.einsum("dr,rc->cd", times_picked.astype(float), np.asfortranarray(table)).ravel())
         return pd.Series(sums)
 
     resampled = spread_out(blocks, *keys, "block").withColumn(
-        "sums", resampled_sums("numbers", F.col("n") <= block_rows, F.xxhash64(*keys, "block"))
+        "sums", resampled_sums("numbers", "start", "n", F.shiftrightunsigned(F.xxhash64(*keys), 1))
     )
     per_draw = resampled.select(*keys, "sums", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))
     totals = per_draw.groupBy(*keys, "draw").agg(
@@ -57,3 +60,25 @@ def bootstrap_ratio_errors(
     )
     errors = (F.stddev(F.try_divide(value, weight)).alias(f"{value}_error") for value in values)
     return totals.groupBy(*keys).agg(*errors)
+
+
+def multinomial_splitter(draws: int) -> Callable[[int, int, int], np.ndarray]:
+    """A function that tells, for each draw of n picks from n rows, how many fall before a row.
+
+    It halves the rows again and again, and divides the picks binomially. Each division is seeded by the
+    group and the range, so all tasks see the same ones without a word between them. Being a closure,
+    it reaches workers that don't have the library.
+    """
+
+    def picks_before(row: int, n: int, seed: int) -> np.ndarray:
+        low, high, before, within = 0, n, np.zeros(draws, int), np.full(draws, n)
+        while low < row < high:
+            middle = (low + high) // 2
+            left = np.random.default_rng([seed, low, high]).binomial(within, (middle - low) / (high - low))
+            if row < middle:
+                high, within = middle, left
+            else:
+                low, before, within = middle, before + left, within - left
+        return before + within * (row == high)
+
+    return picks_before

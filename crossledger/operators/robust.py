@@ -1,17 +1,18 @@
 """A centre that outliers hardly move: the M-estimate of location under the pseudo-Huber loss."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.operators.skew import Lookup
+from crossledger.storage.workspace import materialize
 
 # With bins this fine, the centre of the binned values is within a thousandth of ``scale`` of the true
-# one. Newton's method squares that error at each step, so two steps leave only rounding.
+# one. Newton's method squares that error at each step, so after a step this short only rounding is left.
 _BINS_PER_SCALE = 16
-_HALVINGS = 26
-_NEWTON_STEPS = 2
+_LAST_STEP = 1e-5
 
 
 def robust_centre(rows: DataFrame, keys: Sequence[str], value: str, scale: float, *statistics: Column) -> DataFrame:
@@ -19,8 +20,8 @@ def robust_centre(rows: DataFrame, keys: Sequence[str], value: str, scale: float
 
     Values within ``scale`` of the centre pull on it as on a mean, those far away as on a median.
     The equation is first solved on a histogram of each group, whose size depends only on the span
-    of the values, and then refined on the values themselves. That takes three passes whatever the
-    data, so ``rows`` should be materialized or cheap to compute. ``statistics`` are computed too.
+    of the values, and then refined on the values themselves. That goes on until no centre moves, as
+    a rule for two passes, so ``rows`` should be materialized or cheap to compute. ``statistics`` are computed too.
     """
     x = F.col(value)
 
@@ -37,13 +38,17 @@ def robust_centre(rows: DataFrame, keys: Sequence[str], value: str, scale: float
         F.collect_list(F.struct("n", "x")).alias("bins"),
         F.expr("struct((max(x) + min(x)) / 2 AS middle, (max(x) - min(x)) / 2 AS half)").alias("span"),
     )
-    bisected = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.col("span"), halve)
+    halvings = F.ceil(F.log2(F.col("span.half") / (scale * _LAST_STEP) + 2))
+    bisected = F.aggregate(F.sequence(F.lit(1), halvings), F.col("span"), halve)
     centres = histograms.select(*keys, bisected["middle"].alias("centre"))
 
     offset = x - F.col("centre")
     stiffness = scale**2 * F.pow(offset * offset + scale**2, -1.5)
-    for _ in range(_NEWTON_STEPS):
-        stepped = F.max("centre") + F.sum(pull(offset)) / F.sum(stiffness)
-        members = Lookup(centres.select(*keys, "centre"), keys).join(rows)
-        centres = members.groupBy(*keys).agg(stepped.alias("centre"), *statistics)
-    return centres
+    step, longest = F.sum(pull(offset)) / F.sum(stiffness), math.inf
+    while longest > scale * _LAST_STEP:
+        members = Lookup(centres.select(*keys, "centre"), keys).join(rows).groupBy(*keys)
+        centres = materialize(members.agg((F.max("centre") + step).alias("centre"), step.alias("step"), *statistics))
+        earlier, longest = longest, centres.agg(F.max(F.abs("step"))).first()[0] or 0.0
+        if longest >= earlier:
+            raise ArithmeticError(f"the centres don't settle: one has moved by {longest}")
+    return centres.drop("step")

@@ -2,30 +2,40 @@
 
 How wrong each kind of fill tends to be is measured on the figures that are known. Every filled
 amount is then disturbed by that much, many times over, and each draw is balanced, floored and summed
-like the real accounts. Observed amounts are taken as exact.
+like the real accounts. An estimate from peers also carries the error of a GDP that was itself filled.
+Observed and hand-entered figures are taken as exact.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossledger.catalog import FLOWS, LATEST_VERSION, LATEST_YEAR, MEASURES, SIDES
+from crossledger.catalog import FLOWS, GDP, LATEST_VERSION, LATEST_YEAR, MEASURES, SIDES
 from crossledger.functions.cells import Cell
-from crossledger.functions.numbers import clamp, or_zero
+from crossledger.functions.numbers import or_zero, positive
 from crossledger.operators.balancing import Imbalance, floor_amounts
 from crossledger.operators.imputation import is_donor, leave_one_out
 from crossledger.operators.regions import REGION
-from crossledger.operators.reshape import by_side
+from crossledger.operators.reshape import by_side, stack
+from crossledger.operators.series import SeriesTable
 from crossledger.operators.skew import Lookup, spread_out
 from crossledger.plans.accounts.build import FlowBuild
+from crossledger.plans.accounts.figures import PANEL_FLOW_SLOTS, compensation_series, panel_series
 from crossledger.plans.accounts.measures import ACCOUNT_COLUMNS, to_measures
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.workspace import materialize
 
-# Misses are cut off here, in logarithms, so that a few unit mistakes don't set the spread for all.
-MAX_YEARLY_CHANGE = 1.0
-MAX_PEER_MISS = 3.0
+# The parts of an amount's error, each with the columns that tell apart the amounts which share it: its own,
+# that of its group's ratio or of the years it was carried through, and the same two for its economy's GDP.
+_ERRORS = {
+    "own": ("economy", "series"),
+    "shared": ("series", "shared_by"),
+    "own_gdp": ("economy",),
+    "shared_gdp": ("gdp_shared_by",),
+}
 
 _UNDISTURBED = 0
 
@@ -37,15 +47,18 @@ def accounts_uncertainty(
     version: str = LATEST_VERSION,
     coverage: float = 0.9,
     draws: int = 200,
+    unit_mistake: float = 100.0,
 ) -> DataFrame:
     """Each published figure with a ``std_error`` and an interval from ``low`` to ``high``, in millions.
 
     The interval holds the middle ``coverage`` of the draws, widened if need be to take in the
     published value. Draws are made from hashes of the keys, so every run gives the same result.
+    A figure that differs by the factor ``unit_mistake`` or more from the year before or from its peers is
+    taken to be in the wrong unit, and says nothing about how good fills are.
     """
     inputs = Inputs(spark, data_dir)
     build = FlowBuild(inputs, [year], inputs.classification(version), note=_surroundings)
-    sums = materialize(_regional_draws(_amounts_with_errors(build), draws))
+    sums = materialize(_regional_draws(_amounts_with_errors(build, math.log(unit_mistake)), draws))
     imbalance = Imbalance(sums, flow=FLOWS, draw=range(_UNDISTURBED, draws + 1))
     measures = to_measures(floor_amounts(imbalance.balance(sums)), [*REGION, "draw"])
 
@@ -63,53 +76,97 @@ def accounts_uncertainty(
     return listed.withColumn("year", F.lit(year)).select(*ACCOUNT_COLUMNS, "low", "high", "std_error")
 
 
-def _amounts_with_errors(build: FlowBuild) -> DataFrame:
-    """Each amount before balancing, with the distribution of its error in logarithms.
+def _amounts_with_errors(build: FlowBuild, limit: float) -> DataFrame:
+    """Each amount before balancing, with the ``bias`` of its logarithm and the spread of each of ``_ERRORS``."""
+    series = F.concat_ws("_", "flow", "side")
+    donors, known = build.reported.where(is_donor(SIDES)), build.weights.where("gdp IS NOT NULL AND NOT gdp_imputed")
+    flow_tests = by_side(leave_one_out(donors, SIDES, "gdp", build.peers), amount="{side}", estimate="{side}_estimate")
+    gdp_tests = leave_one_out(known, ["gdp"], "population", ["fill_group"])
+    misses = stack(
+        [
+            flow_tests.select(series.alias("series"), _log_ratio("amount", "estimate", limit).alias("miss")),
+            gdp_tests.select(F.lit("gdp").alias("series"), _log_ratio("gdp", "gdp_estimate", limit).alias("miss")),
+        ]
+    )
+    from_peers = misses.groupBy("series").agg(F.stddev("miss").alias("peer_spread"))
+    measured = _changes_in_time(build.inputs, limit).join(from_peers, "series", "full").fillna(0)
+    scales = Lookup(measured.select("series", F.struct(*measured.columns[1:]).alias("scales")), ["series"])
+
+    def concentration(weight: str) -> Column:
+        return F.try_divide(F.sqrt(F.sum(F.pow(weight, 2))), F.sum(F.abs(weight)))
+
+    flow_groups = Lookup.of_groups(donors, build.peers, concentration("gdp").alias("concentration"))
+    gdp_groups = Lookup.of_groups(known, ["fill_group"], concentration("population").alias("gdp_concentration"))
+    members = scales.join(gdp_groups.join(flow_groups.join(build.estimated)).withColumn("series", F.lit("gdp")))
+    amounts = by_side(members, amount="{side}", imputed="{side}_imputed", note="{side}_note").dropna(subset="amount")
+    rows = scales.join(amounts.withColumnRenamed("scales", "gdp_scales").withColumn("series", series))
+
+    bias, own, shared, shared_by = _error("")
+    # Only an estimate from peers is proportional to GDP.
+    gdp_bias, own_gdp, shared_gdp, gdp_shared_by = (F.when(F.col("imputed"), each) for each in _error("gdp_"))
+    spreads = (or_zero(spread).alias(name) for spread, name in zip((own, shared, own_gdp, shared_gdp), _ERRORS))
+    return rows.select(
+        *("economy", "series", "flow", "side", "amount"),
+        F.inline_outer("regions"),
+        (or_zero(bias) + or_zero(gdp_bias)).alias("bias"),
+        *spreads,
+        shared_by.alias("shared_by"),
+        gdp_shared_by.alias("gdp_shared_by"),
+    )
 
-    That has the mean ``bias``, a ``spread`` of its own, and a ``shared_spread`` that moves all
-    estimates of a peer group together, because their ratio is itself uncertain.
-    """
-    figure = ["flow", "side"]
-    changes = by_side(build.reported, change="{side}_note.change")
-    in_time = changes.groupBy(*figure).agg(F.avg("change").alias("drift"), F.stddev("change").alias("volatility"))
-
-    donors = build.reported.where(is_donor(SIDES))
-    tests = by_side(leave_one_out(donors, SIDES, "gdp", build.peers), amount="{side}", estimate="{side}_estimate")
-    miss = clamp(F.log(F.try_divide("amount", "estimate")), -MAX_PEER_MISS, MAX_PEER_MISS)
-    from_peers = tests.groupBy(*figure).agg(F.stddev(miss).alias("peer_spread"))
-    scales = Lookup(in_time.join(from_peers, figure, "full"), figure)
-    concentration = F.try_divide(F.sqrt(F.sum(F.pow("gdp", 2))), F.sum(F.abs("gdp"))).alias("concentration")
-    groups = Lookup(donors.groupBy(*build.peers).agg(concentration), build.peers)
-
-    amounts = by_side(groups.join(build.estimated), amount="{side}", imputed="{side}_imputed", note="{side}_note")
-    rows = scales.join(amounts.dropna(subset="amount")).select("*", "note.*", F.inline_outer("regions"))
-    imputed, own, shared = F.col("imputed"), F.col("peer_spread"), F.col("peer_spread") * F.col("concentration")
+
+def _error(prefix: str) -> tuple[Column, Column, Column, Column]:
+    """A figure's bias, its own spread, and the spread that it shares with others and by what it does so."""
+    imputed, note, scales = (F.col(prefix + name) for name in ("imputed", "note", "scales"))
+    own, shared = scales["peer_spread"], scales["peer_spread"] * F.col(f"{prefix}concentration")
+    years = F.sqrt(note["exposure"])
     # A ratio of sums is right on average, so its factor has the mean 1. A carried value misses growth.
-    bias = F.when(imputed, -(own * own + shared * shared) / 2).otherwise(F.col("drift") * F.col("years_carried"))
-    spread = F.when(imputed, own).otherwise(F.col("volatility") * F.sqrt("exposure"))
-    return rows.select(
-        "economy",
-        "fill_group",
-        *REGION,
-        *figure,
-        "amount",
-        or_zero(bias).alias("bias"),
-        or_zero(spread).alias("spread"),
-        or_zero(F.when(imputed, shared)).alias("shared_spread"),
+    return (
+        F.when(imputed, -(own * own + shared * shared) / 2).otherwise(scales["drift"] * note["years_carried"]),
+        F.when(imputed, own).otherwise(scales["volatility"] * years),
+        F.when(imputed, shared).otherwise(scales["shock"] * years),
+        F.when(imputed, F.col("fill_group")),
+    )
+
+
+def _changes_in_time(inputs: Inputs, limit: float) -> DataFrame:
+    """Per ``series``, how logarithms change in a year: by a ``drift``, a ``shock`` to all, and own ``volatility``."""
+
+    def observed(table: SeriesTable, pick: Callable[..., DataFrame]) -> DataFrame:
+        def change(cell: Cell) -> Column:
+            follows = table.year_at(cell.position) - table.year_at(cell.position - 1) == 1
+            return F.when(follows, _log_ratio(cell.value, F.get(cell.cells, cell.position - 2), limit))
+
+        series = pick(table, years=table.axis, change=change).select("economy", "slot", "change").distinct()
+        return series.select(F.col("slot").alias("series"), F.posexplode_outer("change").alias("position", "change"))
+
+    from_panel = observed(inputs.panel, partial(panel_series, slots={"gdp": GDP, **PANEL_FLOW_SLOTS}))
+    changes = stack([from_panel, observed(inputs.bop, compensation_series)]).dropna()
+    years = changes.groupBy("series", "position").agg(
+        F.count("*").alias("n"), F.avg("change").alias("mean"), F.variance("change").alias("variance")
     )
+    # A year's mean varies a little by chance alone, which is no shock.
+    return years.where("n > 1").groupBy("series").agg(
+        F.avg("mean").alias("drift"),
+        F.expr("sqrt(greatest(variance(mean) - avg(variance / n), 0)) AS shock"),
+        F.expr("sqrt(sum(variance * n) / sum(n)) AS volatility"),
+    )
+
+
+def _log_ratio(one: Column | str, other: Column | str, limit: float) -> Column:
+    logarithm = F.log(F.try_divide(one, other))
+    return F.when(F.abs(logarithm) < limit, logarithm)
 
 
 def _surroundings(cell: Cell) -> Column:
-    """An observation's ``change`` from the year before, or how far a filled cell is from observations.
+    """How far a filled cell is from observations.
 
     ``exposure`` is the variance of a random walk at the cell, in yearly variances, given its
     neighbours: on both sides for an interpolated cell, on one for a carried cell.
     """
     back, ahead = cell.position - cell.previous_position, cell.next_position - cell.position
     is_filled, is_last = cell.value.isNull(), cell.next_position == 0
-    change = clamp(F.log(F.try_divide(cell.value, cell.previous_value)), -MAX_YEARLY_CHANGE, MAX_YEARLY_CHANGE)
     return F.struct(
-        F.when(back == 1, change).alias("change"),
         F.when(is_filled & is_last, back).when(is_filled, F.try_divide(back * ahead, back + ahead)).alias("exposure"),
         F.when(is_filled & is_last, back).alias("years_carried"),
     )
@@ -123,16 +180,15 @@ def _regional_draws(amounts: DataFrame, draws: int) -> DataFrame:
     """
     keys = [*REGION, "flow", "side", "is_negative"]
     signed = amounts.withColumn("is_negative", F.col("amount") < 0)
-    is_exact = F.expr("bias = 0 AND spread = 0")
+    is_exact = F.greatest(F.abs("bias"), *_ERRORS) == 0
     draw = F.explode(F.sequence(F.lit(_UNDISTURBED), F.lit(draws)))
     exact = signed.where(is_exact).groupBy(*keys).agg(F.sum("amount").alias("amount")).withColumn("draw", draw)
 
-    seeded = signed.where(~is_exact).withColumns(
-        {"seed": F.xxhash64("economy", "flow", "side"), "shared_seed": F.xxhash64("flow", "side", "fill_group")}
-    )
-    error = F.col("bias") + F.col("spread") * _normal("seed") + F.col("shared_spread") * _normal("shared_seed")
+    seeds = {f"{name}_seed": F.xxhash64(F.lit(name), *sharers) for name, sharers in _ERRORS.items()}
+    seeded = signed.where(~is_exact).withColumns(seeds).select(*keys, "amount", "bias", *_ERRORS, *seeds)
+    error = F.col("bias") + sum(or_zero(positive(name) * _normal(f"{name}_seed")) for name in _ERRORS)
     factor = F.when(F.col("draw") == _UNDISTURBED, 1.0).otherwise(F.exp(error))
-    drawn = spread_out(seeded, "seed").withColumn("draw", draw)
+    drawn = spread_out(seeded, "own_seed").withColumn("draw", draw)
     disturbed = drawn.select(*keys, "draw", (F.col("amount") * factor).alias("amount"))
 
     sides = (F.sum(F.when(F.col("side") == side, F.col("amount"))).alias(side) for side in SIDES)

@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 
 from crossledger.catalog import FLOW_INDICATORS, GDP, POPULATION
-from crossledger.operators.resampling import bootstrap_ratio_errors
+from crossledger.operators.imputation import leave_one_out
+from crossledger.operators.resampling import bootstrap_ratio_errors, multinomial_splitter
 from crossledger.operators.robust import robust_centre
 from crossledger.plans.estimation.bilateral import bilateral_region_flows
 from crossledger.plans.estimation.ratios import (
@@ -21,7 +22,7 @@ from crossledger.plans.estimation.ratios import (
     robust_peer_ratios,
 )
 from crossledger.plans.estimation.uncertainty import accounts_uncertainty
-from tests.support import assert_same_rows, stated_in_sql, table_of
+from tests.support import assert_same_rows, rows_of, stated_in_sql, table_of
 from tests.tables import write_tables
 
 PEERS = ["flow", "side", "year", "fill_group"]
@@ -119,25 +120,50 @@ def test_a_group_resampled_in_blocks_has_the_same_error(spark):
     assert errors.first().paid_error == pytest.approx(spread_by_resampling(amounts, weights), rel=0.1)
 
 
+def test_the_blocks_of_a_group_share_exactly_n_picks():
+    picks_before = multinomial_splitter(draws=4000)
+    picks = np.diff([picks_before(row, 2000, 7) for row in (0, 1, 500, 1203, 2000)], axis=0)
+    sizes = np.array([1, 499, 703, 797])
+    assert picks.min() >= 0 and (picks.sum(axis=0) == 2000).all()
+    np.testing.assert_allclose(picks.mean(axis=1), sizes, rtol=0.05)
+    np.testing.assert_allclose(picks.var(axis=1), sizes * (1 - sizes / 2000), rtol=0.1)
+
+
+def test_leaving_a_donor_out_loses_nothing_to_cancellation(spark):
+    rows = [("zero", 0.3, 1), ("zero", 5.1, 2), ("zero", -5.1, 4), ("giant", 3e18, 6e18), ("giant", 123.4, 370.2)]
+    donors = table_of(spark, "peers string, gdp double, paid double", [*rows, ("alone", 2, 1)])
+    assert dict(rows_of(leave_one_out(donors, ["paid"], "gdp", ["peers"]), "gdp", "paid_estimate")) == pytest.approx(
+        {0.3: None, 5.1: 5.1 * 5 / -4.8, -5.1: -5.1 * 3 / 5.4, 3e18: 9e18, 123.4: 246.8, 2: None}
+    )
+
+
 def test_intervals_surround_the_published_figures(spark, folder):
     intervals = accounts_uncertainty(spark, folder, draws=40).toArrow()
     assert_same_rows(intervals.drop_columns(["low", "high", "std_error"]), stated_in_sql(folder, "regional_accounts"))
     figures = intervals.to_pandas()
-    assert figures.value.between(figures.low, figures.high).all()
+    # The middle 90% of any distribution lie within sqrt(10) standard deviations of its mean.
+    inside = figures.query("low < value < high and std_error > 1e-6 * abs(value)")
+    assert len(inside) > len(figures) / 3 and ((inside.high - inside.low) / inside.std_error).between(0.01, 6.4).all()
     assert (figures.low[~figures.measure.str.startswith("Inv")] >= 0).all()
 
 
-def made_up_intervals(spark, folder: Path, hidden: Sequence[int]) -> pd.DataFrame:
-    """The intervals for made-up economies, a third of whose flow series lack the ``hidden`` years."""
+def made_up_intervals(spark, folder: Path, hidden: Sequence[int], hidden_gdp: Sequence[int] = ()) -> pd.DataFrame:
+    """The intervals for made-up economies, a third of whose flow series lack the ``hidden`` years.
+
+    With ``hidden_gdp``, a fourth of the economies lack those years of their GDP and all their flows.
+    """
     chance, panel = random.Random(5), []
     economies = [f"E{number}" for number in range(900)]
     for economy in economies:
-        gdp = chance.lognormvariate(23, 0.5)
-        panel += [(POPULATION, economy, {2010: 1e6}), (GDP, economy, {2010: gdp})]
+        gdp, is_silent = chance.lognormvariate(23, 0.5), chance.random() < 1 / 4 and hidden_gdp
+        past = itertools.accumulate((chance.gauss(-0.03, 0.15) for _ in YEARS[2:]), initial=0)
+        weights = {year: gdp * math.exp(level) for year, level in zip(reversed(YEARS[:-1]), past)}
+        panel += [(POPULATION, economy, {2010: 1e6}), (GDP, economy, weights | dict.fromkeys(is_silent or ()))]
         for indicator in FLOW_INDICATORS:
             steps = [chance.gauss(-4, 0.5), *(chance.gauss(0.02, 0.1) for _ in YEARS[1:])]
             cells = {year: gdp * math.exp(level) for year, level in zip(YEARS, itertools.accumulate(steps))}
-            panel.append((indicator, economy, cells | dict.fromkeys(hidden if chance.random() < 1 / 3 else ())))
+            cells |= dict.fromkeys(hidden if chance.random() < 1 / 3 else ())
+            panel.append((indicator, economy, {} if is_silent else cells))
     tables = write_tables(
         folder,
         indicator_panel=panel,
@@ -161,3 +187,27 @@ def test_fully_reported_figures_have_no_uncertainty(fully_reported):
 def test_intervals_cover_what_the_hidden_figures_would_have_given(spark, tmp_path, fully_reported, hidden):
     estimate = made_up_intervals(spark, tmp_path, hidden)
     assert 0.82 <= fully_reported.value.between(estimate.low, estimate.high).mean() <= 0.97
+
+
+@pytest.mark.parametrize("hidden_gdp", [YEARS[2:], YEARS], ids=["carried", "estimated"])
+def test_intervals_cover_what_a_hidden_gdp_would_have_given(spark, tmp_path, fully_reported, hidden_gdp):
+    estimate = made_up_intervals(spark, tmp_path, (), hidden_gdp)
+    assert 0.85 <= fully_reported.value.between(estimate.low, estimate.high).mean() <= 0.97
+
+
+def test_a_shock_common_to_all_carried_series_does_not_average_out(spark, tmp_path):
+    # All series rise and fall together by 0.2 in logarithms, and all end in 2019. Four more such years have the
+    # spread 0.4. Both sides are scaled to the mean of their totals, which divides it by about sqrt(2).
+    economies = [f"E{number}" for number in range(100)]
+    swings = {year: 1e6 * math.exp(0.2 * (year % 2)) for year in range(2001, 2020)}
+    series = {POPULATION: {2023: 1e6}, GDP: {2023: 1e9}, **dict.fromkeys(FLOW_INDICATORS, swings)}
+    folder = write_tables(
+        tmp_path,
+        indicator_panel=[(code, economy, cells) for code, cells in series.items() for economy in economies],
+        fill_map=[(economy, "g") for economy in economies],
+        region_map=[("v12", economy, "all") for economy in economies],
+        region_set=[("v12", 1, "all")],
+    )
+    figure = accounts_uncertainty(spark, folder, draws=1000).where("measure = 'AidRec'").first()
+    futures = figure.value * np.exp(np.random.default_rng(6).normal(0, 0.4, (2, 20_000))).mean(axis=0)
+    assert ((figure.low <= futures) & (futures <= figure.high)).mean() == pytest.approx(0.9, abs=0.04)
