@@ -54,7 +54,8 @@ class Bm25Index:
         pairs = pairs[_edges(pairs)[:-1]]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         bounds = _edges(queries)
-        work = bounds_of(np.diff(self._term_bounds)[terms])[bounds[:-1]] + np.arange(len(bounds) - 1) * self._block_count
+        maxima_before = bounds_of(np.diff(self._term_bounds)[terms])[bounds[:-1]]
+        work = maxima_before + np.arange(len(maxima_before)) * self._block_count
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for first, last in pairwise(_edges(work // _PORTION)):
             own = bounds[first : last + 1]

@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any, TypeVar
 
@@ -113,9 +113,9 @@ def _sorted_runs(splitters: list[str], run_length: int, batches: Iterator[pa.Rec
     for run in map(sorted, batched(lines, run_length)):
         cuts = [0, *(bisect_left(run, splitter) for splitter in splitters), len(run)]
         blocks = [
-            (number, run[at - 1] if at > start else None, run[at : min(at + _BLOCK_LINES, end)], at + _BLOCK_LINES >= end)
-            for number, (start, end) in enumerate(zip(cuts, cuts[1:]))
-            for at in range(start, end, _BLOCK_LINES)
+            (number, run[at - 1] if at > start else None, run[at:until], until == end)
+            for number, (start, end) in enumerate(pairwise(cuts))
+            for at, until in pairwise([*range(start, end, _BLOCK_LINES), end])
         ]
         yield dict(zip(("range", "needed_after", "lines", "last"), zip(*blocks)))
 

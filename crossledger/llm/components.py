@@ -28,7 +28,7 @@ def local_components(size: int, linked: Callable[[int, np.ndarray], np.ndarray])
 
 
 def find_roots(links: DataFrame) -> DataFrame:
-    """Each ``node`` that ``links`` joins to a different ``neighbour``, with the smallest node that it reaches: ``root``.
+    """Each ``node`` that ``links`` joins to a different ``neighbour``, with ``root``, the smallest that it reaches.
 
     Every round hooks nodes to their smallest neighbours and halves the paths (Liu and Tarjan, 2019), until
     only stars are left. Links never grow in number. No neighbours are gathered: minima are partial aggregates,

@@ -149,5 +149,5 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     text = F.regexp_replace("text", r"\s+", " ")
     question = F.regexp_extract(text, r"(?s)^(.*[.?!]) \S", 1)
     several = question != ""
-    answer = F.when(several, F.substring(text, F.length(question) + 2, F.length(text)))
-    return benchmark.select("item_id", F.when(several, question).otherwise(text).alias("question"), answer.alias("answer"))
+    answer = F.when(several, F.substring(text, F.length(question) + 2, F.length(text))).alias("answer")
+    return benchmark.select("item_id", F.when(several, question).otherwise(text).alias("question"), answer)

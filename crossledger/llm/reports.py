@@ -105,7 +105,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     index = capture_histories(read_archives(spark, folder, with_payloads=False))
     return index.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_number"
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "position", "capture_number"),
     )
 
 
@@ -126,7 +127,9 @@ def fit_toxicity(documents: DataFrame, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(documents, read_table(documents.sparkSession, data_dir, "labels").where(~_held_out(4)))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, min_words: int = 50, max_repeated_percent: int = 50
+) -> DataFrame:
     """Each document's counts, the lines that cleaning removes, and whether it is kept.
 
     One that is too short or repeats too much of itself has ``base_failed``, whatever its lines are like.

@@ -228,8 +228,8 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Per word or stem, the documents of each label that have it, and a bit for each word that precedes it."""
     for batch in batches:
         words = split_terms(batch["text"])
-        preceding = np.roll(words.hashes, 1)
-        preceding[words.bounds[:-1][words.sizes > 0]] = 0
+        preceding = np.uint64(1) << (np.roll(words.hashes, 1) >> np.uint64(58))
+        preceding[words.bounds[:-1][words.sizes > 0]] = 1
         for hashes in _forms(words):
             present = np.flatnonzero(hashes)
             held = Words(hashes[present], np.searchsorted(present, words.bounds)).distinct()
@@ -237,7 +237,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             index, contexts = HashIndex(distinct), np.zeros_like(distinct)
             in_toxic = held.hashes[batch["label"].to_numpy()[held.owners] == 1]
             toxic = np.bincount(index.find(in_toxic), minlength=len(distinct))
-            np.bitwise_or.at(contexts, index.find(hashes[present]), np.uint64(1) << (preceding[present] >> np.uint64(58)))
+            np.bitwise_or.at(contexts, index.find(hashes[present]), preceding[present])
             signed = {"word": distinct.view(np.int64), "contexts": contexts.view(np.int64)}
             yield {**signed, "toxic": toxic, "clean": counts - toxic}
 
