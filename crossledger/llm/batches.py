@@ -36,7 +36,7 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(_bounded(batches)):
+        for columns in function(_task_batches(batches)):
             yield pa.record_batch(_arrays(columns, fields), fields.names)
 
     return rows.mapInArrow(run, schema)
@@ -57,7 +57,7 @@ def append_columns(
     names = [field.name for field in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches):
+        for batch in _task_batches(batches):
             arrays = batch.select(names).columns + _arrays(compute(batch), fields)
             yield pa.record_batch(arrays, names + fields.names)
 
@@ -133,6 +133,13 @@ def _arrays(columns: Columns, fields: pa.Schema) -> list[pa.Array]:
     return [pa.array(columns[field.name], field.type) for field in fields]
 
 
+def _task_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers are reused, and Arrow and NumPy each keep what they once needed. A task first gives that back."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return _bounded(batches)
+
+
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Halve batches until they are small. Spark closes a batch only after its limit is passed."""
     for batch in batches:

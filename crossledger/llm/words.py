@@ -96,7 +96,7 @@ class HashIndex:
 
     def __init__(self, hashes: np.ndarray):
         order = np.argsort(hashes, kind="stable")
-        bits = len(hashes).bit_length() + 1
+        bits = (len(hashes) + 4096).bit_length()
         self._shift = np.uint64(64 - bits)
         self._hashes = np.append(hashes[order], _LOW_BYTES[8])
         self._places = np.append(order, -1).astype(np.int32)
