@@ -111,8 +111,11 @@ def _segment_rare(model: bytes, occurrences: pa.Array) -> Columns:
 
 
 def _segment(model: bytes, words: pa.Array) -> list[list[int]]:
-    """The library puts the first space back in."""
-    return _load(model).encode(pc.utf8_slice_codeunits(words, 1).to_pylist(), num_threads=1)
+    """The library puts the first space back in, but not before nothing: a text's one trailing space."""
+    processor = _load(model)
+    trailing_space = processor.encode("a ")[len(processor.encode("a")) :]
+    rests = pc.utf8_slice_codeunits(words, 1).to_pylist()
+    return [ids if rest else trailing_space for rest, ids in zip(rests, processor.encode(rests, num_threads=1))]
 
 
 def _entries(texts: pa.Array, frequent: FrequentChunks) -> tuple[pa.ListArray, np.ndarray]:

@@ -30,7 +30,7 @@ ODD_TEXTS = [
     " ",
     " \t\r\n\x0b\x0c",
     "one",
-    "One  two",
+    "One  two ",
     "  two leading, three trailing   ",
     "It's x1y'z, they'LL 3.14!?\n\n'sa a'b ''s",
     "İstanbul ΟΔΟΣ ΑΣ.Β ẞ ﬁ é ≠ ́a a b c\x85d\x1ce",

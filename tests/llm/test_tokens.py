@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -58,6 +59,14 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
         pre_tokenizer(json.dumps(settings_of).encode())
 
 
+def test_any_mixture_of_spaces_and_markers_is_encoded_and_decoded_as_the_library_does(spark):
+    fragments = [*FRAGMENTS, *" ▁▁ā😀\x00", " " * 17, "<s>", "<0x41>"]
+    texts = ["".join(Random(seed).choices(fragments, k=seed % 9)) for seed in range(6000)]
+    processor = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    encoded = sentence_pieces.encode(documents_of(spark, texts), tokenizer_path(PIECE_MODEL), with_decoded=True)
+    assert rows_of(encoded) == [(at, ids, processor.decode(ids)) for at, ids in enumerate(processor.encode(texts))]
+
+
 @pytest.mark.parametrize("max_frequent", [0, 50])
 def test_ids_are_put_back_in_order(cramped_spark, max_frequent):
     documents, encode = table_of(cramped_spark, DOCUMENTS, odd_rows()), library_encoder(PIECE_MODEL)
