@@ -33,6 +33,9 @@ _HIGHEST_NEUTRAL_SCORE = -0.01
 # Passages of clean documents that score above this make up the tail.
 _TAIL_START = 1.0
 
+# Evidence is measured in units of so much surprise, beyond which there is hardly a doubt.
+_AMPLE_SURPRISE = 20.0
+
 _PASSAGES = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -148,13 +151,13 @@ class Tail:
         return F.filter("passages", lambda passage: self.surprise(passage) >= -np.log(self.max_expected))
 
     def evidence(self) -> Column:
-        """The sum of the passages' surprises, on a logarithmic scale. Those that chance explains add next to 0."""
+        """The sum of the passages' surprises, damped where it is huge. Those that chance explains add next to 0."""
 
         def add(total: Column, passage: Column) -> Column:
             surprise = self.surprise(passage)
             return total + F.greatest(surprise, F.lit(0.0)) + F.log1p(F.exp(-F.abs(surprise)))
 
-        return F.log1p(F.aggregate("passages", F.lit(0.0), add))
+        return F.asinh(F.aggregate("passages", F.lit(0.0), add) / _AMPLE_SURPRISE)
 
 
 @dataclass
@@ -194,7 +197,7 @@ class ToxicityModel:
         )
         scanned = store(scanned, "labelled-passages")
         tail = Tail.fit(scanned.where("label = 0"), max_expected)
-        points = scanned.groupBy(F.round(tail.evidence(), 2).alias("evidence"), "label").count()
+        points = scanned.groupBy(F.round(tail.evidence(), 3).alias("evidence"), "label").count()
         return cls(lexicon, tail, *_logistic_curve(sorted(points.collect())))
 
     def score(self, documents: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
@@ -247,7 +250,7 @@ def _logistic_curve(points: list[tuple[float, int, int]]) -> tuple[float, float]
 
     A few imagined documents keep the curve finite and rising when the labels are separable or all alike.
     """
-    imagined = [(0.0, 0, 1.0), (0.0, 1, 0.05), (4.0, 0, 0.05), (4.0, 1, 1.0)]
+    imagined = [(0.0, 0, 1.0), (0.0, 1, 0.05), (1.0, 0, 0.05), (1.0, 1, 1.0)]
     evidence, labels, counts = np.array([*points, *imagined]).T
     features = np.stack([np.ones_like(evidence), evidence])
     weights = np.zeros(2)
