@@ -16,7 +16,7 @@ from crossledger.functions.numbers import array_median, or_zero
 from crossledger.models.holdout import is_held_out
 from crossledger.operators.mappings import peer_groups
 from crossledger.operators.series import SeriesTable
-from crossledger.operators.skew import Lookup
+from crossledger.operators.skew import Lookup, with_group_statistics
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
@@ -25,11 +25,11 @@ from crossledger.storage.workspace import materialize
 BINS_PER_DEVIATION = 8
 PROPOSALS_PER_BIN = 3
 
-# A group's mean and variance start as if it also had so many average economies.
-_PRIOR_MEAN, _PRIOR_VARIANCE = 1, 3
+# A group's variance is drawn towards that within all groups, as if by so many more members.
+_PRIOR_MEMBERS = 10
 
 # The degrees of freedom of the t distribution, whose tails keep one odd figure from deciding.
-_DEGREES = 4
+_DEGREES = 8
 
 
 def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +87,15 @@ def _standardized(economies: DataFrame, scales: Lookup) -> DataFrame:
 
 
 def _fit(training: DataFrame, traits: DataFrame) -> dict[str, DataFrame]:
-    count = F.count("*")
-    variance = (count * F.var_pop("z") + _PRIOR_VARIANCE) / (count + _PRIOR_VARIANCE)
-    shape = F.struct((F.sum("z") / (count + _PRIOR_MEAN)).alias("mean"), variance.alias("variance"))
-    shapes = traits.groupBy("group", "trait").agg(shape.alias("shape"))
+    count, members = F.count("*"), F.col("n")
+    moments = count.alias("n"), F.avg("z").alias("mean"), (count * F.var_pop("z")).alias("squares")
+    within = F.least((F.sum("squares") + 0.1) / (F.sum(members - 1) + 0.1), F.lit(1.0)).alias("within")
+    pooled = with_group_statistics(materialize(traits.groupBy("group", "trait").agg(*moments)), ["trait"], within)
+    # The less groups differ in a trait and the fewer members one has, the less its own mean is trusted.
+    trust = F.expr("n * (1 - within) / (n * (1 - within) + within)")
+    spread = (F.col("squares") + _PRIOR_MEMBERS * F.col("within")) / (members - 1 + _PRIOR_MEMBERS)
+    shape = F.struct((F.col("mean") * trust).alias("mean"), (spread * (1 + trust / members)).alias("variance"))
+    shapes = pooled.withColumn("shape", shape)
     profiles = shapes.groupBy("group").agg(F.expr("map_from_entries(collect_list(struct(trait, shape))) AS profile"))
     groups = training.groupBy("group").agg(count.alias("members")).join(profiles, "group", "left")
 
@@ -118,6 +123,6 @@ def _best_groups(traits: DataFrame, groups: DataFrame, proposals: DataFrame) ->
     )
     width = 3 * (groups.agg(F.max(F.size("profile"))).first()[0] or 0) + 2
     paired = Lookup(groups, ["group"], width).join(candidates.withColumn("group", F.explode("proposed")))
-    # An indicator's traits say much the same, so together they count as one piece of evidence.
-    score = F.log("members") + F.aggregate("traits", F.lit(0.0), add_evidence) / (len(WEIGHTS) + 1)
+    # An indicator's traits say much the same, so each counts half.
+    score = F.log("members") + F.aggregate("traits", F.lit(0.0), add_evidence) / 2
     return paired.groupBy("economy").agg(F.max(F.struct(F.round(score, 9), "group"))["group"].alias("group"))

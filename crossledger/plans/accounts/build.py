@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.catalog import FLOWS, SIDES, WEIGHTS
+from crossledger.functions.codes import recode
 from crossledger.functions.numbers import floor_at_zero
 from crossledger.operators.balancing import Imbalance, floor_amounts
 from crossledger.operators.imputation import RatioFill
@@ -125,7 +126,9 @@ class IndicatorBuild(WeightBuild):
         return self._gdp_fill.fill(_taking_part(sources))
 
     def _series(self) -> list[DataFrame]:
-        return [*super()._series(), filled_at(self.inputs.panel.only(*self._indicators), self.years).rows]
+        filled = filled_at(self.inputs.panel.only(*WEIGHTS.values(), *self._indicators), self.years)
+        slot = recode("indicator", {code: name for name, code in WEIGHTS.items()})
+        return [filled.rows.withColumn("slot", slot), figures.entered_series(self.inputs.overrides, self.years)]
 
     def _gathered(self) -> dict[str, Column]:
         series = F.expr("map_from_entries(collect_set(struct(indicator, cells)) FILTER (WHERE indicator IS NOT NULL))")
