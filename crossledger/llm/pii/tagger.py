@@ -25,7 +25,7 @@ SPANS = "array<struct<start: int, end: int, kind: string>>"
 
 CORE, MARGIN = 272, 24
 EXAMPLE_CHARS = 64
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 2048
 
 # The network sees these classes of characters, so it learns shapes and not a language. Symbol 0 lies
 # outside the text, and the symbol after these stands for all that is not ASCII.
