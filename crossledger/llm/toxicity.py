@@ -36,6 +36,9 @@ _TAIL_START = 1.0
 # Evidence is measured in units of so much surprise, beyond which there is hardly a doubt.
 _AMPLE_SURPRISE = 20.0
 
+# However many of the labelled texts are toxic, one without any passage has at most these log-odds.
+_HIGHEST_INTERCEPT = -2.0
+
 _PASSAGES = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -93,15 +96,18 @@ class Lexicon:
         # Chance gives about one word among those tested so much evidence.
         needed = max(np.log(tests + 1) - 3, 4)
         telling = counts.where((evidence >= needed) & (F.abs(leaning) >= _TELLING_LOG_ODDS))
-        telling = telling.orderBy(evidence.desc(), "word").limit(max_words).toArrow()
-        words, toxic, clean = (column.to_numpy() for column in telling.columns)
+        # A word that has barely enough is likelier an accident than not, and its odds are diluted accordingly.
+        telling = telling.orderBy(evidence.desc(), "word").limit(max_words)
+        telling = telling.withColumn("doubt", 1 - 1 / (1 + F.exp(needed + 2 - evidence))).toArrow()
+        words, toxic, clean, doubt = (column.to_numpy() for column in telling.columns)
 
         def log_odds(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
             return np.log((np.maximum(in_toxic, 0) / shares[0] + prior) / (np.maximum(in_clean, 0) / shares[1] + prior))
 
         neutral = min(log_odds(totals[0] - toxic.sum(), totals[1] - clean.sum()), _HIGHEST_NEUTRAL_SCORE)
         rows = log_odds(toxic, clean - 1), log_odds(toxic - 1, clean), log_odds(toxic, clean)
-        return cls(HashIndex(words.view(np.uint64)), np.array([np.append(row, neutral) for row in rows]))
+        scores = [np.append(np.log(doubt + (1 - doubt) * np.exp(row)), neutral) for row in rows]
+        return cls(HashIndex(words.view(np.uint64)), np.array(scores))
 
     def passages(self, texts: pa.Array, labels: np.ndarray | None = None) -> Columns:
         """All maximal scoring passages of each text. ``labels`` are given for training documents only."""
@@ -198,7 +204,8 @@ class ToxicityModel:
         scanned = store(scanned, "labelled-passages")
         tail = Tail.fit(scanned.where("label = 0"), max_expected)
         points = scanned.groupBy(F.round(tail.evidence(), 3).alias("evidence"), "label").count()
-        return cls(lexicon, tail, *_logistic_curve(sorted(points.collect())))
+        intercept, slope = _logistic_curve(sorted(points.collect()))
+        return cls(lexicon, tail, min(intercept, _HIGHEST_INTERCEPT), slope)
 
     def score(self, documents: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
         """Add ``n_words``, the significant ``passages`` and ``score``, the probability that the ``text`` is toxic.
