@@ -8,6 +8,7 @@ import pytest
 from crossledger.catalog import MEASURES
 from crossledger.plans.accounts.flows import economy_accounts
 from crossledger.plans.accounts.publish import export_account_sheets, regional_accounts, regional_accounts_batch
+from crossledger.storage.journal import Journal
 from crossledger.storage.published import PublishedAccounts
 from tests.support import assert_same_rows, rows_of, stated_in_sql, stored_files, table_of
 from tests.tables import write_tables
@@ -62,15 +63,14 @@ def test_a_rebuild_replaces_only_its_own_version_and_year(spark, worked, output,
 
 
 def test_a_stopped_batch_finishes_only_its_incomplete_pairs(spark, worked, output, monkeypatch):
-    mark = PublishedAccounts._mark
+    record = Journal.record
 
-    def mark_2019_and_stop(store, pairs, status):
-        mark(store, [pair for pair in pairs if pair[1] == 2019], status)
-        if status == "complete":
-            raise KeyboardInterrupt
+    def record_2019_and_stop(journal, pairs):
+        record(journal, [pair for pair in pairs if pair[1] == 2019])
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PublishedAccounts, "_mark", mark_2019_and_stop)
+        patch.setattr(Journal, "record", record_2019_and_stop)
         regional_accounts_batch(spark, worked, output_dir=output)
     finished = {path: time for path, time in stored_files(output).items() if "year=2019" in path.parts}
 
