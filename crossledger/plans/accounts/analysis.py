@@ -27,7 +27,7 @@ def net_flows(spark: SparkSession, data_dir: str, years: Sequence[int] = BENCHMA
     """
     inputs = Inputs(spark, data_dir)
     build, parts = FlowBuild(inputs, years, inputs.regions), list(ACCOUNTS["investment"])
-    members = by_side(by_region(build.side_by_side), **{flow: flow + "_{side}" for flow in parts})
+    members = by_side(by_region(build.side_by_side(parts)), **{flow: flow + "_{side}" for flow in parts})
     per_region = members.groupBy(*REGION, "year", "side").agg(
         *(in_millions(total(flow)).alias(flow) for flow in parts),
         F.count_if(F.col("compensation") > F.col("primary_income")).alias("economies_negative"),

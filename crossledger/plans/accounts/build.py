@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from crossledger.catalog import FLOWS, SIDES, WEIGHTS
 from crossledger.functions.codes import recode
-from crossledger.functions.numbers import floor_at_zero
-from crossledger.operators.balancing import Imbalance, floor_amounts
+from crossledger.functions.numbers import floor_at_zero, total
+from crossledger.operators.balancing import Imbalance, balancing_factors, floor_amounts
 from crossledger.operators.imputation import RatioFill
 from crossledger.operators.interpolation import filled_at
 from crossledger.operators.mappings import sole_label
@@ -154,6 +154,7 @@ class FlowBuild(WeightBuild):
         note: CellReader | None = None,
         **options: Mapping,
     ):
+        inputs.check_schemas(["indicator_panel", "bop_series", "manual_overrides", "fill_map"])
         super().__init__(inputs, inputs.bop.positions(years), regions, **options)
         self._notes = {"note": note} if note else {}
 
@@ -198,22 +199,18 @@ class FlowBuild(WeightBuild):
         """Both sides scaled to the mean of their world totals, and negative amounts then set to 0."""
         return floor_amounts(self.imbalance.balance(self.estimated))
 
-    @cached_property
-    def side_by_side(self) -> DataFrame:
+    def side_by_side(self, flows: Sequence[str] = FLOWS) -> DataFrame:
         """The reconciled amounts in one row per economy and year, with a column ``<flow>_<side>`` for each."""
         slices, members = ["year", *self.editions], self.weights.dropna(subset="gdp")
-        pairs = {tuple(f"{flow}_{side}" for side in SIDES): "gdp" for flow in FLOWS}
+        pairs = {tuple(f"{flow}_{side}" for side in SIDES): "gdp" for flow in flows}
         fill = RatioFill(members, pairs, ["fill_group", *slices])
-        imbalance = Imbalance(figures.one_row_per_flow(fill.group_totals), flow=FLOWS, year=self.years, **self.editions)
-        factors = imbalance.report.groupBy(*slices).agg(
-            *(
-                F.max(F.when(F.col("flow") == flow, F.col(f"{side}_factor"))).alias(f"{flow}_{side}_factor")
-                for flow in FLOWS
-                for side in SIDES
-            )
-        )
-        scaled = {slot: floor_at_zero(F.col(slot) * F.col(f"{slot}_factor")) for slot in FLOW_SLOTS}
-        return fill.filled.join(F.broadcast(factors), slices).withColumns(scaled).select(*members.columns)
+        factors = {}
+        for pair in pairs:
+            factors.update(zip(pair, balancing_factors(*map(total, pair)).values()))
+        # There is a row of factors for each year and edition, whatever the size of the data.
+        world = fill.group_totals.groupBy(*slices).agg(*(factors[slot].alias(f"{slot}_factor") for slot in factors))
+        scaled = (floor_at_zero(F.col(slot) * F.col(f"{slot}_factor")).alias(slot) for slot in factors)
+        return fill.filled.join(F.broadcast(world), slices).select(*members.drop(*FLOW_SLOTS).columns, *scaled)
 
     @property
     def placed(self) -> DataFrame:

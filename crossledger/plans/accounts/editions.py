@@ -71,7 +71,7 @@ def edition_bridge(
         region = F.get(F.filter("regions", lambda place: place["version"] == version), 0)["region"]
         return F.max(F.when((F.col("year") == year) & region.isNotNull(), F.struct(region.alias("region"), "amounts")))
 
-    accounts = build.side_by_side.withColumn("amounts", F.array(*measures_in_row().values()))
+    accounts = build.side_by_side().withColumn("amounts", F.array(*measures_in_row().values()))
     economies = accounts.groupBy("economy").agg(membership(*old).alias("old"), membership(*new).alias("new"))
     by_measure = economies.select("old", "new", F.posexplode(F.lit(list(MEASURES))).alias("index", "measure"))
     moves = by_measure.groupBy("measure", F.col("old.region").alias("was"), F.col("new.region").alias("now")).agg(

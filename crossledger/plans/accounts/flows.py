@@ -99,7 +99,7 @@ def economy_accounts(
 
     A missing amount counts as 0, as it does in regional sums. ``complete`` says that none was missing.
     """
-    accounts = FlowBuild(Inputs(spark, data_dir), years).side_by_side.select(
+    accounts = FlowBuild(Inputs(spark, data_dir), years).side_by_side().select(
         "economy",
         "year",
         *(value.alias(column_name(measure)) for measure, value in measures_in_row().items()),
