@@ -1,5 +1,8 @@
 """Reading the corpus tables, telling their rows apart and keeping intermediate results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +37,8 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,3 +58,16 @@ def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     usable = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     settled = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
     return store(settled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labels")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a caller that found the setting off turns it off again, so concurrent writes never leave it on."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
