@@ -5,19 +5,21 @@ task for each range of keys merges its piece of every run through a loser tree.
 place in its archive, so even the captures of a single URL spread over many ranges.
 
 Runs travel in small blocks, sorted by the key after which the merge will need them (Knuth's forecasting).
-A merging task thus holds one block of each run, however long the range is.
+A merging task thus holds one block of each run, however long the range is. Where runs are too many for
+that, earlier passes merge them in groups into fewer and longer ones.
 """
 
 import re
+import zlib
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossledger.llm.batches import Columns, map_batches
@@ -29,8 +31,10 @@ _DETAILS = (
     "url string, captured_at timestamp, record_type string, page_id long, refers_to long, payload_bytes long, "
     "payload_digest string, archive string, offset long, length long"
 )
-_BLOCKS = "range int, needed_after string, lines array<string>, last boolean"
+_BLOCKS = "range int, run long, needed_after string, lines array<string>, last boolean"
+_MERGED = "range int, position long, capture_number long, url_key string, details string"
 _BLOCK_LINES = 64
+_BATCH_LINES = 4096
 _SAMPLES_PER_RANGE = 100
 
 _URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*?)(?::([0-9]*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
@@ -75,15 +79,19 @@ def merge_runs(runs: Sequence[Iterator[Item]]) -> Iterator[Item]:
                 losers[node], winner = winner, losers[node]
 
 
-def capture_histories(records: DataFrame, run_length: int = 200_000) -> DataFrame:
+def capture_histories(records: DataFrame, run_length: int = 200_000, fan_in: int = 1024) -> DataFrame:
     """Index the records that ``read_archives`` gives, in one global order.
 
     Each keeps its place and description, and gets ``url_key``, its ``position`` in the index and its
     ``capture_number`` in the history of its key, both from 1. Captures of one key in the same second follow their
-    archives and offsets. Those without a URL share the key ``-``. A task sorts ``run_length`` captures at a time.
+    archives and offsets. Those without a URL share the key ``-``. Repeated records are numbered one after the other.
+
+    A task sorts ``run_length`` captures at a time and merges about ``fan_in`` runs. Neither changes the result.
     """
+    if run_length < 1 or fan_in < 2:
+        raise ValueError("a run needs a capture, and a merge two runs")
     spark = records.sparkSession
-    details = F.struct(*(column.split()[0] for column in _DETAILS.split(", ")))
+    details = F.struct(*_names(_DETAILS))
     # The time is shifted by 10^11 seconds so that dates before 1970 also sort as text.
     place = F.format_string("%012d %s %016d", F.unix_seconds("captured_at") + 10**11, F.url_encode("archive"), "offset")
     described = records.select("url", F.concat_ws(" ", place, F.to_json(details)).alias("rest"))
@@ -95,9 +103,14 @@ def capture_histories(records: DataFrame, run_length: int = 200_000) -> DataFram
     splitters = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
     blocks = map_batches(described, partial(_sorted_runs, splitters, run_length), _BLOCKS)
-    queued = blocks.repartitionById(len(splitters) + 1, "range").sortWithinPartitions("range", "needed_after")
-    schema = "range int, position long, capture_number long, url_key string, details string"
-    merged = store(map_batches(queued, _merge_ranges, schema), "capture-index")
+    task_sizes = described.groupBy(F.spark_partition_id()).count()
+    runs = task_sizes.agg(F.sum(F.ceil(F.col("count") / run_length))).first()[0] or 0
+    while runs > fan_in:
+        runs = -(-runs // fan_in)
+        groups = blocks.withColumn("run", F.col("run") % runs).repartition("range", "run")
+        blocks = map_batches(groups.sortWithinPartitions("range", "run", *_forecast()), _longer_runs, _BLOCKS)
+    queued = blocks.repartitionById(len(splitters) + 1, "range").sortWithinPartitions("range", *_forecast())
+    merged = store(map_batches(queued, _merge_ranges, _MERGED), "capture-index")
 
     continued = F.when(F.col("url_key") == F.col("open_key"), F.col("open_captures")).otherwise(0)
     return merged.join(F.broadcast(_range_starts(merged)), "range").select(
@@ -108,20 +121,52 @@ def capture_histories(records: DataFrame, run_length: int = 200_000) -> DataFram
     )
 
 
+def _forecast() -> list[Column]:
+    """The order in which a merge needs the blocks. Those that only repeat a line come before any that goes on."""
+    return [F.col("needed_after"), F.element_at("lines", -1), F.col("last")]
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _columns(rows: Iterable[tuple], schema: str, at_once: int) -> Iterator[Columns]:
+    return (dict(zip(_names(schema), zip(*some))) for some in batched(rows, at_once))
+
+
+def _as_blocks(pieces: Iterable[tuple[int, int, Iterable[str]]]) -> Iterator[Columns]:
+    """Cut up the sorted lines that each range has of each run."""
+
+    def blocks() -> Iterator[tuple]:
+        for number, run, lines in pieces:
+            needed_after = None
+            for block, following in pairwise(chain(batched(lines, _BLOCK_LINES), [None])):
+                yield number, run, needed_after, block, following is None
+                needed_after = block[-1]
+
+    return _columns(blocks(), _BLOCKS, _BATCH_LINES // _BLOCK_LINES)
+
+
 def _sorted_runs(splitters: list[str], run_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    lines = (f"{url_key(row['url'])} {row['rest']}" for batch in batches for row in batch.to_pylist())
+    """A run is named by a hash of its first line, which deals the runs evenly to the groups of a pass."""
+    lines = (f"{url_key(row['url'])} {row['rest']}" for row in _rows(batches))
     for run in map(sorted, batched(lines, run_length)):
+        name = zlib.crc32(run[0].encode())
         cuts = [0, *(bisect_left(run, splitter) for splitter in splitters), len(run)]
-        blocks = [
-            (number, run[at - 1] if at > start else None, run[at:until], until == end)
-            for number, (start, end) in enumerate(pairwise(cuts))
-            for at, until in pairwise([*range(start, end, _BLOCK_LINES), end])
-        ]
-        yield dict(zip(("range", "needed_after", "lines", "last"), zip(*blocks)))
+        yield from _as_blocks([(number, name, run[start:end]) for number, (start, end) in enumerate(pairwise(cuts))])
+
+
+def _longer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    groups = groupby(_rows(batches), itemgetter("range", "run"))
+    return _as_blocks((number, run, _merge_blocks(blocks)) for (number, run), blocks in groups)
 
 
 def _merge_blocks(blocks: Iterator[dict]) -> Iterator[str]:
-    """Merge one range. Its blocks begin with the first of each run, and then come just as runs ask for them."""
+    """Merge runs of one range. Their first blocks lead, and the others come just as the runs ask for them."""
     firsts = []
     for block in blocks:
         if block["needed_after"] is not None:
@@ -140,15 +185,14 @@ def _merge_blocks(blocks: Iterator[dict]) -> Iterator[str]:
 
 def _merge_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def numbered() -> Iterator[tuple]:
-        for number, blocks in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("range")):
+        for number, blocks in groupby(_rows(batches), itemgetter("range")):
             previous, captures = None, 0
             for position, line in enumerate(_merge_blocks(blocks), 1):
                 key, *_, details = line.split(" ", 4)
                 previous, captures = key, captures + 1 if key == previous else 1
                 yield number, position, captures, key, details
 
-    for rows in batched(numbered(), 5000):
-        yield dict(zip(("range", "position", "capture_number", "url_key", "details"), zip(*rows)))
+    return _columns(numbered(), _MERGED, _BATCH_LINES)
 
 
 def _range_starts(merged: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from crossledger.llm.capture_index import capture_histories, merge_runs, url_key
 from crossledger.llm.warc import format_record, parse_record, read_archives, write_archives
@@ -72,14 +73,23 @@ def test_any_string_has_a_key_without_white_space(url):
     assert url_key(url).split() == [url_key(url)]
 
 
-def test_histories_are_in_global_order_also_for_a_hot_url(cramped_spark, output):
+@pytest.mark.parametrize(("run_length", "fan_in"), [(1500, 8), (250, 3)])
+def test_histories_are_in_global_order_also_for_a_hot_url(cramped_spark, output, run_length, fan_in):
     def page(at: int) -> tuple:
         url = "http://hot.example/" if at % 2 else f"https://www.é{at % 37}.example/{at % 5}"
         return at, url, f"edition {at % 3 and at % 400}", CRAWL - timedelta(days=at * 7919 % 500 * 50)
 
     write_archives(table_of(cramped_spark, PAGES, map(page, range(6000))).repartition(2), output, CRAWL)
-    index = capture_histories(read_archives(cramped_spark, output).coalesce(2), run_length=1500).toPandas()
+    index = capture_histories(read_archives(cramped_spark, output).coalesce(2), run_length, fan_in).toPandas()
     index = index.sort_values(["url_key", "captured_at", "archive", "offset"])
     assert index.position.tolist() == list(range(1, 6001))
     assert index.capture_number.tolist() == (index.groupby("url_key").cumcount() + 1).tolist()
     assert Counter(index.record_type) == {"response": 400, "revisit": 5600}
+
+
+def test_a_record_repeated_over_many_blocks_loses_no_copy(spark, output):
+    write_archives(table_of(spark, PAGES, [(at, f"http://a/{at}", "page") for at in range(3)]), output, CRAWL)
+    records = read_archives(spark, output).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(700))))
+    index = capture_histories(records.coalesce(1), run_length=500, fan_in=3)
+    expected = [(at + 1, at // 700, at % 700 + 1) for at in range(2100)]
+    assert rows_of(index, "position", "page_id", "capture_number") == expected
