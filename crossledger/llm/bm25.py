@@ -7,6 +7,7 @@ scores only the entries on which enough of them meet. Many queries do so in step
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -21,10 +22,36 @@ _PORTION = 400_000
 _ROUNDING = 1e-7
 
 
-class Bm25Index:
-    """Postings in the order of term and entry, with the greatest score of each term in each block."""
+@dataclass(frozen=True)
+class TermStatistics:
+    """The number of a collection's ``entries`` and of their ``words``, and how many entries hold each of ``terms``."""
+
+    entries: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Words) -> "TermStatistics":
+        """The statistics of just these entries."""
+        return cls(len(entries.sizes), len(entries.hashes), *np.unique(entries.distinct().hashes, return_counts=True))
 
-    def __init__(self, entries: Words, k1: float = 1.2, b: float = 0.75, block_size: int = 4):
+
+class Bm25Index:
+    """Postings in the order of term and entry, with the greatest score of each term in each block.
+
+    An index of a part of a collection takes the ``statistics`` of the whole, and then gives the whole's scores.
+    """
+
+    def __init__(
+        self,
+        entries: Words,
+        statistics: TermStatistics | None = None,
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 4,
+    ):
+        statistics = statistics or TermStatistics.of(entries)
         self._count = max(len(entries.sizes), 1)
         self._block_count = -(-self._count // block_size)
         vocabulary, terms = np.unique(entries.hashes, return_inverse=True)
@@ -32,9 +59,9 @@ class Bm25Index:
         self._postings, frequencies = np.unique(terms * self._count + entries.owners, return_counts=True)
         terms, self._entries = np.divmod(self._postings, self._count)
 
-        holders = np.bincount(terms)
-        rarity = np.log1p((self._count - holders + 0.5) / (holders + 0.5))
-        lengths = entries.sizes[self._entries] * self._count / max(len(entries.hashes), 1)
+        holders = statistics.holders[HashIndex(statistics.terms).find(vocabulary)]
+        rarity = np.log1p((statistics.entries - holders + 0.5) / (holders + 0.5))
+        lengths = entries.sizes[self._entries] * statistics.entries / max(statistics.words, 1)
         scores = rarity[terms] * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * lengths))
         self._scores = scores / np.bincount(self._entries, scores)[self._entries]
 

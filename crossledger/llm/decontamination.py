@@ -4,7 +4,9 @@ Items are indexed in entries of at most ``ENTRY_WORDS`` words. Texts are queried
 that overlap by half, so a quoted entry always lies whole within one passage. Case and punctuation are ignored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -12,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossledger.llm.batches import Columns, append_columns, bounds_of, owners_of, ranges
-from crossledger.llm.bm25 import Bm25Index
+from crossledger.llm.batches import Columns, append_columns, bounds_of, map_batches, owners_of, ranges
+from crossledger.llm.bm25 import Bm25Index, TermStatistics
 from crossledger.llm.tables import store
 from crossledger.llm.words import Words, split_terms
 
@@ -45,24 +47,12 @@ class LeakRules:
 class ItemIndex:
     """Test items and the index of their entries."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, statistics: TermStatistics | None = None):
         self._rules = rules
         self._ids = items["item_id"].to_pylist()
-        parts = [part for pair in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for part in pair]
-        terms = split_terms(pa.array(parts, pa.string()))
-        self._parts = Words(terms.hashes, terms.bounds)
-
-        entries = []
-        for item in range(len(self._ids)):
-            start, answer, end = terms.bounds[2 * item : 2 * item + 3].tolist()
-            # A question that is the lesser part of its item could not retrieve it, so it is entered alone too.
-            for stop in {end, answer if 2 * answer < start + end else end}:
-                if stop - start >= rules.min_words:
-                    cuts = np.linspace(start, stop, -(-(stop - start) // ENTRY_WORDS) + 1).round().astype(int)
-                    entries += [(last - first, first, item) for first, last in pairwise(cuts)]
-        # Entries of like length have like scores, which keeps the maxima of a block close to them.
-        sizes, starts, self._items = np.array(sorted(entries), int).reshape(-1, 3).T
-        self._index = Bm25Index(Words(terms.hashes[ranges(starts, sizes)], bounds_of(sizes)))
+        self._parts = _questions_and_answers(items)
+        entries, self._items = _entries(self._parts, rules.min_words)
+        self._index = Bm25Index(entries, statistics)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, best score and two overlaps of every item that it leaks."""
@@ -118,6 +108,7 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has the ``item_id``, its best ``bm25`` share, and
     ``question_overlap`` and ``answer_overlap``, which are null for a part without words. Texts aren't shuffled.
+    ``max_index_bytes`` bounds the items that are broadcast at a time and never changes the result.
 
     Null and empty texts leak nothing, nor does any text if there are no items. Repeated items count once. Every
     row gives one row, also a repeated one. Other columns are kept, except those in ``drop`` and those that have
@@ -127,9 +118,9 @@ def find_leaks(
     items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")) + 8)).first()[0] or 0
     parts = size // max_index_bytes + 1
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(parts)) == part).toArrow()
-        shared = context.broadcast(ItemIndex(own, rules))
+    items = items.withColumn("part", F.pmod(F.xxhash64(*items.columns), F.lit(parts)))
+    for part, statistics in enumerate(_statistics_by_part(items, parts, rules) if parts > 1 else [None]):
+        shared = context.broadcast(ItemIndex(items.where(F.col("part") == part).toArrow(), rules, statistics))
 
         def search(batch: pa.RecordBatch, shared=shared, first=part == 0) -> Columns:
             found = shared.value.leaks(batch["text"])
@@ -151,3 +142,48 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     several = question != ""
     answer = F.when(several, F.substring(text, F.length(question) + 2, F.length(text))).alias("answer")
     return benchmark.select("item_id", F.when(several, question).otherwise(text).alias("question"), answer)
+
+
+def _questions_and_answers(items: pa.Table | pa.RecordBatch) -> Words:
+    """The words of each item's question, followed by those of its answer."""
+    texts = [text for pair in zip(items["question"].to_pylist(), items["answer"].to_pylist()) for text in pair]
+    terms = split_terms(pa.array(texts, pa.string()))
+    return Words(terms.hashes, terms.bounds)
+
+
+def _entries(words: Words, min_words: int) -> tuple[Words, np.ndarray]:
+    """The entries for some questions and answers, and the number of each entry's item."""
+    entries = []
+    for item in range(len(words.sizes) // 2):
+        start, answer, end = words.bounds[2 * item : 2 * item + 3].tolist()
+        # A question that is the lesser part of its item could not retrieve it, so it is entered alone too.
+        for stop in {end, answer if 2 * answer < start + end else end}:
+            if stop - start >= min_words:
+                count = -(-(stop - start) // ENTRY_WORDS)
+                cuts = (start + (stop - start) * at // count for at in range(count + 1))
+                entries += [(last - first, first, item) for first, last in pairwise(cuts)]
+    # Entries of like length have like scores, which keeps the maxima of a block close to them.
+    sizes, starts, items = np.array(sorted(entries), int).reshape(-1, 3).T
+    return Words(words.hashes[ranges(starts, sizes)], bounds_of(sizes)), items
+
+
+def _statistics_by_part(items: DataFrame, parts: int, rules: LeakRules) -> Iterator[TermStatistics]:
+    """The statistics of the whole benchmark, each time for the terms of one ``part``."""
+    schema = "part long, entries long, words long, terms array<long>, holders array<long>"
+    counted = store(map_batches(items, partial(_count_terms, rules.min_words), schema), "item-terms")
+    entries, words = counted.agg(F.sum("entries"), F.sum("words")).first()
+    by_term = counted.select("part", F.inline(F.arrays_zip("terms", "holders"))).groupBy("terms")
+    totals = store(by_term.agg(F.sum("holders").alias("holders"), F.collect_set("part").alias("parts")), "term-holders")
+    for part in range(parts):
+        own = totals.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        yield TermStatistics(entries, words, own["terms"].to_numpy().view(np.uint64), own["holders"].to_numpy())
+
+
+def _count_terms(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        for part in np.unique(parts):
+            entries, _ = _entries(_questions_and_answers(batch.filter(parts == part)), min_words)
+            own = TermStatistics.of(entries)
+            sizes = {"part": [part], "entries": [own.entries], "words": [own.words]}
+            yield {**sizes, "terms": [own.terms.view(np.int64)], "holders": [own.holders]}

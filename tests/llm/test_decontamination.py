@@ -12,7 +12,7 @@ from crossledger.llm import bm25
 from crossledger.llm.decontamination import as_questions, find_leaks
 from crossledger.llm.words import split_words
 from tests.llm.support import documents_of, prose, words
-from tests.support import rows_of, table_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -74,6 +74,18 @@ def test_quoted_items_are_found_and_lookalikes_are_not(spark, max_index_bytes):
     assert found == [*quotes.values(), [], []]
 
 
+def test_scores_are_the_same_however_the_benchmark_is_split(spark):
+    items = [(at, prose(21 + 7 * at, f"q{at}"), prose(6, f"a{at}")) for at in range(20)]
+    quotes = [f"{prose(80, at)} {question[: len(question) * 3 // 4]}" for at, question, _ in items]
+    documents, benchmark = documents_of(spark, quotes), table_of(spark, ITEMS, items)
+    whole, split = (
+        find_leaks(documents, benchmark, max_index_bytes=size).select("doc_id", F.inline("leaks")).toArrow()
+        for size in (1 << 20, 3000)
+    )
+    assert whole.num_rows == 20 and min(whole["bm25"].to_pylist()) < 0.8
+    assert_same_rows(split, whole)
+
+
 def test_an_item_is_found_at_every_offset_and_at_the_very_end(spark):
     item = prose(64, "item")
     texts = [" ".join([*words(before, before), item, *words(after, 1)]) for before in range(200) for after in (0, 70)]
