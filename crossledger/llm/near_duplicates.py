@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crossledger.llm.batches import Columns, append_columns, bounds_of, map_groups, pack, unpack
 from crossledger.llm.components import find_roots, local_components
-from crossledger.llm.set_links import BLOCK_ELEMENTS, LINKS, exact_roots, star_links, weight
+from crossledger.llm.set_links import BLOCK_ELEMENTS, LINKS, exact_roots, star_links, with_loads
 from crossledger.llm.set_sketch import SetSketch
 from crossledger.llm.tables import row_key, store
 from crossledger.llm.words import Words, chain, split_words
@@ -76,10 +76,12 @@ def group_near_duplicates(
     nodes = rows.where("size > 0").groupBy("content").agg(first.alias("first"))
     nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "content", "first.*"), "distinct-sets")
 
-    buckets = _shared_buckets(nodes, sketch, sketch.band_size(similarity, MAX_MISSED))
-    neighbourhoods = find_roots(_candidate_links(buckets, nodes, sketch, similarity))
-    members = _full_sets(neighbourhoods, buckets, nodes, keyed, shingle_words)
-    roots = exact_roots(members, Fraction(similarity).limit_denominator(10**6), block_elements)
+    def regroup(placed: DataFrame) -> DataFrame:
+        return _neighbourhoods(_shared_buckets(placed), nodes, sketch, similarity)
+
+    buckets = _shared_buckets(_band_buckets(nodes, sketch, sketch.band_size(similarity, MAX_MISSED)))
+    members = _full_sets(_neighbourhoods(buckets, nodes, sketch, similarity), buckets, nodes, keyed, shingle_words)
+    roots = exact_roots(members, Fraction(similarity).limit_denominator(10**6), block_elements, regroup)
 
     linked = materialize(roots.join(nodes.select("node", "precedence"), "node"))
     leaders = materialize(linked.groupBy("root").agg(F.min("precedence")["key"].alias("leader")))
@@ -108,17 +110,21 @@ def _sketch(shingle_words: int, sketch: SetSketch, batch: pa.RecordBatch) -> Col
     return {"size": sets.sizes, "content": contents, "registers": [row.tobytes() for row in sketch.registers(sets)]}
 
 
-def _shared_buckets(nodes: DataFrame, sketch: SetSketch, band_size: int) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that has several, with their number ``members`` and the ``first`` of them."""
+def _band_buckets(nodes: DataFrame, sketch: SetSketch, band_size: int) -> DataFrame:
     band = F.col("band")
     bands = nodes.select("node", "registers", F.explode(F.lit(list(range(sketch.size // band_size)))).alias("band"))
     bucket = F.xxhash64(band, F.substring("registers", band * band_size + 1, band_size))
-    placed = bands.select(bucket.alias("bucket"), "node")
+    return bands.select(bucket.alias("bucket"), "node")
+
+
+def _shared_buckets(placed: DataFrame) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that has several, with their number ``members`` and the ``first`` of them."""
     counted = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
     return materialize(placed.join(materialize(counted.where("members > 1")), "bucket"))
 
 
-def _candidate_links(buckets: DataFrame, nodes: DataFrame, sketch: SetSketch, similarity: float) -> DataFrame:
+def _neighbourhoods(buckets: DataFrame, nodes: DataFrame, sketch: SetSketch, similarity: float) -> DataFrame:
+    """The ``neighbourhood`` of each ``node`` that has a candidate in one of its buckets."""
     full = F.col("members") > MAX_ESTIMATED_BUCKET
     # Close copies meet in most of their bands, but the same company is looked at only once.
     companies = buckets.where(~full).groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -126,7 +132,8 @@ def _candidate_links(buckets: DataFrame, nodes: DataFrame, sketch: SetSketch, si
     sketches = companies.select("bucket", F.explode("nodes").alias("node"))
     sketches = sketches.join(nodes.select("node", "size", "registers"), "node")
     estimated = map_groups(sketches, ["bucket"], partial(_estimate, sketch, similarity), LINKS)
-    return estimated.unionByName(buckets.where(full).select("node", F.col("first").alias("neighbour")))
+    candidates = estimated.unionByName(buckets.where(full).select("node", F.col("first").alias("neighbour")))
+    return find_roots(candidates).withColumnRenamed("root", "neighbourhood")
 
 
 def _estimate(sketch: SetSketch, similarity: float, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
@@ -152,8 +159,7 @@ def _full_sets(
         return {"elements": pack(sets.hashes, sets.bounds)}
 
     centralities = buckets.groupBy("node").agg(F.sum("members").alias("centrality"))
-    members = neighbourhoods.withColumnRenamed("root", "neighbourhood").join(centralities, "node")
+    members = neighbourhoods.join(centralities, "node")
     members = materialize(members.join(nodes.select("node", "precedence.key", "size"), "node"))
-    loads = materialize(members.groupBy("neighbourhood").agg(F.sum(weight()).alias("load")))
-    texts = keyed.join(members.join(loads, "neighbourhood"), "key").dropDuplicates(["key"]).drop("key")
+    texts = keyed.join(with_loads(members), "key").dropDuplicates(["key"]).drop("key")
     return store(append_columns(texts, shingle, "elements binary", ["text"]), "candidate-sets")

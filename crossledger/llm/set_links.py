@@ -7,9 +7,12 @@ thinned in two linear passes. What is left is compared exactly in tiles of bound
    that merely share a passage.
 2. The sets that are linked with the most central member are one component, and need not be compared with
    each other. This settles the bulk of a large group of near copies.
+
+Many groups that all share a passage survive both passes, and their tiles would grow with the square of their
+number. Such a tangle is taken apart by its sets' rarest elements instead (Chaudhuri et al., 2006).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from crossledger.llm.batches import Columns, append_columns, map_batches, map_groups, owners_of, pack, unpack
 from crossledger.llm.components import find_roots, local_components, roots_of_stars
 from crossledger.llm.tables import store
+from crossledger.operators.skew import with_group_statistics
 from crossledger.storage.workspace import materialize
 
 LINKS = "node long, neighbour long"
@@ -29,17 +33,32 @@ LINKS = "node long, neighbour long"
 BLOCK_ELEMENTS = 1 << 19
 _LEAST_WEIGHT = 1024
 
+# Tiles copy each set once for every unsettled block. Beyond so many, regrouping the sets costs less.
+_TILED_BLOCKS = 16
+
 
 def weight() -> Column:
     """What a set of ``size`` elements takes up of a block."""
     return F.greatest("size", F.lit(_LEAST_WEIGHT))
 
 
-def exact_roots(members: DataFrame, threshold: Fraction, block_elements: int = BLOCK_ELEMENTS) -> DataFrame:
+def with_loads(members: DataFrame) -> DataFrame:
+    """Add the ``load`` of each stored member's ``neighbourhood``, the sum of its members' ``weight``."""
+    loads = members.groupBy("neighbourhood").agg(F.sum(weight()).alias("load"))
+    return members.join(materialize(loads), "neighbourhood")
+
+
+def exact_roots(
+    members: DataFrame,
+    threshold: Fraction,
+    block_elements: int = BLOCK_ELEMENTS,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``node`` and ``root`` of all members whose Jaccard similarity with another reaches ``threshold``.
 
     ``members`` is a stored table of ``node``, ``size``, ``elements`` (packed, sorted hashes), ``centrality``,
-    ``neighbourhood``, and that neighbourhood's ``load``, the sum of its members' ``weight``.
+    ``neighbourhood`` and ``load``. ``regroup`` takes rows of ``bucket`` and ``node``, and gives a narrower
+    ``neighbourhood`` for each ``node`` that may be linked with another of its buckets. Without it, tangles are tiled.
     """
     link_tiles = partial(map_groups, function=partial(_link_tiles, threshold), schema=LINKS)
     ordinary = members.where(F.col("load") <= block_elements).select("neighbourhood", "node", "elements")
@@ -51,11 +70,34 @@ def exact_roots(members: DataFrame, threshold: Fraction, block_elements: int = B
     own = _own_elements(crowded, block_elements)
     loners = own.where((F.col("size") - F.col("own")) * threshold.denominator < F.col("size") * threshold.numerator)
     sorted_out = store(_with_centres(crowded, loners, threshold), "crowded-sets")
+    unsettled = sorted_out.where("NOT inner").groupBy("neighbourhood").agg(F.sum(weight()).alias("unsettled"))
+    tangles = unsettled.where(F.col("unsettled") > _TILED_BLOCKS * block_elements)
+    if regroup and tangles.count():
+        tangled = store(sorted_out.join(tangles, "neighbourhood", "left_semi"), "tangled-sets")
+        narrower = regroup(prefix_buckets(tangled, threshold))
+        regrouped = materialize(narrower.join(tangled.select("node", "size", "centrality"), "node"))
+        regrouped = store(with_loads(regrouped).join(tangled.select("node", "elements"), "node"), "regrouped-sets")
+        roots = roots.unionByName(exact_roots(regrouped, threshold, block_elements))
+        sorted_out = store(sorted_out.join(tangles, "neighbourhood", "left_anti"), "crowded-sets")
     spokes = sorted_out.where("inner").select("node", F.col("centre").alias("neighbour"))
     tiled = link_tiles(_tiles(sorted_out, block_elements), ["neighbourhood", "row", "column"])
     return roots.unionByName(find_roots(spokes.unionByName(tiled)))
 
 
+def prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``bucket`` for each of the elements of a ``node`` that are the rarest in its neighbourhood.
+
+    A set gets one more of them than it may have that a linked set lacks. Two linked sets therefore both get
+    the rarest element that they share. ``sets`` is read several times.
+    """
+    held = map_batches(sets.select("neighbourhood", "node", "elements"), _list_elements, "node long, bucket long")
+    counted = with_group_statistics(held, ["bucket"], F.count("*").alias("holders"))
+    by_rarity = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("holders", "bucket"))).alias("own"))
+    spare = F.expr(f"size(own) * {threshold.denominator - threshold.numerator}L div {threshold.denominator}")
+    prefixes = by_rarity.select("node", F.inline(F.slice("own", 1, spare.cast("int") + 1)))
+    return store(prefixes.where("holders > 1").select("bucket", "node"), "prefixes")
+
+
 def star_links(nodes: np.ndarray, firsts: np.ndarray) -> Columns:
     """A link from each node to the smallest of those that have the same first."""
     smallest = nodes.copy()
@@ -93,6 +135,13 @@ def _link_tile(elements: np.ndarray, offsets: np.ndarray, threshold: Fraction) -
     return local_components(len(sizes), linked)
 
 
+def _list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        elements, offsets = unpack(batch["elements"], np.int64)
+        owners = owners_of(offsets)
+        yield {"node": batch["node"].take(owners), "bucket": elements ^ batch["neighbourhood"].to_numpy()[owners]}
+
+
 def _own_elements(crowded: DataFrame, block_elements: int) -> DataFrame:
     """Each ``node`` and its ``size``, with the number of its ``own`` elements, which no neighbour has."""
     sets = crowded.select("neighbourhood", F.ceil(F.col("load") / block_elements).alias("parts"), "node", "elements")

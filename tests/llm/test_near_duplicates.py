@@ -1,6 +1,8 @@
 """SetSketch, connected components and the groups of near duplicates."""
 
 from collections import Counter
+from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -32,6 +34,14 @@ def edited(original: list[str], edits: int, seed: object) -> list[str]:
     return copy
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """The tables of tiles that have been laid out."""
+    laid, tiles = [], set_links._tiles
+    monkeypatch.setattr(set_links, "_tiles", lambda *arguments: laid.append(tiles(*arguments)) or laid[-1])
+    return laid
+
+
 def test_merged_sketches_are_the_sketch_of_the_union():
     one, other, single, nothing, union = registers(range(700), range(400, 5000), range(1), range(0), range(5000))
     assert np.array_equal(SKETCH.merge(one, other), union)
@@ -82,9 +92,7 @@ def test_crowded_groups_lose_no_link(cramped_spark, block_elements):
     assert sum(size > 1 for size in Counter(first for _, _, first in expected).values()) > 10
 
 
-def test_a_large_family_and_a_shared_passage_need_no_tiles(spark, monkeypatch):
-    tiled, tiles = [], set_links._tiles
-    monkeypatch.setattr(set_links, "_tiles", lambda *arguments: tiled.append(tiles(*arguments)) or tiled[-1])
+def test_a_large_family_and_a_shared_passage_need_no_tiles(spark, tiled):
     centre, passage = words(300, "centre"), words(150, "passage")
     texts = [*(edited(centre, at % 4, at) for at in range(1500)), *(passage + words(40, at) for at in range(1500))]
     groups = group_near_duplicates(documents_of(spark, [" ".join(text) for text in texts]), 3, 0.85)
@@ -92,6 +100,29 @@ def test_a_large_family_and_a_shared_passage_need_no_tiles(spark, monkeypatch):
     assert tiled[0].count() == 0
 
 
+def test_many_families_that_share_a_passage_are_untangled_without_tiles(spark, tiled):
+    passage, sizes = words(200, "passage"), [2] * 600 + [9] * 20 + [300] * 3
+    families = [family for family, size in enumerate(sizes) for _ in range(size)]
+    texts = [" ".join(edited(passage + words(80, family), 1, at)) for at, family in enumerate(families)]
+    groups = group_near_duplicates(documents_of(spark, texts), 3, 0.85, block_elements=20_000)
+    assert rows_of(groups, "doc_id", "component_id") == list(enumerate(map(families.index, families)))
+    assert [tiles.count() for tiles in tiled] == [0, 0]
+
+
+def test_linked_sets_always_share_a_prefix_bucket(cramped_spark):
+    random, threshold = Random(0), Fraction(4, 5)
+    sets = [set(random.sample(range(12), random.randint(1, 11))) for _ in range(300)]
+    rows = [(7, node, np.array(sorted(own), np.uint64).tobytes()) for node, own in enumerate(sets)]
+    table = table_of(cramped_spark, "neighbourhood long, node long, elements binary", rows)
+    buckets = [set() for _ in sets]
+    for bucket, node in rows_of(set_links.prefix_buckets(table, threshold)):
+        buckets[node].add(bucket)
+    pairs = combinations(range(len(sets)), 2)
+    linked = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert len(linked) > 500 and all(buckets[a] & buckets[b] for a, b in linked)
+    assert max(map(len, buckets)) == 3
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = prose(200, 1), prose(200, 2)
     rows = [(None, one), (3, one + " more"), (3, one + " more"), (5, one), (3, other), (7, None), (8, None)]
