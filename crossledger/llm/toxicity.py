@@ -8,7 +8,6 @@ says which passages are significant in a text of a given length, and how much th
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,13 @@ from pyspark.sql import functions as F
 
 from crossledger.llm.batches import Columns, append_columns, as_lists, map_batches
 from crossledger.llm.tables import sample_labels, store
-from crossledger.llm.words import HashIndex, Terms, Words, split_terms
+from crossledger.llm.words import HashIndex, Terms, Words, chain, split_terms
 
 # A word has a score of its own if its log-odds are at least this far from 0, and no accident among as many
-# words as occur in so many documents. All others share one score. Mild leanings come from topic or language.
+# words as are used so many times. All others share one score. Mild leanings come from topic or language.
 _TELLING_LOG_ODDS = 2.0
-_TESTABLE_DOCUMENTS = 4
+_TESTABLE_USES = 4
+_LEAST_EVIDENCE = 7.0
 
 # A word without a score of its own takes that of its longest stem of so many bytes that has one.
 _STEM_BYTES = (7, 5)
@@ -39,6 +39,7 @@ _AMPLE_SURPRISE = 20.0
 # However many of the labelled texts are toxic, one without any passage has at most these log-odds.
 _HIGHEST_INTERCEPT = -2.0
 
+_KINDS = ("clean", "toxic")
 _PASSAGES = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -65,57 +66,71 @@ def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[tu
 
 @dataclass
 class Lexicon:
-    """Word scores. The last column of ``scores`` is that of all words which ``index`` lacks.
+    """The telling words and stems, with their ``uses`` in clean texts (row 0) and in toxic ones (row 1).
 
-    Rows 0 and 1 are for the clean and the toxic training documents, and leave out a document's own part in
-    the counts. Calibration thus sees them as it would see new documents. Row 2 is for those.
+    ``shares`` are those of the two kinds of text in the uses of all words. ``doubts`` are the chances that the
+    words' leanings are accidents. Every word that ``index`` lacks has the score ``neutral``.
     """
 
     index: HashIndex
-    scores: np.ndarray
+    uses: np.ndarray
+    doubts: np.ndarray
+    shares: np.ndarray
+    prior: float
+    neutral: float
 
     @classmethod
     def fit(cls, examples: DataFrame, prior: float, max_words: int) -> "Lexicon":
-        """Count each word once per document, under a Dirichlet prior that gives each ``prior`` documents."""
-        counts = map_batches(examples, _document_counts, "word long, toxic long, clean long, contexts long")
+        """Count the uses of each word, under a Dirichlet prior that gives each ``prior`` more."""
+        counts = map_batches(examples, _count_uses, "word long, clean long, toxic long, texts long, contexts long")
+        seen = F.col("clean") + F.col("toxic")
         # A word that many documents have in the same phrase was written only once, and counts for no more.
         phrases = -64 * F.log1p(-F.bit_count(F.bit_or("contexts")) / 64)
-        discount = F.least(phrases / F.sum(F.col("toxic") + F.col("clean")), F.lit(1.0))
-        counts = counts.groupBy("word").agg(*((F.sum(name) * discount).alias(name) for name in ("toxic", "clean")))
-        counts = store(counts, "word-labels")
-        seen = F.col("toxic") + F.col("clean")
-        *totals, tests = counts.agg(F.sum("toxic"), F.sum("clean"), F.count_if(seen >= _TESTABLE_DOCUMENTS)).first()
+        discounted = ((F.sum(name) * F.least(phrases / F.sum(seen), F.lit(1.0))).alias(name) for name in _KINDS)
+        counts = store(counts.groupBy("word").agg(*discounted, F.sum("texts").alias("texts")), "word-labels")
+        *totals, tests = counts.agg(*map(F.sum, _KINDS), F.count_if(seen >= _TESTABLE_USES)).first()
         totals = np.array([total or 0 for total in totals]) + 1.0
         shares = totals / totals.sum()
 
         def surprise(own: Column, share: float) -> Column:
             return F.when(own > 0, own * F.log(own / (seen * share))).otherwise(0.0)
 
-        evidence = surprise(F.col("toxic"), shares[0]) + surprise(F.col("clean"), shares[1])
-        leaning = F.log((F.col("toxic") / shares[0] + prior) / (F.col("clean") / shares[1] + prior))
-        # Chance gives about one word among those tested so much evidence.
-        needed = max(np.log(tests + 1) - 3, 4)
-        telling = counts.where((evidence >= needed) & (F.abs(leaning) >= _TELLING_LOG_ODDS))
+        evidence = surprise(F.col("clean"), shares[0]) + surprise(F.col("toxic"), shares[1])
+        leaning = F.log((F.col("toxic") / shares[1] + prior) / (F.col("clean") / shares[0] + prior))
+        # Chance gives hardly one word among those tested so much evidence. What a single text uses is its topic.
+        needed = max(np.log(tests + 1), _LEAST_EVIDENCE)
+        telling = counts.where((evidence >= needed) & (F.abs(leaning) >= _TELLING_LOG_ODDS) & (F.col("texts") > 1))
         # A word that has barely enough is likelier an accident than not, and its odds are diluted accordingly.
-        telling = telling.orderBy(evidence.desc(), "word").limit(max_words)
-        telling = telling.withColumn("doubt", 1 - 1 / (1 + F.exp(needed + 2 - evidence))).toArrow()
-        words, toxic, clean, doubt = (column.to_numpy() for column in telling.columns)
+        doubt = 1 - 1 / (1 + F.exp(needed + 2 - evidence))
+        telling = telling.orderBy(evidence.desc(), "word").limit(max_words).select("word", doubt, *_KINDS).toArrow()
+        words, doubts, *uses = (column.to_numpy() for column in telling.columns)
+        neutral = min(_log_odds(totals - np.sum(uses, axis=1), shares, prior), _HIGHEST_NEUTRAL_SCORE)
+        return cls(HashIndex(words.view(np.uint64)), np.array(uses), doubts, shares, prior, neutral)
 
-        def log_odds(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-            return np.log((np.maximum(in_toxic, 0) / shares[0] + prior) / (np.maximum(in_clean, 0) / shares[1] + prior))
+    def scores(self, words: Terms, labels: np.ndarray | None = None) -> np.ndarray:
+        """The log-odds of each word.
 
-        neutral = min(log_odds(totals[0] - toxic.sum(), totals[1] - clean.sum()), _HIGHEST_NEUTRAL_SCORE)
-        rows = log_odds(toxic, clean - 1), log_odds(toxic - 1, clean), log_odds(toxic, clean)
-        scores = [np.append(np.log(doubt + (1 - doubt) * np.exp(row)), neutral) for row in rows]
-        return cls(HashIndex(words.view(np.uint64)), np.array(scores))
+        ``labels`` are given for training texts only, whose own uses are then left out of the counts. Calibration
+        thus sees them as it would see new texts.
+        """
+        found = np.stack([self.index.find(hashes) for hashes in _forms(words)])
+        known = np.flatnonzero(found.max(axis=0) >= 0)
+        found, owners = found[:, known], words.owners[known]
+        entries = np.choose((found >= 0).argmax(axis=0), found)
+        uses = self.uses[:, entries]
+        if labels is not None:
+            counted = np.sort((owners << 32 | found)[(found >= 0) & _are_uses(words)[known]])
+            before, after = (np.searchsorted(counted, owners << 32 | entries, side) for side in ("left", "right"))
+            uses[labels[owners], np.arange(len(known))] -= after - before
+        doubts, scores = self.doubts[entries], np.full(len(words.hashes), self.neutral)
+        scores[known] = np.log(doubts + (1 - doubts) * np.exp(_log_odds(uses, self.shares, self.prior)))
+        scores[_are_echoes(words)] = 0
+        return scores
 
     def passages(self, texts: pa.Array, labels: np.ndarray | None = None) -> Columns:
-        """All maximal scoring passages of each text. ``labels`` are given for training documents only."""
+        """All maximal scoring passages of each text, with ``labels`` as for ``scores``."""
         words = split_terms(texts)
-        entries = reduce(lambda found, other: np.where(found < 0, other, found), map(self.index.find, _forms(words)))
-        scores = self.scores[2 if labels is None else labels[words.owners], entries]
-        # A word that only echoes the one before it is no new evidence.
-        scores[1:][(words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])] = 0
+        scores = self.scores(words, labels)
         firsts, lasts, sums = [], [], []
         for owner in np.flatnonzero(words.sums(scores > 0)):
             start = words.bounds[owner]
@@ -234,22 +249,45 @@ def _forms(words: Terms) -> list[np.ndarray]:
     return [words.hashes, *map(words.stems, _STEM_BYTES)]
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Per word or stem, the documents of each label that have it, and a bit for each word that precedes it."""
+def _are_echoes(words: Terms) -> np.ndarray:
+    """Whether each word only repeats the one before it, and so is no new evidence."""
+    return words.hashes == _preceding(words)
+
+
+def _are_uses(words: Terms) -> np.ndarray:
+    """A text uses a word once for every other word that it puts before it, so repeated lines add nothing."""
+    pairs = chain(chain(words.owners.astype(np.uint64), _preceding(words)), words.hashes)
+    firsts = np.zeros(len(pairs), bool)
+    firsts[np.unique(pairs, return_index=True)[1]] = True
+    return firsts & ~_are_echoes(words)
+
+
+def _preceding(words: Terms) -> np.ndarray:
+    hashes = np.roll(words.hashes, 1)
+    hashes[words.bounds[:-1][words.sizes > 0]] = 0
+    return hashes
+
+
+def _log_odds(uses: np.ndarray, shares: np.ndarray, prior: float) -> np.ndarray:
+    clean, toxic = (np.maximum(own, 0) / share + prior for own, share in zip(uses, shares))
+    return np.log(toxic / clean)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per word or stem, its uses under each label, the texts that have it, and a bit for each word before it."""
     for batch in batches:
         words = split_terms(batch["text"])
-        preceding = np.uint64(1) << (np.roll(words.hashes, 1) >> np.uint64(58))
-        preceding[words.bounds[:-1][words.sizes > 0]] = 1
+        counted, in_toxic = _are_uses(words), batch["label"].to_numpy()[words.owners] == 1
+        bits = np.uint64(1) << (_preceding(words) >> np.uint64(58))
         for hashes in _forms(words):
-            present = np.flatnonzero(hashes)
-            held = Words(hashes[present], np.searchsorted(present, words.bounds)).distinct()
-            distinct, counts = np.unique(held.hashes, return_counts=True)
-            index, contexts = HashIndex(distinct), np.zeros_like(distinct)
-            in_toxic = held.hashes[batch["label"].to_numpy()[held.owners] == 1]
-            toxic = np.bincount(index.find(in_toxic), minlength=len(distinct))
-            np.bitwise_or.at(contexts, index.find(hashes[present]), preceding[present])
+            used = np.flatnonzero(counted & (hashes != 0))
+            held = Words(hashes[used], np.searchsorted(used, words.bounds))
+            distinct, texts = np.unique(held.distinct().hashes, return_counts=True)
+            places, contexts = HashIndex(distinct).find(held.hashes), np.zeros_like(distinct)
+            np.bitwise_or.at(contexts, places, bits[used])
+            uses = np.bincount(in_toxic[used] * len(distinct) + places, minlength=2 * len(distinct))
             signed = {"word": distinct.view(np.int64), "contexts": contexts.view(np.int64)}
-            yield {**signed, "toxic": toxic, "clean": counts - toxic}
+            yield {**signed, "texts": texts, **dict(zip(_KINDS, np.split(uses, 2)))}
 
 
 def _logistic_curve(points: list[tuple[float, int, int]]) -> tuple[float, float]:

@@ -141,7 +141,7 @@ def test_good_documents_are_kept_and_most_junk_is_not(result, sample, report):
 def test_held_out_toxic_documents_are_told_from_clean_ones(result, sample):
     scored = result(reports.toxicity_scores, sample).join(pq.read_table(f"{sample}/labels.parquet"), "doc_id")
     flagged = scored.to_pandas().query("held_out").groupby("toxic").predicted.mean()
-    assert flagged[1] > 0.6 and flagged[0] < 0.05
+    assert flagged[1] > 0.9 and flagged[0] < 0.05
 
 
 def test_toxicity_scores_are_probabilities(result, folder):

@@ -3,12 +3,15 @@
 from itertools import accumulate, combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crossledger.llm.toxicity import ToxicityModel, maximal_segments
+from crossledger.llm.words import split_terms
 from tests.llm.support import documents_of, prose, words
 from tests.support import rows_of, table_of
 
@@ -68,6 +71,26 @@ def test_texts_without_insults_get_the_lowest_score(spark, model):
     assert 0 < score < 0.01 and passages == []
 
 
+def test_a_training_text_is_scored_without_its_own_uses(model):
+    lexicon, terms = model.lexicon, split_terms(pa.array(["ba quux be quux ba quux quux"]))
+    (entry,) = lexicon.index.find(terms.hashes[1:2])
+    clean, toxic = (lexicon.uses[:, entry] - [0, 2]) / lexicon.shares + lexicon.prior
+    assert lexicon.scores(terms, np.array([1])) == pytest.approx([lexicon.neutral, np.log(toxic / clean)] * 3 + [0])
+
+
+def test_an_insult_of_two_texts_is_learned_and_the_topic_of_one_is_not(spark):
+    def dwelling_on(word: str, seed: int) -> str:
+        return " ".join(f"{other} {word}" for other in words(9, seed))
+
+    texts = [text_for(seed) for seed in range(200)]
+    for seed, word in ((0, "vexhag"), (5, "vexhag"), (10, "orchid")):
+        texts[seed] += f" {dwelling_on(word, seed)}"
+    labels = table_of(spark, LABELS, [(seed, int(seed % 5 == 0)) for seed in range(200)])
+    new = documents_of(spark, [f"{prose(90, 1)} {dwelling_on(word, 1)}" for word in ("vexhag", "orchid")])
+    scored = ToxicityModel.fit(documents_of(spark, texts), labels).score(new)
+    assert rows_of(scored.where("score >= 0.3"), "doc_id") == [(0,)]
+
+
 def test_without_toxic_examples_nothing_is_rejected(spark):
     documents = documents_of(spark, [text_for(seed) for seed in range(10)])
     model = ToxicityModel.fit(documents, table_of(spark, LABELS, [(1, 0), (2, None)]))
