@@ -16,7 +16,8 @@ from tests.tables import write_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # Hundreds of short jobs gain nothing from the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
