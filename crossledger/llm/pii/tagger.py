@@ -58,9 +58,11 @@ class Tagger:
         """Train on rows with a ``text`` and its ``spans``, each of which has a ``start``, ``end`` and ``kind``.
 
         Spark cuts a short example around every span and at random places. At most ``max_examples`` of them,
-        drawn by a hash, are trained on. Without any spans the tagger finds nothing.
+        drawn by a hash, are trained on. A span that is null or has a null field is ignored, and so is whatever of
+        one lies outside its text. Without any spans the tagger finds nothing.
         """
-        examples = map_batches(labelled.select("text", "spans"), _cut_examples, f"text string, spans {SPANS}")
+        usable = F.filter("spans", lambda span: (span["start"] < span["end"]) & span["kind"].isNotNull()).alias("spans")
+        examples = map_batches(labelled.select("text", usable), _cut_examples, f"text string, spans {SPANS}")
         drawn = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow().to_pylist()
         kinds = sorted({span["kind"] for example in drawn for span in example["spans"]})
         symbols, tags = np.zeros((2, EXAMPLE_CHARS, len(drawn)), np.uint8)

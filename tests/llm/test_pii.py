@@ -111,3 +111,9 @@ def test_any_kind_can_be_learned_from_labelled_documents(spark):
 def test_without_labels_nothing_is_found(spark):
     tagger = Tagger.fit(table_of(spark, f"text string, spans {SPANS}", [(None, None), ("plain", [])]))
     assert tagger.spans(["ann@example.org"]) == [[]]
+
+
+def test_null_and_misplaced_labels_are_ignored(spark):
+    useless = [None, (None, 3, "a"), (0, None, "b"), (0, 3, None), (5, 2, "c"), (90, 99, "d")]
+    rows = [("call Ann today", [*useless, (5, 8, "name")]), (None, [(0, 3, "e")]), ("plain", None)]
+    assert Tagger.fit(table_of(spark, f"text string, spans {SPANS}", rows), steps=2).kinds == ["name"]
