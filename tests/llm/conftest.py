@@ -17,3 +17,16 @@ def odd_corpus(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"))
+
+
+@pytest.fixture(scope="session")
+def planted(spark, tmp_path_factory) -> str:
+    """A case for every stage. The insults and the address are made up for the tests."""
+    texts = {at: prose(150, at) for at in range(200)}
+    texts |= {at: f"{prose(40, at)} zorkx {prose(9, -at)} quux {prose(40, -at - 1)}" for at in range(200, 241)}
+    texts |= {300: texts[1], 301: texts[2] + " Extra words.", 302: f"{prose(90, 302)} {prose(40, 'item')}"}
+    texts[303] = f"{prose(90, 303)} Write to ann@example.org today."
+    labels = [(at, 1, int(at >= 200)) for at in range(20, 240)]
+    documents = [(at, text, len(text)) for at, text in texts.items()]
+    pages = [(at, f"http://site{at % 7}.example/", prose(30, at % 40)) for at in range(100)]
+    return write_corpus(tmp_path_factory.mktemp("planted"), documents, labels, [(1, prose(40, "item"))], pages)

@@ -1,29 +1,17 @@
-"""The stages from raw documents to token ids. Insults and personal data are made up for the tests."""
+"""The stages from raw documents to token ids."""
 
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from crossledger.llm.reports import PIECE_MODEL
 from crossledger.llm.tables import read_table, store
 from crossledger.llm.vocabularies import tokenizer_path
-from tests.llm.support import odd_rows, prose, write_corpus
+from tests.llm.support import odd_rows, prose
 from tests.support import rows_of
 
 
-@pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory) -> str:
-    texts = {at: prose(150, at) for at in range(200)}
-    texts |= {at: f"{prose(40, at)} zorkx {prose(9, -at)} quux {prose(40, -at - 1)}" for at in range(200, 241)}
-    texts |= {300: texts[1], 301: texts[2] + " Extra words.", 302: f"{prose(90, 302)} {prose(40, 'item')}"}
-    texts[303] = f"{prose(90, 303)} Write to ann@example.org today."
-    labels = [(at, 1, int(at >= 200)) for at in range(20, 240)]
-    documents = [(at, text, len(text)) for at, text in texts.items()]
-    return write_corpus(tmp_path_factory.mktemp("planted"), documents, labels, [(1, prose(40, "item"))])
-
-
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, planted):
     documents = original = read_table(spark, planted, "documents")
     removed = {}
