@@ -151,6 +151,44 @@ def test_a_tiny_group_that_only_a_rare_indicator_sets_apart_is_suggested(cramped
     assert rows_of(suggest_fill_groups(cramped_spark, folder).groupBy("suggested_group").count()) == [("tiny", 300)]
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_suggestions_are_those_of_scoring_every_group(request, session, tmp_path, output):
+    chance = np.random.default_rng(7)
+    # The small group shares its value of a with three larger groups, and its value of b with three others.
+    centres = {f"large{at}": ({"a": 8 * (at % 2), "b": 8 - 8 * (at % 2)}, 60) for at in range(6)}
+    centres |= {f"other{at}": ({name: chance.uniform(0, 6) for name in "abc"[at % 3 :]}, 2 + at) for at in range(12)}
+    centres |= {"small": ({"a": 8, "b": 8}, 6), "blank": ({}, 3)}
+    sheet = {f"{group}-{at}X".upper(): group for group, (_, size) in centres.items() for at in range(size)}
+    sheet |= {f"SMALL-{at}B": "small" for at in range(10)}
+    logs = {
+        economy: {name: chance.normal(centre, 0.01) for name, centre in centres[group][0].items()}
+        for economy, group in sheet.items()
+    }
+    logs |= {f"NEW{at}": {name: chance.uniform(-2, 10) for name in "abc"[at % 3 :]} for at in range(150)}
+    panel = [(POPULATION, economy, {2020: 1.0}) for economy in logs]
+    panel += [(name, economy, {2020: np.exp(own[name])}) for economy, own in logs.items() for name in own]
+    folder = write_tables(tmp_path, indicator_panel=panel, fill_map=list(sheet.items()))
+    suggestions = suggest_fill_groups(request.getfixturevalue(session), folder, output)
+    suggested = dict(rows_of(suggestions.select("economy", "suggested_group")))
+
+    scales = {row["trait"]: row for row in pq.read_table(f"{output}/models/fill_groups/scales").to_pylist()}
+    groups = pq.read_table(f"{output}/models/fill_groups/groups").to_pylist()
+
+    def density(offset: float, variance: float) -> float:
+        return (1 + offset**2 / (6 * variance)) ** -4.5 / variance**0.5
+
+    def score(economy: str, group: dict) -> tuple[float, str]:
+        total = np.log(group["members"])
+        for trait, shape in group["profile"] or []:
+            if (value := logs[economy].get(trait.removeprefix("population:"))) is not None:
+                z = (value - scales[trait]["centre"]) / scales[trait]["scale"]
+                total += np.log(density(z - shape["mean"], shape["variance"]) / density(z, 1)) / 2
+        return round(total, 9), group["group"]
+
+    assert len(suggested) == 160 and {suggested[f"SMALL-{at}B"] for at in range(10)} == {"small"}
+    assert suggested == {economy: max(score(economy, group) for group in groups)[1] for economy in suggested}
+
+
 def test_suggestions_ignore_the_groups_of_held_out_economies(spark, awkward, tmp_path):
     query = f"""
         SELECT DISTINCT economy, fill_group AS known_group FROM indicator_panel LEFT JOIN stated USING (economy)
