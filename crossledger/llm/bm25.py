@@ -91,6 +91,12 @@ class Bm25Index:
                 found.append((queries[own[lane // self._block_count]], entry, score))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def score(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The scores of some entries, however low, for the one query that has these ``terms``."""
+        wanted = np.unique(terms)[:, None] * self._count + entries
+        places = np.minimum(np.searchsorted(self._postings, wanted), len(self._postings) - 1)
+        return (self._scores[places] * (self._postings[places] == wanted)).sum(axis=0)
+
     def _live_stretches(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """The stretches in those lanes, pairs of a query and a block, whose maxima reach the threshold."""
         sizes = self._term_bounds[terms + 1] - self._term_bounds[terms]

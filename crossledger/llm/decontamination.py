@@ -2,6 +2,7 @@
 
 Items are indexed in entries of at most ``ENTRY_WORDS`` words. Texts are queried in passages of twice as many
 that overlap by half, so a quoted entry always lies whole within one passage. Case and punctuation are ignored.
+A quote of part of an entry may score too little to be retrieved, so unbroken runs are looked up by their hashes too.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from crossledger.llm.batches import Columns, append_columns, bounds_of, map_batches, owners_of, ranges
 from crossledger.llm.bm25 import Bm25Index, TermStatistics
 from crossledger.llm.tables import store
-from crossledger.llm.words import Words, split_terms
+from crossledger.llm.words import HashIndex, Words, split_terms
 
 ENTRY_WORDS = 64
 
@@ -35,6 +36,8 @@ class LeakRules:
     covered if it lies in a run of ``run_words`` that the text has near those passages; a shorter question or
     answer must occur whole. The item is leaked if ``min_overlap`` of all its words are covered, or
     ``min_question_overlap`` of its question's. Fewer than ``min_words`` covered words are taken for chance.
+
+    Whatever its score and overlaps, an item is also leaked if the text has ``quote_words`` of its words in a row.
     """
 
     min_score: float = 0.4
@@ -42,10 +45,36 @@ class LeakRules:
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_words: int = 8
+    quote_words: int = 13
+
+
+class QuoteIndex:
+    """Every run of ``size`` words in some items, with all the items that have it."""
+
+    def __init__(self, items: Words, size: int):
+        runs = items.ngrams(size).distinct()
+        hashes, holders = np.unique(runs.hashes, return_counts=True)
+        self._size = size
+        self._runs = HashIndex(hashes)
+        self._bounds = bounds_of(holders).astype(np.int32)
+        self._items = runs.owners[np.argsort(runs.hashes)].astype(np.int32)
+
+    def search(self, texts: Words) -> Iterator[tuple[int, int, int]]:
+        """The text, the stretch of ``ENTRY_WORDS`` in which a quote begins, and the item, each such triple once."""
+        runs = texts.ngrams(self._size)
+        found = self._runs.find(runs.hashes)
+        places = np.flatnonzero(found >= 0)
+        owners = np.searchsorted(runs.bounds, places, "right") - 1
+        stretches = (places - runs.bounds[owners]) // ENTRY_WORDS
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(stretches, prepend=-1))
+        for first, own in zip(firsts, np.split(found[places], firsts[1:])):
+            items = self._items[ranges(self._bounds[own], self._bounds[own + 1] - self._bounds[own])]
+            for item in np.unique(items).tolist():
+                yield int(owners[first]), int(stretches[first]), item
 
 
 class ItemIndex:
-    """Test items and the index of their entries."""
+    """Test items and the indexes of their entries and runs."""
 
     def __init__(self, items: pa.Table, rules: LeakRules, statistics: TermStatistics | None = None):
         self._rules = rules
@@ -53,6 +82,9 @@ class ItemIndex:
         self._parts = _questions_and_answers(items)
         entries, self._items = _entries(self._parts, rules.min_words)
         self._index = Bm25Index(entries, statistics)
+        self._entries_by_item = np.argsort(self._items)
+        self._entry_bounds = bounds_of(np.bincount(self._items, minlength=len(self._ids)))
+        self._quotes = QuoteIndex(Words(self._parts.hashes, self._parts.bounds[::2]), rules.quote_words)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, best score and two overlaps of every item that it leaks."""
@@ -70,22 +102,33 @@ class ItemIndex:
         owners = owners_of(passage_bounds)[passages]
         starts = (passages - passage_bounds[owners]) * ENTRY_WORDS
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        matches = sorted(zip(owners.tolist(), self._items[entries].tolist(), starts.tolist(), scores.tolist()))
-        for (owner, item), own in groupby(matches, key=lambda match: match[:2]):
+        matches = list(zip(owners.tolist(), self._items[entries].tolist(), starts.tolist(), scores.tolist()))
+        quoted, last_passages = set(), (np.diff(passage_bounds) - 1).tolist()
+        for owner, stretch, item in self._quotes.search(words):
+            start = min(stretch, last_passages[owner]) * ENTRY_WORDS
+            passage = terms[words.bounds[owner] : words.bounds[owner + 1]][start : start + 2 * ENTRY_WORDS]
+            matches.append((owner, item, start, self._score(item, passage[passage >= 0])))
+            quoted.add((owner, item))
+        for (owner, item), own in groupby(sorted(matches), key=lambda match: match[:2]):
             _, _, places, reached = zip(*own)
             text = words.hashes[words.bounds[owner] : words.bounds[owner + 1]]
             nearby = [text[max(place - ENTRY_WORDS, 0) : place + 3 * ENTRY_WORDS] for place in set(places)]
-            if overlaps := self._verify(item, Words(np.concatenate(nearby), bounds_of(list(map(len, nearby))))):
+            nearby = Words(np.concatenate(nearby), bounds_of(list(map(len, nearby))))
+            if overlaps := self._verify(item, nearby, (owner, item) in quoted):
                 found[owner].append((self._ids[item], max(reached), *overlaps))
         return found
 
-    def _verify(self, item: int, nearby: Words) -> tuple[float | None, float | None] | None:
+    def _score(self, item: int, terms: np.ndarray) -> float:
+        entries = self._entries_by_item[self._entry_bounds[item] : self._entry_bounds[item + 1]]
+        return float(self._index.score(terms, entries).max(initial=0))
+
+    def _verify(self, item: int, nearby: Words, is_quoted: bool) -> tuple[float | None, float | None] | None:
         start, middle, end = self._parts.bounds[2 * item : 2 * item + 3].tolist()
         question, answer = self._parts.hashes[start:middle], self._parts.hashes[middle:end]
         asked, answered = self._covered(question, nearby), self._covered(answer, nearby)
         rules = self._rules
         whole = asked + answered >= max(rules.min_overlap * (end - start), rules.min_words)
-        if not whole and asked < max(rules.min_question_overlap * len(question), rules.min_words):
+        if not (is_quoted or whole) and asked < max(rules.min_question_overlap * len(question), rules.min_words):
             return None
         return asked / len(question) if len(question) else None, answered / len(answer) if len(answer) else None
 

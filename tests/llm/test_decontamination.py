@@ -74,6 +74,29 @@ def test_quoted_items_are_found_and_lookalikes_are_not(spark, max_index_bytes):
     assert found == [*quotes.values(), [], []]
 
 
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 1000])
+def test_thirteen_words_in_a_row_leak_an_item_of_any_length(spark, max_index_bytes):
+    long, short = [f"long{at}" for at in range(300)], [f"short{at}" for at in range(59)]
+    items = [(1, " ".join(long), None), (2, " ".join(short[:50]), " ".join(short[50:]))]
+    items.append((3, f"{prose(87, 'twin')} {' '.join(long[-13:])}", None))
+    quotes = [
+        (long[70:210], [(1, 140 / 300, None)]),
+        (short[5:33], [(2, 28 / 50, 0)]),
+        (long[54:67], [(1, 13 / 300, None)]),
+        (short[43:56], [(2, 7 / 50, 6 / 9)]),
+        (long[-13:], [(1, 13 / 300, None), (3, 13 / 100, None)]),
+        (long[54:66], []),
+        ([*long[54:66], "other", *long[66:78]], []),
+    ]
+    margins = [(before, after) for before in (0, 57, 64, 122, 190, 240) for after in (0, 70)]
+    texts = [" ".join(words(before, 0) + quote + words(after, 1)) for quote, _ in quotes for before, after in margins]
+    searched = find_leaks(documents_of(spark, texts), table_of(spark, ITEMS, items), max_index_bytes=max_index_bytes)
+    found = [row.leaks for row in searched.sort("doc_id").collect()]
+    assert [[(leak[0], *leak[2:]) for leak in own] for own in found] == [own for _, own in quotes for _ in margins]
+    scores = sorted({round(leak.bm25, 9) for own in found for leak in own if leak.item_id == 2})
+    assert scores == pytest.approx([13 / 59, 28 / 59])
+
+
 def test_scores_are_the_same_however_the_benchmark_is_split(spark):
     items = [(at, prose(21 + 7 * at, f"q{at}"), prose(6, f"a{at}")) for at in range(20)]
     quotes = [f"{prose(80, at)} {question[: len(question) * 3 // 4]}" for at, question, _ in items]
