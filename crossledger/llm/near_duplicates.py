@@ -7,6 +7,9 @@
 4. The full sets of each neighbourhood are fetched once, and its links are confirmed exactly.
 
 No step lists the pairs of a bucket or a group: tasks hand on spanning forests.
+
+Joins of tables that grow with the corpus ask for a merge. Left to choose, Spark goes by the size of the compressed
+files, takes no account of the bands that a sketch unfolds into, and gathers millions of rows for a broadcast.
 """
 
 from fractions import Fraction
@@ -83,7 +86,7 @@ def group_near_duplicates(
     members = _full_sets(_neighbourhoods(buckets, nodes, sketch, similarity), buckets, nodes, keyed, shingle_words)
     roots = exact_roots(members, Fraction(similarity).limit_denominator(10**6), block_elements, regroup)
 
-    linked = materialize(roots.join(nodes.select("node", "precedence"), "node"))
+    linked = materialize(roots.join(nodes.select("node", "precedence").hint("merge"), "node"))
     leaders = materialize(linked.groupBy("root").agg(F.min("precedence")["key"].alias("leader")))
     led = nodes.join(linked.join(leaders, "root").select("node", "leader"), "node", "left")
     led = led.select("content", F.coalesce("leader", "precedence.key").alias("leader"))
@@ -120,7 +123,7 @@ def _band_buckets(nodes: DataFrame, sketch: SetSketch, band_size: int) -> DataFr
 def _shared_buckets(placed: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several, with their number ``members`` and the ``first`` of them."""
     counted = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("first"))
-    return materialize(placed.join(materialize(counted.where("members > 1")), "bucket"))
+    return materialize(placed.hint("merge").join(materialize(counted.where("members > 1")), "bucket"))
 
 
 def _neighbourhoods(buckets: DataFrame, nodes: DataFrame, sketch: SetSketch, similarity: float) -> DataFrame:
@@ -130,7 +133,7 @@ def _neighbourhoods(buckets: DataFrame, nodes: DataFrame, sketch: SetSketch, sim
     companies = buckets.where(~full).groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     companies = companies.groupBy("nodes").agg(F.min("bucket").alias("bucket"))
     sketches = companies.select("bucket", F.explode("nodes").alias("node"))
-    sketches = sketches.join(nodes.select("node", "size", "registers"), "node")
+    sketches = sketches.join(nodes.select("node", "size", "registers").hint("merge"), "node")
     estimated = map_groups(sketches, ["bucket"], partial(_estimate, sketch, similarity), LINKS)
     candidates = estimated.unionByName(buckets.where(full).select("node", F.col("first").alias("neighbour")))
     return find_roots(candidates).withColumnRenamed("root", "neighbourhood")
@@ -159,7 +162,7 @@ def _full_sets(
         return {"elements": pack(sets.hashes, sets.bounds)}
 
     centralities = buckets.groupBy("node").agg(F.sum("members").alias("centrality"))
-    members = neighbourhoods.join(centralities, "node")
-    members = materialize(members.join(nodes.select("node", "precedence.key", "size"), "node"))
-    texts = keyed.join(with_loads(members), "key").dropDuplicates(["key"]).drop("key")
+    members = neighbourhoods.hint("merge").join(centralities, "node")
+    members = materialize(members.join(nodes.select("node", "precedence.key", "size").hint("merge"), "node"))
+    texts = keyed.hint("merge").join(with_loads(members), "key").dropDuplicates(["key"]).drop("key")
     return store(append_columns(texts, shingle, "elements binary", ["text"]), "candidate-sets")

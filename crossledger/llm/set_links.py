@@ -75,8 +75,9 @@ def exact_roots(
     if regroup and tangles.count():
         tangled = store(sorted_out.join(tangles, "neighbourhood", "left_semi"), "tangled-sets")
         narrower = regroup(prefix_buckets(tangled, threshold))
-        regrouped = materialize(narrower.join(tangled.select("node", "size", "centrality"), "node"))
-        regrouped = store(with_loads(regrouped).join(tangled.select("node", "elements"), "node"), "regrouped-sets")
+        regrouped = materialize(narrower.join(tangled.select("node", "size", "centrality").hint("merge"), "node"))
+        elements = tangled.select("node", "elements").hint("merge")
+        regrouped = store(with_loads(regrouped).join(elements, "node"), "regrouped-sets")
         roots = roots.unionByName(exact_roots(regrouped, threshold, block_elements))
         sorted_out = store(sorted_out.join(tangles, "neighbourhood", "left_anti"), "crowded-sets")
     spokes = sorted_out.where("inner").select("node", F.col("centre").alias("neighbour"))
@@ -147,7 +148,8 @@ def _own_elements(crowded: DataFrame, block_elements: int) -> DataFrame:
     sets = crowded.select("neighbourhood", F.ceil(F.col("load") / block_elements).alias("parts"), "node", "elements")
     dealt = map_batches(sets, _deal_elements, "neighbourhood long, part long, elements binary, holders binary")
     counted = map_groups(dealt, ["neighbourhood", "part"], _count_own, "node long, own long")
-    return counted.groupBy("node").agg(F.sum("own").alias("own")).join(crowded.select("node", "size"), "node")
+    sizes = crowded.select("node", "size").hint("merge")
+    return counted.groupBy("node").agg(F.sum("own").alias("own")).join(sizes, "node")
 
 
 def _sole_holders(elements: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

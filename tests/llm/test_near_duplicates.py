@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crossledger.llm import set_links
+from crossledger.llm import near_duplicates, set_links
 from crossledger.llm.batches import bounds_of
 from crossledger.llm.components import find_roots
 from crossledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from crossledger.llm.set_sketch import SetSketch
 from crossledger.llm.words import Words, mix
 from tests.llm.support import DOCUMENTS, documents_of, plain_groups, prose, words
-from tests.support import rows_of, table_of
+from tests.support import physical_plan, rows_of, table_of
 
 SKETCH = SetSketch()
 GROUPS = ("doc_id", "n_shingles", "component_id")
@@ -123,6 +123,20 @@ def test_linked_sets_always_share_a_prefix_bucket(cramped_spark):
     assert max(map(len, buckets)) == 3
 
 
+def test_no_bands_sketches_or_texts_are_broadcast_on_the_strength_of_a_file_size(spark, monkeypatch):
+    plans = []
+
+    def recording(keep):
+        return lambda rows, *name: plans.append(physical_plan(rows)) or keep(rows, *name)
+
+    for step in ("materialize", "store"):
+        monkeypatch.setattr(near_duplicates, step, recording(getattr(near_duplicates, step)))
+    texts = [" ".join(edited(words(200, at // 2), 1, at)) for at in range(400)]
+    kept = drop_near_duplicates(near_duplicates.store(documents_of(spark, texts), "documents"))
+    assert [plan for plan in [*plans, physical_plan(kept)] if "BroadcastExchange" in plan] == []
+    assert rows_of(kept, "doc_id") == [(at,) for at in range(0, 400, 2)]
+
+
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     one, other = prose(200, 1), prose(200, 2)
     rows = [(None, one), (3, one + " more"), (3, one + " more"), (5, one), (3, other), (7, None), (8, None)]
