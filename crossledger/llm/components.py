@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossledger.llm.tables import store
 from crossledger.storage.workspace import materialize
 
 
@@ -33,16 +34,19 @@ def find_roots(links: DataFrame) -> DataFrame:
     Every round hooks nodes to their smallest neighbours and halves the paths (Liu and Tarjan, 2019), until
     only stars are left. Links never grow in number. No neighbours are gathered: minima are partial aggregates,
     and both sides of each join are stored, so that adaptive execution can split a hub's partition.
+
+    Each round's links are written as a table. A checkpoint would inherit the estimated size of the round's joins,
+    a product whose number of digits triples with every round, until planning alone runs out of memory.
     """
-    edges = materialize(_downwards(links, F.col("node"), F.col("neighbour"), F.lit(True)))
+    edges = store(_downwards(links, F.col("node"), F.col("neighbour"), F.lit(True)), "links")
     while edges.where("moved").count():
         parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
         beyond = parents.select(F.col("node").alias("neighbour"), F.col("parent").alias("beyond"))
-        joined = edges.join(parents, "node").join(beyond, "neighbour", "left")
+        joined = edges.join(parents.hint("merge"), "node").join(beyond.hint("merge"), "neighbour", "left")
         spare = F.col("neighbour") != F.col("parent")
         hooked = F.when(spare, F.col("parent")).otherwise(F.col("node"))
         moved = spare | F.col("beyond").isNotNull()
-        edges = materialize(_downwards(joined, hooked, F.coalesce("beyond", "neighbour"), moved))
+        edges = store(_downwards(joined, hooked, F.coalesce("beyond", "neighbour"), moved), "links")
     return roots_of_stars(edges)
 
 

@@ -1,5 +1,6 @@
 """SetSketch, connected components and the groups of near duplicates."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -68,6 +69,14 @@ def test_roots_of_a_long_chain_and_of_a_hub(cramped_spark):
     assert rows_of(roots) == [*((node, 0) for node in range(300)), *((n, 1000) for n in [*range(1000, 1500), 2000])]
 
 
+def test_the_estimated_size_of_the_roots_does_not_grow_with_the_length_of_a_chain(spark, capsys):
+    roots = find_roots(table_of(spark, "node long, neighbour long", [(node, node + 1) for node in range(20)]))
+    roots.explain("cost")
+    units = set(re.findall(r"sizeInBytes=[\d.]+(\S* \w+)", capsys.readouterr().out))
+    assert units and units <= {" B", " KiB"}
+    assert rows_of(roots) == [(node, 0) for node in range(21)]
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     own = [f"w{at}" for at in range(22)]
     other = [word.upper() + "x" for word in own]
