@@ -1,5 +1,6 @@
 """Extracts from the wide panel of annual indicators."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,27 @@ from crossledger.catalog import CONSTANT_PRICE_GDP
 from crossledger.operators.interpolation import extract, interpolate
 from crossledger.operators.series import SeriesTable
 from crossledger.sources.inputs import Inputs
+from crossledger.sources.schemas import SERIES_KEYS
 from crossledger.storage.output import Output, log_figures
 
 OBSERVATION_COLUMNS = ("indicator", "economy", "year", "value")
 
+# A task sorts all the rows that it writes to a partitioned table, so it gets about so many at most.
+OBSERVATIONS_PER_TASK = 1_000_000
+
 
 def wide_to_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the column-per-year panel as one row per series and year, empty cells included.
 
-    The table is partitioned by indicator, but its rows stay spread by series, so that many tasks
-    share the writing of a large indicator. A reload replaces the earlier rows.
+    The table is partitioned by indicator. Each task writes a range of series of bounded size, so many
+    tasks share a large indicator and each opens few files. A reload replaces the earlier rows.
     """
-    observations = Inputs(spark, data_dir).distinct_panel.to_long().select(*OBSERVATION_COLUMNS)
+    inputs = Inputs(spark, data_dir)
+    wide = inputs.table("indicator_panel")
+    tasks = math.ceil(wide.count() * len(inputs.panel.axis) / OBSERVATIONS_PER_TASK)
+    ranges = wide.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "indicator", "economy")
+    series = SeriesTable.from_wide(ranges.dropDuplicates(list(SERIES_KEYS)), SERIES_KEYS)
+    observations = series.to_long().select(*OBSERVATION_COLUMNS)
     stored = Output(spark, output_dir).save("observations", observations, ["indicator"])
     # Spark reads an empty partition value back as null.
     return stored.fillna("", subset=["indicator"])

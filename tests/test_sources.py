@@ -11,6 +11,7 @@ from crossledger.plans.accounts import weights
 from crossledger.plans.accounts.classifications import aggregate_regions
 from crossledger.plans.accounts.publish import regional_accounts
 from crossledger.plans.accounts.weights import apply_overrides, fill_gdp
+from crossledger.plans.extracts import indicators
 from crossledger.plans.extracts.indicators import series_at_years, series_since, wide_to_long
 from crossledger.plans.extracts.payments import bop_extract
 from crossledger.plans.extracts.sheets import load_mappings
@@ -129,6 +130,15 @@ def test_a_reload_replaces_the_stored_observations_and_nothing_else(spark, tmp_p
     assert Path(output, "notes.txt").exists()
 
 
+def test_a_larger_panel_is_written_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(indicators, "OBSERVATIONS_PER_TASK", 1000, raising=False)
+    panel = [("a", f"E{number}", {2024: number}) for number in range(1500)]
+    stored = wide_to_long(spark, write_tables(tmp_path, indicator_panel=panel + panel[::50]), output)
+    assert rows_of(stored.dropna()) == sorted(("a", economy, 2024, cells[2024]) for _, economy, cells in panel)
+    written = [pq.read_metadata(path).num_rows for path in stored_files(output)]
+    assert sum(written) == 1500 * stored.select("year").distinct().count() and max(written) <= 2000
+
+
 def test_usable_map_entries_are_stored_and_the_others_set_aside(spark, tmp_path, output):
     load_mappings(spark, write_tables(tmp_path, **SHEETS), output)
     assert rows_of(spark.read.parquet(f"{output}/lookup")) == [("fill", "all", "A", "NA"), ("region", "v12", "A", "r1")]
