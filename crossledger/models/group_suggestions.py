@@ -4,21 +4,29 @@ The model is naive Bayes with heavy tails, held as tables: a row for each trait,
 trait. It has room for any number of groups and indicators. An economy gets the group that scoring all of them
 would give. Its traits look up the groups that are commonest at such values, which sets a score to beat. Then
 nested blocks of groups are searched, and a block is skipped only if none of its groups can reach that score.
+
+Economies and groups meet in tiles of bounded size, so no task holds all of either. Within a tile, scores and
+bounds are worked out on matrices.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crossledger.catalog import WEIGHTS
 from crossledger.concurrency import run_together
-from crossledger.functions.numbers import array_median, or_zero
+from crossledger.functions.numbers import array_median
+from crossledger.models import group_scores
+from crossledger.models.group_scores import best_of_all, best_proposed
 from crossledger.models.holdout import is_held_out
 from crossledger.operators.mappings import peer_groups
 from crossledger.operators.series import SeriesTable
-from crossledger.operators.skew import Lookup, spread_out, with_group_statistics
+from crossledger.operators.skew import Lookup, with_group_statistics
 from crossledger.sources.inputs import Inputs
 from crossledger.storage.output import Output
 from crossledger.storage.workspace import materialize
@@ -27,17 +35,14 @@ from crossledger.storage.workspace import materialize
 BINS_PER_DEVIATION = 8
 PROPOSALS_PER_BIN = 3
 
-# A block holds so many groups or smaller blocks. Like the proposals, this decides the work and never the result.
-_BLOCK_SIZE = 4
-
-# Scores that agree in so many decimals are tied.
-_DECIMALS = 9
+# Each side of a tile has about so many values at most. Like the proposals, this decides the work and never the result.
+TILE_VALUES = 1 << 20
 
 # A group's variance is drawn towards that within all groups, as if by so many more members.
 _PRIOR_MEMBERS = 10
 
-# The degrees of freedom of the t distribution, whose tails keep one odd figure from deciding.
-_DEGREES = 8
+# The tiles' arithmetic travels with the tasks, so executors need not have the library.
+cloudpickle.register_pickle_by_value(group_scores)
 
 
 def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +67,8 @@ def suggest_fill_groups(spark: SparkSession, data_dir: str, output_dir: str | No
     groups, proposals = run_together(spark, *saves)
 
     largest = groups.agg(F.max(F.struct("members", "group"))["group"]).first()[0]
-    suggestions = wanted.join(_best_groups(_standardized(wanted, scales), groups, proposals), "economy", "left")
+    best = _best_groups(_standardized(wanted, scales), groups, proposals, scales.size)
+    suggestions = wanted.join(best, "economy", "left")
     suggested = F.coalesce("group", F.lit(largest)).alias("suggested_group")
     suggestions = materialize(suggestions.select("economy", "known_group", suggested))
     output.report("suggested_groups", suggestions.where(F.isnull("known_group")).drop("known_group"))
@@ -113,86 +119,36 @@ def _fit(training: DataFrame, traits: DataFrame) -> dict[str, DataFrame]:
     return {"groups": groups, "proposals": commonest.agg(F.collect_list("group").alias("proposed"))}
 
 
-def _best_groups(traits: DataFrame, groups: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Each economy's likeliest ``group`` of all."""
+def _best_groups(traits: DataFrame, groups: DataFrame, proposals: DataFrame, width: int) -> DataFrame:
+    """Each economy's likeliest ``group`` of all. ``width`` is the number of different traits."""
     proposed = Lookup(proposals, ["trait", "bin"], width=2 + PROPOSALS_PER_BIN).join(traits)
     economies = proposed.groupBy("economy").agg(
-        F.sort_array(F.collect_list(F.struct("trait", "z"))).alias("traits"),
+        F.collect_list(F.struct("trait", "z", "bin")).alias("traits"),
         F.array_distinct(F.flatten(F.collect_list("proposed"))).alias("proposed"),
     )
-    economies = spread_out(materialize(economies), "economy")
-    width = 3 * (groups.agg(F.max(F.size("profile"))).first()[0] or 0) + 3
-    score = F.round(_score("profile", _evidence), _DECIMALS)
-    paired = Lookup(groups, ["group"], width).join(economies.withColumn("group", F.explode_outer("proposed")))
-    to_beat = F.coalesce(F.max(score), F.lit(float("-inf"))).alias("to_beat")
-    promising = materialize(paired.groupBy("economy").agg(to_beat, F.lit(0).cast("long").alias("block")))
-
-    def look_inside(outer: DataFrame, inner: Lookup) -> DataFrame:
-        first = F.col("block") * _BLOCK_SIZE
-        rows = economies.drop("proposed").join(outer, "economy")
-        return inner.join(rows.withColumn("block", F.explode(F.sequence(first, first + _BLOCK_SIZE - 1))), "inner")
-
-    singles = Lookup(_lined_up(groups), ["block"], width)
-    can_win = _score("limits", _most_evidence) >= F.col("to_beat") - 10.0**-_DECIMALS
-    for blocks in _nested_blocks(singles):
-        promising = materialize(look_inside(promising, blocks).where(can_win).select(*promising.columns))
-    scored = look_inside(promising, singles)
-    return scored.groupBy("economy").agg(F.max(F.struct(score, "group"))["group"].alias("group"))
-
-
-def _lined_up(groups: DataFrame) -> DataFrame:
-    """Give each group a ``block`` of its own, numbered from 0 so that those that one trait sets apart are adjacent."""
-    apart = F.expr("array_max(transform(map_entries(profile), e -> struct(abs(e.value.mean), e.key, e.value.mean)))")
-    ordered = groups.withColumn("apart", apart.cast("struct<distance: double, trait: string, mean: double>"))
-    marks = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
-    ordered = materialize(ordered.sort("apart.trait", "apart.mean", "group").withColumns(marks))
-    shifts, before = {0: 0}, 0
-    for part, first, size in sorted(ordered.groupBy("part").agg(F.min("row"), F.count("*")).collect()):
-        shifts[part], before = before - first, before + size
-    shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("part")]
-    return ordered.select(*groups.columns, (F.col("row") + shift).alias("block"))
-
-
-def _nested_blocks(singles: Lookup) -> list[Lookup]:
-    """The levels of blocks, coarsest first, with the most ``members`` and the ``limits`` of their groups' shapes."""
-    extremes = F.struct(
-        F.count("*").alias("holders"),
-        *(F.min(f"shape.{name}").alias(f"min_{name}") for name in ("mean", "variance")),
-        *(F.max(f"shape.{name}").alias(f"max_{name}") for name in ("mean", "variance")),
-    )
-    levels, size = [], 1
-    while (size := size * _BLOCK_SIZE) < singles.size:
-        groups = singles.table.withColumn("block", F.expr(f"block div {size}"))
-        shapes = groups.select("block", F.explode("profile").alias("trait", "shape"))
-        by_trait = shapes.groupBy("block", "trait").agg(extremes.alias("extremes"))
-        limits = by_trait.groupBy("block").agg(F.expr("map_from_entries(collect_list(struct(trait, extremes))) limits"))
-        sizes = groups.groupBy("block").agg(F.max("members").alias("members"), F.count("*").alias("groups"))
-        blocks = materialize(sizes.join(limits, "block", "left"))
-        width = 6 * (blocks.agg(F.max(F.size("limits"))).first()[0] or 0) + 3
-        levels.append(Lookup(blocks, ["block"], width))
-    return levels[::-1]
-
-
-def _score(by_trait: str, evidence: Callable[[Column, Column], Column]) -> Column:
-    entries = F.transform("traits", lambda own: F.col(by_trait)[own["trait"]])
-    terms = F.zip_with("traits", entries, lambda own, entry: or_zero(evidence(own["z"], entry)))
-    # An indicator's traits say much the same, so each counts half.
-    return F.log("members") + F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term) / 2
-
-
-def _evidence(z: Column, shape: Column) -> Column:
-    return _log_density(z - shape["mean"], shape["variance"]) - _log_density(z, F.lit(1.0))
-
-
-def _most_evidence(z: Column, limits: Column) -> Column:
-    """The evidence that no group of a block exceeds. A group that lacks the trait has an evidence of 0."""
-    offset = F.greatest(limits["min_mean"] - z, z - limits["max_mean"], F.lit(0.0))
-    # At a given offset, the density rises with the variance up to this one and falls beyond it.
-    likeliest = offset * offset * _DEGREES / (_DEGREES - 2)
-    variance = F.least(F.greatest(likeliest, limits["min_variance"]), limits["max_variance"])
-    most = _log_density(offset, variance) - _log_density(z, F.lit(1.0))
-    return F.when(limits.isNotNull(), F.greatest(most, F.when(limits["holders"] < F.col("groups"), 0.0)))
-
-
-def _log_density(offset: Column, variance: Column) -> Column:
-    return -F.log(variance) / 2 - (_DEGREES + 1) / 2 * F.log1p(offset * offset / (variance * (_DEGREES - 2)))
+    economies = materialize(economies)
+    shapes = F.expr("transform(map_entries(profile), e -> struct(e.key, e.value.mean, e.value.variance))")
+    shapes = shapes.cast("array<struct<trait: string, mean: double, variance: double>>")
+    groups = groups.select("group", "members", F.coalesce(shapes, F.array()).alias("shapes"))
+    named = groups.join(proposals.select(F.explode("proposed").alias("group")), "group", "semi")
+    first = _best_in_tiles(economies, named, best_proposed, width).select("economy", F.col("score").alias("to_beat"))
+    challenged = materialize(economies.drop("proposed").join(first, "economy", "left"))
+    return _best_in_tiles(challenged, groups, best_of_all, width).drop("score")
+
+
+def _best_in_tiles(
+    economies: DataFrame, groups: DataFrame, choose: Callable[[pa.Table, pa.Table], pa.Table], width: int
+) -> DataFrame:
+    """The best ``score`` and ``group`` that ``choose`` finds for each economy, which meets each group in one tile."""
+    cores = economies.sparkSession.sparkContext.defaultParallelism
+    columns = max(math.ceil(groups.count() * width / TILE_VALUES), 1)
+    rows = max(math.ceil(economies.count() * width / TILE_VALUES), math.ceil(cores / columns))
+    row, column = F.pmod(F.hash("economy"), rows), F.pmod(F.hash("group"), columns)
+
+    def dealt(table: DataFrame, tiles: Column) -> GroupedData:
+        return table.withColumn("tile", F.explode(tiles)).repartition(rows * columns, "tile").groupBy("tile")
+
+    across = dealt(economies, F.sequence(row * columns, (row + 1) * columns - 1))
+    down = dealt(groups, F.sequence(column, F.lit(rows * columns - 1), F.lit(columns)))
+    chosen = across.cogroup(down).applyInArrow(choose, "economy string, score double, group string")
+    return chosen.groupBy("economy").agg(F.max(F.struct("score", "group")).alias("best")).select("economy", "best.*")

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
 from crossledger.catalog import FLOW_INDICATORS, GDP, PANEL_FLOWS, POPULATION
+from crossledger.models import group_scores, group_suggestions
 from crossledger.models.clustering import learned_peer_groups
 from crossledger.models.flow_gaps import learned_gap_fill, nowcast_latest_year
 from crossledger.models.group_suggestions import suggest_fill_groups
@@ -189,6 +191,59 @@ def test_suggestions_are_those_of_scoring_every_group(request, session, tmp_path
     assert suggested == {economy: max(score(economy, group) for group in groups)[1] for economy in suggested}
 
 
+def paired_economies(folder: Path, groups: int) -> str:
+    """Groups of two economies that are alike, each with a third that the sheet doesn't place."""
+    chance = np.random.default_rng(groups)
+    centres = {f"{at}-{end}": own for at, own in enumerate(chance.normal(0, 2, (groups, 3))) for end in "XYZ"}
+    panel = [(POPULATION, economy, {2020: 1.0}) for economy in centres]
+    for economy, own in centres.items():
+        panel += [(name, economy, {2020: chance.lognormal(centre, 0.2)}) for name, centre in zip("abc", own)]
+    sheet = [(economy, f"group{economy[:-2]}") for economy in centres if not economy.endswith("Z")]
+    return write_tables(folder, indicator_panel=panel, fill_map=sheet)
+
+
+def test_more_groups_take_no_more_passes_over_the_economies(spark, tmp_path, monkeypatch):
+    passes, materialize = [], group_suggestions.materialize
+    monkeypatch.setattr(group_suggestions, "materialize", lambda rows: passes[-1].append(rows) or materialize(rows))
+    for groups in (3, 70):
+        passes.append([])
+        assert suggest_fill_groups(spark, paired_economies(tmp_path / str(groups), groups)).count() == groups
+    assert len(passes[0]) == len(passes[1])
+
+
+def test_the_size_of_the_tiles_changes_no_suggestion(spark, tmp_path, monkeypatch):
+    folder = paired_economies(tmp_path, 600)
+    expected = rows_of(suggest_fill_groups(spark, folder))
+    monkeypatch.setattr(group_suggestions, "TILE_VALUES", 700)
+    assert rows_of(suggest_fill_groups(spark, folder)) == expected
+
+
+def test_bounds_spare_most_scores_and_lose_no_winner(monkeypatch):
+    chance = np.random.default_rng(3)
+    z, means = (np.where(chance.random((n, 6)) < 0.15, np.nan, chance.normal(size=(n, 6))) for n in (300, 1300))
+    variances, members = chance.uniform(0.02, 0.5, means.shape), chance.integers(1, 9, len(means))
+    # The last groups are twins of the first, and win the ties by their names.
+    means[-300:], variances[-300:], members[-300:] = means[:300], variances[:300], members[:300]
+
+    def entries(**fields: np.ndarray) -> list[list[dict]]:
+        known = ~np.isnan(next(iter(fields.values())))
+        return [
+            [{"trait": str(at)} | {name: own[row, at] for name, own in fields.items()} for at in np.flatnonzero(has)]
+            for row, has in enumerate(known)
+        ]
+
+    names = [f"{at:04d}" for at in range(len(means))]
+    traits = entries(z=z, bin=np.round(np.arcsinh(z) * 8))
+    economies = pa.table({"economy": names[:300], "traits": traits, "to_beat": pa.nulls(300, pa.float64())})
+    groups = pa.table({"group": names, "members": members, "shapes": entries(mean=means, variance=variances)})
+    scored, score = [], group_scores._Tile.score
+    monkeypatch.setattr(group_scores._Tile, "score", lambda *own: scored.append(len(own[-1])) or score(*own))
+    ratios = ((1 + (z[:, None] - means) ** 2 / (6 * variances)) / (1 + z[:, None] ** 2 / 6)) ** -4.5 / variances**0.5
+    scores = np.round(np.log(members) + np.nansum(np.log(ratios), axis=2) / 2, 9)
+    assert group_scores.best_of_all(economies, groups)["group"].to_pylist() == [max(zip(s, names))[1] for s in scores]
+    assert sum(scored) < scores.size / 10
+
+
 def test_suggestions_ignore_the_groups_of_held_out_economies(spark, awkward, tmp_path):
     query = f"""
         SELECT DISTINCT economy, fill_group AS known_group FROM indicator_panel LEFT JOIN stated USING (economy)
